@@ -12,8 +12,9 @@ from churnlake.sources.formats import KEEP_PADDING, LINE_FEED, PIPE_DIALECT
 
 PLACE = ("file_id", "line_no")
 
-# CSV options under which a single column is written exactly as it is.
-_VERBATIM = {"quote": "", "escape": "", "escapeQuotes": "false", "sep": "\n\n", **KEEP_PADDING}
+# Only the CSV writer starts every part with a header. It quotes a value that holds the separator
+# or starts with the comment mark; as no line holds a line feed, these options make it quote none.
+_VERBATIM = {"sep": LINE_FEED, "comment": LINE_FEED, "escapeQuotes": "false", **KEEP_PADDING}
 
 
 def is_header() -> Column:
