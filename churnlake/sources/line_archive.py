@@ -12,9 +12,9 @@ from churnlake.sources.formats import KEEP_PADDING, LINE_FEED, PIPE_DIALECT
 
 PLACE = ("file_id", "line_no")
 
-# Only the CSV writer starts every part with a header. It quotes a value that holds the separator
-# or starts with the comment mark; as no line holds a line feed, these options make it quote none.
-_VERBATIM = {"sep": LINE_FEED, "comment": LINE_FEED, "escapeQuotes": "false", **KEEP_PADDING}
+# Only the CSV writer starts every part with a header. With a line feed, which no line holds, as
+# each of its special characters, it finds nothing to quote and writes a line as it is.
+_VERBATIM = {**dict.fromkeys(("sep", "quote", "escape", "comment"), LINE_FEED), **KEEP_PADDING}
 
 
 def is_header() -> Column:
