@@ -1,97 +1,94 @@
-"""The churn reports, ready to run over a data folder."""
+"""The churn reports, ready to run over a lake or a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.analytics import rates, sketches, statistics, value
-from churnlake.operators.curation import to_curated
-from churnlake.sources.dataset import Dataset
+from churnlake.sources.dataset import Data, open_data
 from churnlake.sources.scratch import scratch_folder
 
 
-def gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_kpis(spark: SparkSession, data: Data) -> DataFrame:
     """How many customers there are and how many churned."""
-    return rates.headline_counts(Dataset(spark, data_dir).gold())
+    return rates.headline_counts(open_data(spark, data).gold())
 
 
-def churn_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_contract(spark: SparkSession, data: Data) -> DataFrame:
     """Churn and the monthly revenue that it costs, per contract."""
-    return rates.by_contract(Dataset(spark, data_dir).gold())
+    return rates.by_contract(open_data(spark, data).gold())
 
 
-def churn_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_segment_cube(spark: SparkSession, data: Data) -> DataFrame:
     """Churn by contract, internet service and tenure year, with all subtotals."""
-    return rates.segment_cube(Dataset(spark, data_dir).curated())
+    return rates.segment_cube(open_data(spark, data).curated())
 
 
-def churn_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_attribute(spark: SparkSession, data: Data) -> DataFrame:
     """The churn rate and lift of every value of every attribute."""
-    return rates.attribute_lift(Dataset(spark, data_dir).curated())
+    return rates.attribute_lift(open_data(spark, data).curated())
 
 
-def churn_by_charge_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_charge_decile(spark: SparkSession, data: Data) -> DataFrame:
     """Churn from the cheapest to the dearest tenth of customers."""
-    return rates.charge_deciles(Dataset(spark, data_dir).gold())
+    return rates.charge_deciles(open_data(spark, data).gold())
 
 
 def frequent_service_bundles(
-    spark: SparkSession, data_dir: str, min_support: float = 0.02
+    spark: SparkSession, data: Data, min_support: float = 0.02
 ) -> DataFrame:
     """The combinations of services that are commonly held together, and their churn."""
-    return rates.service_bundles(Dataset(spark, data_dir).curated(), min_support)
+    return rates.service_bundles(open_data(spark, data).curated(), min_support)
 
 
-def top_churned_by_value(spark: SparkSession, data_dir: str, per_contract: int = 100) -> DataFrame:
+def top_churned_by_value(spark: SparkSession, data: Data, per_contract: int = 100) -> DataFrame:
     """The most valuable lost customers of each contract, for win-back calls."""
-    return value.most_valuable_lost(Dataset(spark, data_dir).gold(), per_contract)
+    return value.most_valuable_lost(open_data(spark, data).gold(), per_contract)
 
 
-def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_curve(spark: SparkSession, data: Data) -> DataFrame:
     """The share of each contract's customers who stay beyond each month of tenure."""
-    return value.survival_by_contract(Dataset(spark, data_dir).gold())
+    return value.survival_by_contract(open_data(spark, data).gold())
 
 
-def customer_lifetime_value(
-    spark: SparkSession, data_dir: str, horizon_months: int = 60
-) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, data: Data, horizon_months: int = 60) -> DataFrame:
     """The revenue to be expected from each customer."""
-    return value.lifetime_values(Dataset(spark, data_dir).gold(), horizon_months)
+    return value.lifetime_values(open_data(spark, data).gold(), horizon_months)
 
 
-def gold_peer_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_peer_enrichment(spark: SparkSession, data: Data) -> DataFrame:
     """Each feature row with its charge against that of customers with the same services."""
-    return value.with_peer_charges(Dataset(spark, data_dir).curated())
+    return value.with_peer_charges(open_data(spark, data).curated())
 
 
-def gold_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_feature_correlation(spark: SparkSession, data: Data) -> DataFrame:
     """How the numeric features correlate with each other and with the label."""
-    return statistics.feature_correlations(Dataset(spark, data_dir).gold())
+    return statistics.feature_correlations(open_data(spark, data).gold())
 
 
-def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_driver_ranking(spark: SparkSession, data: Data) -> DataFrame:
     """The attributes ranked by the strength of their association with churn."""
-    return statistics.attribute_associations(Dataset(spark, data_dir).curated())
+    return statistics.attribute_associations(open_data(spark, data).curated())
 
 
-def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_drift(spark: SparkSession, data: Data) -> DataFrame:
     """How far each month's arriving records depart from the curated table, per attribute."""
-    data = Dataset(spark, data_dir)
-    return statistics.monthly_drift(data.curated(), to_curated(data.updates()))
+    data = open_data(spark, data)
+    return statistics.monthly_drift(data.curated(), data.curated_updates())
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, data: Data) -> DataFrame:
     """About how many customers were updated per month and overall, from stored sketches."""
-    updates = to_curated(Dataset(spark, data_dir).updates())
+    updates = open_data(spark, data).curated_updates()
     stored = sketches.store_customer_sketches(updates, scratch_folder(spark, "sketches"))
     return sketches.customer_estimates(stored)
 
 
-def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_charge_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Approximate percentiles of tenure and charges per contract and label."""
-    return sketches.measure_quantiles(Dataset(spark, data_dir).gold())
+    return sketches.measure_quantiles(open_data(spark, data).gold())
 
 
 def approx_frequent_customers(
-    spark: SparkSession, data_dir: str, min_share: float = 0.003
+    spark: SparkSession, data: Data, min_share: float = 0.003
 ) -> DataFrame:
     """The ids that flood the update feed, such as resellers and placeholders."""
-    return sketches.frequent_customers(Dataset(spark, data_dir).updates(), min_share)
+    return sketches.frequent_customers(open_data(spark, data).updates(), min_share)

@@ -11,6 +11,7 @@ from churnlake.operators.counts import by_attribute, churn_counts, churn_rate, s
 from churnlake.operators.curation import feature
 from churnlake.operators.ordered import OrderedGroups
 from churnlake.schemas import ADD_ONS, CHARGES
+from churnlake.sources.scratch import materialize
 
 # Each service, with the column and value that show a customer holds it.
 SERVICES = {
@@ -73,13 +74,12 @@ def segment_cube(curated: DataFrame) -> DataFrame:
 
 def attribute_counts(curated: DataFrame) -> DataFrame:
     """Rows and churned rows for each value of each attribute, and everyone's `overall_rate`."""
-    counts = (
+    counts = materialize(
         by_attribute(curated.withColumn("label", feature("label")), ["label"])
         .groupBy("attribute_name", "attribute_value")
         .agg(*churn_counts())
     )
-    # Every attribute counts every row, so the rate over all counts is the overall rate, and the
-    # subquery shares their shuffle instead of scanning again.
+    # Every attribute counts every row, so the rate over all counts is the overall rate.
     overall = counts.agg(*summed_churn_counts()).select(churn_rate())
     return counts.withColumn("overall_rate", overall.scalar())
 
@@ -103,7 +103,7 @@ def charge_deciles(gold: DataFrame) -> DataFrame:
         .agg(*churn_counts())
     )
     ordered = OrderedGroups.of(per_charge, ["column_name"], ["charge"])
-    ranked = ordered.with_totals_before({"cheaper": F.col("row_count")}).rows
+    ranked = ordered.with_total_before("cheaper", F.col("row_count")).rows
     # One row per charge column.
     sizes = ordered.rows.groupBy("column_name").agg(F.sum("row_count").alias("size"))
     return (

@@ -73,8 +73,9 @@ def monthly_drift(baseline: DataFrame, updates: DataFrame) -> DataFrame:
     keys = ["attribute_name", "attribute_value"]
     month = month_start(F.col("received_at")).alias("month_start")
     arrivals = updates.select("update_id", month, *ATTRIBUTES).distinct()
-    both = arrivals.unionByName(baseline.select(*ATTRIBUTES), allowMissingColumns=True)
-    counts = materialize(by_attribute(both, ["month_start"]).groupBy("month_start", *keys).count())
+    arrived = by_attribute(arrivals, ["month_start"]).groupBy("month_start", *keys).count()
+    stored = by_attribute(baseline, []).groupBy(*keys).count()
+    counts = materialize(arrived.unionByName(stored, allowMissingColumns=True))
 
     # One row per attribute and calendar month, the baseline counting as the null month.
     sizes = counts.groupBy("month_start", "attribute_name").agg(F.sum("count").alias("size"))

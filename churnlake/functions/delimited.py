@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _FIELD = rf'(?:{_QUOTED}|[^|"]*+)'
 _WELL_QUOTED_LINE = rf"(?s)\A{_FIELD}(?:\|{_FIELD})*+\z"
-_QUOTED_FIELD = rf"(?s)(?<![^|]){_QUOTED}(?![^|])"
+_NEXT_FIELD = rf"(?s)\G({_QUOTED}|[^|]*+)\|"
 
 
 def has_bad_quotes(line: Column) -> Column:
@@ -15,7 +15,12 @@ def has_bad_quotes(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(_WELL_QUOTED_LINE)
 
 
+def split_fields(line: Column) -> Column:
+    """The line's fields, each still in its quotes; a pipe inside quotes separates nothing."""
+    return F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(_NEXT_FIELD))
+
+
 def field_count(line: Column) -> Column:
-    """The number of fields; a pipe inside a quoted field separates nothing."""
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    return F.size(F.split(unquoted, r"\|"))
+    """The number of fields. Without quotes, as in most lines, counting the pipes is enough."""
+    pipes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("|")))
+    return F.when(line.contains('"'), F.size(split_fields(line))).otherwise(pipes + 1)

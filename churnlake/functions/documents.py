@@ -1,10 +1,9 @@
 """Reading and editing schemaless JSON documents with their JSON types intact.
 
-`from_json` alone cannot tell the string "1" from the number 1, and it reformats numbers;
-`parse_json` rejects a document that repeats a name. So each string and number is tagged before
-parsing: the string "abc" becomes "|abc" and the number 1.50 becomes "1.50|". Every value can then
-be read as text that still shows its type and its exact spelling. `as_string`, `as_number` and
-`json_type` interpret such tagged values.
+`from_json` reads the string "1" and the number 1 as the same text, and `parse_json` rejects a
+document that repeats a name. So a space is put after every quote before parsing. After a closing
+quote it means nothing; after an opening one it marks the value as a string. `as_string`,
+`as_number` and `json_type` interpret such marked values.
 """
 
 from collections.abc import Sequence
@@ -13,116 +12,107 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from churnlake.functions.evaluation import using_once
 from churnlake.schemas import text_schema
 
-_TAG = "|"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_SCALAR = rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*+:)'
-_TAGGED_SCALAR = rf'(")\|({_STRING_BODY}")|"([^"|]++)\|"'
+_MARK = " "
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # How typed rows become documents and back: nulls are spelled out, times keep their microseconds.
 ROW_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def _parse(document: Column, shape: DataType) -> Column:
-    """The tagged document in the given shape, or null unless the text is one JSON object."""
-    # The parser stops after the first value. It only reaches "end" if nothing trails the object.
-    framed = F.concat(
-        F.lit('{"values":['), F.regexp_replace(document, _SCALAR, '"$2|$1"'), F.lit('],"end":1}')
-    )
-    frame = text_schema(["end", "error"]).add("values", ArrayType(shape))
-    parsed = F.from_json(framed, frame, {**STRICT_JSON, "columnNameOfCorruptRecord": "error"})
-
-    def sole_value(result: Column) -> Column:
-        is_whole = result["error"].isNull() & result["end"].isNotNull()
-        return F.when(is_whole & (F.size(result["values"]) == 1), F.get(result["values"], 0))
-
-    # Passing the result through a lambda parses each document once, not once per use.
-    return F.get(F.transform(F.array(parsed), sole_value), 0)
-
-
 def is_object(document: Column) -> Column:
     """Whether the text is exactly one JSON object."""
     return _parse(document, StructType()).isNotNull()
 
 
 def fields(document: Column, names: Sequence[str]) -> Column:
-    """An array of the tagged values of the named top-level fields, null where one is absent.
+    """An array of the marked values of the named top-level fields, null where one is absent.
 
     Names are case-sensitive, and the last value of a repeated name counts.
     """
-    parsed = _parse(document, text_schema(_TAG + name for name in names))
+    parsed = _parse(document, text_schema(_MARK + name for name in names))
     # Spark resolves struct fields ignoring case, so they are told apart by position.
     positions = [f"_{position}" for position in range(len(names))]
-    numbered = F.array(parsed.cast(text_schema(positions)))
-    return F.get(F.transform(numbered, lambda row: F.array(*(row[p] for p in positions))), 0)
+    numbered = parsed.cast(text_schema(positions))
+    return using_once(numbered, lambda row: F.array(*(row[position] for position in positions)))
 
 
 def members(document: Column) -> Column:
-    """All top-level fields as (name, tagged value) structs, the last one of a repeated name."""
+    """All top-level fields as structs of a marked `key` and `value`; of a repeated name, the last."""
 
     def last_of_each_name(entries: Column) -> Column:
-        latest_first = F.reverse(entries)
-        return F.transform(
-            F.array_distinct(entries["key"]),
-            lambda key: F.get(latest_first, F.array_position(latest_first["key"], key) - 1),
+        names, latest_first = F.array_distinct(entries["key"]), F.reverse(entries)
+        last_entries = F.transform(
+            names, lambda name: F.get(latest_first, F.array_position(latest_first["key"], name) - 1)
         )
+        return F.when(F.size(names) < F.size(entries), last_entries).otherwise(entries)
 
-    def named(entries: Column) -> Column:
-        has_repeats = F.size(F.array_distinct(entries["key"])) < F.size(entries)
-        return F.transform(
-            F.when(has_repeats, last_of_each_name(entries)).otherwise(entries),
-            lambda entry: F.struct(
-                as_string(entry["key"]).alias("name"), entry["value"].alias("value")
-            ),
-        )
-
-    parsed = F.map_entries(_parse(document, MapType(StringType(), StringType())))
-    return F.get(F.transform(F.array(parsed), named), 0)
+    parsed = _parse(document, MapType(StringType(), StringType()))
+    return using_once(F.map_entries(parsed), last_of_each_name)
 
 
 def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'object' or 'array' for a tagged value."""
+    """'string', 'number', 'boolean', 'null', 'object' or 'array' for a marked value."""
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(_TAG), "string")
-        .when(value.endswith(_TAG), "number")
+        .when(value.startswith(_MARK), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
-        .otherwise("boolean")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
     )
 
 
 def as_string(value: Column) -> Column:
-    """The text of a tagged value if it is a JSON string, else null."""
-    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
+    """The text of a marked value if it is a JSON string, else null."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
 def as_number(value: Column) -> Column:
-    """The double of a tagged value if it is a JSON number, else null."""
-    is_number = value.endswith(_TAG) & ~value.startswith(_TAG)
-    return F.when(is_number, F.substring_index(value, _TAG, 1).try_cast("double"))
+    """The double of a marked value if it is a JSON number, else null."""
+    # The parser hands on a number beyond the range of a double as "Infinity", in quotes.
+    return F.when(json_type(value) == "number", F.btrim(value, F.lit('"')).try_cast("double"))
 
 
 def set_fields(document: Column, columns: Sequence[str]) -> Column:
-    """The document with the given columns as fields, followed by its other fields, unchanged."""
-    others = F.filter(members(document), lambda member: ~member["name"].isin(*columns))
-    parts = F.concat_ws(
-        ",", _inside(F.to_json(F.struct(*columns), ROW_JSON)), F.transform(others, _member_text)
-    )
+    """The document with the given columns as fields, followed by all its other fields."""
+    replaced = [_MARK + name for name in columns]
+    others = F.filter(members(document), lambda member: ~member["key"].isin(replaced))
+    given = _inside(F.to_json(F.struct(*columns), ROW_JSON))
+    parts = F.concat_ws(",", given, F.transform(others, _member_text))
     return F.concat(F.lit("{"), parts, F.lit("}"))
 
 
+def _parse(document: Column, shape: DataType) -> Column:
+    """The marked document in the given shape, or null unless the text is one JSON object."""
+    # The parser stops after the first value. It only reaches "end" if nothing trails the object.
+    marked = _replace_quotes(document, '"', '"' + _MARK)
+    framed = F.concat(F.lit('{"values":['), marked, F.lit('],"end":""}'))
+    frame = text_schema(["end", "error"]).add("values", ArrayType(shape))
+
+    def sole_value(result: Column) -> Column:
+        is_whole = result["error"].isNull() & result["end"].isNotNull()
+        return F.when(is_whole & (F.size(result["values"]) == 1), F.get(result["values"], 0))
+
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "error"}
+    return using_once(F.from_json(framed, frame, options), sole_value)
+
+
+def _replace_quotes(json_text: Column, old: str, new: str) -> Column:
+    """Replace at the quotes that open or close a string; escaped ones become code points first."""
+    for character in ("\\", '"'):
+        code_point = rf"\u{ord(character):04x}"
+        json_text = F.replace(json_text, F.lit("\\" + character), F.lit(code_point))
+    return F.replace(json_text, F.lit(old), F.lit(new))
+
+
 def _member_text(member: Column) -> Column:
-    """One result of `members` as the JSON text `"name":value`."""
+    """One result of `members` as the JSON text `"name":value`, without marks."""
     value = member["value"]
-    is_scalar = json_type(value).isin("string", "number")
-    tagged = F.when(is_scalar, _quoted(value)).otherwise(F.coalesce(value, F.lit("null")))
-    return F.concat(
-        _quoted(member["name"]), F.lit(":"), F.regexp_replace(tagged, _TAGGED_SCALAR, "$1$2$3")
-    )
+    spelled = F.coalesce(F.when(value.startswith(_MARK), _quoted(value)), value, F.lit("null"))
+    return _replace_quotes(F.concat(_quoted(member["key"]), F.lit(":"), spelled), '"' + _MARK, '"')
 
 
 def _quoted(text: Column) -> Column:

@@ -50,6 +50,11 @@ def finite(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
+def clamp(number: Column, limit: float) -> Column:
+    """The non-null number, kept between `-limit` and `limit`."""
+    return F.greatest(F.least(number, F.lit(limit)), F.lit(-limit))
+
+
 def total(number: Column | str) -> Column:
     """A sum that is 0 rather than null over no values."""
     return F.coalesce(F.sum(number), F.lit(0))

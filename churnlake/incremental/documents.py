@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.errors import require_count
-from churnlake.functions.documents import as_string
+from churnlake.operators.documents import ID_FIELD, with_fields
 from churnlake.operators.lookup import Lookup
 from churnlake.operators.winners import last_per_key
-from churnlake.plans.exports import with_fields
 from churnlake.schemas import GOLD_COLUMNS
 from churnlake.sources.document_store import DocumentStore, new_key
 from churnlake.sources.scratch import materialize
@@ -24,7 +23,7 @@ def upsert_documents(store: DocumentStore, records: DataFrame, order: Sequence[s
     earlier = store.count()
     identified = records.where(F.col("customerid").isNotNull())
     winners = materialize(last_per_key(identified, ["customerid"], order).select(*GOLD_COLUMNS))
-    stored = with_fields(store.documents(), {"customerid": ("customerid", as_string)})
+    stored = with_fields(store.documents(), ID_FIELD)
 
     updated = materialize(Lookup(winners, ["customerid"]).join(stored))
     unmatched = winners.join(updated.select("customerid").distinct(), "customerid", "left_anti")

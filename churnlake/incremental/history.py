@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions.times import moment_literal, month_start
+from churnlake.functions.times import moment_literal
 from churnlake.operators.curation import feature, to_gold
 from churnlake.operators.lookup import Lookup
 from churnlake.operators.ordered import OrderedGroups
@@ -31,7 +31,7 @@ def validity_periods(updates: DataFrame) -> DataFrame:
     timeline = (
         OrderedGroups.of(one_per_moment.drop("update_id"), ["customerid"], ["changed_at"])
         .with_next("next", ["changed_at", "tracked"])
-        .with_totals_before({"ended_periods": ends_period.cast("bigint")})
+        .with_total_before("ended_periods", ends_period.cast("bigint"))
     )
     version_no = (F.col("ended_periods") + 1).alias("version_no")
     tracked = [f"tracked.{name}" for name in TRACKED]
@@ -77,48 +77,3 @@ def contract_moves(updates: DataFrame) -> DataFrame:
     )
     leaving = F.sum("step_count").over(Window.partitionBy("from_contract"))
     return moves.withColumn("step_share", F.col("step_count") / leaving)
-
-
-def monthly_flow(gold: DataFrame, updates: DataFrame) -> DataFrame:
-    """Month by month: active at the start, joined, lost, won back, and active at the end."""
-    outset = gold.groupBy("customerid").agg(F.max("label").alias("label"))
-    states = month_end_states(outset, updates)
-    was, now = F.col("previous.label"), F.col("label")
-    flows = states.groupBy("month_start").agg(
-        F.count_if(was.isNull() & (now == 0)).alias("joined"),
-        F.count_if(was.isNull() & (now == 1)).alias("joined_churned"),
-        F.count_if((was == 0) & (now == 1)).alias("lost"),
-        F.count_if((was == 1) & (now == 0)).alias("won_back"),
-    )
-    net = F.col("joined") + F.col("won_back") - F.col("lost")
-    # One row per month; the outset sorts first and brings in the opening customers.
-    closing = F.sum(net).over(Window.orderBy("month_start"))
-    return flows.select(
-        "month_start",
-        (closing - net).alias("opening_active"),
-        *flows.columns[1:],
-        closing.alias("closing_active"),
-    ).where(F.col("month_start").isNotNull())
-
-
-def month_end_states(outset: DataFrame, updates: DataFrame) -> DataFrame:
-    """A customer's state at the end of each month with a dated update, and the `previous` state.
-
-    `outset` has one row per known customer, and its other columns are the features that make up
-    a state. Its rows come out with a null `month_start`.
-    """
-    state = [name for name in outset.columns if name != "customerid"]
-    dated = updates.where(F.col("changed_at").isNotNull()).select(
-        "customerid",
-        month_start(F.col("changed_at")).alias("month_start"),
-        *UPDATE_ORDER,
-        *map(feature, state),
-    )
-    month_ends = last_per_key(dated, ["customerid", "month_start"], UPDATE_ORDER)
-    # However busy a customer is, this window sees one row per calendar month.
-    by_month = Window.partitionBy("customerid").orderBy("month_start")
-    return (
-        month_ends.drop(*UPDATE_ORDER)
-        .unionByName(outset, allowMissingColumns=True)
-        .withColumn("previous", F.lag(F.struct(*state)).over(by_month))
-    )

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions.times import moment_literal
+from churnlake.incremental.changes import row_changes
 from churnlake.operators.curation import has_contract, to_curated, to_gold
 from churnlake.operators.lookup import Lookup
 from churnlake.operators.winners import latest_updates
 from churnlake.schemas import GOLD_COLUMNS, UPDATE_ORDER
 from churnlake.sources.catalog import Table
 from churnlake.sources.scratch import materialize
+from churnlake.sources.storage import Location
 
 _VERSION = ("customerid", *UPDATE_ORDER)
 # Notes on the feature table: the arrival time up to which it is refreshed, and the folder that
@@ -37,7 +39,7 @@ def upsert_curated(table: Table, updates: DataFrame) -> None:
     table.add_columns(valid.select("update_id", "changed_at").schema)
     stored = table.read()
     applied = stored.where(F.col("update_id").isNotNull())
-    winners = materialize(newer_than(latest_updates(valid.select(*stored.columns)), applied))
+    winners = materialize(_newer_than(latest_updates(valid.select(*stored.columns)), applied))
     _replace_customers(table, winners, compared=["update_id", "contract"])
 
 
@@ -57,16 +59,26 @@ def refresh_gold(table: Table, updates: DataFrame, received_before: datetime | N
     latest = latest_updates(to_gold(to_curated(updates), keep=UPDATE_ORDER))
     earlier_ledgers = [notes[_LEDGER]] if _LEDGER in notes else []
     applied = table.spark.read.schema(latest.select(*_VERSION).schema).parquet(*earlier_ledgers)
-    winners = materialize(newer_than(latest, applied))
+    winners = materialize(_newer_than(latest, applied))
 
-    ledger = f"{table.location}.ledgers/{uuid.uuid4().hex}"
+    ledger = (_ledgers(table) / uuid.uuid4().hex).path
     still_applied = applied.join(winners, "customerid", "left_anti")
     still_applied.unionByName(winners.select(*_VERSION)).write.parquet(ledger)
     progress = {_APPLIED_BEFORE: last_arrival, _LEDGER: ledger}
     _replace_customers(table, winners, compared=GOLD_COLUMNS, notes=progress)
 
 
-def newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:
+def superseded_ledgers(table: Table) -> list[str]:
+    """The ledger folders of earlier refreshes, for a retention job to remove."""
+    folders = {(_ledgers(table) / name).path for name in _ledgers(table).names()}
+    return sorted(folders - {table.notes().get(_LEDGER)})
+
+
+def _ledgers(table: Table) -> Location:
+    return Location(table.spark, f"{table.location}.ledgers")
+
+
+def _newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:
     """The updates that are later than the one applied so far; both have one row per customer."""
     known = applied.select(F.col("customerid").alias("known_id"), _position().alias("known"))
     is_outdone = (F.col("customerid") == F.col("known_id")) & (_position() <= F.col("known"))
@@ -91,13 +103,8 @@ def _replace_customers(
     stored = table.read()
     winners = winners.select(*stored.columns)
     customers = Lookup(winners.select("customerid"), ["customerid"])
-    leaving = customers.join(stored, "left_semi").withColumn("step", F.lit(-1))
-    changes = (
-        leaving.unionByName(winners.withColumn("step", F.lit(1)))
-        .groupBy(*compared)
-        .agg(F.sum("step").alias("step"))
-        .where(F.col("step") != 0)
-    )
+    leaving = customers.join(stored, "left_semi")
+    changes = row_changes(leaving.select(*compared), winners.select(*compared))
     # One value per partition, which the catalog has to hold in any case.
     touched = [row.contract for row in changes.select("contract").distinct().collect()]
     if not touched:

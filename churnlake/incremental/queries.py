@@ -1,4 +1,7 @@
-"""The incremental jobs and history reports, ready to run over a data folder."""
+"""The incremental jobs and history reports, ready to run over a lake or a data folder.
+
+A job runs on a scratch copy of the table or collection that it changes, and returns that copy.
+"""
 
 from datetime import datetime
 
@@ -6,32 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.functions.documents import as_string
-from churnlake.incremental import compaction, history, merge
+from churnlake.functions.numbers import finite
+from churnlake.incremental import compaction, history, merge, monthly
+from churnlake.incremental.changes import export_changes
 from churnlake.incremental.documents import upsert_documents
 from churnlake.operators.counts import churn_counts
-from churnlake.operators.curation import per_contract, to_curated
-from churnlake.plans.exports import LABEL_FIELD, SAMPLE_FIELDS, with_fields
+from churnlake.operators.curation import per_contract
+from churnlake.operators.documents import LABEL_FIELD, SAMPLE_FIELDS, with_fields
 from churnlake.plans.lake import Lake
 from churnlake.plans.layers import declare_functional, write_curated, write_functional
-from churnlake.sources.dataset import Dataset
+from churnlake.schemas import LAYER_COLUMNS
+from churnlake.sources.dataset import Data, open_data
 from churnlake.sources.line_archive import PLACE, export_records
+from churnlake.sources.scratch import materialize
 
 MID_YEAR = datetime(2025, 7, 1)
 
 
-def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def curated_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """The stored curated table after the updates were merged into it."""
-    data = Dataset(spark, data_dir)
+    data = open_data(spark, data)
     table = write_curated(Lake.scratch(spark), data.curated())
     merge.upsert_curated(table, data.updates())
-    return table.read().select(*data.curated().columns, "update_id", "changed_at")
+    return table.read().select(*LAYER_COLUMNS, "update_id", "changed_at")
 
 
 def gold_incremental_refresh(
-    spark: SparkSession, data_dir: str, cutoff: datetime = MID_YEAR
+    spark: SparkSession, data: Data, cutoff: datetime = MID_YEAR
 ) -> DataFrame:
     """The stored feature table after one refresh up to `cutoff` and another with the rest."""
-    data = Dataset(spark, data_dir)
+    data = open_data(spark, data)
     table = write_functional(Lake.scratch(spark), data.gold())
     merge.refresh_gold(table, data.updates(), received_before=cutoff)
     merge.refresh_gold(table, data.updates())
@@ -39,16 +46,13 @@ def gold_incremental_refresh(
 
 
 def gold_compaction(
-    spark: SparkSession,
-    data_dir: str,
-    target_bytes: int = compaction.TARGET_FILE_BYTES,
-    loads: int = 3,
+    spark: SparkSession, data: Data, target_bytes: int = compaction.TARGET_FILE_BYTES
 ) -> DataFrame:
     """Totals and file counts per partition of a feature table loaded in parts, then compacted."""
-    gold = Dataset(spark, data_dir).gold()
+    gold = materialize(open_data(spark, data).gold())
     table = declare_functional(Lake.scratch(spark))
-    for part in gold.randomSplit([1.0] * loads, seed=0):
-        table.append(part)
+    for tenure_band in (gold.tenure < 12, gold.tenure.between(12, 47), gold.tenure > 47):
+        table.append(gold.where(tenure_band))
     files_before = compaction.compact(table, target_bytes)
     return (
         table.read()
@@ -62,10 +66,10 @@ def gold_compaction(
     )
 
 
-def document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """Every stored document after the exported records were upserted, with what happened to it."""
-    data = Dataset(spark, data_dir)
-    store = data.document_store()
+    data = open_data(spark, data)
+    store = data.copy_of_collection()
     written = upsert_documents(store, export_records(data.table("export_lines")), PLACE)
     shown = {**SAMPLE_FIELDS, **LABEL_FIELD, "contract": ("contract", as_string)}
     stored = with_fields(store.documents(), shown).join(written, "doc_id", "left")
@@ -74,30 +78,54 @@ def document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "outcome",
         "customerid",
         "contract",
-        "monthlycharges",
+        finite(F.col("monthlycharges")).alias("monthlycharges"),
         "label",
         "cltv",
     )
 
 
-def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_change_feed(spark: SparkSession, data: Data) -> DataFrame:
+    """The rows to add to and drop from the earlier CSV export so that it matches the features."""
+    data = open_data(spark, data)
+    return export_changes(export_records(data.table("export_lines")), data.gold())
+
+
+def customer_history(spark: SparkSession, data: Data) -> DataFrame:
     """The stored validity periods of each customer's contract, monthly charge and label."""
-    updates = to_curated(Dataset(spark, data_dir).updates())
+    updates = open_data(spark, data).curated_updates()
     return history.write_history(Lake.scratch(spark), updates).read()
 
 
-def gold_as_of(spark: SparkSession, data_dir: str, moment: datetime = MID_YEAR) -> DataFrame:
+def gold_as_of(spark: SparkSession, data: Data, moment: datetime = MID_YEAR) -> DataFrame:
     """The feature table as it was known at a past moment."""
-    data = Dataset(spark, data_dir)
-    return history.features_as_of(data.gold(), to_curated(data.updates()), moment)
+    data = open_data(spark, data)
+    return history.features_as_of(data.gold(), data.curated_updates(), moment)
 
 
-def contract_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_transitions(spark: SparkSession, data: Data) -> DataFrame:
     """How customers move between contracts, and how often a move comes with churn."""
-    return history.contract_moves(to_curated(Dataset(spark, data_dir).updates()))
+    return history.contract_moves(open_data(spark, data).curated_updates())
 
 
-def monthly_churn_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_churn_flow(spark: SparkSession, data: Data) -> DataFrame:
     """The customer base month by month."""
-    data = Dataset(spark, data_dir)
-    return history.monthly_flow(data.gold(), to_curated(data.updates()))
+    data = open_data(spark, data)
+    return monthly.customer_flow(data.gold(), data.curated_updates())
+
+
+def monthly_revenue_bridge(spark: SparkSession, data: Data) -> DataFrame:
+    """How joins, returns, price changes and churn move the monthly revenue, month by month."""
+    data = open_data(spark, data)
+    return monthly.revenue_bridge(data.gold(), data.curated_updates())
+
+
+def cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
+    """How many of each month's new customers are active in each month after."""
+    data = open_data(spark, data)
+    return monthly.cohort_activity(data.gold(), data.curated_updates())
+
+
+def price_change_churn(spark: SparkSession, data: Data) -> DataFrame:
+    """How often customers leave after their monthly charge was cut, kept or raised."""
+    data = open_data(spark, data)
+    return monthly.churn_after_price_change(data.gold(), data.curated_updates())

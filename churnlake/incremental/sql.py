@@ -1,6 +1,6 @@
 """What the incremental jobs and history reports must return, stated in DuckDB SQL."""
 
-from churnlake.sql import GOLD_LIST, LATEST_FIRST, LAYER_LIST, statement
+from churnlake.sql import GOLD_LIST, LATEST_FIRST, LAYER_LIST, statement, stripped
 
 _MERGED = """SELECT * FROM latest_updates
     UNION ALL BY NAME SELECT * FROM valid_customers ANTI JOIN latest_updates USING (customerid)"""
@@ -65,19 +65,41 @@ CONTRACT_TRANSITIONS = statement("""
     FROM steps WHERE from_label IS NOT NULL GROUP BY from_contract, to_contract
 """)
 
-MONTHLY_CHURN_FLOW = statement("""
-    WITH months AS (
+EXPORT_CHANGE_FEED = statement(f"""
+    WITH earlier AS (SELECT {GOLD_LIST} FROM export_records),
+    present AS (
+        SELECT * REPLACE (nullif({stripped("customerid")}, '') AS customerid,
+            nullif({stripped("contract")}, '') AS contract)
+        FROM (SELECT {GOLD_LIST} FROM valid_customers))
+    SELECT *, count(*) AS copies FROM (FROM present EXCEPT ALL FROM earlier) GROUP BY ALL
+    UNION ALL SELECT *, -count(*) FROM (FROM earlier EXCEPT ALL FROM present) GROUP BY ALL
+""")
+
+# Every known customer's state at the start and at the end of every month that has an update.
+_MONTH_ENDS = """
+    months AS (
         SELECT DISTINCT date_trunc('month', changed_at)::DATE AS month_start
         FROM valid_updates WHERE changed_at IS NOT NULL),
     reports AS (
-        SELECT customerid, '-infinity'::TIMESTAMP AS changed_at, 0 AS update_id, max(label) AS label
+        SELECT customerid, '-infinity'::TIMESTAMP AS changed_at, 0 AS update_id,
+            max(label) AS label, max(monthlycharges) FILTER (isfinite(monthlycharges)) AS charge
         FROM valid_customers GROUP BY customerid
-        UNION ALL SELECT customerid, changed_at, update_id, label FROM valid_updates),
+        UNION ALL
+        SELECT customerid, changed_at, update_id, label,
+            if(isfinite(monthlycharges), monthlycharges, NULL)
+        FROM valid_updates),
     states AS (
-        SELECT month_start, last(label ORDER BY changed_at, update_id) AS closing,
-            last(label ORDER BY changed_at, update_id) FILTER (changed_at < month_start) AS opening
+        SELECT month_start, customerid, min(changed_at) AS first_seen,
+            max(changed_at) >= month_start AS has_news,
+            last(label ORDER BY changed_at, update_id) AS closing,
+            last(label ORDER BY changed_at, update_id) FILTER (changed_at < month_start) AS opening,
+            last(charge ORDER BY changed_at, update_id) AS pays,
+            last(charge ORDER BY changed_at, update_id) FILTER (changed_at < month_start) AS paid
         FROM months JOIN reports ON changed_at < month_start + INTERVAL 1 MONTH
-        GROUP BY month_start, customerid)
+        GROUP BY month_start, customerid)"""
+
+MONTHLY_CHURN_FLOW = statement(f"""
+    WITH {_MONTH_ENDS}
     SELECT month_start, count(*) FILTER (opening = 0) AS opening_active,
         count(*) FILTER (opening IS NULL AND closing = 0) AS joined,
         count(*) FILTER (opening IS NULL AND closing = 1) AS joined_churned,
@@ -86,3 +108,44 @@ MONTHLY_CHURN_FLOW = statement("""
         count(*) FILTER (closing = 0) AS closing_active
     FROM states GROUP BY month_start
 """)
+
+MONTHLY_REVENUE_BRIDGE = statement(f"""
+    WITH {_MONTH_ENDS}
+    SELECT month_start, sum(earned) AS opening_revenue,
+        sum(if(opening IS NULL, earns, 0)) AS joined, sum(if(opening = 1, earns, 0)) AS won_back,
+        sum(if(opening = 0 AND closing = 0, greatest(earns - earned, 0), 0)) AS raised,
+        sum(if(opening = 0 AND closing = 0, greatest(earned - earns, 0), 0)) AS lowered,
+        sum(if(closing = 1, earned, 0)) AS lost, sum(earns) AS closing_revenue
+    FROM (SELECT *, if(opening = 0, coalesce(paid, 0), 0) AS earned,
+        if(closing = 0, coalesce(pays, 0), 0) AS earns FROM states)
+    GROUP BY month_start
+""")
+
+COHORT_RETENTION = statement("""
+    WITH news AS (
+        SELECT *, date_trunc('month', changed_at)::DATE AS month_start,
+            min(month_start) OVER (PARTITION BY customerid) AS cohort_month
+        FROM valid_updates ANTI JOIN valid_customers USING (customerid)
+        WHERE changed_at IS NOT NULL),
+    standing AS (
+        SELECT cohort_month, months_since, last(label ORDER BY changed_at, update_id) AS label
+        FROM (SELECT *, unnest(generate_series(date_diff('month', cohort_month, month_start),
+                date_diff('month', cohort_month, (SELECT max(month_start) FROM news))))
+            AS months_since FROM news)
+        GROUP BY cohort_month, months_since, customerid)
+    SELECT cohort_month, months_since::INTEGER AS months_since, count(*) AS cohort_size,
+        count(*) FILTER (label = 0) AS active_customers, avg(1 - label) AS active_share
+    FROM standing GROUP BY cohort_month, months_since
+""")
+
+PRICE_CHANGE_CHURN = statement(f"""
+    WITH {_MONTH_ENDS}
+    SELECT CASE WHEN pays < 0.9 * paid THEN 'large_cut' WHEN pays < paid THEN 'small_cut'
+            WHEN pays = paid THEN 'unchanged' WHEN pays <= 1.1 * paid THEN 'small_rise'
+            ELSE 'large_rise' END AS price_change,
+        count(*) AS change_count, count(later) AS followed_up,
+        count(*) FILTER (later = 1) AS churned_next, avg(later) AS churn_rate
+    FROM (SELECT *, lead(closing) OVER (PARTITION BY customerid ORDER BY month_start) AS later
+        FROM states WHERE has_news)
+    WHERE opening = 0 AND closing = 0 AND paid > 0 AND pays > 0 GROUP BY price_change
+""")

@@ -3,75 +3,88 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.models.inputs import Input, numeric_inputs
-from churnlake.models.logistic import LogisticModel, fit_logistic
+from churnlake.functions.evaluation import computed_once
+from churnlake.models.inputs import Category, Number
+from churnlake.models.logistic import LogisticModel, fit_logistic, log_odds, probability
 from churnlake.operators.counts import by_attribute
 from churnlake.operators.curation import feature
 from churnlake.operators.winners import last_per_key
 from churnlake.schemas import ATTRIBUTES, MEASURES
+from churnlake.session import WIDE_EXPRESSIONS, default_settings
+from churnlake.sources.scratch import materialize
 
 # A text value gets a weight of its own if this share of rows has it, so an attribute has at most
 # a hundred. Null, rarer and unseen values all count as "none of the common ones".
 COMMON_SHARE = 0.01
 PENALTY = 0.003
 
-_NUMBER_INPUTS = (
-    *numeric_inputs("seniorcitizen", *MEASURES),
-    *(Input(f"log_{name}", name, logarithm=True) for name in MEASURES),
+_NUMBERS = (
+    *map(Number, ("seniorcitizen", *MEASURES)),
+    *(Number(name, logarithm=True) for name in MEASURES),
 )
+_TEXT_ATTRIBUTES = tuple(name for name in ATTRIBUTES if name != "seniorcitizen")
 
 
 def fit_attribute_model(curated: DataFrame, penalty: float = PENALTY) -> LogisticModel:
     """A logistic model of the numbers, their logarithms, and every common attribute value."""
-    inputs = (*_NUMBER_INPUTS, *_common_values(curated))
+    inputs = (*_NUMBERS, *_categories(curated))
     return fit_logistic(curated.withColumn("label", feature("label")), inputs, penalty)
 
 
-def _common_values(curated: DataFrame) -> list[Input]:
-    counts = by_attribute(curated, []).groupBy("attribute_name", "attribute_value").count()
+def _categories(curated: DataFrame) -> list[Category]:
+    """Each text attribute with its common values."""
+    values = by_attribute(curated, [])
+    counts = materialize(values.groupBy("attribute_name", "attribute_value").count())
     row_count = counts.agg(F.sum("count")).scalar() / len(ATTRIBUTES)
-    common = counts.where(F.col("count") >= COMMON_SHARE * row_count).collect()
-    numeric = {item.column for item in _NUMBER_INPUTS}
-    texts = [(name, value) for name, value, _ in common if name not in numeric and value is not None]
-    return [Input(f"{name}={value}", name, equals=value) for name, value in sorted(texts)]
+    common = sorted(counts.where(F.col("count") >= COMMON_SHARE * row_count).dropna().collect())
+    categories = [
+        Category(column, {f"{name}={value}": value for name, value, _ in common if name == column})
+        for column in _TEXT_ATTRIBUTES
+    ]
+    return [category for category in categories if category.values]
 
 
 def reason_codes(
     curated: DataFrame, model: LogisticModel, min_probability: float = 0.5, reasons: int = 3
 ) -> DataFrame:
-    """For each customer at high risk who has not left, the columns that raise the risk most.
+    """For each customer at high risk who has not left, the attributes that raise the risk most.
 
     A customer with several rows is judged by the riskiest. `odds_factor` is how many times the
-    column's value multiplies the odds of leaving, compared with the average customer.
+    attribute's value multiplies the odds of leaving, compared with the average customer. Tenure
+    and charges count towards the risk but are not given as reasons.
     """
-    columns = sorted({term.input.column for term in model.terms})
-    scored = curated.select(
-        "customerid", feature("label"), model.probability().alias("churn_probability"), *columns
-    )
-    relevant = scored.where((F.col("label") == 1) | (F.col("churn_probability") >= min_probability))
-    # A churned row outranks any other, so that its customer drops out.
-    customers = last_per_key(relevant, ["customerid"], ["label", "churn_probability", *columns])
-
-    effects = [
+    effects = [F.col("effects")[place] for place in range(len(model.inputs))]
+    candidates = [
         F.struct(
-            sum(t.contribution() for t in model.terms if t.input.column == name),
-            F.lit(name),
-            F.col(name).cast("string"),
+            effect.alias("effect"),
+            F.lit(item.column).alias("attribute_name"),
+            F.col(item.column).cast("string").alias("attribute_value"),
         )
-        for name in columns
+        for item, effect in zip(model.inputs, effects)
+        if item.column in ATTRIBUTES
     ]
-    typed = F.array(*effects).cast("array<struct<effect: double, name: string, value: string>>")
-    strongest = F.slice(F.sort_array(typed, asc=False), 1, reasons)
+    strongest = F.slice(F.sort_array(F.array(*candidates), asc=False), 1, reasons)
+    has_left = F.col("label") == 1
+    relevant = (
+        curated.withColumn("label", feature("label"))
+        .withColumn("effects", computed_once(F.array(*model.effects())))
+        .withColumn("churn_probability", probability(log_odds(F.lit(model.intercept), effects)))
+        .where(has_left | (F.col("churn_probability") >= min_probability))
+        .select("customerid", "label", "churn_probability", F.when(~has_left, strongest).alias("why"))
+    )
+    # A churned row outranks any other, so that its customer drops out.
+    customers = last_per_key(relevant, ["customerid"], ["label", "churn_probability", "why"])
+    with default_settings(curated.sparkSession, WIDE_EXPRESSIONS):
+        at_risk = materialize(customers.where(~has_left))
     return (
-        customers.where(F.col("label") == 0)
-        .select("customerid", "churn_probability", F.posexplode(strongest).alias("index", "reason"))
+        at_risk.select("*", F.posexplode("why").alias("place", "reason"))
         .where(F.col("reason.effect") > 0)
         .select(
             "customerid",
             "churn_probability",
-            (F.col("index") + 1).alias("reason_no"),
-            F.col("reason.name").alias("attribute_name"),
-            F.col("reason.value").alias("attribute_value"),
+            (F.col("place") + 1).alias("reason_no"),
+            "reason.attribute_name",
+            "reason.attribute_value",
             F.exp("reason.effect").alias("odds_factor"),
         )
     )

@@ -1,20 +1,23 @@
 """How well a churn model does on customers that it was not trained on."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions.numbers import total
-from churnlake.models.logistic import GOLD_INPUTS, fit_held_out
+from churnlake.functions.numbers import clamp, total
+from churnlake.models.logistic import GOLD_INPUTS, LogisticModel, fit_each, log_odds
+from churnlake.models.training import TrainingSet
 from churnlake.operators.counts import churn_counts, summed_churn_counts
-from churnlake.operators.ordered import OrderedGroups
 from churnlake.sources.small_tables import small_table
 
 PENALTIES = (0.001, 0.01, 0.1)
 THRESHOLD_PERCENTS = tuple(range(5, 100, 5))
 
+# Ranking tells log odds apart to this step and within this range: at most 40,001 levels.
+_SCORE_STEP = 0.001
+_SCORE_RANGE = 20.0
 _FOLD_SCHEMA = (
     "penalty double, fold_no int, train_rows bigint, test_rows bigint, auc double, "
     "log_loss double, chosen boolean"
@@ -27,21 +30,26 @@ def fold_of(customerid: Column, folds: int) -> Column:
 
 
 def ranking_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of rows with `log_odds` and `label`: counts, the exact `auc` and the `log_loss`."""
-    per_score = scored.groupBy(*keys, "log_odds").agg(*churn_counts())
-    score, rows, churned = F.col("log_odds"), F.col("row_count"), F.col("churned_rows")
-    stayed = rows - churned
-    ordered = OrderedGroups.of(per_score, keys, ["log_odds"])
+    """Per group of rows with `log_odds` and `label`: counts, the `auc` and the `log_loss`.
+
+    Rows whose odds are within about 0.1% of each other rank as tied. The rows are therefore only
+    counted, never shuffled or sorted, and the AUC moves by about a millionth.
+    """
+    score = F.col("log_odds")
+    level = F.floor(clamp(score, _SCORE_RANGE) / _SCORE_STEP).alias("level")
+    loss = F.greatest(score, F.lit(0.0)) + F.log1p(F.exp(-F.abs(score))) - F.col("label") * score
+    levels = scored.groupBy(*keys, level).agg(*churn_counts(), F.sum(loss).alias("loss"))
+
+    churned, stayed = F.col("churned_rows"), F.col("row_count") - F.col("churned_rows")
     # A churned row wins against each retained row that scores lower, and draws with each equal.
-    wins = churned * (F.col("stayed_below") + stayed / 2)
-    softplus = F.greatest(score, F.lit(0.0)) + F.log1p(F.exp(-F.abs(score)))
+    stayed_so_far = F.sum(stayed).over(Window.partitionBy(*keys).orderBy("level"))
     return (
-        ordered.with_totals_before({"stayed_below": stayed})
-        .rows.groupBy(*keys)
+        levels.withColumn("wins", churned * (stayed_so_far - stayed / 2))
+        .groupBy(*keys)
         .agg(
             *summed_churn_counts(),
-            F.try_divide(F.sum(wins), F.sum(churned).cast("double") * F.sum(stayed)).alias("auc"),
-            (F.sum(rows * softplus - churned * score) / F.sum(rows)).alias("log_loss"),
+            F.try_divide(F.sum("wins"), F.sum(churned).cast("double") * F.sum(stayed)).alias("auc"),
+            (F.sum("loss") / F.sum("row_count")).alias("log_loss"),
         )
     )
 
@@ -54,19 +62,13 @@ def cross_validate(
     Both are null where the training or the test rows lack a label. `chosen` marks the penalty
     with the least mean log loss, the largest one if several tie.
     """
-    fold, fold_numbers = fold_of(F.col("customerid"), folds), range(1, folds + 1)
-    models = fit_held_out(gold, GOLD_INPUTS, penalties, fold, fold_numbers)
-
-    def held_out_score(penalty: float) -> Column:
-        by_fold = [F.when(F.col("fold_no") == n, models[penalty, n].log_odds()) for n in fold_numbers]
-        return F.struct(F.lit(penalty).alias("penalty"), F.coalesce(*by_fold).alias("log_odds"))
-
-    scored = gold.withColumn("fold_no", fold).select(
-        "fold_no", "label", F.inline(F.array(*map(held_out_score, penalties)))
-    )
-    results = ranking_quality(scored, ["penalty", "fold_no"]).collect()
+    rows, numbers = gold.withColumn("fold_no", fold_of(gold.customerid, folds)), range(1, folds + 1)
+    with TrainingSet.of(rows, GOLD_INPUTS, fold=rows.fold_no, held_out=numbers) as training:
+        fitted = fit_each(training, penalties)
+    models = {(penalty, numbers[subset]): model for (subset, penalty), model in fitted.items()}
 
-    fold_sizes = {result.fold_no: result.row_count for result in results}
+    results = ranking_quality(_held_out_scores(rows, models), ["penalty", "fold_no"]).collect()
+    sizes = {result.fold_no: result.row_count for result in results}
     measured = {
         (result.penalty, result.fold_no): (result.auc, result.log_loss)
         for result in results
@@ -81,8 +83,8 @@ def cross_validate(
         (
             penalty,
             fold_no,
-            sum(fold_sizes.values()) - fold_sizes.get(fold_no, 0),
-            fold_sizes.get(fold_no, 0),
+            sum(sizes.values()) - sizes.get(fold_no, 0),
+            sizes.get(fold_no, 0),
             *measured.get((penalty, fold_no), (None, None)),
             penalty == chosen,
         )
@@ -91,23 +93,38 @@ def cross_validate(
     return small_table(gold.sparkSession, report, _FOLD_SCHEMA)
 
 
+def _held_out_scores(
+    rows: DataFrame, models: Mapping[tuple[float, int], LogisticModel]
+) -> DataFrame:
+    """Each row's `log_odds` under every penalty's model that was fitted without the row's fold."""
+    model_rows = small_table(
+        rows.sparkSession,
+        [(*key, model.intercept, model.parameters()) for key, model in models.items()],
+        "penalty double, fold_no int, intercept double, parameters array<array<double>>",
+    )
+    effects = [item.effect(F.get("parameters", place)) for place, item in enumerate(GOLD_INPUTS)]
+    return rows.join(F.broadcast(model_rows), "fold_no").select(
+        "penalty", "fold_no", "label", log_odds(F.col("intercept"), effects).alias("log_odds")
+    )
+
+
 def campaign_gains(scored: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS) -> DataFrame:
     """Whom a campaign would reach at each threshold of `churn_probability`, judged by `label`."""
-    by_percent = scored.groupBy(F.floor(F.col("churn_probability") * 100).alias("percent")).agg(
-        *churn_counts()
-    )
-    thresholds = [
-        F.struct(
-            F.lit(percent).alias("threshold_percent"),
-            total(F.when(F.col("percent") >= percent, F.col("row_count"))).alias("flagged_rows"),
-            total(F.when(F.col("percent") >= percent, F.col("churned_rows"))).alias("flagged_churned"),
-        )
-        for percent in percents
-    ]
+    percent = F.floor(F.col("churn_probability") * 100).alias("percent")
+    by_percent = scored.groupBy(percent).agg(*churn_counts())
+    # A row without counts keeps every threshold in the table when nothing was scored.
+    nobody = scored.sparkSession.range(1).toDF("percent")
+    is_flagged = F.col("percent") >= F.col("threshold_percent")
     precision = F.try_divide("flagged_churned", "flagged_rows")
     return (
-        by_percent.agg(F.array(*thresholds).alias("thresholds"), *summed_churn_counts())
-        .select(F.inline("thresholds"), "row_count", "churned_rows")
+        by_percent.unionByName(nobody, allowMissingColumns=True)
+        .withColumn("threshold_percent", F.explode(F.lit(list(percents))))
+        .groupBy("threshold_percent")
+        .agg(
+            total(F.when(is_flagged, F.col("row_count"))).alias("flagged_rows"),
+            total(F.when(is_flagged, F.col("churned_rows"))).alias("flagged_churned"),
+            *summed_churn_counts(),
+        )
         .withColumns(
             {
                 "precision_rate": precision,
@@ -117,3 +134,19 @@ def campaign_gains(scored: DataFrame, percents: Sequence[int] = THRESHOLD_PERCEN
         )
         .drop("row_count", "churned_rows")
     )
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted against observed churn in equally wide bands of `churn_probability`.
+
+    `z_score` is the surplus of churners in standard deviations. Beyond about 3 either way, the
+    band's probabilities should not be taken at face value.
+    """
+    chance, label = F.col("churn_probability"), F.col("label")
+    band_no = F.least(F.floor(chance * bands) + 1, F.lit(bands)).cast("int")
+    return scored.groupBy(band_no.alias("band_no")).agg(
+        *churn_counts(),
+        F.avg(chance).alias("predicted_rate"),
+        F.avg(label).alias("churn_rate"),
+        F.try_divide(F.sum(label - chance), F.sqrt(F.sum(chance * (1 - chance)))).alias("z_score"),
+    )

@@ -1,87 +1,74 @@
 """Cox proportional hazards: how each feature speeds up or delays leaving."""
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.models.inputs import (
-    CONTRACT_INPUTS,
-    HOUSEHOLD_INPUTS,
-    Moments,
-    Scale,
-    numeric_inputs,
-    training_matrix,
-)
-from churnlake.models.newton import minimise, sum_over_rows
+from churnlake.models.inputs import CONTRACT, HOUSEHOLD, Number, term_names
+from churnlake.models.newton import minimise
+from churnlake.models.training import TrainingSet
 from churnlake.sources.small_tables import small_table
 
-HAZARD_INPUTS = (*HOUSEHOLD_INPUTS, *numeric_inputs("monthlycharges"), *CONTRACT_INPUTS)
+HAZARD_INPUTS = (*HOUSEHOLD, Number("monthlycharges"), CONTRACT)
 # One pass sums the risk sets of this many different tenures; any more take further passes.
 MONTHS_PER_PASS = 4096
 
 
 def hazard_ratios(gold: DataFrame, penalty: float = 0.01) -> DataFrame:
-    """The factor by which one standard deviation of each input multiplies the hazard of leaving.
+    """The factor by which one standard deviation of each term multiplies the hazard of leaving.
 
     A churned row left at its tenure and any other is censored there. Ties follow Breslow. The
     weights minimise the mean negative log partial likelihood plus a ridge penalty.
     """
-    weights = np.zeros((1, len(HAZARD_INPUTS)))
-    with training_matrix(gold, [F.col("tenure"), F.col("label")], HAZARD_INPUTS) as matrix:
-        pages = _leaving_months(matrix)
-        if pages:
-            moments = Moments(matrix, matrix.columns[2:])
-            scales, size = moments.scales(), moments.row_count()
+    with TrainingSet.of(gold, HAZARD_INPUTS, outcomes=["label", "tenure"]) as training:
+        pages = _leaving_months(training.encoded)
 
-            def objective(trial):
-                parts = [_partial_likelihood(matrix, scales, months, trial[0]) for months in pages]
-                return tuple(np.array([sum(values)]) / size for values in zip(*parts))
+        def objective(trial):
+            parts = [_partial_likelihood(training, months, trial[0]) for months in pages]
+            return tuple(np.array([sum(values)]) / training.sizes[0] for values in zip(*parts))
 
+        weights = np.zeros((1, training.width))
+        if pages:
             weights = minimise(objective, weights, np.full_like(weights, penalty))
-    ratios = [(item.name, math.exp(weight)) for item, weight in zip(HAZARD_INPUTS, weights[0])]
+    ratios = list(zip(term_names(HAZARD_INPUTS), np.exp(weights[0]).tolist()))
     return small_table(gold.sparkSession, ratios, "term string, hazard_ratio double")
 
 
-def _leaving_months(matrix: DataFrame) -> list[np.ndarray]:
+def _leaving_months(rows: DataFrame) -> list[np.ndarray]:
     """The tenures at which somebody left, ascending, in pages of at most `MONTHS_PER_PASS`."""
-    months = matrix.where(matrix[1] == 1).select(matrix[0].alias("month")).distinct()
+    months = rows.where(F.col("label") == 1).select("tenure").distinct()
     pages = []
-    while page := months.orderBy("month").take(MONTHS_PER_PASS):
-        pages.append(np.array([row.month for row in page]))
+    while page := months.orderBy("tenure").take(MONTHS_PER_PASS):
+        pages.append(np.array([row.tenure for row in page]))
         if len(page) < MONTHS_PER_PASS:
             break
-        months = months.where(F.col("month") > page[-1].month)
+        months = months.where(F.col("tenure") > page[-1].tenure)
     return pages
 
 
 def _partial_likelihood(
-    matrix: DataFrame, scales: list[Scale], months: np.ndarray, weights: np.ndarray
+    training: TrainingSet, months: np.ndarray, weights: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss, gradient and Hessian that the departures in `months` contribute."""
-    means = np.array([scale.mean for scale in scales])
-    factors = np.array([scale.factor for scale in scales])
     width = 1 + len(weights)
     shape = (len(months), width + 1, width)
 
-    def summarise(batch):
-        """With z = (1, inputs): per month, the sum of risk * z * z', and of z over leavers."""
-        batch = batch[batch[:, 0] >= months[0]]
-        last_month_at_risk = np.searchsorted(months, batch[:, 0], side="right") - 1
-        left_then = batch[:, 1] * (months[last_month_at_risk] == batch[:, 0])
-        z = np.ones((width, len(batch)))
-        z[1:] = np.nan_to_num((batch[:, 2:] - means) * factors).T
-        at_risk = z * np.exp(weights @ z[1:])
+    def summarise(_, outcomes, x):
+        """Per month: the sum of risk * x * x' over those last at risk then, and of x over leavers."""
+        ever_at_risk = outcomes[1] >= months[0]
+        (labels, tenures), x = outcomes[:, ever_at_risk], x.compress(ever_at_risk, axis=1)
+        last_month = np.searchsorted(months, tenures, side="right") - 1
+        left_then = labels * (months[last_month] == tenures)
+        at_risk = x * np.exp(weights @ x[1:])
         sums = np.zeros(shape)
         for i in range(width):
-            sums[:, width, i] = np.bincount(last_month_at_risk, z[i] * left_then, len(months))
+            sums[:, width, i] = np.bincount(last_month, x[i] * left_then, len(months))
             for j in range(i + 1):
-                products = np.bincount(last_month_at_risk, at_risk[i] * z[j], len(months))
+                products = np.bincount(last_month, at_risk[i] * x[j], len(months))
                 sums[:, i, j] = sums[:, j, i] = products
         return sums
 
-    sums = sum_over_rows(matrix, summarise, shape)
+    (sums,) = training.total(summarise, shape)
     departures, leavers = sums[:, width, 0], sums[:, width, 1:].sum(axis=0)
     # Whoever is at risk in a month was at risk in all months before it.
     risk_sets = np.cumsum(sums[::-1, :width], axis=0)[::-1]

@@ -1,124 +1,72 @@
-"""Model inputs, and the means and deviations that standardise them."""
+"""Model inputs: how a column becomes terms for training, and an effect on the score."""
 
-from __future__ import annotations
-
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from churnlake.functions.numbers import finite
-from churnlake.functions.text import flag
-
-# A standardised value is kept within this, so that a weighted sum of them cannot overflow.
-_LARGEST_SCORE = 1e150
 
 
 @dataclass(frozen=True)
-class Input:
-    """A number taken from a column: its value, its signed logarithm, or whether it `equals` a text."""
+class Number:
+    """A numeric column or its signed logarithm. A value that is not finite counts as the mean."""
 
-    name: str
     column: str
-    equals: str | None = None
     logarithm: bool = False
 
-    def value(self) -> Column:
-        """The input as a double, null unless finite."""
-        if self.equals is not None:
-            return flag(F.col(self.column), self.equals).cast("double")
+    @property
+    def terms(self) -> list[str]:
+        return [f"log_{self.column}" if self.logarithm else self.column]
+
+    def encoded(self) -> Column:
+        """The term as a double, null unless finite."""
         number = finite(F.col(self.column).cast("double"))
         return F.signum(number) * F.log1p(F.abs(number)) if self.logarithm else number
 
+    def parameters(self, means: np.ndarray, slopes: np.ndarray) -> list[float]:
+        """What `effect` needs: the term's mean, and its slope per unit."""
+        return [*means.tolist(), *slopes.tolist()]
 
-def numeric_inputs(*columns: str) -> tuple[Input, ...]:
-    return tuple(Input(name, name) for name in columns)
+    def effect(self, parameters: Column) -> Column:
+        """What a row's value adds to its score, compared with the average training row."""
+        return F.coalesce((self.encoded() - parameters[0]) * parameters[1], F.lit(0.0))
 
 
-HOUSEHOLD_INPUTS = numeric_inputs("gender_bin", "seniorcitizen", "partner_bin", "dependents_bin")
-CONTRACT_INPUTS = (
-    Input("one_year", "contract", equals="One year"),
-    Input("two_year", "contract", equals="Two year"),
-)
+@dataclass(frozen=True)
+class Category:
+    """A text column with a named 0/1 term per listed value; any other value has all of them 0."""
 
+    column: str
+    values: Mapping[str, str]
 
-@dataclass(frozen=True)
-class Scale:
-    """An input's mean, and its sample deviation once missing values count as that mean.
+    @property
+    def terms(self) -> list[str]:
+        return list(self.values)
 
-    The deviation of a constant or valueless input is 0, and it standardises to 0.
-    """
+    def encoded(self) -> Column:
+        """The value's place in the list from 1, or 0: one small number for all of the terms."""
+        places = {value: place for place, value in enumerate(self.values.values(), start=1)}
+        cases = map(F.lit, chain.from_iterable(places.items()))
+        return F.call_function("decode", F.col(self.column), *cases, F.lit(0))
 
-    mean: float = 0.0
-    deviation: float = 0.0
+    def parameters(self, means: np.ndarray, slopes: np.ndarray) -> list[float]:
+        """What `effect` needs: the effect of each place in the list."""
+        return (np.append(0.0, slopes) - means @ slopes).tolist()
 
-    @property
-    def factor(self) -> float:
-        return 1 / self.deviation if self.deviation else 0.0
-
-    def apply(self, value: Column) -> Column:
-        if not self.deviation:
-            return F.lit(0.0)
-        score = F.coalesce((value - self.mean) * self.factor, F.lit(0.0))
-        return F.greatest(F.least(score, F.lit(_LARGEST_SCORE)), F.lit(-_LARGEST_SCORE))
-
-
-class Moments:
-    """Counts, means and variances of double columns per group, measured in one pass."""
-
-    def __init__(self, rows: DataFrame, columns: Sequence[str], group: Column | None = None):
-        group = F.lit(0) if group is None else group
-        values = rows.select(group.alias("group"), F.posexplode(F.array(*columns)))
-        self._width = len(columns)
-        self._parts = (
-            values.groupBy("group", "pos")
-            .agg(
-                F.count("*").alias("rows"),
-                F.count("col").alias("known"),
-                F.avg("col").alias("mean"),
-                F.var_pop("col").alias("variance"),
-                F.min("col").alias("low"),
-                F.max("col").alias("high"),
-            )
-            .collect()
-        )
-
-    def row_count(self, without: int | None = None) -> int:
-        """The number of rows outside the group `without`."""
-        return sum(part.rows for part in self._of_column(0, without))
-
-    def scales(self, without: int | None = None) -> list[Scale]:
-        """Each column's scale over the rows outside the group `without`."""
-        return [self._scale(position, without) for position in range(self._width)]
-
-    def _of_column(self, position: int, without: int | None) -> list[Row]:
-        return [part for part in self._parts if part.pos == position and part.group != without]
-
-    def _scale(self, position: int, without: int | None) -> Scale:
-        parts = [part for part in self._of_column(position, without) if part.known]
-        if not parts:
-            return Scale()
-        if min(part.low for part in parts) == max(part.high for part in parts):
-            return Scale(parts[0].low)
-        known, means, variances = np.array([(p.known, p.mean, p.variance) for p in parts]).T
-        with np.errstate(over="ignore", invalid="ignore"):
-            mean = np.average(means, weights=known)
-            squares = known @ (variances + (means - mean) ** 2)
-        deviation = np.sqrt(squares / (self.row_count(without) - 1))
-        return Scale(float(mean), float(deviation)) if np.isfinite(deviation) else Scale()
-
-
-@contextmanager
-def training_matrix(
-    rows: DataFrame, leading: Sequence[Column], inputs: Sequence[Input]
-) -> Iterator[DataFrame]:
-    """The `leading` columns and then the inputs as doubles, cached while a fit passes over them."""
-    columns = [*(column.cast("double") for column in leading), *(i.value() for i in inputs)]
-    matrix = rows.select(*(column.alias(f"c{n}") for n, column in enumerate(columns))).persist()
-    try:
-        yield matrix
-    finally:
-        matrix.unpersist()
+    def effect(self, parameters: Column) -> Column:
+        """What a row's value adds to its score, compared with the average training row."""
+        return F.get(parameters, self.encoded())
+
+
+Input = Number | Category
+
+HOUSEHOLD = tuple(map(Number, ("gender_bin", "seniorcitizen", "partner_bin", "dependents_bin")))
+CONTRACT = Category("contract", {"one_year": "One year", "two_year": "Two year"})
+
+
+def term_names(inputs: Sequence[Input]) -> list[str]:
+    return [term for item in inputs for term in item.terms]

@@ -1,4 +1,4 @@
-"""Ridge logistic regression of the churn label on standardised inputs."""
+"""Ridge logistic regression of the churn label on standardised terms."""
 
 from __future__ import annotations
 
@@ -6,165 +6,151 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import accumulate, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.errors import LakeError
-from churnlake.models.inputs import (
-    CONTRACT_INPUTS,
-    HOUSEHOLD_INPUTS,
-    Input,
-    Moments,
-    Scale,
-    numeric_inputs,
-    training_matrix,
-)
-from churnlake.models.newton import Objective, minimise, sum_over_rows
+from churnlake.models.inputs import CONTRACT, HOUSEHOLD, Category, Input, Number, term_names
+from churnlake.models.newton import Objective, minimise
+from churnlake.models.training import TrainingSet, inverse
 from churnlake.schemas import MEASURES
 from churnlake.sources.small_tables import small_table
-from churnlake.sources.versions import VersionedFolder
+from churnlake.sources.storage import Location
 
-GOLD_INPUTS = (*HOUSEHOLD_INPUTS, *numeric_inputs(*MEASURES), *CONTRACT_INPUTS)
+GOLD_INPUTS = (*HOUSEHOLD, *map(Number, MEASURES), CONTRACT)
 PENALTY = 0.01
 
-_SAVED_SCHEMA = "model_json string"
-
-
-@dataclass(frozen=True)
-class Term:
-    """One input of a fitted model, with its training scale and its weight on that scale."""
-
-    input: Input
-    scale: Scale
-    weight: float
-
-    def contribution(self) -> Column:
-        """What the input adds to a row's log odds, compared with the average training row."""
-        return self.scale.apply(self.input.value()) * self.weight
-
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """All that scoring needs. Trained without both labels, it has no terms, only a base rate."""
+    """All that scoring needs: per term, its training mean and deviation and its weight.
 
+    A model that was trained without both labels is not fitted, and gives every row the base rate.
+    """
+
+    inputs: list[Input]
+    means: list[float]
+    deviations: list[float]
+    weights: list[float]
     intercept: float
-    terms: tuple[Term, ...] = ()
+    is_fitted: bool
 
-    @property
-    def is_fitted(self) -> bool:
-        return bool(self.terms)
+    def parameters(self) -> list[list[float]]:
+        """For each input, the numbers that its `effect` needs."""
+        slopes = self.weights * inverse(np.array(self.deviations))
+        ends = list(accumulate(len(item.terms) for item in self.inputs))
+        parts = zip(self.inputs, np.split(np.array(self.means), ends), np.split(slopes, ends))
+        return [item.parameters(means, slopes) for item, means, slopes in parts]
 
-    def log_odds(self) -> Column:
-        return sum((term.contribution() for term in self.terms), F.lit(self.intercept))
+    def effects(self) -> list[Column]:
+        """What each input adds to a row's log odds, compared with the average training row."""
+        return [item.effect(F.lit(own)) for item, own in zip(self.inputs, self.parameters())]
 
     def probability(self) -> Column:
         """The probability of churn; never null or NaN, whatever the row holds."""
-        return 1 / (1 + F.exp(-self.log_odds()))
+        return probability(log_odds(F.lit(self.intercept), self.effects()))
 
     def odds_ratios(self, spark: SparkSession) -> DataFrame:
-        """The factor by which one standard deviation of each input multiplies the odds."""
-        weights = [(term.input.name, term.weight) for term in self.terms]
-        if self.is_fitted:
-            weights.append(("intercept", self.intercept))
-        ratios = [(name, math.exp(weight)) for name, weight in weights]
+        """The factor by which one standard deviation of each term multiplies the odds."""
+        weights = zip([*term_names(self.inputs), "intercept"], [*self.weights, self.intercept])
+        ratios = [(term, math.exp(weight)) for term, weight in weights if self.is_fitted]
         return small_table(spark, ratios, "term string, odds_ratio double")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Make this the folder's current model; earlier ones stay beside it."""
-        saved = small_table(spark, [(json.dumps(asdict(self)),)], _SAVED_SCHEMA)
-        VersionedFolder(spark, folder, _SAVED_SCHEMA).replace(saved)
+        """Make this the folder's current model, as a JSON file; earlier ones stay beside it."""
+        number = 1 + _last_number(Location(spark, folder))
+        _file(Location(spark, folder), number).create(json.dumps(asdict(self), indent=1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticModel:
-        row = VersionedFolder(spark, folder, _SAVED_SCHEMA).read().first()
-        if row is None:
+        number = _last_number(Location(spark, folder))
+        if not number:
             raise LakeError(f"no model has been saved in {folder}")
-        saved = json.loads(row.model_json)
-        terms = (Term(Input(**t["input"]), Scale(**t["scale"]), t["weight"]) for t in saved["terms"])
-        return cls(saved["intercept"], tuple(terms))
+        saved = json.loads(_file(Location(spark, folder), number).read_text())
+        inputs = [(Category if "values" in item else Number)(**item) for item in saved["inputs"]]
+        return cls(**{**saved, "inputs": inputs})
+
+
+def log_odds(intercept: Column, effects: Sequence[Column]) -> Column:
+    """The sum; or the intercept alone where absurd values overflow in opposite directions."""
+    return F.nanvl(sum(effects, intercept), intercept)
+
+
+def probability(score: Column) -> Column:
+    """The probability that log odds stand for."""
+    return 1 / (1 + F.exp(-score))
 
 
 def fit_logistic(
     rows: DataFrame, inputs: Sequence[Input] = GOLD_INPUTS, penalty: float = PENALTY
 ) -> LogisticModel:
     """Minimise the mean log loss of `label` plus `penalty` / 2 times the squared weights."""
-    return fit_held_out(rows, inputs, [penalty], F.lit(0), [None])[penalty, None]
-
-
-def fit_held_out(
-    rows: DataFrame,
-    inputs: Sequence[Input],
-    penalties: Sequence[float],
-    fold: Column,
-    held_out: Sequence[int | None],
-) -> dict[tuple[float, int | None], LogisticModel]:
-    """A model per penalty and held-out fold, scales included, all fitted in the same passes."""
-    models, problems = {}, []
-    with training_matrix(rows, [fold, F.col("label")], inputs) as matrix:
-        moments = Moments(matrix, matrix.columns[1:], group=matrix[0])
-        for fold_no in held_out:
-            size, (label, *scales) = moments.row_count(fold_no), moments.scales(fold_no)
-            # One imagined row of each label keeps the base rate away from 0 and 1.
-            base_odds = math.log((label.mean * size + 1) / ((1 - label.mean) * size + 1))
-            for penalty in penalties:
-                models[penalty, fold_no] = LogisticModel(base_odds)
-                if label.deviation:
-                    problems.append(_Problem(penalty, fold_no, size, scales, base_odds))
-        if problems:
-            start = np.array([[p.base_odds] + [0.0] * len(inputs) for p in problems])
-            ridge = np.array([[0.0] + [p.penalty] * len(inputs) for p in problems])
-            solutions = minimise(_log_loss(matrix, problems), start, ridge).tolist()
-            for problem, (intercept, *weights) in zip(problems, solutions):
-                terms = tuple(map(Term, inputs, problem.scales, weights))
-                models[problem.penalty, problem.held_out] = LogisticModel(intercept, terms)
-    return models
-
-
-@dataclass(frozen=True)
-class _Problem:
-    penalty: float
-    held_out: int | None
-    size: int
-    scales: list[Scale]
-    base_odds: float
-
-
-def _log_loss(matrix: DataFrame, problems: Sequence[_Problem]) -> Objective:
-    """Each problem's mean log loss over a matrix of fold, label and inputs."""
-    sizes = np.array([problem.size for problem in problems])
-    # Problems that hold out the same fold share their standardised rows.
-    designs = {
-        problem.held_out: (
-            np.array([scale.mean for scale in problem.scales]),
-            np.array([scale.factor for scale in problem.scales]),
-            [n for n, other in enumerate(problems) if other.held_out == problem.held_out],
+    with TrainingSet.of(rows, inputs) as training:
+        return fit_each(training, [penalty])[0, penalty]
+
+
+def fit_each(
+    training: TrainingSet, penalties: Sequence[float]
+) -> dict[tuple[int, float], LogisticModel]:
+    """A model per subset of the training set and penalty, all fitted in the same passes."""
+    if min(penalties) <= 0:
+        raise ValueError("a penalty must be positive")
+    churned, stayed = training.churned, training.sizes - training.churned
+    # One imagined row of each label keeps the base rate away from 0 and 1.
+    base_odds = np.log((churned + 1) / (stayed + 1))
+    solutions = {
+        (subset, penalty): np.append(base_odds[subset], np.zeros(training.width))
+        for subset, penalty in product(range(len(base_odds)), penalties)
+    }
+    fitted = [(subset, penalty) for subset, penalty in solutions if churned[subset] * stayed[subset]]
+    start = np.array([solutions[key] for key in fitted])
+    ridge = np.array([[0.0] + [penalty] * training.width for _, penalty in fitted])
+    objective = _log_loss(training, np.array([subset for subset, _ in fitted]))
+    solutions.update(zip(fitted, minimise(objective, start, ridge)))
+    return {
+        (subset, penalty): LogisticModel(
+            inputs=list(training.inputs),
+            means=training.means[subset].tolist(),
+            deviations=training.deviations[subset].tolist(),
+            weights=solution[1:].tolist(),
+            intercept=float(solution[0]),
+            is_fitted=(subset, penalty) in fitted,
         )
-        for problem in problems
+        for (subset, penalty), solution in solutions.items()
     }
 
+
+def _log_loss(training: TrainingSet, subsets: np.ndarray) -> Objective:
+    """The mean log loss of several models, each over the subset that is listed for it."""
+
     def objective(weights):
         count, width = weights.shape
         shape = (count, 1 + width + width * width)
 
-        def summarise(batch):
-            sums = np.zeros(shape)
-            for held_out, (means, factors, members) in designs.items():
-                kept = batch if held_out is None else batch[batch[:, 0] != held_out]
-                labels, x = kept[:, 1], np.ones((len(kept), width))
-                x[:, 1:] = (kept[:, 2:] - means) * factors
-                x[np.isnan(x)] = 0.0
-                for member in members:
-                    log_odds = x @ weights[member]
-                    softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-                    chance = np.exp(log_odds - softplus)
-                    sums[member, 0] = softplus.sum() - labels @ log_odds
-                    sums[member, 1 : 1 + width] = (chance - labels) @ x
-                    sums[member, 1 + width :] = ((x.T * (chance * (1 - chance))) @ x).ravel()
+        def summarise(subset, outcomes, x):
+            sums, labels = np.zeros(shape), outcomes[0]
+            for model in np.flatnonzero(subsets == subset):
+                scores = weights[model] @ x
+                softplus = np.maximum(scores, 0) + np.log1p(np.exp(-np.abs(scores)))
+                chances = np.exp(scores - softplus)
+                sums[model, 0] = softplus.sum() - labels @ scores
+                sums[model, 1 : 1 + width] = x @ (chances - labels)
+                sums[model, 1 + width :] = ((x * (chances * (1 - chances))) @ x.T).ravel()
             return sums
 
-        means = sum_over_rows(matrix, summarise, shape) / sizes[:, None]
+        means = training.total(summarise, shape).sum(axis=0) / training.sizes[subsets, None]
         return means[:, 0], means[:, 1 : 1 + width], means[:, 1 + width :].reshape(-1, width, width)
 
     return objective
+
+
+def _file(folder: Location, number: int) -> Location:
+    return folder / f"{number:06d}.json"
+
+
+def _last_number(folder: Location) -> int:
+    numbers = (name.removesuffix(".json") for name in folder.names())
+    return max((int(number) for number in numbers if number.isdigit()), default=0)

@@ -1,48 +1,22 @@
 """Newton's method for models whose loss is a sum over rows.
 
-With a few dozen weights the Hessian is cheap to sum, and the optimum takes about six passes over
-the data where a gradient method takes dozens. Several models can share every pass.
+With a few dozen weights the Hessian is cheap to sum, and the optimum takes about five passes over
+the data where MLlib's gradient method takes dozens. Several models can share every pass.
 """
 
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
 # Weights (models x size) to each model's mean loss, gradient and Hessian.
 Objective = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _MAX_PASSES = 200
 # Convergence is quadratic: after a step this small, the error is about its square.
-_LAST_STEP = 1e-5
+_LAST_STEP = 1e-4
 _LOSS_NOISE = 1e-12
 
 
-def sum_over_rows(
-    rows: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
-    """The sum of `summarise` over all batches of an all-double DataFrame; null arrives as NaN.
-
-    Only the non-zero cells of each task's sum are shuffled. `summarise` should be a closure that
-    uses nothing but numpy, so that executors do not need this package.
-    """
-
-    def sum_task(batches):
-        sums = np.zeros(shape)
-        for batch in batches:
-            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            sums += summarise(np.column_stack(columns))
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "value": sums.flat[cells]})
-
-    cells = rows.mapInArrow(sum_task, "cell bigint, value double").groupBy("cell").sum("value")
-    total = np.zeros(shape)
-    for cell, value in cells.collect():
-        total.flat[cell] = value
-    return total
-
-
 def minimise(objective: Objective, start: np.ndarray, ridge: np.ndarray) -> np.ndarray:
     """The weights that minimise each model's convex loss plus half of `ridge` times their squares.
 
@@ -52,6 +26,8 @@ def minimise(objective: Objective, start: np.ndarray, ridge: np.ndarray) -> np.n
     best = np.full(len(start), np.inf)
     done = np.zeros(len(start), dtype=bool)
     for _ in range(_MAX_PASSES):
+        if done.all():
+            return weights + steps
         trial = weights + steps
         losses, gradients, hessians = objective(trial)
         losses = losses + (ridge * trial**2).sum(axis=1) / 2
@@ -63,6 +39,4 @@ def minimise(objective: Objective, start: np.ndarray, ridge: np.ndarray) -> np.n
             slope = gradients[model] + ridge[model] * trial[model]
             steps[model] = -np.linalg.solve(hessians[model] + np.diag(ridge[model]), slope)
             done[model] = np.abs(steps[model]).max() < _LAST_STEP
-        if done.all():
-            return weights + steps
     raise ArithmeticError(f"the fit did not converge in {_MAX_PASSES} passes")

@@ -1,71 +1,81 @@
-"""The models, ready to train and apply over a data folder."""
+"""The models, ready to train and apply over a lake or a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.models.attributes import fit_attribute_model, reason_codes
-from churnlake.models.evaluation import campaign_gains, cross_validate
+from churnlake.models.evaluation import calibration, campaign_gains, cross_validate
 from churnlake.models.hazard import hazard_ratios
 from churnlake.models.logistic import fit_logistic
-from churnlake.models.scoring import score, write_scores
+from churnlake.models.scoring import expected_losses, score, write_scores
 from churnlake.models.segments import with_segments
 from churnlake.operators.curation import to_curated
 from churnlake.plans.lake import Lake
 from churnlake.schemas import MEASURES
-from churnlake.sources.dataset import Dataset
+from churnlake.sources.dataset import Data, Dataset, open_data
 from churnlake.sources.line_archive import PLACE, source_records
 from churnlake.sources.scratch import scratch_folder
 
 
-def churn_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_logistic_fit(spark: SparkSession, data: Data) -> DataFrame:
     """How each feature changes the odds of leaving. The model is saved for scoring."""
-    model = fit_logistic(Dataset(spark, data_dir).gold())
+    model = fit_logistic(open_data(spark, data).gold())
     model.save(spark, scratch_folder(spark, "model"))
     return model.odds_ratios(spark)
 
 
-def churn_hazard_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_hazard_fit(spark: SparkSession, data: Data) -> DataFrame:
     """How each feature speeds up or delays leaving."""
-    return hazard_ratios(Dataset(spark, data_dir).gold())
+    return hazard_ratios(open_data(spark, data).gold())
 
 
-def churn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_cross_validation(spark: SparkSession, data: Data) -> DataFrame:
     """How well the logistic model predicts unseen customers under each penalty."""
-    return cross_validate(Dataset(spark, data_dir).gold())
+    return cross_validate(open_data(spark, data).gold())
 
 
-def churn_gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_gains_table(spark: SparkSession, data: Data) -> DataFrame:
     """Whom a retention campaign among the newly delivered customers would reach, by threshold."""
-    data = Dataset(spark, data_dir)
+    data = open_data(spark, data)
     model = fit_logistic(data.gold())
     return campaign_gains(score(_delivered(data), model)).where(F.lit(model.is_fitted))
 
 
-def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_calibration(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether the newly delivered customers leave as often as the model says, by band of risk."""
+    data = open_data(spark, data)
+    return calibration(score(_delivered(data), fit_logistic(data.gold())))
+
+
+def revenue_at_risk(spark: SparkSession, data: Data) -> DataFrame:
+    """Per contract, the customers and the monthly revenue that the model expects to be lost."""
+    gold = open_data(spark, data).gold()
+    return expected_losses(gold, fit_logistic(gold))
+
+
+def churn_risk_scores(spark: SparkSession, data: Data) -> DataFrame:
     """The stored scores of the newly delivered customers, from a model of the feature table."""
-    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    data, lake = open_data(spark, data), Lake.scratch(spark)
     fit_logistic(data.gold()).save(spark, lake.folder("model"))
     return write_scores(lake, _delivered(data), lake.folder("model"), keep=PLACE).read()
 
 
-def churn_attribute_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_attribute_model(spark: SparkSession, data: Data) -> DataFrame:
     """The stored scores of the newly delivered customers, from a model of the whole record."""
-    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    data, lake = open_data(spark, data), Lake.scratch(spark)
     fit_attribute_model(data.curated()).save(spark, lake.folder("model"))
     return write_scores(lake, _delivered(data), lake.folder("model"), keep=PLACE).read()
 
 
-def churn_reason_codes(
-    spark: SparkSession, data_dir: str, min_probability: float = 0.5
-) -> DataFrame:
+def churn_reason_codes(spark: SparkSession, data: Data, min_probability: float = 0.5) -> DataFrame:
     """For each remaining customer at high risk, the three attributes that raise it most."""
-    curated = Dataset(spark, data_dir).curated()
+    curated = open_data(spark, data).curated()
     return reason_codes(curated, fit_attribute_model(curated), min_probability)
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer's place among four segments by tenure and spending."""
-    return with_segments(Dataset(spark, data_dir).gold().select("customerid", *MEASURES, "label"))
+    return with_segments(open_data(spark, data).gold().select("customerid", *MEASURES, "label"))
 
 
 def _delivered(data: Dataset) -> DataFrame:

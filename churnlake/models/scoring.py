@@ -1,12 +1,15 @@
-"""Scoring curated records with a saved model."""
+"""Scoring customers with a fitted model."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from churnlake.functions.numbers import finite, total
 from churnlake.models.logistic import LogisticModel
 from churnlake.operators.curation import FLAGS, feature
 from churnlake.plans.lake import Lake
+from churnlake.session import WIDE_EXPRESSIONS, default_settings
 from churnlake.sources.catalog import Table
 
 
@@ -24,5 +27,22 @@ def write_scores(
     scores = score(curated, LogisticModel.load(lake.spark, model_folder), keep)
     lake.database("functional").create()
     table = lake.table("functional", "churn_scores")
-    table.replace(scores)
+    with default_settings(lake.spark, WIDE_EXPRESSIONS):
+        table.replace(scores)
     return table
+
+
+def expected_losses(gold: DataFrame, model: LogisticModel) -> DataFrame:
+    """Per contract, the rows that have not churned and their finite charges, weighted by risk."""
+    chance, charge = F.col("chance"), finite(F.col("monthlycharges"))
+    return (
+        gold.where(F.col("label") == 0)
+        .withColumn("chance", model.probability())
+        .groupBy("contract")
+        .agg(
+            F.count("*").alias("active_rows"),
+            F.sum(chance).alias("expected_churners"),
+            total(charge).alias("monthly_revenue"),
+            total(chance * charge).alias("revenue_at_risk"),
+        )
+    )

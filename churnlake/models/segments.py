@@ -1,19 +1,26 @@
-"""Customer segments by tenure and spending, found with Lloyd's k-means algorithm.
+"""Customer segments by tenure and spending, found with k-means.
 
-It starts from an even split by tenure, which MLlib's estimator cannot be told to do. The result is
-therefore repeatable, and never fits worse than that obvious split.
+Spark first counts the points into a grid of bounded size. Clustering the grid's cells gives
+centres that are nearly right, so that two passes over the points usually settle them. Unlike
+MLlib's estimator this draws no random start: the same rows always give the same segments.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from churnlake.functions.numbers import is_finite
-from churnlake.models.inputs import Moments, numeric_inputs, training_matrix
+from churnlake.functions.numbers import clamp, is_finite
 from churnlake.schemas import MEASURES
+from churnlake.sources.scratch import cached
+
+Centres = Sequence[Sequence[float]]
 
 _AXES = tuple(f"_{name}_score" for name in MEASURES)
+# The grid reaches this many deviations from the mean, with this many cells per deviation and axis.
+_GRID_REACH = 4.0
+_GRID_STEPS = (32, 4, 4)
 # The segments are settled once no more than this share of points is nearer to another one's mean.
 _SETTLED = 0.01
 _MAX_PASSES = 200
@@ -22,63 +29,89 @@ _MAX_PASSES = 200
 def with_segments(gold: DataFrame, segments: int = 4) -> DataFrame:
     """Add `segment_no`, from 1 by rising mean tenure; null where a charge is not finite."""
     is_point = is_finite(F.col("monthlycharges")) & is_finite(F.col("totalcharges"))
-    with training_matrix(gold.where(is_point), [], numeric_inputs(*MEASURES)) as matrix:
-        measures = matrix.toDF(*MEASURES)
-        scales = Moments(measures, MEASURES).scales()
-        scores = {a: scale.apply(F.col(m)) for a, m, scale in zip(_AXES, MEASURES, scales)}
+    with cached(gold.where(is_point).select(*MEASURES)) as measures:
+        scores = _standard_scores(measures)
         segment_no = _find_segments(measures.withColumns(scores).select(*_AXES), segments)
-    return gold.withColumns(scores).withColumn("segment_no", F.when(is_point, segment_no)).drop(*_AXES)
+    scored = gold.withColumns(scores)
+    return scored.withColumn("segment_no", F.when(is_point, segment_no)).drop(*_AXES)
+
+
+def _standard_scores(measures: DataFrame) -> dict[str, Column]:
+    """Each measure in deviations from its mean; 0 if it does not vary."""
+    means, deviations = measures.agg(
+        F.array(*map(F.avg, MEASURES)), F.array(*map(F.stddev, MEASURES))
+    ).first()
+    return {
+        axis: (F.col(name) - mean) / deviation if 0 < (deviation or 0) < np.inf else F.lit(0.0)
+        for axis, name, mean, deviation in zip(_AXES, MEASURES, means, deviations)
+    }
 
 
 def _find_segments(points: DataFrame, wanted: int) -> Column:
     """An expression that gives a point's segment number."""
-    cuts = points.approxQuantile(_AXES[0], [n / wanted for n in range(1, wanted + 1)], 1e-4)
-    if not cuts:
+    cell = [F.floor(clamp(F.col(axis), _GRID_REACH) * n) for axis, n in zip(_AXES, _GRID_STEPS)]
+    cells = _summarise(points, cell)
+    if not cells:
         return F.lit(None).cast("int")
-    assignment = sum((F.col(_AXES[0]) > cut).cast("int") for cut in cuts)
-    clusters = _clusters(points, assignment, assignment)
+    assignment = _nearest(_cluster_cells(cells, wanted))
+    clusters = _summarise(points, [assignment.alias("cluster")])
     for _ in range(_MAX_PASSES):
         segment_no = F.array_position(F.lit([c.cluster for c in clusters]), assignment)
         centres = [cluster.centre for cluster in clusters]
-        if len(centres) < wanted:
-            wanted = points.distinct().limit(wanted).count()
-        while len(centres) < wanted:
-            centres.append(_farthest(points, centres))
+        while len(centres) < wanted and (start := _new_centre(points, centres)):
+            centres.append(start)
         proposal = _nearest(centres)
-        proposed = _clusters(points, proposal, segment_no)
+        proposed = _summarise(
+            points.withColumn("cluster", proposal),
+            ["cluster"],
+            F.count_if(F.col("cluster") != segment_no).alias("moved"),
+        )
         moved = sum(c.moved for c in proposed) / sum(c.size for c in proposed)
-        if len(clusters) == wanted and moved <= _SETTLED:
+        if len(clusters) == len(centres) and moved <= _SETTLED:
             return segment_no.cast("int")
         assignment, clusters = proposal, proposed
     raise ArithmeticError(f"the segments did not settle in {_MAX_PASSES} passes")
 
 
-def _clusters(points: DataFrame, assignment: Column, previous: Column) -> list[Row]:
-    """Each non-empty cluster's centre, size and newcomers, by rising mean tenure."""
-    clusters = (
-        points.withColumns({"cluster": assignment, "previous": previous})
-        .groupBy("cluster")
-        .agg(
-            F.array(*map(F.avg, _AXES)).alias("centre"),
-            F.count("*").alias("size"),
-            F.count_if(F.col("cluster") != F.col("previous")).alias("moved"),
-        )
-    )
-    return sorted(clusters.collect(), key=lambda cluster: cluster.centre)
+def _summarise(points: DataFrame, group: Sequence[Column | str], *more: Column) -> list[Row]:
+    """The `centre` and `size` of each group of points, by rising mean tenure."""
+    centre = F.array(*map(F.avg, _AXES)).alias("centre")
+    groups = points.groupBy(*group).agg(centre, F.count("*").alias("size"), *more)
+    return sorted(groups.collect(), key=lambda row: np.round(row.centre, 9).tolist())
+
+
+def _cluster_cells(cells: Sequence[Row], wanted: int) -> Centres:
+    """The best outcome of Lloyd's algorithm on the cells, begun with an even split on each axis."""
+    places, sizes = np.array([c.centre for c in cells]), np.array([c.size for c in cells])
+    outcomes = []
+    for order in np.argsort(places.round(9).T, kind="stable"):
+        cluster = np.empty(len(cells), dtype=int)
+        cluster[order] = wanted * (np.cumsum(sizes[order]) - sizes[order] / 2) // sizes.sum()
+        for _ in range(_MAX_PASSES):
+            members = [cluster == number for number in np.unique(cluster)]
+            centres = np.array([np.average(places[own], 0, sizes[own]) for own in members])
+            distances = ((places[:, None] - centres) ** 2).sum(axis=2)
+            previous, cluster = cluster, distances.argmin(axis=1)
+            if np.array_equal(previous, cluster):
+                break
+        outcomes.append((sizes @ distances.min(axis=1), centres.tolist()))
+    return min(outcomes)[1]
 
 
-def _squared_distances(centres: Sequence[Sequence[float]]) -> Column:
-    gaps = [[F.col(axis) - value for axis, value in zip(_AXES, centre)] for centre in centres]
-    return F.array(*(sum(gap * gap for gap in to_centre) for to_centre in gaps))
+def _squared_distances(centres: Centres) -> Column:
+    squares = [[f"power({a} - {x!r}D, 2)" for a, x in zip(_AXES, centre)] for centre in centres]
+    return F.array(*(F.expr(" + ".join(terms)) for terms in squares))
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+def _nearest(centres: Centres) -> Column:
     """The position, from 1, of the centre that is nearest to a point."""
     distances = _squared_distances(centres)
     return F.array_position(distances, F.array_min(distances))
 
 
-def _farthest(points: DataFrame, centres: Sequence[Sequence[float]]) -> list[float]:
-    """The point that is worst served by the centres, to start a new cluster from."""
+def _new_centre(points: DataFrame, centres: Centres) -> list[float] | None:
+    """The point that the centres serve worst, unless there is a centre per different point."""
+    if points.distinct().limit(len(centres) + 1).count() <= len(centres):
+        return None
     distance = F.array_min(_squared_distances(centres))
     return points.agg(F.max(F.struct(distance, F.array(*_AXES).alias("point")))).first()[0].point

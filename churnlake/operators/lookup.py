@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions.numbers import total
+from churnlake.session import shuffle_partitions
 
 # The largest lookup, by measured size, that is sent to every executor.
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -36,16 +37,15 @@ class Lookup:
 
     @cached_property
     def _size(self) -> int:
-        """Bytes in memory: a word per value and per row, and the text."""
+        """Bytes in memory: a word per value and per row, and what does not fit in a word."""
         row_bytes = F.lit(8 * (len(self._rows.columns) + 1)).cast("bigint")
         for name, kind in self._rows.dtypes:
-            if kind == "string":
-                row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+            if kind.startswith(("string", "binary", "array", "map", "struct")):
+                row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
         return self._rows.agg(total(row_bytes)).first()[0]
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = min(4 * partitions, MAX_SALTS)
+        salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
         digest = F.xxhash64(*self._keys)
         # At most `salts` digests, among them that of every key with over 1/salts of the rows.
         hot = rows.select(digest.alias("digest")).freqItems(["digest"], 1 / salts).first()[0]

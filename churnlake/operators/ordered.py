@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from churnlake.operators.lookup import join_on
 from churnlake.operators.winners import first_per_key, last_per_key
+from churnlake.session import shuffle_partitions
 from churnlake.sources.scratch import materialize
 
 _SLICE = "_slice"
+_CARRIED = "_carried"
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    has_task_per_slice: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -43,36 +46,40 @@ class OrderedGroups:
         """Add a struct of the next row's `columns`, null on the last row of a group."""
         values = F.struct(*columns)
         heads = first_per_key(
-            self.sliced.select(_SLICE, *self.keys, *self.order, values.alias("_carried")),
+            self.sliced.select(_SLICE, *self.keys, *self.order, values.alias(_CARRIED)),
             [_SLICE],
             [*self.keys, *self.order],
         )
-        local = self.sliced.withColumn(name, F.lead(values).over(self._within_slice))
-        joined = self._carry(local, heads, step=-1)
-        following = F.coalesce(name, "_carried")
-        return replace(self, sliced=joined.withColumn(name, following).drop("_carried"))
-
-    def with_totals_before(self, amounts: Mapping[str, Column]) -> OrderedGroups:
-        """Add, under each name, the sum of a non-null whole amount over the group's earlier rows."""
-        rows = self.sliced.withColumns(dict(amounts))
-        sums = rows.groupBy(_SLICE, *self.keys).agg(*(F.sum(name).alias(name) for name in amounts))
+        local = self._by_slice().withColumn(name, F.lead(values).over(self._within_slice))
+        return self._carry(local, heads, -1, {name: F.coalesce(name, _CARRIED)})
+
+    def with_total_before(self, name: str, amount: Column) -> OrderedGroups:
+        """Add the sum of a non-null whole amount over the group's earlier rows."""
+        up_to_row = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = self._by_slice().withColumn(name, F.sum(amount).over(up_to_row) - amount)
+        sums = self.sliced.groupBy(_SLICE, *self.keys).agg(F.sum(amount).alias(_CARRIED))
         # Only the last group of a slice can go on in the next one.
-        up_to_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
         tails = last_per_key(sums, [_SLICE], self.keys).withColumn(
-            "_carried", F.struct(*(F.sum(name).over(up_to_slice).alias(name) for name in amounts))
+            _CARRIED, F.sum(_CARRIED).over(Window.partitionBy(*self.keys).orderBy(_SLICE))
         )
-        up_to_row = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = rows.withColumns({n: F.sum(n).over(up_to_row) - F.col(n) for n in amounts})
-        joined = self._carry(local, tails, step=1)
-        totals = {n: F.col(n) + F.coalesce(F.col("_carried")[n], F.lit(0)) for n in amounts}
-        return replace(self, sliced=joined.withColumns(totals).drop("_carried"))
+        return self._carry(local, tails, 1, {name: F.col(name) + F.coalesce(_CARRIED, F.lit(0))})
 
     @property
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
 
-    def _carry(self, rows: DataFrame, edges: DataFrame, step: int) -> DataFrame:
-        """Hand each slice's `_carried` value to the same group in the slice `step` further on."""
+    def _by_slice(self) -> DataFrame:
+        """The rows with each slice in a task of its own; hashing would put several in one."""
+        if self.has_task_per_slice:
+            return self.sliced
+        return self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), _SLICE)
+
+    def _carry(
+        self, rows: DataFrame, edges: DataFrame, step: int, results: Mapping[str, Column]
+    ) -> OrderedGroups:
+        """Hand each slice's carried value to the same group in the slice `step` further on."""
         # Cuts are taken from the rows themselves, so no slice between two others is empty.
-        moved = edges.select((F.col(_SLICE) + step).alias(_SLICE), *self.keys, "_carried")
-        return join_on(rows, F.broadcast(moved), [_SLICE, *self.keys], "left")
+        moved = edges.select((F.col(_SLICE) + step).alias(_SLICE), *self.keys, _CARRIED)
+        joined = join_on(rows, F.broadcast(moved), [_SLICE, *self.keys], "left")
+        finished = joined.withColumns(dict(results)).drop(_CARRIED)
+        return replace(self, sliced=finished, has_task_per_slice=True)

@@ -1,28 +1,17 @@
 """Delivering the feature table outside the lake, and checking what arrived."""
 
 import logging
-from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.errors import require_count
-from churnlake.functions.documents import as_number, as_string, fields
+from churnlake.operators.documents import LABEL_FIELD, SAMPLE_FIELDS, with_fields
 from churnlake.sources.delimited import TextFiles, read_export, write_export
 from churnlake.sources.document_store import DocumentStore
 
 log = logging.getLogger(__name__)
 
-# An output column, with the document field that fills it and the reader for its JSON type.
-FieldReaders = Mapping[str, tuple[str, Callable[[Column], Column]]]
-
-SAMPLE_FIELDS: FieldReaders = {
-    "customerid": ("customerid", as_string),
-    "monthlycharges": ("monthlycharges", as_number),
-    "cltv": ("CLTV", as_number),
-}
-LABEL_FIELD: FieldReaders = {"label": ("label", as_number)}
-
 
 def export_csv(
     spark: SparkSession, table: str, folder: str, file_count: int | None = 1
@@ -45,17 +34,7 @@ def export_documents(rows: DataFrame, store: DocumentStore) -> int:
     return to_send
 
 
-def with_fields(documents: DataFrame, wanted: FieldReaders) -> DataFrame:
-    """Add top-level fields of `doc_json` as columns; null where absent or of another JSON type."""
-    names = list(dict.fromkeys(name for name, _ in wanted.values()))
-    # Behind a generator, the document is parsed once however the columns are used later.
-    parsed = documents.withColumn("_fields", F.explode(F.array(fields(F.col("doc_json"), names))))
-    return parsed.withColumns(
-        {column: read(F.get("_fields", names.index(name))) for column, (name, read) in wanted.items()}
-    ).drop("_fields")
-
-
-def check_collection(documents: DataFrame, expected: DataFrame) -> DataFrame:
+def check_collection(documents: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """One row: the number of documents against that of `expected` rows, the churned, a sample."""
     sample = F.any_value(F.struct(*SAMPLE_FIELDS))
     found = with_fields(documents, {**SAMPLE_FIELDS, **LABEL_FIELD}).agg(
@@ -63,7 +42,8 @@ def check_collection(documents: DataFrame, expected: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("churned_documents"),
         sample.alias("sample"),
     )
-    return found.withColumn("expected_documents", expected.agg(F.count("*")).scalar()).select(
+    expected_count = F.lit(None) if expected is None else expected.agg(F.count("*")).scalar()
+    return found.withColumn("expected_documents", expected_count.cast("bigint")).select(
         "total_documents",
         "expected_documents",
         (F.col("total_documents") == F.col("expected_documents")).alias("counts_match"),

@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 from churnlake.sources.catalog import Database, Table
+from churnlake.sources.delimited import TextFiles
+from churnlake.sources.document_store import JsonFolderStore
+from churnlake.sources.formats import LINE_FEED
 from churnlake.sources.scratch import scratch_folder
 from churnlake.sources.storage import Location
 
@@ -48,3 +51,11 @@ class Lake:
     def table(self, layer: str, name: str | None = None) -> Table:
         """A table of the layer, by default its main one."""
         return self.database(layer).table(name or LAYER_TABLES[layer])
+
+    def export_files(self) -> TextFiles:
+        """Where a run of the whole lake puts its CSV export."""
+        return TextFiles(self.folder("export"), LINE_FEED)
+
+    def collection(self) -> JsonFolderStore:
+        """The document collection that is used unless another store is named."""
+        return JsonFolderStore(self.spark, self.folder("documents"))

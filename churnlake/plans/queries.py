@@ -4,6 +4,7 @@ Each function runs a job in a scratch lake of its own and returns what the job s
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,12 @@ from churnlake.operators.curation import (
     to_gold,
     to_landing,
 )
+from churnlake.operators.documents import SAMPLE_FIELDS, FieldReaders, with_fields
 from churnlake.plans import exports, layers
 from churnlake.plans.lake import Lake
 from churnlake.plans.run import LakeRun
 from churnlake.schemas import BY_CONTRACT, GOLD_SCHEMA
-from churnlake.sources.dataset import Dataset
+from churnlake.sources.dataset import DataFolder
 from churnlake.sources.delimited import read_export, read_source, write_source
 from churnlake.sources.document_store import JsonFolderStore
 from churnlake.sources.line_archive import is_record
@@ -30,25 +32,25 @@ from churnlake.sources.scratch import scratch_folder
 
 def workload_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workload table, loaded from the pipe-delimited customer files."""
-    table = layers.load_workload(Lake.scratch(spark), Dataset(spark, data_dir).source_files())
+    table = layers.load_workload(Lake.scratch(spark), DataFolder(spark, data_dir).source_files())
     return lowercase_columns(table.read())
 
 
 def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table, loaded with the customer extract as the workload table."""
-    lake = _lake_over(Dataset(spark, data_dir), "workload", customers="customers_raw")
+    lake = _lake_over(DataFolder(spark, data_dir), "workload", customers="customers_raw")
     return layers.load_landing(lake).read()
 
 
 def schema_conform(spark: SparkSession, data_dir: str, schema_path: str | None = None) -> DataFrame:
     """The customer extract, stored under the types of an Avro record schema."""
-    raw = Dataset(spark, data_dir).raw()
+    raw = DataFolder(spark, data_dir).raw()
     return layers.write_conformed(Lake.scratch(spark), raw, schema_path).read()
 
 
 def curated_load(spark: SparkSession, data_dir: str, validate: bool = True) -> DataFrame:
     """The curated table, loaded with the customer extract as the landing table."""
-    lake = _lake_over(Dataset(spark, data_dir), "landing", customers="customers_raw")
+    lake = _lake_over(DataFolder(spark, data_dir), "landing", customers="customers_raw")
     (table,) = layers.load_curated(lake, validate=validate)
     return table.read()
 
@@ -60,7 +62,7 @@ def curated_load_unvalidated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def configured_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-contract totals of the customers and the updates, curated in one configured run."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     lake = _lake_over(data, "landing", customers="customers_raw", updates="customer_updates")
     tables = layers.load_curated(lake, tables=[layers.CUSTOMERS, layers.UPDATES])
     stored = [to_gold(table.read()).withColumn("table_name", F.lit(table.name)) for table in tables]
@@ -79,14 +81,14 @@ def contract_partition_read(
     spark: SparkSession, data_dir: str, contract: str = "Month-to-month"
 ) -> DataFrame:
     """One contract's rows of the stored curated table; only that partition's files are read."""
-    table = layers.write_curated(Lake.scratch(spark), Dataset(spark, data_dir).curated())
+    table = layers.write_curated(Lake.scratch(spark), DataFolder(spark, data_dir).curated())
     return table.read().where(has_contract([contract]))
 
 
 def functional_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, loaded from the stored curated table."""
     lake = Lake.scratch(spark)
-    layers.write_curated(lake, Dataset(spark, data_dir).curated())
+    layers.write_curated(lake, DataFolder(spark, data_dir).curated())
     return layers.load_functional(lake).read()
 
 
@@ -94,7 +96,7 @@ def gold_partition_overwrite(
     spark: SparkSession, data_dir: str, contracts: Sequence[str] = ("One year", "Two year")
 ) -> DataFrame:
     """The feature table after the chosen contracts were reloaded from the updates."""
-    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    data, lake = DataFolder(spark, data_dir), Lake.scratch(spark)
     layers.write_functional(lake, data.gold())
     return layers.write_functional(lake, to_gold(to_curated(data.updates())), contracts).read()
 
@@ -102,7 +104,7 @@ def gold_partition_overwrite(
 def partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per partition of a feature table whose folders were written outside the catalog."""
     table = layers.declare_functional(Lake.scratch(spark))
-    gold = Dataset(spark, data_dir).gold()
+    gold = DataFolder(spark, data_dir).gold()
     gold.write.partitionBy(*BY_CONTRACT).parquet(table.location, mode="append")
     table.repair()
     return table.read().groupBy("contract").agg(*churn_counts())
@@ -112,7 +114,7 @@ def layer_preview(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = layers.PREVIEW_COLUMNS
 ) -> DataFrame:
     """Five rows of the chosen columns from each layer of the customer extract."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     rows_by_layer = {
         "workload": data.raw(),
         "landing": to_landing(data.raw()),
@@ -128,51 +130,51 @@ def layer_preview(
 
 def delimited_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer extract, written as pipe-delimited files and read back."""
-    files = write_source(Dataset(spark, data_dir).raw(), scratch_folder(spark, "source"))
+    files = write_source(DataFolder(spark, data_dir).raw(), scratch_folder(spark, "source"))
     return lowercase_columns(read_source(spark, files))
 
 
 def gold_csv_export(spark: SparkSession, data_dir: str, file_count: int | None = None) -> DataFrame:
     """The feature table, exported as CSV in as many files as its size calls for, and read back."""
     lake = Lake.scratch(spark)
-    table = layers.write_functional(lake, Dataset(spark, data_dir).gold())
+    table = layers.write_functional(lake, DataFolder(spark, data_dir).gold())
     files = exports.export_csv(spark, table.full_name, lake.folder("export"), file_count)
-    return read_export(spark, files, multi_line=True)
+    return read_export(spark, replace(files, multi_line=True))
 
 
 def document_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after it was loaded from the exported CSV files."""
     store = JsonFolderStore(spark, scratch_folder(spark, "documents"))
-    exports.load_documents(spark, Dataset(spark, data_dir).export_files(), store)
+    exports.load_documents(spark, DataFolder(spark, data_dir).export_files(), store)
     return store.read(GOLD_SCHEMA)
 
 
 def gold_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after its earlier documents were replaced straight from the feature rows."""
-    data = Dataset(spark, data_dir)
-    store = data.document_store()
+    data = DataFolder(spark, data_dir)
+    store = data.copy_of_collection()
     exports.export_documents(data.gold(), store)
     return store.read(GOLD_SCHEMA)
 
 
 def document_store_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection's total against the exported records, its churned count, and a sample."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     exported = data.table("export_lines").where(is_record())
     return exports.check_collection(data.table("churn_documents"), exported)
 
 
 def document_field_projection(
-    spark: SparkSession, data_dir: str, wanted: exports.FieldReaders = exports.SAMPLE_FIELDS
+    spark: SparkSession, data_dir: str, wanted: FieldReaders = SAMPLE_FIELDS
 ) -> DataFrame:
     """The wanted fields of every document, without the store's key."""
-    documents = Dataset(spark, data_dir).table("churn_documents")
-    return exports.with_fields(documents, wanted).select(*wanted)
+    documents = DataFolder(spark, data_dir).table("churn_documents")
+    return with_fields(documents, wanted).select(*wanted)
 
 
 def lake_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after a run from the source files through every layer and the CSV."""
-    run = LakeRun(Lake.scratch(spark), Dataset(spark, data_dir).source_files())
+    run = LakeRun(Lake.scratch(spark), DataFolder(spark, data_dir).source_files())
     run.start()
     return run.store.read(GOLD_SCHEMA)
 
@@ -181,14 +183,14 @@ def lake_resume_after_stop(
     spark: SparkSession, data_dir: str, stop_after: str = "landing"
 ) -> DataFrame:
     """What each stage stores once a run that stopped partway has been resumed."""
-    lake, source = Lake.scratch(spark), Dataset(spark, data_dir).source_files()
+    lake, source = Lake.scratch(spark), DataFolder(spark, data_dir).source_files()
     LakeRun(lake, source).start(until=stop_after)
     restarted = LakeRun(lake, source)
     restarted.resume()
     return restarted.counts()
 
 
-def _lake_over(data: Dataset, layer: str, **tables: str) -> Lake:
+def _lake_over(data: DataFolder, layer: str, **tables: str) -> Lake:
     """A scratch lake in which tables of the data folder serve as a layer's tables, uncopied."""
     lake = Lake.scratch(data.spark)
     lake.database(layer).create()

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnlake.errors import LakeError, require_count
 from churnlake.operators.counts import churn_counts
@@ -15,14 +16,16 @@ from churnlake.plans.exports import export_csv, load_documents
 from churnlake.plans.lake import LAYER_TABLES, Lake
 from churnlake.schemas import BY_CONTRACT, GOLD_SCHEMA, SOURCE_SCHEMA
 from churnlake.sources.delimited import TextFiles, read_export
-from churnlake.sources.document_store import DocumentStore, JsonFolderStore
-from churnlake.sources.formats import LINE_FEED, PARQUET, PIPE_TEXT, avro
+from churnlake.sources.document_store import DocumentStore
+from churnlake.sources.formats import PARQUET, PIPE_TEXT, avro
 from churnlake.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
 STAGES = (*LAYER_TABLES, "csv", "documents")
 
+_LABEL_ONLY = StructType([GOLD_SCHEMA["label"]])
+
 
 class LakeRun:
     """Runs the stages in order, each reading what the one before has stored.
@@ -40,8 +43,8 @@ class LakeRun:
     ):
         self.lake = lake
         self.source = source
-        self.store = store or JsonFolderStore(lake.spark, lake.folder("documents"))
-        self.export = TextFiles(lake.folder("export"), LINE_FEED)
+        self.store = store or lake.collection()
+        self.export = lake.export_files()
         self._customers = customers
         self._runs = Location(lake.spark, lake.folder("runs"))
 
@@ -68,7 +71,7 @@ class LakeRun:
         """The records and churned records that each stage stores."""
         stored = {layer: self.lake.table(layer).read() for layer in LAYER_TABLES}
         stored["csv"] = read_export(self.lake.spark, self.export)
-        stored["documents"] = self.store.read(GOLD_SCHEMA)
+        stored["documents"] = self.store.read(_LABEL_ONLY)
         per_stage = [
             rows.select("label" if "label" in rows.columns else feature("label")).select(
                 F.lit(stage).alias("layer"), *churn_counts()
@@ -97,7 +100,7 @@ class LakeRun:
 
     def _load_documents(self) -> None:
         load_documents(self.lake.spark, self.export, self.store)
-        found = self.store.read(GOLD_SCHEMA).agg(*churn_counts()).first()
+        found = self.store.read(_LABEL_ONLY).agg(*churn_counts()).first()
         features = self.lake.table("functional").read().count()
         require_count("the collection", features, found.row_count)
         log.info("%d documents, %d of them churned", found.row_count, found.churned_rows)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from churnlake.functions.documents import as_string, json_type, members
 from churnlake.functions.text import empty_to_null
-from churnlake.plans.exports import LABEL_FIELD, with_fields
+from churnlake.operators.documents import ID_FIELD, LABEL_FIELD, with_fields
 
 
 def field_census(documents: DataFrame) -> DataFrame:
@@ -14,7 +14,10 @@ def field_census(documents: DataFrame) -> DataFrame:
     return (
         documents.select(F.explode_outer(members(F.col("doc_json"))).alias("member"))
         .where(member.isNotNull())
-        .groupBy(member["name"].alias("field_name"), json_type(member["value"]).alias("json_type"))
+        .groupBy(
+            as_string(member["key"]).alias("field_name"),
+            json_type(member["value"]).alias("json_type"),
+        )
         .agg(F.count("*").alias("document_count"))
         .withColumn(
             "document_share", F.try_divide("document_count", documents.agg(F.count("*")).scalar())
@@ -24,7 +27,7 @@ def field_census(documents: DataFrame) -> DataFrame:
 
 def export_differences(exported: DataFrame, documents: DataFrame) -> DataFrame:
     """The customers on whom exported records and documents disagree, which totals can hide."""
-    stored = with_fields(documents, {"customerid": ("customerid", as_string), **LABEL_FIELD})
+    stored = with_fields(documents, {**ID_FIELD, **LABEL_FIELD})
     customer = empty_to_null(F.col("customerid")).alias("customerid")
     # One aggregation over both sides compares them without a join.
     both = exported.select(customer, "label", F.lit(False).alias("in_store")).unionByName(

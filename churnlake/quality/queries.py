@@ -1,83 +1,94 @@
-"""The quality reports, ready to run over a data folder."""
+"""The quality reports, ready to run over a lake or a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.plans.lake import Lake
 from churnlake.plans.run import LakeRun
 from churnlake.quality import documents, reconcile, record_schemas, records, source_files, values
-from churnlake.sources.dataset import Dataset
+from churnlake.sources.dataset import Data, open_data
 from churnlake.sources.delimited import read_export_text
 from churnlake.sources.line_archive import export_records
 from churnlake.sources.scratch import scratch_folder
 
 
-def source_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_line_quarantine(spark: SparkSession, data: Data) -> DataFrame:
     """The stored quarantine of source lines that the load would pad, cut or take for data."""
-    lines = Dataset(spark, data_dir).table("source_lines")
+    lines = open_data(spark, data).table("source_lines")
     return source_files.quarantine_lines(lines, f"{scratch_folder(spark, 'quarantine')}/lines")
 
 
-def source_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_header_check(spark: SparkSession, data: Data) -> DataFrame:
     """How each source file's header compares with the expected columns."""
-    return source_files.header_check(Dataset(spark, data_dir).table("source_lines"))
+    return source_files.header_check(open_data(spark, data).table("source_lines"))
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_records_by_header(spark: SparkSession, data: Data) -> DataFrame:
+    """The source records with their fields assigned by each file's header, not by position."""
+    return source_files.records_by_header(open_data(spark, data).table("source_lines"))
+
+
+def column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """The profile of each column of the customer extract."""
-    return values.column_profile(Dataset(spark, data_dir).raw())
+    return values.column_profile(open_data(spark, data).raw())
 
 
-def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_loss_report(spark: SparkSession, data: Data) -> DataFrame:
     """What typing does to each numeric column of the customer extract."""
-    return values.cast_losses(Dataset(spark, data_dir).raw())
+    return values.cast_losses(open_data(spark, data).raw())
 
 
-def flag_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_coercion_report(spark: SparkSession, data: Data) -> DataFrame:
     """The unexpected curated values that the binary features turn into 0."""
-    return values.flag_coercions(Dataset(spark, data_dir).curated())
+    return values.flag_coercions(open_data(spark, data).curated())
 
 
-def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_inference(spark: SparkSession, data: Data) -> DataFrame:
     """The type of each column of the exported CSV files, inferred from all their values."""
-    return values.inferred_types(read_export_text(spark, Dataset(spark, data_dir).export_files()))
+    return values.inferred_types(read_export_text(spark, open_data(spark, data).export_files()))
 
 
-def schema_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_violation_report(spark: SparkSession, data: Data) -> DataFrame:
     """The rows of the customer extract that each field of each record schema would reject."""
-    data = Dataset(spark, data_dir)
+    data = open_data(spark, data)
     return record_schemas.schema_violations(data.raw(), data.table("record_schemas"))
 
 
-def curated_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def curated_quarantine(spark: SparkSession, data: Data) -> DataFrame:
     """The stored quarantine of rows that the quality rules reject, with the reason."""
-    raw = Dataset(spark, data_dir).raw()
+    raw = open_data(spark, data).raw()
     return records.curate_with_quarantine(Lake.scratch(spark), raw).read()
 
 
-def duplicate_customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_customer_report(spark: SparkSession, data: Data) -> DataFrame:
     """The customer ids that reach the curated table more than once."""
-    return records.duplicate_customers(Dataset(spark, data_dir).curated())
+    return records.duplicate_customers(open_data(spark, data).curated())
+
+
+def customer_id_variants(spark: SparkSession, data: Data) -> DataFrame:
+    """The accounts that the curated table and the updates know under several spellings."""
+    data = open_data(spark, data)
+    return records.id_variants(data.curated(), data.curated_updates())
 
 
-def cross_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_field_check(spark: SparkSession, data: Data) -> DataFrame:
     """The curated customers whose services or charges contradict each other."""
-    return records.contradictions(Dataset(spark, data_dir).curated())
+    return records.contradictions(open_data(spark, data).curated())
 
 
-def layer_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_count_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     """Where the source records of each contract end up once the four layers are loaded."""
     lake = Lake.scratch(spark)
-    LakeRun(lake, Dataset(spark, data_dir).source_files()).start(until="functional")
+    LakeRun(lake, open_data(spark, data).source_files()).start(until="functional")
     return reconcile.layer_balance(lake)
 
 
-def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_field_census(spark: SparkSession, data: Data) -> DataFrame:
     """The fields and JSON types that occur in the document collection."""
-    return documents.field_census(Dataset(spark, data_dir).table("churn_documents"))
+    return documents.field_census(open_data(spark, data).table("churn_documents"))
 
 
-def store_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_export_diff(spark: SparkSession, data: Data) -> DataFrame:
     """The customers on whom the CSV export and the document collection disagree."""
-    data = Dataset(spark, data_dir)
+    data = open_data(spark, data)
     exported = export_records(data.table("export_lines"))
     return documents.export_differences(exported, data.table("churn_documents"))

@@ -4,12 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.errors import require_count
+from churnlake.functions.fingerprints import fingerprint
 from churnlake.functions.numbers import finite
+from churnlake.functions.text import loosely
 from churnlake.operators.curation import feature, rejection_reason, to_curated
+from churnlake.operators.lookup import Lookup
 from churnlake.plans.lake import Lake
 from churnlake.plans.layers import write_curated
 from churnlake.schemas import ADD_ONS, SOURCE_COLUMNS
 from churnlake.sources.catalog import Table
+from churnlake.sources.scratch import materialize
+
+# Unicode's hyphens and dashes and its minus sign, which editors put in the place of "-".
+DASHES = "".join(map(chr, [*range(0x2010, 0x2016), 0x2212]))
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -33,10 +40,11 @@ def curate_with_quarantine(lake: Lake, raw: DataFrame) -> Table:
 
 def duplicate_customers(curated: DataFrame) -> DataFrame:
     """The ids with several rows, and whether those are plain repeats or conflicting versions."""
-    versions = curated.groupBy(*SOURCE_COLUMNS).count()
+    versions = curated.groupBy(
+        "customerid", "contract", feature("label"), *fingerprint(SOURCE_COLUMNS)
+    ).count()
     return (
-        versions.select("customerid", "contract", feature("label"), "count")
-        .groupBy("customerid")
+        versions.groupBy("customerid")
         .agg(
             F.sum("count").alias("row_count"),
             F.count("*").alias("version_count"),
@@ -47,6 +55,26 @@ def duplicate_customers(curated: DataFrame) -> DataFrame:
     )
 
 
+def id_variants(curated: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ids that differ from another only in case, padding or kind of dash.
+
+    Merges compare ids exactly, so an update under such a spelling adds a second customer instead
+    of changing the first. `plain_id` is what the spellings of one account have in common.
+    """
+    both = curated.select("customerid", F.lit(False).alias("is_update")).unionByName(
+        updates.select("customerid", F.lit(True).alias("is_update"))
+    )
+    counts = both.groupBy("customerid").agg(
+        F.count_if(~both.is_update).alias("curated_rows"),
+        F.count_if(both.is_update).alias("update_rows"),
+    )
+    plain_id = loosely(F.translate("customerid", DASHES, "-" * len(DASHES)))
+    spellings = materialize(counts.select(plain_id.alias("plain_id"), "*"))
+    accounts = spellings.groupBy("plain_id").agg(F.count("*").alias("spelling_count"))
+    split_accounts = materialize(accounts.where(F.col("spelling_count") > 1))
+    return Lookup(split_accounts, ["plain_id"]).join(spellings)
+
+
 def contradictions(curated: DataFrame) -> DataFrame:
     """One row per curated row and consistency rule that it breaks."""
     broken = [F.when(breaks, name) for name, breaks in _consistency_rules().items()]

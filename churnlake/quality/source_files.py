@@ -1,14 +1,14 @@
 """Checks of delivered text files, given as rows of file_id, line_no and line_text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.functions.delimited import field_count, has_bad_quotes
+from churnlake.functions.delimited import field_count, has_bad_quotes, split_fields
+from churnlake.functions.evaluation import computed_once
 from churnlake.functions.text import is_blank, loosely
 from churnlake.operators.lookup import Lookup
-from churnlake.schemas import SOURCE_COLUMNS, text_schema
-from churnlake.sources.formats import PIPE_DIALECT
-from churnlake.sources.line_archive import PLACE, is_header, is_record
+from churnlake.schemas import SOURCE_COLUMNS
+from churnlake.sources.line_archive import PLACE, is_header, is_record, source_records
 from churnlake.sources.scratch import materialize
 
 _WIDTH = len(SOURCE_COLUMNS)
@@ -58,27 +58,53 @@ def header_check(lines: DataFrame) -> DataFrame:
     both show here. Quotes, case and padding do not count as differences.
     """
     files = lines.groupBy("file_id").agg(F.count_if(is_record()).alias("record_count"))
-    header = F.col("line_text")
-    headers = lines.where(is_header() & ~is_blank(header)).select(
-        "file_id",
-        field_count(header).alias("header_fields"),
-        F.from_csv(header, text_schema(SOURCE_COLUMNS).simpleString(), PIPE_DIALECT).alias("names"),
-    )
     differs = F.zip_with(
-        F.array(*(F.col("names")[name] for name in SOURCE_COLUMNS)),
+        F.coalesce("names", F.array()),
         F.lit(list(SOURCE_COLUMNS)),
-        lambda found, expected: ~loosely(F.replace(found, F.lit('"'))).eqNullSafe(expected),
+        lambda found, expected: ~found.eqNullSafe(expected),
     )
-    surplus = F.array_repeat(F.lit(True), F.col("header_fields") - _WIDTH)
     return (
-        files.join(headers, "file_id", "left")
-        .fillna({"header_fields": 0})
-        .withColumn("wrong", F.concat(differs, surplus))
+        files.join(_header_names(lines), "file_id", "left")
+        .withColumn("wrong", differs)
         .select(
             "file_id",
-            "header_fields",
+            F.zeroifnull(F.array_size("names")).alias("header_fields"),
             F.size(F.array_remove("wrong", False)).alias("wrong_positions"),
             F.nullifzero(F.array_position("wrong", True)).cast("int").alias("first_wrong_position"),
             "record_count",
         )
     )
+
+
+def records_by_header(lines: DataFrame) -> DataFrame:
+    """The source records with each field under the column that its file's header names.
+
+    This repairs files with swapped, added or missing columns. A column that the header does not
+    name keeps its usual position, as after a renaming, unless another column has taken it.
+    """
+    expected, names = F.lit(list(SOURCE_COLUMNS)), F.col("names")
+
+    def position_of(column: Column, usual: Column) -> Column:
+        is_taken = F.array_contains(expected, F.get(names, usual)).eqNullSafe(True)
+        named_at = F.array_position(names, column).cast("int") - 1
+        return F.when(named_at >= 0, named_at).when(~is_taken, usual)
+
+    layouts = _header_names(lines).select("file_id", F.transform(expected, position_of).alias("at"))
+    unusual = materialize(layouts.where(F.col("at") != F.lit(list(range(_WIDTH)))))
+
+    text = F.col("line_text")
+    picked = F.transform("at", lambda position: F.get("fields", position))
+    reordered = F.array_join(picked, "|", null_replacement="")
+    return source_records(
+        Lookup(unusual, ["file_id"])
+        .join(lines.where(is_record()), "left")
+        .withColumn("fields", computed_once(F.when(F.isnotnull("at"), split_fields(text))))
+        .withColumn("line_text", computed_once(F.coalesce(reordered, text)))
+    )
+
+
+def _header_names(lines: DataFrame) -> DataFrame:
+    """Per file with a header, its `names` without quotes, padding and upper case."""
+    text = F.col("line_text")
+    names = F.transform(split_fields(text), lambda name: loosely(F.replace(name, F.lit('"'))))
+    return lines.where(is_header() & ~is_blank(text)).select("file_id", names.alias("names"))

@@ -1,5 +1,8 @@
 """What the quality reports must return, stated in DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
+from churnlake.quality.records import DASHES
 from churnlake.schemas import ADD_ONS, GOLD_COLUMNS, SOURCE_COLUMNS
 from churnlake.sql import (
     LAYER_LIST,
@@ -48,6 +51,25 @@ SOURCE_HEADER_CHECK = f"""
     FROM compared
 """
 
+_FIELDS_BY_NAME = ", ".join(
+    f"""fields[coalesce(list_position(names, '{name}'),
+        if(names[{usual}] IN {SOURCE_COLUMNS}, NULL, {usual}))] AS {name}"""
+    for usual, name in enumerate(SOURCE_COLUMNS, start=1)
+)
+_FIELD_VALUES = ", ".join(rf"nullif({unquoted(name)}, '\N') AS {name}" for name in SOURCE_COLUMNS)
+SOURCE_RECORDS_BY_HEADER = f"""
+    WITH split AS (
+        SELECT file_id, line_no, {split_fields("line_text", "|")} AS fields
+        FROM source_lines WHERE {stripped("line_text")} <> ''),
+    headers AS (
+        SELECT file_id, list_transform(range(1, len(fields) + 1), lambda position:
+            lower({_HEADER_NAME})) AS names
+        FROM split WHERE line_no = 1)
+    SELECT file_id, line_no, {_FIELD_VALUES}
+    FROM (SELECT file_id, line_no, {_FIELDS_BY_NAME} FROM split LEFT JOIN headers USING (file_id))
+    WHERE line_no <> 1
+"""
+
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) AS row_count,
         count(*) - count(value) AS null_count,
@@ -147,6 +169,15 @@ DUPLICATE_CUSTOMER_REPORT = statement(f"""
     FROM valid_customers GROUP BY customerid HAVING count(*) > 1
 """)
 
+CUSTOMER_ID_VARIANTS = statement(f"""
+    SELECT translate({stripped("customerid")}, '{ascii_uppercase}{DASHES}',
+            '{ascii_lowercase}{"-" * len(DASHES)}') AS plain_id,
+        customerid, count(*) - count(update_id) AS curated_rows, count(update_id) AS update_rows,
+        count(*) OVER (PARTITION BY plain_id) AS spelling_count
+    FROM (FROM valid_customers UNION ALL BY NAME FROM typed_updates WHERE passes)
+    GROUP BY customerid QUALIFY spelling_count > 1
+""")
+
 CROSS_FIELD_CHECK = statement(f"""
     SELECT * FROM (
         SELECT customerid, contract, tenure, unnest([

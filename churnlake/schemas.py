@@ -39,6 +39,8 @@ SOURCE_HEADER = (
 SOURCE_COLUMNS = tuple(name.lower() for name in SOURCE_HEADER)
 
 BY_CONTRACT = ("contract",)
+# From the landing layer on, the partition column stands last.
+LAYER_COLUMNS = (*(name for name in SOURCE_COLUMNS if name not in BY_CONTRACT), *BY_CONTRACT)
 CHARGES = ("monthlycharges", "totalcharges")
 MEASURES = ("tenure", *CHARGES)
 ATTRIBUTES = tuple(

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from churnlake.errors import LakeError, require_count
-from churnlake.sources.formats import PARQUET, Format
+from churnlake.session import default_settings
+from churnlake.sources.formats import EVEN_SPLITS, PARQUET, Format
 from churnlake.sources.storage import Location
 
 # How folder names and the catalog spell a null partition value.
@@ -120,21 +121,19 @@ class Table:
         """
         self._successor(self.location)._unregister()
         self._unregister()
-        (
-            rows.write.format(storage.source)
-            .options(**storage.options, partitionOverwriteMode="static")
-            .partitionBy(*partition_by)
-            .save(self.location, mode="overwrite")
-        )
+        writer = rows.write.format(storage.source).partitionBy(*partition_by).mode("overwrite")
+        with default_settings(self.spark, EVEN_SPLITS):
+            writer.save(self.location, **storage.options, partitionOverwriteMode="static")
         self.attach(rows.schema, partition_by, storage)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the others' files untouched."""
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.full_name} WITH ('partitionOverwriteMode' = 'dynamic') "
-            "BY NAME SELECT * FROM {rows}",
-            rows=rows,
-        )
+        with default_settings(self.spark, EVEN_SPLITS):
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.full_name} WITH ('partitionOverwriteMode' = 'dynamic') "
+                "BY NAME SELECT * FROM {rows}",
+                rows=rows,
+            )
 
     def append(self, rows: DataFrame) -> None:
         rows.select(*self.read().columns).write.insertInto(self.full_name)

@@ -1,6 +1,6 @@
-"""A data folder: the lake's inputs as Parquet tables, each named `<table>.parquet`."""
+"""The inputs that the ready-made queries read, wherever they are kept."""
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,18 +22,15 @@ TABLE_SCHEMAS = {
 }
 
 
-@dataclass(frozen=True)
-class Dataset:
-    """The tables of a data folder, and the layers' rows computed from them on the fly."""
+class Dataset(ABC):
+    """The tables of `TABLE_SCHEMAS`, and what is derived from them where it is not stored."""
 
-    spark: SparkSession
-    folder: str
-
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
 
+    @abstractmethod
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        """One of the input tables."""
 
     def raw(self) -> DataFrame:
         """The all-text customer extract."""
@@ -46,21 +43,47 @@ class Dataset:
     def curated(self) -> DataFrame:
         return to_curated(self.raw())
 
+    def curated_updates(self) -> DataFrame:
+        """The updates that pass the quality rules, typed; replays are still among them."""
+        return to_curated(self.updates())
+
     def gold(self) -> DataFrame:
         return to_gold(self.curated())
 
-    def source_files(self, by_file: bool = False) -> TextFiles:
+    def source_files(self) -> TextFiles:
         """The archived customer files, unpacked into a scratch folder."""
         folder = f"{scratch_folder(self.spark, 'source')}/files"
-        return unpack_source(self.table("source_lines"), folder, by_file)
+        return unpack_source(self.table("source_lines"), folder)
 
     def export_files(self) -> TextFiles:
         """The archived CSV exports, unpacked into a scratch folder."""
         folder = f"{scratch_folder(self.spark, 'export')}/files"
         return unpack_export(self.table("export_lines"), folder)
 
-    def document_store(self) -> JsonFolderStore:
-        """The dumped document collection, restored into a scratch folder."""
+    def copy_of_collection(self) -> JsonFolderStore:
+        """The document collection, copied into a scratch folder where a job may change it."""
         store = JsonFolderStore(self.spark, scratch_folder(self.spark, "documents"))
         store.restore(self.table("churn_documents"))
         return store
+
+
+class DataFolder(Dataset):
+    """A folder with each input table as Parquet, named `<table>.parquet`."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark)
+        self.folder = folder
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+
+
+# What a query takes as its inputs: a dataset, or the path of a data folder.
+Data = Dataset | str
+
+
+def open_data(spark: SparkSession, data: Data) -> Dataset:
+    return data if isinstance(data, Dataset) else DataFolder(spark, data)

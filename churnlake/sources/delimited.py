@@ -15,7 +15,8 @@ from churnlake.schemas import (
     SOURCE_SCHEMA,
     text_schema,
 )
-from churnlake.sources.formats import KEEP_PADDING, LINE_FEED, PIPE_DIALECT
+from churnlake.session import default_settings
+from churnlake.sources.formats import EVEN_SPLITS, KEEP_PADDING, LINE_FEED, PIPE_DIALECT
 from churnlake.sources.storage import Location
 
 EXPORT_TEXT_SCHEMA = text_schema(GOLD_COLUMNS)
@@ -25,15 +26,18 @@ EXPORT_TEXT_SCHEMA = text_schema(GOLD_COLUMNS)
 class TextFiles:
     """A file, folder or glob of text files that each start with a header line.
 
-    Unless `line_end` is given, a line may end in LF, CRLF or CR.
+    Unless `line_end` is given, a line may end in LF, CRLF or CR. With `multi_line`, a quoted value
+    may span lines, but then a file cannot be split among tasks.
     """
 
     path: str
     line_end: str | None = None
+    multi_line: bool = False
 
     @property
-    def options(self) -> dict[str, str]:
-        return {"header": "true", **({"lineSep": self.line_end} if self.line_end else {})}
+    def options(self) -> dict[str, str | bool]:
+        line_end = {"lineSep": self.line_end} if self.line_end else {}
+        return {"header": True, "multiLine": self.multi_line, **line_end}
 
 
 def read_source(spark: SparkSession, files: TextFiles) -> DataFrame:
@@ -51,18 +55,14 @@ def write_source(rows: DataFrame, folder: str) -> TextFiles:
     return _replace_files(rows.select(*one_line), folder, PIPE_DIALECT)
 
 
-def read_export_text(spark: SparkSession, files: TextFiles, multi_line: bool = False) -> DataFrame:
-    """Exported feature files as ten text columns; an empty field, quoted or not, is null.
-
-    With `multi_line`, a quoted value may span lines, but each file is read by a single task.
-    """
-    reader = spark.read.options(**files.options, multiLine=multi_line)
-    return reader.csv(files.path, EXPORT_TEXT_SCHEMA)
+def read_export_text(spark: SparkSession, files: TextFiles) -> DataFrame:
+    """Exported feature files as ten text columns; an empty field, quoted or not, is null."""
+    return spark.read.options(**files.options).csv(files.path, EXPORT_TEXT_SCHEMA)
 
 
-def read_export(spark: SparkSession, files: TextFiles, multi_line: bool = False) -> DataFrame:
+def read_export(spark: SparkSession, files: TextFiles) -> DataFrame:
     """Exported feature files under the feature table's types, without an inference pass."""
-    return type_export(read_export_text(spark, files, multi_line))
+    return type_export(read_export_text(spark, files))
 
 
 def type_export(text_rows: DataFrame) -> DataFrame:
@@ -72,14 +72,19 @@ def type_export(text_rows: DataFrame) -> DataFrame:
     )
 
 
+def as_exported(rows: DataFrame) -> DataFrame:
+    """The rows as a CSV export holds them: text without its padding, and null if that is all."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: empty_to_null(strip(F.col(name))) for name in texts})
+
+
 def write_export(rows: DataFrame, folder: str, file_count: int | None = 1) -> TextFiles:
-    """Write rows as comma-separated files with a header; text loses its padding.
+    """Write rows as comma-separated files with a header.
 
     One task writes each file. For a large table pass None, which writes a file per input split
     and needs no shuffle.
     """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    rows = rows.withColumns({name: empty_to_null(strip(F.col(name))) for name in texts})
+    rows = as_exported(rows)
     if file_count is not None:
         rows = rows.coalesce(file_count) if file_count == 1 else rows.repartition(file_count)
     return _replace_files(rows, folder, KEEP_PADDING)
@@ -91,5 +96,6 @@ def _replace_files(rows: DataFrame, folder: str, dialect: dict[str, str]) -> Tex
     if target.count() != target.count("{part-*.csv,_SUCCESS,_temporary,.*.crc}"):
         raise LakeError(f"{folder} holds files that are not from an earlier export")
     files = TextFiles(folder, LINE_FEED)
-    rows.write.options(**files.options, **dialect).csv(folder, mode="overwrite")
+    with default_settings(rows.sparkSession, EVEN_SPLITS):
+        rows.write.options(**files.options, **dialect).csv(folder, mode="overwrite")
     return files

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.text import is_blank
+from churnlake.operators.lookup import Lookup
 from churnlake.schemas import GOLD_COLUMNS, SOURCE_COLUMNS, SOURCE_HEADER, text_schema
 from churnlake.sources.delimited import TextFiles, type_export
 from churnlake.sources.formats import KEEP_PADDING, LINE_FEED, PIPE_DIALECT
+from churnlake.sources.scratch import materialize
 
 PLACE = ("file_id", "line_no")
 
@@ -17,6 +19,29 @@ PLACE = ("file_id", "line_no")
 _VERBATIM = {**dict.fromkeys(("sep", "quote", "escape", "comment"), LINE_FEED), **KEEP_PADDING}
 
 
+def read_lines(spark: SparkSession, files: TextFiles) -> DataFrame:
+    """Text files as such a table, with each file's path as its `file_id`.
+
+    Tasks number the lines of their own splits, and a table with a row per split shifts those
+    numbers, so a large file is neither shuffled nor read by a single task.
+    """
+    lines = materialize(
+        spark.read.text(files.path, lineSep=files.line_end).select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("number"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("split"))
+    shifts = lines.groupBy("file_id", "split").agg((lines_so_far - F.max("number")).alias("shift"))
+    return (
+        Lookup(materialize(shifts), ["file_id", "split"])
+        .join(lines)
+        .select("file_id", (F.col("number") + F.col("shift")).alias("line_no"), "line_text")
+    )
+
+
 def is_header() -> Column:
     """Line 1 of a file is its header, whatever it says."""
     return F.col("line_no") == 1

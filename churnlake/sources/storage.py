@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -34,11 +35,11 @@ class Location:
         return self._file_system.exists(self._handle)
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+        """The sorted names in this folder, hidden ones left out; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._handle)
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._handle))
+        return sorted(name for name in names if not name.startswith("."))
 
     def count(self, pattern: str = "*") -> int:
         """How many names in this folder match a glob pattern."""
@@ -55,12 +56,17 @@ class Location:
             stream.close()
 
     def create(self, text: str = "") -> None:
-        """Write a new small file; fails if there is one already."""
-        stream = self._file_system.create(self._handle, False)
+        """Write a new small file, which appears whole or not at all; fails if there is one."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        draft = Location(self.spark, self._handle.getParent().toString()) / f".{uuid.uuid4().hex}"
+        stream = self._file_system.create(draft._handle, False)
         try:
             stream.write(bytearray(text.encode("utf-8")))
         finally:
             stream.close()
+        if not self._file_system.rename(draft._handle, self._handle):
+            raise OSError(f"cannot create {self.path}")
 
 
 class OwnFolder(Location):

@@ -99,6 +99,10 @@ class KeyedFolder(VersionedFolder):
         base, *later = versions
         if not later:
             return base
-        numbered = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(later)]
-        changes = last_per_key(super()._combine(numbered), [self.key], ["_version"])
-        return base.join(changes, self.key, "left_anti").unionByName(changes.drop("_version"))
+        changes = super()._combine(
+            [rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(later)]
+        )
+        unchanged = base.join(changes, self.key, "left_anti")
+        if len(later) > 1:
+            changes = last_per_key(changes, [self.key], ["_version"])
+        return unchanged.unionByName(changes.drop("_version"))

@@ -6,10 +6,10 @@ rather than scale. No job uses these statements: the tests run them on a second
 
 import re
 
-from churnlake.schemas import ATTRIBUTES, GOLD_COLUMNS, SOURCE_COLUMNS
+from churnlake.schemas import ATTRIBUTES, GOLD_COLUMNS, LAYER_COLUMNS, SOURCE_COLUMNS
 
 SOURCE_LIST = ", ".join(SOURCE_COLUMNS)
-LAYER_LIST = ", ".join([*(name for name in SOURCE_COLUMNS if name != "contract"), "contract"])
+LAYER_LIST = ", ".join(LAYER_COLUMNS)
 GOLD_LIST = ", ".join(GOLD_COLUMNS)
 QUOTED_FIELD = r'"(?:[^"\\]|\\.)*"'
 LATEST_FIRST = "PARTITION BY customerid ORDER BY changed_at DESC NULLS LAST, update_id DESC"

@@ -27,8 +27,23 @@ def update_stream(spark: SparkSession, path: str, files_per_batch: int | None =
 
 
 def without_replays(updates: DataFrame) -> DataFrame:
-    """Each update once, however long after the first a replay comes. The state holds only ids."""
-    return updates.dropDuplicates(["update_id"])
+    """Each update once, however long after the first a replay comes."""
+    return first_arrivals(updates, ["update_id"])
+
+
+def first_arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row that the stream ever brings for each key. The state holds only the keys.
+
+    A stream's `dropDuplicates` shuffles every row, so a flood of copies would pile up in one task.
+    Each task therefore drops the copies that it can see before the shuffle.
+    """
+
+    def drop_local_copies(batches):
+        for batch in batches:
+            is_copy = batch.select(keys).to_pandas(integer_object_nulls=True).duplicated()
+            yield batch.filter(~is_copy.to_numpy())
+
+    return rows.mapInArrow(drop_local_copies, rows.schema).dropDuplicates(keys)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

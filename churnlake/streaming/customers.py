@@ -7,10 +7,12 @@ from pyspark.sql.types import StructType
 
 from churnlake.functions.numbers import finite
 from churnlake.operators.curation import feature, to_curated, to_gold
+from churnlake.operators.lookup import Lookup
 from churnlake.operators.winners import first_per_key, latest_updates
 from churnlake.schemas import GOLD_SCHEMA, UPDATE_ORDER, UPDATE_SCHEMA
+from churnlake.session import shuffle_partitions
 from churnlake.sources.document_store import DocumentStore, JsonFolderStore
-from churnlake.sources.scratch import materialize
+from churnlake.sources.scratch import cached, materialize
 from churnlake.sources.versions import KeyedFolder, VersionedFolder
 from churnlake.streaming.job import StreamJob
 
@@ -67,8 +69,10 @@ class ChurnAlerts(StreamJob):
         )
 
         def raise_alerts(batch: DataFrame, _: int) -> None:
-            # Both sides have one row per customer, so a busy id cannot skew the join.
-            self._alerts.append(batch.join(active, "customerid"))
+            # Spark cannot cache a stateful batch along with its sort order; coalesce forgets that.
+            with cached(batch.coalesce(shuffle_partitions(self.spark))) as reported:
+                # A small batch is sent to the customers, so they need not be shuffled each time.
+                self._alerts.append(Lookup(reported, ["customerid"]).join(active))
 
         return {"alerts": first_reports.writeStream.outputMode("update").foreachBatch(raise_alerts)}
 
@@ -99,12 +103,15 @@ class ContractKpis(StreamJob):
         return self._counts.read()
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        states = to_curated(arrivals).select("customerid", *UPDATE_ORDER, "contract", feature("label"))
+        valid = to_curated(arrivals)
+        states = valid.select("customerid", *UPDATE_ORDER, "contract", feature("label"))
         return {"counts": states.writeStream.foreachBatch(self._book)}
 
     def _book(self, states: DataFrame, _: int) -> None:
-        self._ledger.book(latest_updates(states))
-        counts = self._ledger.read().groupBy("contract").agg(
+        with cached(latest_updates(states)) as latest:
+            self._ledger.book(latest)
+        entries = self._ledger.read()
+        counts = entries.groupBy("contract").agg(
             F.sum("sign").alias("customer_count"),
             F.sum(F.col("sign") * F.col("label")).alias("churned_customers"),
         )
@@ -129,7 +136,8 @@ class _Ledger(VersionedFolder):
 
     def book(self, latest: DataFrame) -> None:
         """Enter the states, one per customer, that are newer than the customer's last entry."""
-        entered = self._standing(self.read().join(latest, "customerid", "left_semi"))
+        customers = Lookup(latest.select("customerid"), ["customerid"])
+        entered = self._standing(customers.join(self.read(), "left_semi"))
         old = entered.select("customerid", F.struct(*self._STATE).alias("old"))
         new = latest.select("customerid", F.struct(*self._STATE).alias("new"))
         changes = new.join(old, "customerid", "left").where(

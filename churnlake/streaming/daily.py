@@ -16,7 +16,7 @@ from churnlake.functions.times import exceeds, whole_seconds
 from churnlake.operators.curation import rejection_reason, to_curated, to_gold
 from churnlake.schemas import GOLD_SCHEMA, UPDATE_SCHEMA
 from churnlake.sources.versions import VersionedFolder
-from churnlake.streaming.arrivals import without_replays
+from churnlake.streaming.arrivals import first_arrivals, without_replays
 from churnlake.streaming.job import StreamJob, append_to, publish_to
 
 ALLOWED_LAG = timedelta(days=7)
@@ -56,7 +56,8 @@ class DailyChurn(StreamJob):
         # branch of their own and then counted beside the updates.
         group = ["change_day", "contract"]
         updates = without_replays(on_time.select(*group, "update_id", "label"))
-        churners = on_time.where(F.col("label") == 1).select(*group, "customerid").dropDuplicates()
+        reports = on_time.where(F.col("label") == 1).select(*group, "customerid")
+        churners = first_arrivals(reports, reports.columns)
         counts = (
             updates.unionByName(churners, allowMissingColumns=True)
             .groupBy(*group)

@@ -1,12 +1,13 @@
 """What all streaming jobs share: checkpoints, state, triggers and restart-safe sinks."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from churnlake.session import default_settings
 from churnlake.sources.formats import PARQUET, Format
 from churnlake.sources.versions import VersionedFolder
 
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -43,7 +45,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with ExitStack() as on_exit:
             running = []
-            with _default_settings(self.spark, _STATE_SETTINGS):
+            # A query copies the session's settings when it starts.
+            with default_settings(self.spark, _STATE_SETTINGS):
                 for name, writer in self._writers(arrivals).items():
                     checkpoint = f"{self.folder}/checkpoints/{name}"
                     running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -69,16 +72,3 @@ def publish_to(figures: DataFrame, target: VersionedFolder) -> DataStreamWriter:
     """Publish a small aggregate whole after each batch; a repeated batch publishes the same."""
     writer = figures.writeStream.outputMode("complete")
     return writer.foreachBatch(lambda batch, _: target.replace(batch))
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

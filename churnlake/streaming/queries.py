@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from churnlake.models.logistic import fit_logistic
 from churnlake.plans.lake import Lake
-from churnlake.sources.dataset import Dataset
+from churnlake.sources.dataset import DataFolder
+from churnlake.sources.line_archive import unpack_source
 from churnlake.sources.scratch import scratch_folder
 from churnlake.streaming.arrivals import source_stream, update_stream
 from churnlake.streaming.customers import ChurnAlerts, ContractKpis, DocumentSync
@@ -18,7 +19,8 @@ from churnlake.streaming.logs import ChurnScoring, FeatureLog, SourceIngest
 
 def stream_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing rows of the streamed source files, each with the id of its file."""
-    files = Dataset(spark, data_dir).source_files(by_file=True)
+    lines = DataFolder(spark, data_dir).table("source_lines")
+    files = unpack_source(lines, f"{_folder(spark)}/arrivals", by_file=True)
     landed = SourceIngest(Lake.scratch(spark)).run(source_stream(spark, files))
     file_id = F.substring_index(F.substring_index("source_file", "/file_id=", -1), "/", 1)
     return landed.select(file_id.cast("bigint").alias("file_id"), "*").drop("source_file")
@@ -32,7 +34,7 @@ def stream_gold_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid update's churn probability under a model trained beforehand."""
     model_folder = scratch_folder(spark, "model")
-    fit_logistic(Dataset(spark, data_dir).gold()).save(spark, model_folder)
+    fit_logistic(DataFolder(spark, data_dir).gold()).save(spark, model_folder)
     return ChurnScoring(spark, _folder(spark), model_folder).run(_updates(spark, data_dir))
 
 
@@ -48,7 +50,7 @@ def stream_contract_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per active customer whom an update reports as churned."""
-    curated = Dataset(spark, data_dir).curated()
+    curated = DataFolder(spark, data_dir).curated()
     return ChurnAlerts(spark, _folder(spark), curated).run(_updates(spark, data_dir))
 
 
@@ -68,4 +70,4 @@ def _folder(spark: SparkSession) -> str:
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     # A stream cannot watch a single file. As a glob, the table may be a file or a folder.
-    return update_stream(spark, Dataset(spark, data_dir).path("{customer_updates}"))
+    return update_stream(spark, DataFolder(spark, data_dir).path("{customer_updates}"))

@@ -3,27 +3,30 @@ import uuid
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from churnlake.plans.lake import Lake
+from churnlake.session import start_session
 from tests import odd_data
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.checkpoint.dir", str(folder / "shared"))
-        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
-        # A zone with daylight saving time shows up any result that depends on the zone.
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .getOrCreate()
+    session = start_session(
+        "tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            # Tests are too short for the JVM's optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            # A zone with daylight saving time shows up any result that depends on the zone.
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -6,10 +6,13 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+from pyspark.sql import functions as F
 
 from churnlake.schemas import GOLD_SCHEMA, SOURCE_COLUMNS, UPDATE_SCHEMA, text_schema
 from churnlake.sources.delimited import TextFiles
 from churnlake.sources.small_tables import small_table
+from churnlake.sql import statement
 from tests.odd_data import HEADER_LINE, SCHEMAS
 
 
@@ -57,13 +60,13 @@ def source_file(path: Path, records) -> TextFiles:
     return TextFiles(str(path.parent))
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
+def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
-        result = connection.sql(statement)
+        result = connection.sql(sql)
         return result.columns, result.fetchall()
 
 
@@ -82,12 +85,34 @@ def assert_rows(frame, expected) -> None:
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame, data_dir: str, statement: str) -> None:
-    columns, expected = run_sql(data_dir, statement)
+def assert_matches_sql(frame, data_dir: str, sql: str) -> None:
+    columns, expected = run_sql(data_dir, sql)
     assert frame.columns == columns
     assert_rows(frame, expected)
 
 
+def sql_frame(data_dir: str, query: str) -> pd.DataFrame:
+    """DuckDB's result of a query that may use the library's shared row sets."""
+    columns, rows = run_sql(data_dir, statement(query))
+    return pd.DataFrame(rows, columns=columns)
+
+
+def data_files(location: str) -> dict[Path, int]:
+    """The data files anywhere under a local folder or URI, with their modification times."""
+    folder = Path(location.removeprefix("file:"))
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+def failing_midway(rows):
+    """The rows, except that computing them fails inside a task."""
+    return rows.where(F.assert_true(F.rand() < 0, "stopped for the test").isNull())
+
+
+def stop(*_args, **_kwargs):
+    """Takes the place of a step at which a test wants a job to stop."""
+    raise InterruptedError("stopped for the test")
+
+
 def executed_plan(frame) -> str:
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
@@ -95,14 +120,16 @@ def executed_plan(frame) -> str:
 
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
-    earlier = {key: spark.conf.get(key) for key in settings}
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in earlier.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -4,20 +4,19 @@ from importlib import import_module
 
 import pytest
 
+from churnlake.cli.reports import QUERIES
 from tests.support import assert_matches_sql
 
-
-def _stated_queries():
-    for package in ("plans", "quality", "incremental", "analytics", "streaming"):
-        queries = import_module(f"churnlake.{package}.queries")
-        statements = vars(import_module(f"churnlake.{package}.sql"))
-        for name, query in vars(queries).items():
-            if name.upper() in statements and getattr(query, "__module__", "") == queries.__name__:
-                yield pytest.param(query, statements[name.upper()], id=name)
+STATEMENTS = {
+    name.lower(): statement
+    for package in ("plans", "quality", "incremental", "analytics", "streaming")
+    for name, statement in vars(import_module(f"churnlake.{package}.sql")).items()
+    if name.lower() in QUERIES
+}
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
-def test_query_matches_its_statement(spark, request, query, statement, folder):
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
