@@ -62,7 +62,7 @@ def segment_cube(curated: DataFrame) -> DataFrame:
     """
     dimensions = ["contract", "internetservice", "tenure_year"]
     year = F.least(F.floor(F.col("tenure") / 12), F.lit(_LAST_TENURE_YEAR)).cast("int")
-    rows = curated.select("contract", "internetservice", year.alias("tenure_year"), feature("label"))
+    rows = curated.withColumns({"tenure_year": year, "label": feature("label")})
     # The cube copies its input eight times, so it is given the finest cells instead of the rows.
     cells = rows.groupBy(*dimensions).agg(*churn_counts())
     return (
@@ -126,9 +126,8 @@ def service_bundles(curated: DataFrame, min_support: float = 0.02) -> DataFrame:
     """
     names = sorted(SERVICES)
     bits = [flag(F.col(SERVICES[n][0]), SERVICES[n][1]) * 2**bit for bit, n in enumerate(names)]
-    holdings = (
-        curated.select(sum(bits).alias("held"), feature("label")).groupBy("held").agg(*churn_counts())
-    )
+    rows = curated.select(sum(bits).alias("held"), feature("label"))
+    holdings = rows.groupBy("held").agg(*churn_counts())
     subset = F.col("subset")
     bundles = (
         holdings.withColumn("subset", F.explode(F.sequence(F.lit(0), "held")))
@@ -140,7 +139,8 @@ def service_bundles(curated: DataFrame, min_support: float = 0.02) -> DataFrame:
     # In whole numbers, a bundle exactly at the threshold cannot be lost to floating point.
     share, all_rows = Fraction(min_support).limit_denominator(10**6), F.col("everyone.row_count")
     members = [F.when(F.bit_get(subset, F.lit(bit)) == 1, n) for bit, n in enumerate(names)]
-    return bundles.where(F.col("row_count") * share.denominator >= all_rows * share.numerator).select(
+    is_frequent = F.col("row_count") * share.denominator >= all_rows * share.numerator
+    return bundles.where(is_frequent).select(
         F.concat_ws("+", *members).alias("bundle"),
         F.bit_count(subset).alias("bundle_size"),
         "row_count",

@@ -90,7 +90,8 @@ def frequent_customers(updates: DataFrame, min_share: float = 0.003) -> DataFram
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Without a grouping key, a task that gets no sketch would pass on an empty one, which fails.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("rows"),
     )

@@ -23,8 +23,10 @@ def feature_correlations(gold: DataFrame) -> DataFrame:
     pairs = list(combinations(NUMERIC_FEATURES, 2))
     numbers = gold.select(*(finite(F.col(n).cast("double")).alias(n) for n in NUMERIC_FEATURES))
     cells = [cell for no, pair in enumerate(pairs) for cell in (F.lit(no), *map(F.col, pair))]
-    # `corr` fails under ANSI mode when a feature is constant, so it is put together from its parts.
-    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    # For a constant feature, `corr` fails under ANSI mode or correlates its rounding errors.
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    spread = F.when(both_vary, F.stddev_pop("a") * F.stddev_pop("b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), spread)
     measured = (
         numbers.select(F.stack(F.lit(len(pairs)), *cells).alias("pair_no", "a", "b"))
         .dropna()

@@ -31,9 +31,9 @@ def survival_by_contract(gold: DataFrame) -> DataFrame:
     # The windows run over a contract's different tenures in months, not over its customers.
     months = gold.groupBy("contract", "tenure").agg(*churn_counts())
     contract = Window.partitionBy("contract")
-    at_risk = months.withColumn("at_risk", F.sum("row_count").over(contract.orderBy(F.desc("tenure"))))
+    at_risk = F.sum("row_count").over(contract.orderBy(F.desc("tenure")))
     staying = 1 - F.col("churned_rows") / F.col("at_risk")
-    return at_risk.select(
+    return months.withColumn("at_risk", at_risk).select(
         "contract",
         "tenure",
         "at_risk",

@@ -33,11 +33,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    name = f"churnlake {args.command}"
     settings = {"spark.sql.catalogImplementation": args.catalog, **dict(args.conf)}
     try:
-        session = nullcontext(spark) if spark else start_session(f"churnlake {args.command}", settings)
-        with session as running:
-            args.job(running, args)
+        with nullcontext(spark) if spark else start_session(name, settings) as session:
+            args.job(session, args)
     except LakeError as refusal:
         log.error("%s failed: %s", args.command, refusal)
         return 1

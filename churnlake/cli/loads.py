@@ -5,11 +5,22 @@ from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
-from churnlake.cli.options import EXPORT, LAKE, SOURCE, STORE, Commands, Option, lake_of, store_of
+from churnlake.cli.options import (
+    EXPORT,
+    LAKE,
+    SOURCE,
+    STORE,
+    UPDATES,
+    Commands,
+    Option,
+    lake_of,
+    store_of,
+)
 from churnlake.plans import exports, layers
 from churnlake.plans.lake import LAYER_TABLES
 from churnlake.plans.run import STAGES, LakeRun
 from churnlake.quality.records import curate_with_quarantine
+from churnlake.schemas import UPDATE_SCHEMA
 from churnlake.sources.delimited import TextFiles, read_export, write_source
 
 command = Commands()
@@ -35,11 +46,17 @@ def landing(spark: SparkSession, args: Namespace) -> None:
     layers.load_landing(lake_of(spark, args), args.source_layer)
 
 
-@command(*LAKE, _source_layer("workload"), Option("--schema", help=".avsc file (default: built in)"))
+@command(*LAKE, UPDATES)
+def link_updates(spark: SparkSession, args: Namespace) -> None:
+    """Make a folder of updates readable, where it lies, as the landing table updates."""
+    lake_of(spark, args).database("landing").link("updates", args.updates, UPDATE_SCHEMA)
+
+
+@command(*LAKE, Option("--schema", help="an .avsc file (default: the library's customer record)"))
 def conform(spark: SparkSession, args: Namespace) -> None:
-    """Store the text rows under the types of an Avro record schema, as customers_conformed."""
+    """Store the workload rows under an Avro record schema's types, as customers_conformed."""
     lake = lake_of(spark, args)
-    layers.write_conformed(lake, lake.table(args.source_layer, "customers").read(), args.schema)
+    layers.write_conformed(lake, lake.table("workload").read(), args.schema)
 
 
 @command(
@@ -59,11 +76,11 @@ def curated(spark: SparkSession, args: Namespace) -> None:
     layers.load_curated(lake_of(spark, args), args.source_layer, args.validate, tables)
 
 
-@command(*LAKE, _source_layer("landing"))
+@command(*LAKE)
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Replace the curated customers, and keep the rejected rows in customers_quarantine."""
     lake = lake_of(spark, args)
-    curate_with_quarantine(lake, lake.table(args.source_layer, "customers").read())
+    curate_with_quarantine(lake, lake.table("landing").read())
 
 
 @command(
@@ -92,11 +109,16 @@ def export_source(spark: SparkSession, args: Namespace) -> None:
     write_source(spark.table(args.table), args.output)
 
 
-@command(EXPORT, _MULTI_LINE, *STORE)
+@command(
+    EXPORT,
+    _MULTI_LINE,
+    Option("--infer-schema", action="store_true", help="for the export of another table"),
+    *STORE,
+)
 def load_documents(spark: SparkSession, args: Namespace) -> None:
     """Replace the document collection with the records of a CSV export, and verify the count."""
     export = TextFiles(args.export, multi_line=args.multi_line)
-    exports.load_documents(spark, export, store_of(spark, args))
+    exports.load_documents(spark, export, store_of(spark, args), args.infer_schema)
 
 
 @command(_TABLE, *STORE)

@@ -45,7 +45,9 @@ def pairs(name: str, description: str) -> Option:
             raise ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
         return key, value
 
-    return Option(name, type=pair, action="append", default=[], metavar="KEY=VALUE", help=description)
+    return Option(
+        name, type=pair, action="append", default=[], metavar="KEY=VALUE", help=description
+    )
 
 
 SESSION_OPTIONS = (

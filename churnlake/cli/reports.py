@@ -24,7 +24,9 @@ from churnlake.cli.options import (
     store_of,
 )
 from churnlake.errors import LakeError
+from churnlake.plans.lake import drop_scratch_lakes
 from churnlake.plans.lake_data import LakeData
+from churnlake.sources.dataset import Data
 
 Query = Callable[..., DataFrame]
 
@@ -63,7 +65,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
     """Run a report over a lake's stored tables, leaving the lake unchanged."""
     lake, store = lake_of(spark, args), store_of(spark, args)
     data = LakeData(lake, args.source, args.updates, args.schemas, args.export, store)
-    deliver(REPORTS[args.name](spark, data, **_parameters(REPORTS[args.name], args)), args)
+    _run(spark, data, args)
 
 
 @command(
@@ -74,7 +76,15 @@ def report(spark: SparkSession, args: Namespace) -> None:
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run any job or report over a data folder, in scratch space."""
-    deliver(QUERIES[args.name](spark, args.data_dir, **_parameters(QUERIES[args.name], args)), args)
+    _run(spark, args.data_dir, args)
+
+
+def _run(spark: SparkSession, data: Data, args: Namespace) -> None:
+    chosen = QUERIES[args.name]
+    try:
+        deliver(chosen(spark, data, **_parameters(chosen, args)), args)
+    finally:
+        drop_scratch_lakes(spark)
 
 
 def _parameters(chosen: Query, args: Namespace) -> dict[str, object]:

@@ -40,7 +40,7 @@ def fields(document: Column, names: Sequence[str]) -> Column:
 
 
 def members(document: Column) -> Column:
-    """All top-level fields as structs of a marked `key` and `value`; of a repeated name, the last."""
+    """Each top-level field as a marked `key` and `value`; of a repeated name, the last."""
 
     def last_of_each_name(entries: Column) -> Column:
         names, latest_first = F.array_distinct(entries["key"]), F.reverse(entries)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def computed_once(costly: Column) -> Column:
-    """The value as a column of its own. Spark inlines no generator into later filters or columns."""
+    """The value as a generated column, which Spark inlines into no later filter or column."""
     return F.explode(F.array(costly))
 
 

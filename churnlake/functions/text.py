@@ -21,6 +21,11 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def one_line(text: Column) -> Column:
+    """The text with a space in place of each carriage return and line feed."""
+    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+
 def loosely(text: Column) -> Column:
     """A form of the text for comparing it regardless of padding and case."""
     return F.translate(strip(text), string.ascii_uppercase, string.ascii_lowercase)

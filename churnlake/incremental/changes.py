@@ -8,9 +8,9 @@ from churnlake.sources.delimited import as_exported
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each row that the two hold unequally often, with the `copies` to add or, if negative, drop."""
-    signed = before.withColumn("copies", F.lit(-1)).unionByName(after.withColumn("copies", F.lit(1)))
-    net = signed.groupBy(*after.columns).agg(F.sum("copies").alias("copies"))
+    """Each row that the two hold unequally often, with the `copies` gained or, below 0, lost."""
+    dropped, added = before.withColumn("copies", F.lit(-1)), after.withColumn("copies", F.lit(1))
+    net = dropped.unionByName(added).groupBy(*after.columns).agg(F.sum("copies").alias("copies"))
     return net.where(F.col("copies") != 0)
 
 

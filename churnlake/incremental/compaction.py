@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from churnlake.operators.curation import has_contract, per_contract
 from churnlake.sources.catalog import Table
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def partition_files(table: Table) -> DataFrame:
     """The number of data files, bytes and rows of each partition."""
-    per_file = table.read().groupBy("contract", "_metadata.file_path", "_metadata.file_size").count()
+    rows = table.read()
+    per_file = rows.groupBy("contract", "_metadata.file_path", "_metadata.file_size").count()
     return per_file.groupBy("contract").agg(
         F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows")
     )

@@ -65,12 +65,13 @@ def reason_codes(
     ]
     strongest = F.slice(F.sort_array(F.array(*candidates), asc=False), 1, reasons)
     has_left = F.col("label") == 1
+    why = F.when(~has_left, strongest).alias("why")
     relevant = (
         curated.withColumn("label", feature("label"))
         .withColumn("effects", computed_once(F.array(*model.effects())))
         .withColumn("churn_probability", probability(log_odds(F.lit(model.intercept), effects)))
         .where(has_left | (F.col("churn_probability") >= min_probability))
-        .select("customerid", "label", "churn_probability", F.when(~has_left, strongest).alias("why"))
+        .select("customerid", "label", "churn_probability", why)
     )
     # A churned row outranks any other, so that its customer drops out.
     customers = last_per_key(relevant, ["customerid"], ["label", "churn_probability", "why"])

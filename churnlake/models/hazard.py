@@ -54,7 +54,7 @@ def _partial_likelihood(
     shape = (len(months), width + 1, width)
 
     def summarise(_, outcomes, x):
-        """Per month: the sum of risk * x * x' over those last at risk then, and of x over leavers."""
+        """Per month, sum risk * x * x' over those last at risk then, and x over leavers."""
         ever_at_risk = outcomes[1] >= months[0]
         (labels, tenures), x = outcomes[:, ever_at_risk], x.compress(ever_at_risk, axis=1)
         last_month = np.searchsorted(months, tenures, side="right") - 1

@@ -105,7 +105,8 @@ def fit_each(
         (subset, penalty): np.append(base_odds[subset], np.zeros(training.width))
         for subset, penalty in product(range(len(base_odds)), penalties)
     }
-    fitted = [(subset, penalty) for subset, penalty in solutions if churned[subset] * stayed[subset]]
+    with_both_labels = np.flatnonzero(churned * stayed).tolist()
+    fitted = list(product(with_both_labels, penalties))
     start = np.array([solutions[key] for key in fitted])
     ridge = np.array([[0.0] + [penalty] * training.width for _, penalty in fitted])
     objective = _log_loss(training, np.array([subset for subset, _ in fitted]))

@@ -25,6 +25,6 @@ def churn_rate() -> Column:
 
 
 def by_attribute(curated: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per curated row and attribute, with `attribute_name` and `attribute_value` as text."""
+    """A row per curated row and attribute: `attribute_name`, and `attribute_value` as text."""
     as_text = curated.withColumn("seniorcitizen", F.col("seniorcitizen").cast("string"))
     return as_text.unpivot(list(keep), list(ATTRIBUTES), "attribute_name", "attribute_value")

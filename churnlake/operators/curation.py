@@ -32,11 +32,13 @@ def lowercase_columns(rows: DataFrame) -> DataFrame:
 
 
 def to_landing(rows: DataFrame) -> DataFrame:
-    """Lower-case the names and put `contract` last.
+    """Lower-case the names and put `contract`, if there is one, last.
 
     A partition folder cannot tell the empty string from null, so an empty contract becomes null.
     """
     rows = lowercase_columns(rows)
+    if "contract" not in rows.columns:
+        return rows
     others = [name for name in rows.columns if name != "contract"]
     return rows.select(*others, empty_to_null(F.col("contract")).alias("contract"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlake.errors import require_count
 from churnlake.operators.documents import LABEL_FIELD, SAMPLE_FIELDS, with_fields
-from churnlake.sources.delimited import TextFiles, read_export, write_export
+from churnlake.sources.delimited import TextFiles, read_export, read_inferred, write_export
 from churnlake.sources.document_store import DocumentStore
 
 log = logging.getLogger(__name__)
@@ -20,9 +20,15 @@ def export_csv(
     return write_export(spark.table(table), folder, file_count)
 
 
-def load_documents(spark: SparkSession, export: TextFiles, store: DocumentStore) -> int:
-    """Replace the collection with the records of a CSV export and return their number."""
-    return export_documents(read_export(spark, export), store)
+def load_documents(
+    spark: SparkSession, export: TextFiles, store: DocumentStore, infer_schema: bool = False
+) -> int:
+    """Replace the collection with the records of a CSV export and return their number.
+
+    The export is taken to be of the feature table unless its schema is to be inferred.
+    """
+    read = read_inferred if infer_schema else read_export
+    return export_documents(read(spark, export), store)
 
 
 def export_documents(rows: DataFrame, store: DocumentStore) -> int:

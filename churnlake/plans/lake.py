@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-import uuid
+import secrets
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +21,8 @@ LAYER_TABLES = {
     "curated": "customers",
     "functional": "master_churn",
 }
+# Tells this process's scratch lakes from those of others that share the catalog.
+_SCRATCH_PREFIX = f"scratch_{secrets.token_hex(8)}"
 
 
 class Lake:
@@ -39,7 +41,8 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """An empty lake of its own on shared storage, which lasts until the application ends."""
-        return cls(spark, f"scratch_{uuid.uuid4().hex}", "scratch", scratch_folder(spark, "lake"))
+        env = f"{_SCRATCH_PREFIX}_{secrets.token_hex(6)}"
+        return cls(spark, env, "scratch", scratch_folder(spark, "lake"))
 
     def folder(self, name: str) -> str:
         """A folder that belongs to this environment."""
@@ -59,3 +62,9 @@ class Lake:
     def collection(self) -> JsonFolderStore:
         """The document collection that is used unless another store is named."""
         return JsonFolderStore(self.spark, self.folder("documents"))
+
+
+def drop_scratch_lakes(spark: SparkSession) -> None:
+    """Drop the scratch lakes that this process has made, so that a lasting catalog stays clean."""
+    for database in spark.catalog.listDatabases(f"{_SCRATCH_PREFIX}_*"):
+        Database(spark, database.name, database.locationUri).drop()

@@ -4,11 +4,12 @@
 storing half, for rows that come from somewhere else.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from churnlake.errors import LakeError
 from churnlake.operators.curation import (
     conform,
     has_contract,
@@ -40,6 +41,9 @@ class CuratedTable:
 CUSTOMERS = CuratedTable("customers", BY_CONTRACT, to_curated)
 UPDATES = CuratedTable("updates", (), to_curated)
 CURATED_TABLES = (CUSTOMERS,)
+WITH_UPDATES = (CUSTOMERS, UPDATES)
+# Each table of the landing layer, with its partition columns.
+LANDING_TABLES = {"customers": BY_CONTRACT}
 
 
 def load_workload(lake: Lake, source: TextFiles) -> Table:
@@ -53,14 +57,20 @@ def load_workload(lake: Lake, source: TextFiles) -> Table:
     return table
 
 
-def load_landing(lake: Lake, source_layer: str = "workload") -> Table:
-    """Rebuild the landing layer: the same text under lower-case names, as Avro by contract."""
-    rows = to_landing(lake.table(source_layer, "customers").read())
+def load_landing(
+    lake: Lake, source_layer: str = "workload", tables: Mapping[str, Sequence[str]] = LANDING_TABLES
+) -> list[Table]:
+    """Rebuild the landing layer: the same text under lower-case names, as partitioned Avro."""
+    # Resolving the sources first keeps a missing one from emptying the layer.
+    sources = {name: to_landing(_source(lake, source_layer, name, "landing")) for name in tables}
     lake.database("landing").recreate()
-    table = lake.table("landing")
-    table.replace(rows, BY_CONTRACT, avro(lake.spark))
-    preview(table.read()).show()
-    return table
+    loaded = []
+    for name, rows in sources.items():
+        table = lake.table("landing", name)
+        table.replace(rows, tables[name], avro(lake.spark))
+        preview(table.read()).show()
+        loaded.append(table)
+    return loaded
 
 
 def write_conformed(lake: Lake, rows: DataFrame, schema_path: str | None = None) -> Table:
@@ -81,7 +91,7 @@ def load_curated(
     """Replace each configured table with the cleaned rows of its namesake in the source layer."""
     loaded = []
     for config in tables:
-        rows = config.quality(lake.table(source_layer, config.name).read(), validate)
+        rows = config.quality(_source(lake, source_layer, config.name, "curated"), validate)
         table = write_curated(lake, rows, config)
         preview(table.read()).show()
         loaded.append(table)
@@ -100,7 +110,7 @@ def load_functional(
     lake: Lake, source_layer: str = "curated", contracts: Sequence[str] | None = None
 ) -> Table:
     """Load the features of the curated customers, or only of those with the given contracts."""
-    curated = lake.table(source_layer, "customers").read()
+    curated = _source(lake, source_layer, "customers", "functional")
     return write_functional(lake, to_gold(curated), contracts)
 
 
@@ -125,3 +135,9 @@ def declare_functional(lake: Lake) -> Table:
 def preview(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Any five rows, for a quick look. A column that the rows lack shows as null."""
     return (rows if columns is None else pick_columns(rows, columns)).limit(PREVIEW_ROWS)
+
+
+def _source(lake: Lake, source_layer: str, name: str, target_layer: str) -> DataFrame:
+    if source_layer.lower() == target_layer:
+        raise LakeError(f"the {target_layer} layer cannot be loaded from itself")
+    return lake.table(source_layer, name).read()

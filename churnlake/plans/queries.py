@@ -39,7 +39,8 @@ def workload_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table, loaded with the customer extract as the workload table."""
     lake = _lake_over(DataFolder(spark, data_dir), "workload", customers="customers_raw")
-    return layers.load_landing(lake).read()
+    (table,) = layers.load_landing(lake)
+    return table.read()
 
 
 def schema_conform(spark: SparkSession, data_dir: str, schema_path: str | None = None) -> DataFrame:
@@ -64,7 +65,7 @@ def configured_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-contract totals of the customers and the updates, curated in one configured run."""
     data = DataFolder(spark, data_dir)
     lake = _lake_over(data, "landing", customers="customers_raw", updates="customer_updates")
-    tables = layers.load_curated(lake, tables=[layers.CUSTOMERS, layers.UPDATES])
+    tables = layers.load_curated(lake, tables=layers.WITH_UPDATES)
     stored = [to_gold(table.read()).withColumn("table_name", F.lit(table.name)) for table in tables]
     return (
         reduce(DataFrame.unionByName, stored)
@@ -193,7 +194,6 @@ def lake_resume_after_stop(
 def _lake_over(data: DataFolder, layer: str, **tables: str) -> Lake:
     """A scratch lake in which tables of the data folder serve as a layer's tables, uncopied."""
     lake = Lake.scratch(data.spark)
-    lake.database(layer).create()
     for name, source in tables.items():
         lake.database(layer).link(name, data.path(source), data.table(source).schema)
     return lake

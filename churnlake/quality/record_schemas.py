@@ -18,13 +18,14 @@ def schema_fields(schemas: DataFrame) -> DataFrame:
         "schema_id", F.posexplode(record["fields"]).alias("position", "field")
     )
     declared = F.col("field.type")
-    union = F.coalesce(F.from_json(declared, "array<string>"), F.array(declared))
-    names = F.transform(union, _type_name)
+    union = F.transform(F.from_json(declared, "array<string>"), _type_name)
+    names = F.coalesce(union, F.array(_type_name(declared)))
+    kinds = F.coalesce(F.array_remove(F.array_compact(union), "null"), names)
     return entries.select(
         "schema_id",
         (F.col("position") + 1).alias("field_no"),
         F.col("field.name").alias("field_name"),
-        F.get(F.array_remove(F.array_compact(names), "null"), 0).alias("field_type"),
+        F.get(kinds, 0).alias("field_type"),
         F.array_contains(names, "null").eqNullSafe(True).alias("nullable"),
     )
 

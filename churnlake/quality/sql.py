@@ -134,9 +134,9 @@ SCHEMA_VIOLATION_REPORT = f"""
         WHERE (record ->> '$.type') = 'record'),
     fields AS (
         SELECT schema_id, field_no, entry ->> '$.name' AS field_name,
+            json_type(entry, '$.type') = 'ARRAY' AS is_union,
             list_transform(
-                if(json_type(entry, '$.type') = 'ARRAY', json_extract(entry, '$.type[*]'),
-                    [json_extract(entry, '$.type')]),
+                if(is_union, json_extract(entry, '$.type[*]'), [json_extract(entry, '$.type')]),
                 lambda kind: coalesce(kind ->> '$.type', kind ->> '$')) AS kinds
         FROM entries),
     counts AS (
@@ -144,7 +144,7 @@ SCHEMA_VIOLATION_REPORT = f"""
             count({as_double("value")}) AS doubles
         FROM ({each_column("customers_raw", SOURCE_COLUMNS)}) GROUP BY column_name)
     SELECT schema_id, field_no::INTEGER AS field_no, field_name,
-        list_filter(kinds, lambda kind: kind <> 'null')[1] AS field_type,
+        list_filter(kinds, lambda kind: kind <> 'null' OR NOT is_union)[1] AS field_type,
         list_contains(kinds, 'null') AS nullable,
         lower(field_name) IN {SOURCE_COLUMNS} AS column_found,
         if(nullable, 0, (SELECT count(*) FROM customers_raw) - coalesce(filled, 0))

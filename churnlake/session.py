@@ -19,7 +19,8 @@ _JOB_SETTINGS = {
 
 def start_session(name: str, settings: Mapping[str, str]) -> SparkSession:
     """A session for unattended jobs. Its master and resources come from `spark-submit`."""
-    return SparkSession.builder.appName(name).config(map={**_JOB_SETTINGS, **settings}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_JOB_SETTINGS, **settings})
+    return builder.getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -28,24 +28,31 @@ class Database:
     name: str
     location: str
 
+    def exists(self) -> bool:
+        """Whether the catalog has it. A namesake elsewhere is another lake's, and is refused."""
+        if not self.spark.catalog.databaseExists(self.name):
+            return False
+        found = self.spark.catalog.getDatabase(self.name).locationUri
+        theirs, ours = (Location(self.spark, path).qualified() for path in (found, self.location))
+        if unquote(theirs).lower() != unquote(ours).lower():
+            raise LakeError(f"database {self.name} lies at {found}, not at {self.location}")
+        return True
+
     def create(self) -> None:
         """Create the database unless it exists."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} "
-            f"LOCATION {_literal(self.location)}"
-        )
-
-    def recreate(self) -> None:
-        """Drop the database with all its tables and create it empty.
+        if not self.exists():
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} "
+                f"LOCATION {_literal(self.location)}"
+            )
 
-        A database of the same name at another location belongs to another lake and is refused.
-        """
-        if self.spark.catalog.databaseExists(self.name):
-            found = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
-            places = {Location(self.spark, p).qualified().lower() for p in (found, self.location)}
-            if len(places) > 1:
-                raise LakeError(f"database {self.name} lies at {found}, not at {self.location}")
+    def drop(self) -> None:
+        """Drop the database with all its tables, if it exists."""
+        if self.exists():
             self.spark.sql(f"DROP DATABASE {_identifier(self.name)} CASCADE")
+
+    def recreate(self) -> None:
+        self.drop()
         self.create()
 
     def table(self, name: str) -> Table:
@@ -55,7 +62,10 @@ class Database:
 
     def link(self, name: str, path: str, schema: StructType) -> None:
         """Make Parquet data that lies elsewhere readable as a table of this database."""
-        Table(self.spark, self.name, name, Location(self.spark, path).qualified()).declare(schema)
+        self.create()
+        table = Table(self.spark, self.name, name, Location(self.spark, path).qualified())
+        table.unregister()
+        table.declare(schema)
 
 
 @dataclass(frozen=True)
@@ -75,9 +85,9 @@ class Table:
         """Whether the catalog has the table, after finishing a swap that stopped at its end."""
         if self.spark.catalog.tableExists(self.full_name):
             return True
-        if not self.spark.catalog.tableExists(self._successor(self.location).full_name):
+        if not self.spark.catalog.tableExists(self._successor.full_name):
             return False
-        self._promote_successor()
+        self._successor._rename_to(self)
         return True
 
     def read(self) -> DataFrame:
@@ -107,6 +117,10 @@ class Table:
         if partition_by:
             self.repair()
 
+    def unregister(self) -> None:
+        """Take the table out of the catalog, if it is there."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+
     def repair(self) -> None:
         """Register the partition folders that the catalog does not know yet."""
         self.spark.catalog.recoverPartitions(self.full_name)
@@ -119,8 +133,8 @@ class Table:
         The table is out of the catalog while its files are written, so a load that stops leaves
         nothing that a later job could mistake for a finished table.
         """
-        self._successor(self.location)._unregister()
-        self._unregister()
+        self._successor.unregister()
+        self.unregister()
         writer = rows.write.format(storage.source).partitionBy(*partition_by).mode("overwrite")
         with default_settings(self.spark, EVEN_SPLITS):
             writer.save(self.location, **storage.options, partitionOverwriteMode="static")
@@ -164,16 +178,16 @@ class Table:
         if keys:
             self.spark.sql(f"ALTER TABLE {self.full_name} UNSET TBLPROPERTIES ({keys})")
 
-    def partition_folders(self) -> dict[str | None, str]:
+    def partition_folders(self, without: Collection[str | None] = ()) -> dict[str | None, str]:
         """The folder of each partition value, for a table with one partition column."""
         folders = {}
         for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect():
-            column, value = map(unquote, partition.split("=", 1))
-            details = self.spark.sql(
-                f"DESCRIBE TABLE EXTENDED {self.full_name} {_partition(column, value)}"
-            ).collect()
-            folder = next(row.data_type for row in details if row.col_name == "Location")
-            folders[None if value == _NULL_PARTITION else value] = folder
+            column, text = map(unquote, partition.split("=", 1))
+            value = None if text == _NULL_PARTITION else text
+            if value not in without:
+                describe = f"DESCRIBE TABLE EXTENDED {self.full_name} {_partition(column, value)}"
+                details = self.spark.sql(describe).collect()
+                folders[value] = next(row[1] for row in details if row.col_name == "Location")
         return folders
 
     def swap_partitions(
@@ -194,17 +208,20 @@ class Table:
         schema = self.read().schema
         if self.spark.catalog.getTable(self.full_name).tableType != "EXTERNAL":
             raise LakeError(f"{self.full_name} is a managed table; load it with this library first")
-        kept = {v: folder for v, folder in self.partition_folders().items() if v not in replaced}
+        kept = self.partition_folders(without=replaced)
 
-        successor = self._successor((self._generations / uuid.uuid4().hex).path)
-        successor.replace(rows.select(*schema.names), [column])
+        self._successor.unregister()
+        folder = (self._generations / uuid.uuid4().hex).path
+        draft = Table(self.spark, self.database, f"{self.name}__draft", folder)
+        draft.replace(rows.select(*schema.names), [column])
         if expected_rows is not None:
-            require_count(successor.location, expected_rows, successor.read().count())
-        successor._add_partitions(column, kept.items())
-        successor.set_notes({**self.notes(), **(notes or {})})
+            require_count(folder, expected_rows, draft.read().count())
+        draft._add_partitions(column, kept.items())
+        draft.set_notes({**self.notes(), **(notes or {})})
 
-        self._unregister()
-        self._promote_successor()
+        draft._rename_to(self._successor)
+        self.unregister()
+        self._successor._rename_to(self)
 
     def superseded_folders(self) -> list[str]:
         """Partition folders that swaps have taken out of use, for a retention job to remove."""
@@ -218,15 +235,13 @@ class Table:
     def _generations(self) -> Location:
         return Location(self.spark, f"{self.location}.generations")
 
-    def _successor(self, location: str) -> Table:
-        return Table(self.spark, self.database, f"{self.name}__next", location)
-
-    def _promote_successor(self) -> None:
-        successor = self._successor(self.location)
-        self.spark.sql(f"ALTER TABLE {successor.full_name} RENAME TO {self.full_name}")
+    @property
+    def _successor(self) -> Table:
+        """The name under which a finished new table waits to take over this one's."""
+        return Table(self.spark, self.database, f"{self.name}__next", self.location)
 
-    def _unregister(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+    def _rename_to(self, other: Table) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name} RENAME TO {other.full_name}")
 
     def _add_partitions(self, column: str, folders: Iterable[tuple[str | None, str]]) -> None:
         clauses = " ".join(f"{_partition(column, v)} LOCATION {_literal(f)}" for v, f in folders)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlake.errors import LakeError
 from churnlake.functions.numbers import read_as
-from churnlake.functions.text import empty_to_null, strip
+from churnlake.functions.text import empty_to_null, one_line, strip
 from churnlake.schemas import (
     GOLD_COLUMNS,
     GOLD_TYPES,
@@ -51,8 +51,8 @@ def write_source(rows: DataFrame, folder: str) -> TextFiles:
     The form has one record per line, so a line break inside a value becomes a space, and it has
     no way to write the text \\N other than as null.
     """
-    one_line = [F.translate(name, "\r\n", "  ").alias(name) for name in SOURCE_HEADER]
-    return _replace_files(rows.select(*one_line), folder, PIPE_DIALECT)
+    records = rows.select(*(one_line(F.col(name)).alias(name) for name in SOURCE_HEADER))
+    return _replace_files(records, folder, PIPE_DIALECT)
 
 
 def read_export_text(spark: SparkSession, files: TextFiles) -> DataFrame:
@@ -65,6 +65,11 @@ def read_export(spark: SparkSession, files: TextFiles) -> DataFrame:
     return type_export(read_export_text(spark, files))
 
 
+def read_inferred(spark: SparkSession, files: TextFiles) -> DataFrame:
+    """The export of any table, with names from the header and types from an extra pass."""
+    return spark.read.options(**files.options, inferSchema=True).csv(files.path)
+
+
 def type_export(text_rows: DataFrame) -> DataFrame:
     """Give the ten text columns their types. Ids stay text, so leading zeros survive."""
     return text_rows.withColumns(

@@ -14,6 +14,7 @@ from churnlake.sources.scratch import materialize
 
 PLACE = ("file_id", "line_no")
 
+_LINES_PER_PART = 100_000
 # Only the CSV writer starts every part with a header. With a line feed, which no line holds, as
 # each of its special characters, it finds nothing to quote and writes a line as it is.
 _VERBATIM = {**dict.fromkeys(("sep", "quote", "escape", "comment"), LINE_FEED), **KEEP_PADDING}
@@ -84,11 +85,11 @@ def _unpack(lines: DataFrame, folder: str, header: str, by_file: bool) -> TextFi
     Loads skip the header and ignore the order of lines, so no file has to be put together again
     in one task, however large it is.
     """
-    subfolders = ["file_id"] if by_file else []
-    records = lines.where(is_record()).select(F.col("line_text").alias(header), *subfolders)
+    records, subfolders = lines.where(is_record()), ["file_id"] if by_file else []
     if by_file:
         # Gathers the lines of small files and splits those of large ones.
-        records = records.hint("rebalance", "file_id")
+        records = records.repartition("file_id", F.floor(F.col("line_no") / _LINES_PER_PART))
+    records = records.select(F.col("line_text").alias(header), *subfolders)
     files = TextFiles(folder, LINE_FEED)
     records.write.options(**files.options, **_VERBATIM).partitionBy(*subfolders).csv(folder)
     return files

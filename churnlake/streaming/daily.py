@@ -90,9 +90,8 @@ class QualityMonitor(StreamJob):
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         day = F.col("received_at").cast("date").alias("received_day")
-        updates = without_replays(
-            arrivals.select(day, "update_id", rejection_reason().alias("reason"), _lag().alias("lag"))
-        )
+        details = [rejection_reason().alias("reason"), _lag().alias("lag")]
+        updates = without_replays(arrivals.select(day, "update_id", *details))
         # Every delivery comes in as a bare day, and every update once more with its details.
         is_update, lacks_id = F.col("update_id").isNotNull(), F.col("reason") == "null_customerid"
         figures = (

@@ -7,6 +7,7 @@ import pytest
 from churnlake.plans.lake import Lake
 from churnlake.session import start_session
 from tests import odd_data
+from tests.support import QUICK_START
 
 
 @pytest.fixture(scope="session")
@@ -15,13 +16,7 @@ def spark(tmp_path_factory):
     session = start_session(
         "tests",
         {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            # Tests are too short for the JVM's optimising compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.artifact.isolation.enabled": "false",
+            **QUICK_START,
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # A zone with daylight saving time shows up any result that depends on the zone.

@@ -24,14 +24,16 @@ SCHEMAS = {
 }
 
 HEADER_LINE = "|".join(SOURCE_HEADER)
-ODD_IDS = [None, "", " ", " A1 ", "a1", "007", "x|y", 'q,"r"', "#7", "é–😀", "￮", "b\\", '"', "a\\|"]
+ODD_IDS = [None, "", " ", " A1 ", "a1", "007", "x|y", 'q,"r"', "#7"]
+ODD_IDS += ["é–😀", "￮", "b\\", '"', "a\\|"]
 ODD_INTS = [None, "", " ", " 7 ", "\t8", "+5", "-1", "12.5", "12.0", "-0.9", ".5", ".", "1e3"]
 ODD_INTS += ["2147483647", "2147483648", "１２", "\x0112", "ten", "0012"]
 ODD_DECIMALS = [None, "", " \t", "\xa0", " 9.5 ", "-3.25", "NaN", "nan", "-NaN", "Infinity", "-inf"]
 ODD_DECIMALS += ["1.25E2", "7d", "1e999", "29,85", "$20", "0", "-0.0", ".5", "5."]
 ODD_WORDS = [None, "", "yes", "YES", "Yes ", " female", "Sí", "\\N"]
 ODD_CONTRACTS = [None, "", " ", "One year ", "one year", "12", "012", "3/6: 50%, x=y", "it's ${a}"]
-ODD_PAYMENTS = [None, "Cash | agent", 'Voucher "gift"', "Kiosk\\prepaid", '\\"|\\\\', "支払い| " * 2000]
+ODD_PAYMENTS = [None, "Cash | agent", 'Voucher "gift"', "Kiosk\\prepaid", '\\"|\\\\']
+ODD_PAYMENTS += ["支払い| " * 2000]
 ODD_DOCUMENTS = [
     "",
     "{}",
@@ -63,6 +65,7 @@ ODD_SCHEMAS = [
                 {"name": "TotalCharges", "type": ["double", "null"]},
                 {"name": "SeniorCitizen", "type": {"type": "int"}},
                 {"name": "Partner", "type": "boolean"},
+                {"name": "gender", "type": "null"},
                 {"name": "Region", "type": "int"},
                 {"name": "Branch", "type": ["string", "null"]},
             ],

@@ -15,6 +15,18 @@ from churnlake.sources.small_tables import small_table
 from churnlake.sql import statement
 from tests.odd_data import HEADER_LINE, SCHEMAS
 
+# Settings for many short jobs on small local files, where starting up is most of the work.
+QUICK_START = {
+    "spark.master": "local[4]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def customer(customerid: str | None, **values: str | None) -> tuple:
     """An ordinary all-text customer record, but for the given values."""
@@ -34,8 +46,8 @@ def customer(customerid: str | None, **values: str | None) -> tuple:
 
 
 def update(update_id: int, customerid, changed: str | None, received: str, **values) -> tuple:
-    changed_at = changed and datetime.fromisoformat(changed)
-    return (update_id, changed_at, datetime.fromisoformat(received), *customer(customerid, **values))
+    times = [moment and datetime.fromisoformat(moment) for moment in (changed, received)]
+    return (update_id, *times, *customer(customerid, **values))
 
 
 def raw_frame(spark, records):
@@ -65,7 +77,8 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 

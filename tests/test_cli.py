@@ -10,7 +10,7 @@ from churnlake.cli import main
 from churnlake.cli.reports import QUERIES
 from churnlake.sources.document_store import JsonFolderStore
 from tests import odd_data
-from tests.support import customer, data_files, rows_of, source_file, update
+from tests.support import QUICK_START, customer, data_files, rows_of, source_file, update
 
 REPOSITORY = Path(__file__).parents[1]
 RECORDS = [
@@ -55,7 +55,7 @@ def test_the_jobs_one_by_one(spark, lake, run, at, source, tmp_path, capsys):
         run(job, *at)
     run("preview", *at, "--columns", "customerid", "label")
     run("export-csv", "--table", features, "--output", export)
-    run("load-documents", "--export", export, *store)
+    run("load-documents", "--export", export, "--infer-schema", *store)
     run("export-documents", "--table", features, *store)
     run("upsert-documents", "--export", export, *store)
     run("export-source", "--table", f"{lake.env}_landing.customers", "--output", tmp_path / "again")
@@ -75,7 +75,7 @@ def test_the_jobs_one_by_one(spark, lake, run, at, source, tmp_path, capsys):
     run("reconcile", *at, status=1)
 
 
-def test_upkeep_models_and_reports_on_a_loaded_lake(spark, lake, run, at, source, updates, tmp_path):
+def test_upkeep_models_and_reports(spark, lake, run, at, source, updates, tmp_path):
     run("run", *at, "--source", source, "--until", "curated")
     run("run", *at, "--source", source, "--resume")
     run("train", *at)
@@ -102,6 +102,18 @@ def test_upkeep_models_and_reports_on_a_loaded_lake(spark, lake, run, at, source
     run("report", "gold_as_of", *at, status=1)
 
 
+def test_more_tables_can_be_curated_from_a_list(lake, run, at, source, updates):
+    run("run", *at, "--source", source, "--until", "landing")
+    run("link-updates", *at, "--updates", updates)
+    run("curated", *at, "--tables", "churnlake.plans.layers:WITH_UPDATES")
+    assert rows_of(lake.table("curated", "updates").read(), "update_id", "tenure") == [(1, 10)]
+
+
+def test_a_query_leaves_nothing_in_the_catalog(spark, run, odd_dir):
+    run("query", "partition_repair", "--data-dir", odd_dir)
+    assert spark.catalog.listDatabases("scratch*") == []
+
+
 def test_a_query_takes_its_parameters(spark, run, odd_dir, tmp_path):
     top = ["query", "top_churned_by_value", "--data-dir", odd_dir]
     run(*top, "--set", "per_contract=2", "--output", tmp_path / "top", "--format", "csv")
@@ -121,7 +133,7 @@ def test_a_job_without_its_input_ends_with_a_failure_status(run, at, job):
 def test_separate_processes_hand_over_through_the_hive_catalog(at, source, updates, tmp_path):
     def submit(*arguments):
         command = [sys.executable, REPOSITORY / "run_job.py", *arguments, *at]
-        command += ["--conf", "spark.master=local[2]", "--conf", "spark.sql.shuffle.partitions=2"]
+        command += [f"--conf={key}={value}" for key, value in QUICK_START.items()]
         done = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=300)
         assert done.returncode == 0, done.stderr[-3000:]
         return "".join(done.stdout.split())

@@ -42,7 +42,8 @@ def test_numbers_read_as_sparks_own_casts_do_without_ansi_mode(spark):
         text = F.col("text")
         same_int = to_int(text).eqNullSafe(text.cast("int"))
         same_double = to_double(text).eqNullSafe(text.cast("double"))
-        assert not rows_of(small_table(spark, texts, "text string").where(~(same_int & same_double)))
+        different = small_table(spark, texts, "text string").where(~(same_int & same_double))
+        assert rows_of(different) == []
 
 
 def test_each_row_either_passes_or_has_a_reason(spark):
@@ -79,7 +80,8 @@ def test_conform_follows_the_schemas_names_order_and_types(spark):
             {"name": "Region", "type": "int"},
             {"name": "TENURE", "type": ["long", "null"]}]}"""
     )
-    rows = conform(raw_frame(spark, [customer("A", tenure="3000000000.5", totalcharges=" ")]), record)
+    raw = raw_frame(spark, [customer("A", tenure="3000000000.5", totalcharges=" ")])
+    rows = conform(raw, record)
     assert rows.columns == ["totalcharges", "region", "tenure", "contract"]
     assert rows_of(rows) == [(None, None, 3_000_000_000, "Month-to-month")]
 

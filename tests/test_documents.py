@@ -70,8 +70,8 @@ def test_fields_are_read_as_a_json_parser_reads_them(spark, texts):
 
 def test_setting_a_field_keeps_all_others(spark, texts):
     objects = dump_frame(spark, [t for t in texts if parsed(t) is not None and "e999" not in t])
-    edited = objects.withColumn("n", F.lit(5)).select("doc_json", set_fields(objects.doc_json, ["n"]))
-    for before, after in edited.collect():
+    edited = set_fields(objects.doc_json, ["n"])
+    for before, after in objects.withColumn("n", F.lit(5)).select("doc_json", edited).collect():
         assert json.loads(after) == {**json.loads(before), "n": 5}
 
 
@@ -130,7 +130,9 @@ def test_an_upsert_keeps_keys_and_foreign_fields_and_can_be_repeated(spark, tmp_
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_the_collection_check_counts_and_samples_one_document(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    documents = sql_frame(data_dir, "SELECT label, (customerid, monthlycharges, cltv) AS sample FROM document_fields")
+    documents = sql_frame(
+        data_dir, "SELECT label, (customerid, monthlycharges, cltv) AS sample FROM document_fields"
+    )
     records = len(sql_frame(data_dir, "SELECT line_no FROM export_texts"))
     (check,) = queries.document_store_check(spark, data_dir).collect()
     churned = (documents["label"] == 1).sum()

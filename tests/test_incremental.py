@@ -1,5 +1,6 @@
 """Merges, refreshes and compaction of stored tables."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -55,13 +56,23 @@ def test_upserts_in_any_batches_and_order_give_the_same_table(spark, lake, odd_d
 
 
 @pytest.mark.parametrize(
-    ("step", "left"), [("attach", START), ("_add_partitions", START), ("_promote_successor", MOVED)]
+    ("statement", "left"),
+    [
+        (r"CREATE TABLE", START),
+        (r"ADD PARTITION", START),
+        (r"DROP TABLE .*`customers`", START),
+        (r"RENAME TO .*`customers`", MOVED),
+    ],
 )
-def test_a_merge_that_stops_leaves_a_whole_table(spark, lake, monkeypatch, step, left):
+def test_a_merge_that_stops_leaves_a_whole_table(spark, lake, monkeypatch, statement, left):
     raw = raw_frame(spark, [customer(name, contract=contract) for name, contract in START])
     table, updates = write_curated(lake, to_curated(raw)), update_frame(spark, [MOVE])
+
+    def run_or_stop(text, run=spark.sql):
+        return stop() if re.search(statement, text) else run(text)
+
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Table, step, stop)
+        patched.setattr(spark, "sql", run_or_stop)
         merge.upsert_curated(table, updates)
     assert contracts(table) == left
     merge.upsert_curated(table, updates)
@@ -75,7 +86,8 @@ def test_a_refresh_rewrites_only_the_partitions_that_change(spark, features):
 
     after = features.partition_folders()
     assert contracts(features) == MOVED
-    assert after == {"One year": before["One year"], None: before[None], "Two year": after["Two year"]}
+    assert after.keys() == {"One year", "Two year", None}
+    assert (after["One year"], after[None]) == (before["One year"], before[None])
     assert data_files(features.location) == files
     assert features.superseded_folders() == [before["Month-to-month"]]
 
@@ -101,7 +113,7 @@ def test_a_reload_makes_the_next_refresh_start_over(spark, lake, features):
 
 @pytest.fixture
 def scattered(lake):
-    """A table of many small files: a large partition, a small one, and one that is a single file."""
+    """A large and a small partition of many files each, and one that is a single file."""
     table = declare_functional(lake)
     large = [{"customerid": f"{number**5:x}"} for number in range(4000)]
     for _ in range(2):
@@ -136,7 +148,7 @@ def test_the_compaction_report_accounts_for_every_row(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     expected = sql_frame(
         data_dir,
-        "SELECT contract, count(*), sum(label), sum(tenure), 1 FROM valid_customers GROUP BY contract",
+        "SELECT contract, count(*), sum(label), sum(tenure), 1 FROM valid_customers GROUP BY 1",
     )
     report = queries.gold_compaction(spark, data_dir).drop("files_before")
     assert_rows(report, expected.itertuples(index=False))

@@ -12,6 +12,7 @@ from churnlake.errors import LakeError
 from churnlake.operators.curation import has_contract, to_curated
 from churnlake.plans import layers, queries
 from churnlake.plans.lake import Lake
+from churnlake.sources.delimited import TextFiles
 from tests.odd_data import ODD_CONTRACTS
 from tests.support import (
     customer,
@@ -28,7 +29,7 @@ MIXED = [customer("A", contract="One year"), customer("B", contract="Two year"),
 
 def land(lake, folder, records):
     layers.load_workload(lake, source_file(folder / "source" / "customers.data", records))
-    return layers.load_landing(lake)
+    return layers.load_landing(lake)[0]
 
 
 def table_names(lake, layer):
@@ -68,11 +69,13 @@ def test_a_reload_empties_the_raw_layers_but_keeps_what_the_later_ones_should(la
     assert rows_of(features.read(), "customerid") == [("B",), ("C",)]
 
 
-def test_a_wrong_source_path_leaves_the_layer_alone(lake, tmp_path):
+def test_a_wrong_source_leaves_the_layer_alone(lake, tmp_path):
     land(lake, tmp_path, MIXED)
     with pytest.raises(AnalysisException):
-        layers.load_workload(lake, layers.TextFiles(str(tmp_path / "mistyped")))
-    assert lake.table("workload").read().count() == len(MIXED)
+        layers.load_workload(lake, TextFiles(str(tmp_path / "mistyped")))
+    with pytest.raises(LakeError, match="from itself"):
+        layers.load_landing(lake, "landing")
+    assert lake.table("workload").read().count() == lake.table("landing").read().count() == 3
 
 
 @pytest.mark.parametrize("step", ["create", "recreate"])
@@ -102,7 +105,8 @@ def test_each_configured_table_gets_its_function_partitions_and_the_switch(lake,
 
 def test_reloading_chosen_contracts_leaves_the_other_files_untouched(lake):
     contracts = ["One year", "Two year", "one year", None]
-    table = layers.write_functional(lake, gold_frame(lake.spark, [{"contract": c} for c in contracts]))
+    rows = gold_frame(lake.spark, [{"contract": contract} for contract in contracts])
+    table = layers.write_functional(lake, rows)
     assert table.read().count() == 4
     before = data_files(table.location)
 

@@ -20,6 +20,7 @@ from churnlake.streaming.queries import stream_churn_scoring
 from tests.support import customer, gold_frame, raw_frame, rows_of, sql_frame
 
 TERMS = term_names(GOLD_INPUTS)
+TRAINING = "SELECT * FROM valid_customers"
 DELIVERED = "SELECT * FROM typed_source WHERE passes ORDER BY file_id, line_no"
 
 
@@ -30,7 +31,7 @@ def data_dir(request):
 
 @pytest.fixture
 def gold(data_dir):
-    return sql_frame(data_dir, "SELECT * FROM valid_customers")
+    return sql_frame(data_dir, TRAINING)
 
 
 def standardised(rows, training, terms=TERMS):
@@ -100,9 +101,9 @@ def test_models_cope_with_empty_tables(spark, empty_dir, query, row_count):
     assert len(query(spark, empty_dir).collect()) == row_count
 
 
-@pytest.mark.parametrize("months_per_pass", [4096, 40])
-def test_hazard_ratios_are_those_of_the_optimum(spark, data_dir, gold, monkeypatch, months_per_pass):
-    monkeypatch.setattr(hazard, "MONTHS_PER_PASS", months_per_pass)
+@pytest.mark.parametrize("page", [4096, 40])
+def test_hazard_ratios_are_those_of_the_optimum(spark, data_dir, gold, monkeypatch, page):
+    monkeypatch.setattr(hazard, "MONTHS_PER_PASS", page)
     ratios = dict(queries.churn_hazard_fit(spark, data_dir).collect())
     x, weights = standardised(gold, gold, list(ratios)), np.log(list(ratios.values()))
     tenures, risks = gold.tenure.to_numpy(), np.exp(x @ weights)
@@ -155,11 +156,12 @@ def test_streamed_scores_follow_the_plain_model(spark, data_dir, gold):
     updates = sql_frame(data_dir, "SELECT * FROM valid_updates ORDER BY update_id")
     scores = stream_churn_scoring(spark, data_dir).orderBy("update_id").toPandas()
     assert scores.update_id.tolist() == updates.update_id.tolist()
-    assert scores.churn_probability.to_numpy() == pytest.approx(plain_chances(updates, gold), abs=1e-7)
+    expected = plain_chances(updates, gold)
+    assert scores.churn_probability.to_numpy() == pytest.approx(expected, abs=1e-7)
 
 
 def test_cross_validation_refits_each_fold_and_measures_the_held_out_rows(spark, odd_dir):
-    gold = sql_frame(odd_dir, "SELECT * FROM valid_customers")
+    gold = sql_frame(odd_dir, TRAINING)
     rows = DataFolder(spark, odd_dir).gold()
     fold_of = dict(rows.select("customerid", evaluation.fold_of(rows.customerid, 5)).collect())
     folds = gold.customerid.map(fold_of)
@@ -178,7 +180,7 @@ def test_cross_validation_refits_each_fold_and_measures_the_held_out_rows(spark,
 
 
 def test_the_attribute_model_beats_the_feature_model_on_unseen_customers(spark, sample_dir):
-    gold, delivered = sql_frame(sample_dir, "FROM valid_customers"), sql_frame(sample_dir, DELIVERED)
+    gold, delivered = sql_frame(sample_dir, TRAINING), sql_frame(sample_dir, DELIVERED)
     scores = queries.churn_attribute_model(spark, sample_dir).toPandas()
     baseline = plain_auc(delivered["label"], plain_chances(delivered, gold))
     assert len(scores) == len(delivered)
@@ -217,7 +219,11 @@ def test_reason_codes_name_what_was_made_to_cause_churn(spark):
         records.append(customer(str(number), churn="Yes" if leaves else "No", **values))
     model = fit_attribute_model(to_curated(raw_frame(spark, records)))
 
-    causes = dict(internetservice="Fiber optic", paymentmethod="Electronic check", paperlessbilling="Yes")
+    causes = {
+        "internetservice": "Fiber optic",
+        "paymentmethod": "Electronic check",
+        "paperlessbilling": "Yes",
+    }
     judged = [customer(name, **causes) for name in ("risky", "risky", "gone")]
     judged += [customer("risky"), customer("safe"), customer("gone", churn="Yes")]
     reasons = reason_codes(to_curated(raw_frame(spark, judged)), model)

@@ -22,7 +22,7 @@ def source(tmp_path):
 
 
 def test_a_run_that_fails_in_the_curated_layer_can_be_resumed(lake, source):
-    failing = replace(layers.CUSTOMERS, quality=lambda rows, on: failing_midway(to_curated(rows, on)))
+    failing = replace(layers.CUSTOMERS, quality=lambda rows, _: failing_midway(to_curated(rows)))
     with pytest.raises(Exception, match="stopped for the test"):
         LakeRun(lake, source, customers=failing).start()
     with pytest.raises(LakeError, match="has not finished"):

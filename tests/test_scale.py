@@ -47,7 +47,7 @@ def largest_task_share(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, skewed, how):
-    names = small_table(spark, [("hot", 1), (None, 2), ("7", 3), ("unused", 4)], "key string, n int")
+    names = small_table(spark, [("hot", 1), (None, 2), ("7", 3), ("x", 4)], "key string, n int")
     joined = lookup.Lookup(names, ["key"]).join(skewed, how)
     assert "Broadcast" not in executed_plan(joined)
     assert_rows(joined, lookup.join_on(skewed, names, ["key"], how).collect())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from churnlake.analytics import queries, sketches
 from churnlake.sources.dataset import DataFolder
 from churnlake.sql import each_column
-from tests.support import rows_of, sql_frame
+from tests.support import rows_of, session_settings, sql_frame
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
@@ -22,19 +22,20 @@ def test_distinct_customers_are_within_five_percent(spark, data_dir):
             count(DISTINCT customerid) FILTER (label = 1)
         FROM valid_updates GROUP BY ROLLUP (month)""",
     )
-    found = {month: rest for month, *rest in queries.approx_distinct_customers(spark, data_dir).collect()}
-    assert found == {
+    found = queries.approx_distinct_customers(spark, data_dir).collect()
+    assert {month: counts for month, *counts in found} == {
         month: pytest.approx(counts, rel=0.05, abs=2) for month, *counts in exact.values.tolist()
     }
 
 
 def test_storing_the_same_sketches_again_changes_no_estimate(spark, odd_dir, tmp_path):
     updates = DataFolder(spark, odd_dir).curated_updates()
-    first, second = (
-        rows_of(sketches.customer_estimates(sketches.store_customer_sketches(updates, str(tmp_path))))
-        for _ in range(2)
-    )
-    assert first == second
+
+    def store_and_estimate():
+        stored = sketches.store_customer_sketches(updates, str(tmp_path))
+        return rows_of(sketches.customer_estimates(stored))
+
+    assert store_and_estimate() == store_and_estimate()
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
@@ -44,7 +45,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
         f"SELECT (contract, label, column_name), list(value) FROM ({measures}) "
         "WHERE isfinite(value) GROUP BY ALL",
     )
-    found = {row[:4]: row.estimate for row in queries.approx_charge_quantiles(spark, data_dir).collect()}
+    estimates = queries.approx_charge_quantiles(spark, data_dir).collect()
+    found = {row[:4]: row.estimate for row in estimates}
     assert len(found) == len(exact) * len(sketches.PERCENTILES)
     for group, values in exact.values:
         for percentile in sketches.PERCENTILES:
@@ -71,4 +73,5 @@ def test_frequent_customers_are_found_among_more_ids_than_the_sketch_holds(spark
     monkeypatch.setattr(sketches, "_MERGE_FAN_IN", 2)
     # The first third of the rows belongs to ids that are each exactly at the threshold.
     customerid = F.expr("string(if(id < 100800, id div 900, id))").alias("customerid")
-    assert_frequent_ids_are_bounded(spark.range(0, 300_000, 1, 5).select(customerid))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_frequent_ids_are_bounded(spark.range(0, 300_000, 1, 5).select(customerid))
