@@ -34,7 +34,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     name = f"churnlake {args.command}"
-    settings = {"spark.sql.catalogImplementation": args.catalog, **dict(args.conf)}
+    settings = dict(args.conf)
+    if args.hive:
+        settings["spark.sql.catalogImplementation"] = "hive"
     try:
         with nullcontext(spark) if spark else start_session(name, settings) as session:
             args.job(session, args)

@@ -25,7 +25,11 @@ from churnlake.sources.delimited import TextFiles, read_export, write_source
 
 command = Commands()
 
-_TABLE = Option("--table", required=True, help="catalog table, such as dev_functional.master_churn")
+# Without a lasting metastore, the table can only be found if its lake is named as well.
+_TABLE = (
+    Option("--table", required=True, help="catalog table, such as dev_functional.master_churn"),
+    *(option.optional() for option in LAKE),
+)
 _FOLDER = Option("--output", required=True, help="folder to write; an earlier export is replaced")
 _MULTI_LINE = Option("--multi-line", action="store_true", help="quoted values may span lines")
 
@@ -34,6 +38,14 @@ def _source_layer(default: str) -> Option:
     return Option("--source-layer", default=default, help=f"layer to read (default: {default})")
 
 
+def _table_name(spark: SparkSession, args: Namespace) -> str:
+    if args.env or args.user or args.base_path:
+        lake_of(spark, args).register()
+    if not spark.catalog.tableExists(args.table):
+        raise LakeError(f"the catalog has no table {args.table}; name its lake, or pass --hive")
+    return args.table
+
+
 @command(*LAKE, SOURCE)
 def workload(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the all-text workload table from pipe-delimited customer files."""
@@ -49,7 +61,7 @@ def landing(spark: SparkSession, args: Namespace) -> None:
 @command(*LAKE, UPDATES)
 def link_updates(spark: SparkSession, args: Namespace) -> None:
     """Make a folder of updates readable, where it lies, as the landing table updates."""
-    lake_of(spark, args).database("landing").link("updates", args.updates, UPDATE_SCHEMA)
+    lake_of(spark, args).table("landing", "updates").link(args.updates, UPDATE_SCHEMA)
 
 
 @command(*LAKE, Option("--schema", help="an .avsc file (default: the library's customer record)"))
@@ -94,19 +106,19 @@ def functional(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    _TABLE,
+    *_TABLE,
     _FOLDER,
     Option("--files", type=int, default=1, help="number of files (default: 1); 0 follows the size"),
 )
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Export a table as comma-separated files with a header."""
-    exports.export_csv(spark, args.table, args.output, args.files or None)
+    exports.export_csv(spark, _table_name(spark, args), args.output, args.files or None)
 
 
-@command(_TABLE, _FOLDER)
+@command(*_TABLE, _FOLDER)
 def export_source(spark: SparkSession, args: Namespace) -> None:
     """Export an all-text table as customer files that the workload job can load again."""
-    write_source(spark.table(args.table), args.output)
+    write_source(spark.table(_table_name(spark, args)), args.output)
 
 
 @command(
@@ -121,10 +133,10 @@ def load_documents(spark: SparkSession, args: Namespace) -> None:
     exports.load_documents(spark, export, store_of(spark, args), args.infer_schema)
 
 
-@command(_TABLE, *STORE)
+@command(*_TABLE, *STORE)
 def export_documents(spark: SparkSession, args: Namespace) -> None:
     """Replace the document collection straight from a table, and verify the count."""
-    exports.export_documents(spark.table(args.table), store_of(spark, args))
+    exports.export_documents(spark.table(_table_name(spark, args)), store_of(spark, args))
 
 
 @command(EXPORT.optional(), _MULTI_LINE, *STORE)

@@ -16,7 +16,7 @@ from churnlake.sources.scratch import materialize
 
 command = Commands()
 
-_PARQUET_LAYERS = ("curated", "functional")
+_TYPED_LAYERS = ("curated", "functional")
 
 
 @command(*LAKE, UPDATES)
@@ -48,7 +48,7 @@ def upsert_documents(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     *LAKE,
-    Option("--layer", choices=_PARQUET_LAYERS, default="functional"),
+    Option("--layer", choices=_TYPED_LAYERS, default="functional"),
     Option("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="size of a file"),
 )
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -56,7 +56,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     compaction.compact(lake_of(spark, args).table(args.layer), args.target_bytes)
 
 
-@command(*LAKE, Option("--layer", choices=("landing", *_PARQUET_LAYERS), default="functional"))
+@command(*LAKE, Option("--layer", choices=("landing", *_TYPED_LAYERS), default="functional"))
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Register partition folders that were written without the catalog's knowledge."""
     lake_of(spark, args).table(args.layer).repair()
@@ -76,7 +76,7 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders that nothing reads any more, for a retention job to remove."""
     lake = lake_of(spark, args)
     folders = lake.collection().superseded_folders()
-    for table in map(lake.table, _PARQUET_LAYERS):
+    for table in map(lake.table, _TYPED_LAYERS):
         if table.exists():
             folders += [*table.superseded_folders(), *merge.superseded_ledgers(table)]
     for folder in folders:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlake.errors import LakeError
 from churnlake.plans.lake import Lake
 from churnlake.sources.document_store import DocumentStore, open_store
 
@@ -51,12 +52,7 @@ def pairs(name: str, description: str) -> Option:
 
 
 SESSION_OPTIONS = (
-    Option(
-        "--catalog",
-        choices=["hive", "in-memory"],
-        default="hive",
-        help="where tables are registered; only hive, the default, outlasts the job",
-    ),
+    Option("--hive", action="store_true", help="use the Hive metastore as the catalog"),
     pairs("--conf", "a Spark setting"),
 )
 LAKE = (
@@ -80,12 +76,14 @@ MODEL = Option("--model", help="folder of saved models (default: the lake's own)
 
 
 def lake_of(spark: SparkSession, args: Namespace) -> Lake:
+    if not (args.env and args.user and args.base_path):
+        raise LakeError("a lake is named by --env, --user and --base-path together")
     return Lake(spark, args.env, args.user, args.base_path)
 
 
 def store_of(spark: SparkSession, args: Namespace) -> DocumentStore:
     """The store that the options describe; without any, a lake's own collection."""
-    if args.store == "json" and not args.store_option and "env" in args:
+    if args.store == "json" and not args.store_option and getattr(args, "env", None):
         return lake_of(spark, args).collection()
     return open_store(spark, args.store, dict(args.store_option))
 

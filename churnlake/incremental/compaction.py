@@ -36,7 +36,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> dict[str | N
         file_counts = {p.contract: wanted[p.contract] for p in to_rewrite}
         rows = _one_task_per_file(table.read(), file_counts)
         expected = sum(p.rows for p in to_rewrite)
-        table.swap_partitions("contract", file_counts, rows, expected_rows=expected)
+        table.swap_partitions(file_counts, rows, expected_rows=expected)
     return {p.contract: p.files for p in partitions}
 
 

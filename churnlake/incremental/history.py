@@ -45,7 +45,6 @@ def validity_periods(updates: DataFrame) -> DataFrame:
 def write_history(lake: Lake, updates: DataFrame) -> Table:
     """Replace the curated layer's table of validity periods."""
     periods = validity_periods(updates)
-    lake.database("curated").create()
     table = lake.table("curated", "customer_history")
     table.replace(periods)
     return table

@@ -108,8 +108,8 @@ def _replace_customers(
     # One value per partition, which the catalog has to hold in any case.
     touched = [row.contract for row in changes.select("contract").distinct().collect()]
     if not touched:
-        table.set_notes(notes or {})
+        table.set_notes(notes or table.notes())
         return
     staying = customers.join(stored.where(has_contract(touched)), "left_anti")
     rows = staying.unionByName(winners.where(has_contract(touched)))
-    table.swap_partitions("contract", touched, rows, notes)
+    table.swap_partitions(touched, rows, notes)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -18,7 +17,7 @@ from churnlake.models.newton import Objective, minimise
 from churnlake.models.training import TrainingSet, inverse
 from churnlake.schemas import MEASURES
 from churnlake.sources.small_tables import small_table
-from churnlake.sources.storage import Location
+from churnlake.sources.storage import Location, SavedValue
 
 GOLD_INPUTS = (*HOUSEHOLD, *map(Number, MEASURES), CONTRACT)
 PENALTY = 0.01
@@ -61,15 +60,13 @@ class LogisticModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Make this the folder's current model, as a JSON file; earlier ones stay beside it."""
-        number = 1 + _last_number(Location(spark, folder))
-        _file(Location(spark, folder), number).create(json.dumps(asdict(self), indent=1))
+        SavedValue(Location(spark, folder)).save(asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticModel:
-        number = _last_number(Location(spark, folder))
-        if not number:
+        saved = SavedValue(Location(spark, folder)).load()
+        if saved is None:
             raise LakeError(f"no model has been saved in {folder}")
-        saved = json.loads(_file(Location(spark, folder), number).read_text())
         inputs = [(Category if "values" in item else Number)(**item) for item in saved["inputs"]]
         return cls(**{**saved, "inputs": inputs})
 
@@ -146,12 +143,3 @@ def _log_loss(training: TrainingSet, subsets: np.ndarray) -> Objective:
         return means[:, 0], means[:, 1 : 1 + width], means[:, 1 + width :].reshape(-1, width, width)
 
     return objective
-
-
-def _file(folder: Location, number: int) -> Location:
-    return folder / f"{number:06d}.json"
-
-
-def _last_number(folder: Location) -> int:
-    numbers = (name.removesuffix(".json") for name in folder.names())
-    return max((int(number) for number in numbers if number.isdigit()), default=0)

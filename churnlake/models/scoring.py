@@ -25,7 +25,6 @@ def write_scores(
 ) -> Table:
     """Replace the functional layer's score table with the scores that a saved model gives."""
     scores = score(curated, LogisticModel.load(lake.spark, model_folder), keep)
-    lake.database("functional").create()
     table = lake.table("functional", "churn_scores")
     with default_settings(lake.spark, WIDE_EXPRESSIONS):
         table.replace(scores)

@@ -55,6 +55,10 @@ class Lake:
         """A table of the layer, by default its main one."""
         return self.database(layer).table(name or LAYER_TABLES[layer])
 
+    def register(self) -> list[Table]:
+        """Make all finished tables readable by name in this session, as for SQL; return them."""
+        return [table for layer in LAYER_TABLES for table in self.database(layer).tables()]
+
     def export_files(self) -> TextFiles:
         """Where a run of the whole lake puts its CSV export."""
         return TextFiles(self.folder("export"), LINE_FEED)

@@ -76,7 +76,6 @@ def load_landing(
 def write_conformed(lake: Lake, rows: DataFrame, schema_path: str | None = None) -> Table:
     """Store text rows beside the landing table, converted to the types of an Avro schema file."""
     conformed = conform(rows, read_record_schema(lake.spark, schema_path))
-    lake.database("landing").create()
     table = lake.table("landing", "customers_conformed")
     table.replace(conformed, BY_CONTRACT, avro(lake.spark))
     return table
@@ -100,7 +99,6 @@ def load_curated(
 
 def write_curated(lake: Lake, rows: DataFrame, config: CuratedTable = CUSTOMERS) -> Table:
     """Replace one curated table, leaving the layer's other tables alone."""
-    lake.database("curated").create()
     table = lake.table("curated", config.name)
     table.replace(rows, config.partition_by)
     return table
@@ -118,7 +116,7 @@ def write_functional(lake: Lake, gold: DataFrame, contracts: Sequence[str] | Non
     """Replace the feature table's partitions that `gold` has rows for; the others stay."""
     table = declare_functional(lake)
     # A load undoes refreshes, so the record of which updates were applied has to go with them.
-    table.clear_notes()
+    table.set_notes({})
     table.overwrite_partitions(gold if contracts is None else gold.where(has_contract(contracts)))
     table.repair()
     return table
@@ -126,7 +124,6 @@ def write_functional(lake: Lake, gold: DataFrame, contracts: Sequence[str] | Non
 
 def declare_functional(lake: Lake) -> Table:
     """The feature table, created empty from its schema if it is missing."""
-    lake.database("functional").create()
     table = lake.table("functional")
     table.declare(GOLD_SCHEMA, BY_CONTRACT)
     return table

@@ -195,5 +195,5 @@ def _lake_over(data: DataFolder, layer: str, **tables: str) -> Lake:
     """A scratch lake in which tables of the data folder serve as a layer's tables, uncopied."""
     lake = Lake.scratch(data.spark)
     for name, source in tables.items():
-        lake.database(layer).link(name, data.path(source), data.table(source).schema)
+        lake.table(layer, name).link(data.path(source), data.table(source).schema)
     return lake

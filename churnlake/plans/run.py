@@ -10,14 +10,13 @@ from pyspark.sql.types import StructType
 
 from churnlake.errors import LakeError, require_count
 from churnlake.operators.counts import churn_counts
-from churnlake.operators.curation import feature, to_landing
+from churnlake.operators.curation import feature
 from churnlake.plans import layers
-from churnlake.plans.exports import export_csv, load_documents
+from churnlake.plans.exports import load_documents
 from churnlake.plans.lake import LAYER_TABLES, Lake
-from churnlake.schemas import BY_CONTRACT, GOLD_SCHEMA, SOURCE_SCHEMA
-from churnlake.sources.delimited import TextFiles, read_export
+from churnlake.schemas import GOLD_SCHEMA
+from churnlake.sources.delimited import TextFiles, read_export, write_export
 from churnlake.sources.document_store import DocumentStore
-from churnlake.sources.formats import PARQUET, PIPE_TEXT, avro
 from churnlake.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -59,11 +58,8 @@ class LakeRun:
         finished = markers.names()
         if STAGES[0] in finished:
             loaded = (markers / STAGES[0]).read_text()
-            if loaded and loaded != self.source.path:
+            if loaded != self.source.path:
                 raise LakeError(f"the run to resume loaded {loaded}, not {self.source.path}")
-        for layer in LAYER_TABLES:
-            if layer in finished:
-                self._attach(layer)
         wanted = STAGES[: STAGES.index(until) + 1]
         self._advance(markers, [stage for stage in wanted if stage not in finished])
 
@@ -95,8 +91,7 @@ class LakeRun:
             (markers / stage).create(self.source.path)
 
     def _export_csv(self) -> None:
-        features = self.lake.table("functional").full_name
-        export_csv(self.lake.spark, features, self.export.path, file_count=None)
+        write_export(self.lake.table("functional").read(), self.export.path, file_count=None)
 
     def _load_documents(self) -> None:
         load_documents(self.lake.spark, self.export, self.store)
@@ -104,19 +99,3 @@ class LakeRun:
         features = self.lake.table("functional").read().count()
         require_count("the collection", features, found.row_count)
         log.info("%d documents, %d of them churned", found.row_count, found.churned_rows)
-
-    def _attach(self, layer: str) -> None:
-        """Register a finished layer's files again if the catalog has lost its table."""
-        table = self.lake.table(layer)
-        if table.exists():
-            return
-        landing = to_landing(self.lake.spark.createDataFrame([], SOURCE_SCHEMA))
-        curated = self._customers.quality(landing, True)
-        definitions = {
-            "workload": (SOURCE_SCHEMA, (), PIPE_TEXT),
-            "landing": (landing.schema, BY_CONTRACT, avro(self.lake.spark)),
-            "curated": (curated.schema, self._customers.partition_by, PARQUET),
-            "functional": (GOLD_SCHEMA, BY_CONTRACT, PARQUET),
-        }
-        self.lake.database(layer).create()
-        table.attach(*definitions[layer])

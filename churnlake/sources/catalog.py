@@ -1,10 +1,16 @@
-"""Databases and external tables in the Spark catalog."""
+"""Databases and external tables in the Spark catalog.
+
+Each table's definition is also saved in its database's folder. A session whose catalog lacks the
+table, or holds an older definition, registers it from there. Jobs in separate sessions can
+therefore build on each other whether or not they share a metastore.
+"""
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +19,12 @@ from pyspark.sql.types import StructType
 from churnlake.errors import LakeError, require_count
 from churnlake.session import default_settings
 from churnlake.sources.formats import EVEN_SPLITS, PARQUET, Format
-from churnlake.sources.storage import Location
+from churnlake.sources.storage import Location, SavedValue
 
 # How folder names and the catalog spell a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_NOTE_PREFIX = "churnlake."
+# The table property that says which definition the catalog's entry was made from.
+_STAMP = "churnlake.definition"
 
 
 @dataclass(frozen=True)
@@ -28,27 +35,25 @@ class Database:
     name: str
     location: str
 
-    def exists(self) -> bool:
-        """Whether the catalog has it. A namesake elsewhere is another lake's, and is refused."""
-        if not self.spark.catalog.databaseExists(self.name):
-            return False
+    @property
+    def definitions(self) -> Location:
+        return Location(self.spark, self.location) / "_definitions"
+
+    def create(self) -> None:
+        """Create the database unless it exists. A namesake elsewhere is another lake's: refuse."""
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} "
+            f"LOCATION {_literal(self.location)}"
+        )
         found = self.spark.catalog.getDatabase(self.name).locationUri
         theirs, ours = (Location(self.spark, path).qualified() for path in (found, self.location))
         if unquote(theirs).lower() != unquote(ours).lower():
             raise LakeError(f"database {self.name} lies at {found}, not at {self.location}")
-        return True
-
-    def create(self) -> None:
-        """Create the database unless it exists."""
-        if not self.exists():
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} "
-                f"LOCATION {_literal(self.location)}"
-            )
 
     def drop(self) -> None:
-        """Drop the database with all its tables, if it exists."""
-        if self.exists():
+        """Drop the database with all its tables, whether this session or an earlier one made it."""
+        if self.spark.catalog.databaseExists(self.name) or self.definitions.exists():
+            self.create()
             self.spark.sql(f"DROP DATABASE {_identifier(self.name)} CASCADE")
 
     def recreate(self) -> None:
@@ -56,39 +61,55 @@ class Database:
         self.create()
 
     def table(self, name: str) -> Table:
-        if not name.isidentifier():
+        if not name.isidentifier() or name.startswith("_"):
             raise ValueError(f"not a table name: {name!r}")
-        return Table(self.spark, self.name, name.lower(), f"{self.location}/{name.lower()}")
+        return Table(self, name.lower())
 
-    def link(self, name: str, path: str, schema: StructType) -> None:
-        """Make Parquet data that lies elsewhere readable as a table of this database."""
-        self.create()
-        table = Table(self.spark, self.name, name, Location(self.spark, path).qualified())
-        table.unregister()
-        table.declare(schema)
+    def tables(self) -> list[Table]:
+        """The finished tables that have a definition, each now registered in the catalog."""
+        return [table for table in map(self.table, self.definitions.names()) if table.exists()]
 
 
 @dataclass(frozen=True)
-class Table:
-    """An external table: dropping or renaming it in the catalog never touches its files."""
+class _Definition:
+    """What it takes to register a table. `adopted` are partition folders outside its location."""
 
-    spark: SparkSession
-    database: str
-    name: str
     location: str
+    columns: str
+    partition_by: Sequence[str]
+    source: str
+    options: Mapping[str, str]
+    adopted: Sequence[str] = ()
+    notes: Mapping[str, str] = field(default_factory=dict)
+    stamp: str = ""
 
-    @property
-    def full_name(self) -> str:
-        return f"{_identifier(self.database)}.{_identifier(self.name)}"
+    @classmethod
+    def of(
+        cls, location: str, schema: StructType, partition_by: Sequence[str], storage: Format
+    ) -> _Definition:
+        return cls(location, _columns(schema), partition_by, storage.source, storage.options)
+
+
+class Table:
+    """An external table: dropping or renaming it in the catalog never touches its files."""
+
+    def __init__(self, database: Database, name: str):
+        self.spark = database.spark
+        self.name = name
+        self.full_name = f"{_identifier(database.name)}.{_identifier(name)}"
+        self.location = f"{database.location}/{name}"
+        self._database = database
+        self._saved = SavedValue(database.definitions / name)
+        self._generations = Location(self.spark, f"{self.location}.generations")
 
     def exists(self) -> bool:
-        """Whether the catalog has the table, after finishing a swap that stopped at its end."""
-        if self.spark.catalog.tableExists(self.full_name):
-            return True
-        if not self.spark.catalog.tableExists(self._successor.full_name):
-            return False
-        self._successor._rename_to(self)
-        return True
+        """Whether there is a finished table. If so, the catalog's entry is made current."""
+        saved = self._saved.load()
+        if saved is None:
+            return self.spark.catalog.tableExists(self.full_name)
+        if saved and saved["stamp"] != self._registered_stamp():
+            self._register(_Definition(**saved))
+        return bool(saved)
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -98,31 +119,17 @@ class Table:
     def declare(
         self, schema: StructType, partition_by: Sequence[str] = (), storage: Format = PARQUET
     ) -> None:
-        """Create the table from a schema unless it exists. No file is read or written."""
-        if self.exists():
-            return
-        keys = ", ".join(map(_identifier, partition_by))
-        self.spark.sql(
-            f"CREATE TABLE {self.full_name} ({_columns(schema)}) "
-            f"USING {_identifier(storage.source)} OPTIONS ({_assignments(storage.options)}) "
-            + (f"PARTITIONED BY ({keys}) " if keys else "")
-            + f"LOCATION {_literal(self.location)}"
-        )
-
-    def attach(
-        self, schema: StructType, partition_by: Sequence[str] = (), storage: Format = PARQUET
-    ) -> None:
-        """Make the files that already lie at the table's location readable under its name."""
-        self.declare(schema, partition_by, storage)
-        if partition_by:
-            self.repair()
+        """Create the table from a schema unless it exists. No row is read or written."""
+        if not self.exists():
+            self._publish(_Definition.of(self.location, schema, partition_by, storage))
 
-    def unregister(self) -> None:
-        """Take the table out of the catalog, if it is there."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+    def link(self, path: str, schema: StructType) -> None:
+        """Make the table stand for Parquet data that lies elsewhere."""
+        self._publish(_Definition.of(Location(self.spark, path).qualified(), schema, (), PARQUET))
 
     def repair(self) -> None:
         """Register the partition folders that the catalog does not know yet."""
+        self.read()
         self.spark.catalog.recoverPartitions(self.full_name)
 
     def replace(
@@ -130,23 +137,22 @@ class Table:
     ) -> None:
         """Replace the whole table, old partitions included.
 
-        The table is out of the catalog while its files are written, so a load that stops leaves
-        nothing that a later job could mistake for a finished table.
+        The table has no entry and an empty definition while its files are written, so a load that
+        stops leaves nothing that a later job could mistake for a finished table.
         """
-        self._successor.unregister()
-        self.unregister()
-        writer = rows.write.format(storage.source).partitionBy(*partition_by).mode("overwrite")
-        with default_settings(self.spark, EVEN_SPLITS):
-            writer.save(self.location, **storage.options, partitionOverwriteMode="static")
-        self.attach(rows.schema, partition_by, storage)
+        self._database.create()
+        self._saved.save({})
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+        _write(rows, self.location, partition_by, storage)
+        self._publish(_Definition.of(self.location, rows.schema, partition_by, storage))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the others' files untouched."""
         with default_settings(self.spark, EVEN_SPLITS):
             self.spark.sql(
                 f"INSERT OVERWRITE {self.full_name} WITH ('partitionOverwriteMode' = 'dynamic') "
-                "BY NAME SELECT * FROM {rows}",
-                rows=rows,
+                "SELECT * FROM {rows}",
+                rows=rows.select(*self.read().columns),
             )
 
     def append(self, rows: DataFrame) -> None:
@@ -154,99 +160,113 @@ class Table:
 
     def add_columns(self, schema: StructType) -> None:
         """Add the columns that the table lacks; they read as null from the existing files."""
-        present = self.read().columns
-        missing = StructType([field for field in schema if field.name not in present])
-        if missing.fields:
-            self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({_columns(missing)})")
-
-    def notes(self) -> dict[str, str]:
-        """What jobs have recorded about the table, kept among its properties."""
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name}").collect()
-        return {
-            key.removeprefix(_NOTE_PREFIX): value
-            for key, value in properties
-            if key.startswith(_NOTE_PREFIX)
-        }
+        present = self.read().schema
+        missing = [column for column in schema if column.name not in present.names]
+        if missing:
+            self._publish(self._definition(), columns=_columns(StructType([*present, *missing])))
 
-    def set_notes(self, notes: Mapping[str, str]) -> None:
-        if notes:
-            prefixed = _assignments({_NOTE_PREFIX + key: value for key, value in notes.items()})
-            self.spark.sql(f"ALTER TABLE {self.full_name} SET TBLPROPERTIES ({prefixed})")
+    def notes(self) -> Mapping[str, str]:
+        """What jobs have recorded about the table's present rows."""
+        return (self._saved.load() or {}).get("notes", {})
 
-    def clear_notes(self) -> None:
-        keys = ", ".join(_literal(_NOTE_PREFIX + key) for key in self.notes())
-        if keys:
-            self.spark.sql(f"ALTER TABLE {self.full_name} UNSET TBLPROPERTIES ({keys})")
+    def set_notes(self, notes: Mapping[str, str]) -> None:
+        if notes != self.notes():
+            self._publish(self._definition(), notes=notes)
 
-    def partition_folders(self, without: Collection[str | None] = ()) -> dict[str | None, str]:
+    def partition_folders(self) -> dict[str | None, str]:
         """The folder of each partition value, for a table with one partition column."""
-        folders = {}
-        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect():
-            column, text = map(unquote, partition.split("=", 1))
-            value = None if text == _NULL_PARTITION else text
-            if value not in without:
-                describe = f"DESCRIBE TABLE EXTENDED {self.full_name} {_partition(column, value)}"
-                details = self.spark.sql(describe).collect()
-                folders[value] = next(row[1] for row in details if row.col_name == "Location")
-        return folders
+        definition = self._definition()
+        own = _partition_folders(Location(self.spark, definition.location))
+        return {_partition_value(folder): folder for folder in (*own, *definition.adopted)}
 
     def swap_partitions(
         self,
-        column: str,
         replaced: Collection[str | None],
         rows: DataFrame,
         notes: Mapping[str, str] | None = None,
         expected_rows: int | None = None,
     ) -> None:
-        """Put `rows` in the place of the `replaced` partitions of a Parquet table, all at once.
+        """Put `rows` in the place of the `replaced` partitions, all at once.
 
-        The rows go to a new folder. A successor table is built from that folder and the folders
-        of the other partitions, and only then takes over the name. No existing file is changed,
-        so readers see the old table or the new one, and a job that stops leaves one of them
-        whole. A replaced partition without rows is gone, and `notes` change with the rows.
+        The rows go to a new folder, and one new definition switches the table over to it and to
+        the folders of the other partitions. No existing file is changed, so a job that stops leaves
+        the old table or the new one. A replaced partition without rows is gone, and `notes`, if
+        given, change together with the rows.
         """
-        schema = self.read().schema
-        if self.spark.catalog.getTable(self.full_name).tableType != "EXTERNAL":
-            raise LakeError(f"{self.full_name} is a managed table; load it with this library first")
-        kept = self.partition_folders(without=replaced)
-
-        self._successor.unregister()
+        before, folders = self._definition(), self.partition_folders()
+        kept = [folders[value] for value in folders if value not in replaced]
         folder = (self._generations / uuid.uuid4().hex).path
-        draft = Table(self.spark, self.database, f"{self.name}__draft", folder)
-        draft.replace(rows.select(*schema.names), [column])
+        storage, rows = Format(before.source, before.options), rows.select(*self.read().columns)
+        _write(rows, folder, before.partition_by, storage)
         if expected_rows is not None:
-            require_count(folder, expected_rows, draft.read().count())
-        draft._add_partitions(column, kept.items())
-        draft.set_notes({**self.notes(), **(notes or {})})
-
-        draft._rename_to(self._successor)
-        self.unregister()
-        self._successor._rename_to(self)
+            written = self.spark.read.load(folder, storage.source, rows.schema, **storage.options)
+            require_count(folder, expected_rows, written.count())
+        if self._definition() != before:
+            raise LakeError(f"another job has changed {self.full_name} meanwhile")
+        self._publish(before, location=folder, adopted=kept, notes=notes or before.notes)
 
     def superseded_folders(self) -> list[str]:
         """Partition folders that swaps have taken out of use, for a retention job to remove."""
-        in_use = {Location(self.spark, f).qualified() for f in self.partition_folders().values()}
         roots = [Location(self.spark, self.location)]
         roots += [self._generations / name for name in self._generations.names()]
-        written = {(r / name).qualified() for r in roots for name in r.names() if "=" in name}
-        return sorted(written - in_use)
+        written = {folder for root in roots for folder in _partition_folders(root)}
+        return sorted(written - set(self.partition_folders().values()))
+
+    def _definition(self) -> _Definition:
+        saved = self._saved.load()
+        if not saved:
+            raise LakeError(f"table {self.full_name} has not been loaded by this library")
+        return _Definition(**saved)
+
+    def _publish(self, definition: _Definition, **changes: object) -> None:
+        definition = dataclasses.replace(definition, **changes, stamp=uuid.uuid4().hex)
+        self._saved.save(asdict(definition))
+        self._register(definition)
+
+    def _registered_stamp(self) -> str | None:
+        if not self.spark.catalog.tableExists(self.full_name):
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name}").collect()).get(_STAMP)
+
+    def _register(self, definition: _Definition) -> None:
+        """Build the entry under another name first, so that no reader sees it incomplete."""
+        draft = f"{_identifier(self._database.name)}.{_identifier(self.name + '__draft')}"
+        keys = ", ".join(map(_identifier, definition.partition_by))
+        self._database.create()
+        self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        self.spark.sql(
+            f"CREATE TABLE {draft} ({definition.columns}) USING {_identifier(definition.source)} "
+            f"OPTIONS ({_assignments(definition.options)}) "
+            f"LOCATION {_literal(definition.location)} "
+            f"TBLPROPERTIES ({_assignments({_STAMP: definition.stamp})}) "
+            + (f"PARTITIONED BY ({keys})" if keys else "")
+        )
+        if definition.adopted:
+            partitions = (
+                f"PARTITION ({keys} = {_literal(_partition_value(folder) or _NULL_PARTITION)}) "
+                f"LOCATION {_literal(folder)}"
+                for folder in definition.adopted
+            )
+            self.spark.sql(f"ALTER TABLE {draft} ADD {' '.join(partitions)}")
+        if keys and Location(self.spark, definition.location).exists():
+            self.spark.catalog.recoverPartitions(draft)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.full_name}")
 
-    @property
-    def _generations(self) -> Location:
-        return Location(self.spark, f"{self.location}.generations")
 
-    @property
-    def _successor(self) -> Table:
-        """The name under which a finished new table waits to take over this one's."""
-        return Table(self.spark, self.database, f"{self.name}__next", self.location)
+def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], storage: Format) -> None:
+    writer = rows.write.format(storage.source).partitionBy(*partition_by).mode("overwrite")
+    with default_settings(rows.sparkSession, EVEN_SPLITS):
+        writer.save(folder, **storage.options, partitionOverwriteMode="static")
+
+
+def _partition_folders(root: Location) -> list[str]:
+    return [(root / name).path for name in root.names() if "=" in name]
 
-    def _rename_to(self, other: Table) -> None:
-        self.spark.sql(f"ALTER TABLE {self.full_name} RENAME TO {other.full_name}")
 
-    def _add_partitions(self, column: str, folders: Iterable[tuple[str | None, str]]) -> None:
-        clauses = " ".join(f"{_partition(column, v)} LOCATION {_literal(f)}" for v, f in folders)
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {self.full_name} ADD {clauses}")
+def _partition_value(folder: str) -> str | None:
+    value = unquote(folder.rpartition("=")[2])
+    return None if value == _NULL_PARTITION else value
 
 
 def _identifier(name: str) -> str:
@@ -254,7 +274,8 @@ def _identifier(name: str) -> str:
 
 
 def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+    """An SQL string. A backslash before a brace keeps Spark from substituting `${name}`."""
+    return "'" + "".join("\\" + char if char in "\\'{" else char for char in text) + "'"
 
 
 def _columns(schema: StructType) -> str:
@@ -263,7 +284,3 @@ def _columns(schema: StructType) -> str:
 
 def _assignments(values: Mapping[str, str]) -> str:
     return ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in values.items())
-
-
-def _partition(column: str, value: str | None) -> str:
-    return f"PARTITION ({_identifier(column)} = {_literal(value or _NULL_PARTITION)})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -84,3 +85,25 @@ class OwnFolder(Location):
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._handle)
+
+
+class SavedValue:
+    """A small JSON object in a folder. Each save adds a numbered file, and the last one counts."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+
+    def load(self) -> dict | None:
+        """The value saved last, or None if there is none."""
+        number = self._last_number()
+        return json.loads(self._file(number).read_text()) if number else None
+
+    def save(self, value: dict) -> None:
+        self._file(self._last_number() + 1).create(json.dumps(value, indent=1))
+
+    def _file(self, number: int) -> Location:
+        return self._folder / f"{number:06d}.json"
+
+    def _last_number(self) -> int:
+        stems = (name.removesuffix(".json") for name in self._folder.names())
+        return max((int(stem) for stem in stems if stem.isdigit()), default=0)

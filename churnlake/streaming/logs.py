@@ -20,7 +20,6 @@ class SourceIngest(StreamJob):
     """Appends arriving customer files to the landing layer's table `customer_arrivals`."""
 
     def __init__(self, lake: Lake):
-        self._database = lake.database("landing")
         self._table = lake.table("landing", "customer_arrivals")
         # Inside the layer, the checkpoint goes when the layer is rebuilt, just as the table does.
         super().__init__(lake.spark, f"{self._table.location}.stream")
@@ -31,7 +30,6 @@ class SourceIngest(StreamJob):
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         records, storage = to_landing(arrivals), avro(self.spark)
-        self._database.create()
         self._table.declare(records.schema, BY_CONTRACT, storage)
         return {"landing": append_to(records, self._table.location, BY_CONTRACT, storage)}
 

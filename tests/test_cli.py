@@ -14,7 +14,7 @@ from tests.support import QUICK_START, customer, data_files, rows_of, source_fil
 
 REPOSITORY = Path(__file__).parents[1]
 RECORDS = [
-    customer("A", churn="Yes", tenure="1"),
+    customer("A", churn="Yes", tenure="1", contract="One year "),
     customer("B", contract="One year"),
     customer("C", contract=None),
     customer("D", contract="3/6: 50%", tenure="-1"),
@@ -130,19 +130,36 @@ def test_a_job_without_its_input_ends_with_a_failure_status(run, at, job):
     run(job, *at, status=1)
 
 
-def test_separate_processes_hand_over_through_the_hive_catalog(at, source, updates, tmp_path):
-    def submit(*arguments):
-        command = [sys.executable, REPOSITORY / "run_job.py", *arguments, *at]
+@pytest.fixture
+def submit(tmp_path):
+    """Runs a command in its own process, in a folder where tasks cannot import the library."""
+
+    def submit_command(*arguments):
+        command = [sys.executable, REPOSITORY / "run_job.py", *arguments]
         command += [f"--conf={key}={value}" for key, value in QUICK_START.items()]
         done = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=300)
         assert done.returncode == 0, done.stderr[-3000:]
-        return "".join(done.stdout.split())
+        return done.stdout
+
+    return submit_command
+
+
+def test_separate_processes_hand_over_through_storage(lake, run, submit, at, source, updates):
+    run("run", *at, "--source", source, "--until", "functional")
+    submit("refresh-features", *at, "--updates", updates)
+    assert sorted(rows_of(lake.table("functional").read(), "customerid", "contract", "label")) == [
+        ("A", "One year ", 1),
+        ("B", "Two year", 1),
+        ("C", None, 0),
+    ]
+    assert "intercept" in submit("train", *at)
+
 
-    submit("run", "--source", source, "--until", "functional")
-    submit("refresh-features", "--updates", updates)
-    shown = submit("preview", "--columns", "customerid", "contract", "label")
-    assert all(row in shown for row in ("|A|Month-to-month|1|", "|B|Twoyear|1|", "|C|NULL|0|"))
-    assert "|B|Oneyear|0|" not in shown
+def test_the_hive_metastore_keeps_a_table_for_other_processes(lake, submit, at, source, tmp_path):
+    submit("workload", *at, "--source", source, "--hive")
+    submit("export-csv", "--table", f"{lake.env}_workload.customers", "--output", "out", "--hive")
+    (exported,) = data_files(str(tmp_path / "out"))
+    assert len(exported.read_text().splitlines()) == 1 + len(RECORDS)
 
 
 def test_every_query_is_described():

@@ -1,6 +1,5 @@
 """Merges, refreshes and compaction of stored tables."""
 
-import re
 from datetime import datetime
 
 import pytest
@@ -12,6 +11,7 @@ from churnlake.plans.layers import declare_functional, write_curated, write_func
 from churnlake.schemas import LAYER_COLUMNS
 from churnlake.sources.catalog import Table
 from churnlake.sources.dataset import DataFolder
+from tests.odd_data import ODD_CONTRACTS
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -55,30 +55,28 @@ def test_upserts_in_any_batches_and_order_give_the_same_table(spark, lake, odd_d
     assert_matches_sql(stored, odd_dir, sql.CURATED_UPSERT)
 
 
-@pytest.mark.parametrize(
-    ("statement", "left"),
-    [
-        (r"CREATE TABLE", START),
-        (r"ADD PARTITION", START),
-        (r"DROP TABLE .*`customers`", START),
-        (r"RENAME TO .*`customers`", MOVED),
-    ],
-)
-def test_a_merge_that_stops_leaves_a_whole_table(spark, lake, monkeypatch, statement, left):
+@pytest.mark.parametrize(("step", "left"), [("_publish", START), ("_register", MOVED)])
+def test_a_merge_that_stops_leaves_a_whole_table(spark, lake, monkeypatch, step, left):
     raw = raw_frame(spark, [customer(name, contract=contract) for name, contract in START])
     table, updates = write_curated(lake, to_curated(raw)), update_frame(spark, [MOVE])
-
-    def run_or_stop(text, run=spark.sql):
-        return stop() if re.search(statement, text) else run(text)
-
+    table.add_columns(updates.select("update_id", "changed_at").schema)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(spark, "sql", run_or_stop)
+        patched.setattr(Table, step, stop)
         merge.upsert_curated(table, updates)
     assert contracts(table) == left
     merge.upsert_curated(table, updates)
     assert contracts(table) == MOVED
 
 
+def test_a_swap_keeps_oddly_named_partitions_even_if_the_catalog_is_lost(spark, lake):
+    odd = [*ODD_CONTRACTS, "Año 😀", "a\nb", "x*?[y]{z}", "_a", "..", "a+b%41", "NULL", "\\n'`"]
+    rows = gold_frame(spark, [{"contract": contract or None} for contract in odd])
+    table = write_functional(lake, rows)
+    table.swap_partitions(["Two year"], gold_frame(spark, [{"contract": "Two year"}]))
+    spark.sql(f"DROP TABLE {table.full_name}")
+    assert_rows(table.read(), rows.union(gold_frame(spark, [{"contract": "Two year"}])).collect())
+
+
 def test_a_refresh_rewrites_only_the_partitions_that_change(spark, features):
     before, files = features.partition_folders(), data_files(features.location)
     no_news = update(2, "B", "2025-03-01", "2025-03-02", contract="One year")
@@ -136,7 +134,7 @@ def test_compaction_sizes_each_partitions_files_and_keeps_the_rows(scattered):
 def test_compaction_that_stops_loses_and_doubles_nothing(scattered, monkeypatch):
     rows = scattered.read().collect()
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Table, "_add_partitions", stop)
+        patched.setattr(Table, "_publish", stop)
         compaction.compact(scattered)
     assert_rows(scattered.read(), rows)
     compaction.compact(scattered)
