@@ -3,7 +3,7 @@
 from argparse import BooleanOptionalAction, Namespace
 from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.cli.options import (
     EXPORT,
@@ -21,7 +21,7 @@ from churnlake.plans.lake import LAYER_TABLES
 from churnlake.plans.run import STAGES, LakeRun
 from churnlake.quality.records import curate_with_quarantine
 from churnlake.schemas import UPDATE_SCHEMA
-from churnlake.sources.delimited import TextFiles, read_export, write_source
+from churnlake.sources.delimited import TextFiles, read_export, write_export, write_source
 
 command = Commands()
 
@@ -38,12 +38,12 @@ def _source_layer(default: str) -> Option:
     return Option("--source-layer", default=default, help=f"layer to read (default: {default})")
 
 
-def _table_name(spark: SparkSession, args: Namespace) -> str:
+def _table(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.env or args.user or args.base_path:
         lake_of(spark, args).register()
     if not spark.catalog.tableExists(args.table):
         raise LakeError(f"the catalog has no table {args.table}; name its lake, or pass --hive")
-    return args.table
+    return spark.table(args.table)
 
 
 @command(*LAKE, SOURCE)
@@ -112,13 +112,13 @@ def functional(spark: SparkSession, args: Namespace) -> None:
 )
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Export a table as comma-separated files with a header."""
-    exports.export_csv(spark, _table_name(spark, args), args.output, args.files or None)
+    write_export(_table(spark, args), args.output, args.files or None)
 
 
 @command(*_TABLE, _FOLDER)
 def export_source(spark: SparkSession, args: Namespace) -> None:
     """Export an all-text table as customer files that the workload job can load again."""
-    write_source(spark.table(_table_name(spark, args)), args.output)
+    write_source(_table(spark, args), args.output)
 
 
 @command(
@@ -136,7 +136,7 @@ def load_documents(spark: SparkSession, args: Namespace) -> None:
 @command(*_TABLE, *STORE)
 def export_documents(spark: SparkSession, args: Namespace) -> None:
     """Replace the document collection straight from a table, and verify the count."""
-    exports.export_documents(spark.table(_table_name(spark, args)), store_of(spark, args))
+    exports.export_documents(_table(spark, args), store_of(spark, args))
 
 
 @command(EXPORT.optional(), _MULTI_LINE, *STORE)

@@ -11,6 +11,11 @@ def computed_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def fields_computed_once(costly: Column) -> Column:
+    """Like `computed_once` for a struct, giving a column for each of its fields."""
+    return F.inline(F.array(costly))
+
+
 def using_once(costly: Column, use: Callable[[Column], Column]) -> Column:
     """`use(costly)` as a single expression, however often `use` refers to its argument."""
     return F.get(F.transform(F.array(costly), use), 0)

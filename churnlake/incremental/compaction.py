@@ -13,7 +13,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 def partition_files(table: Table) -> DataFrame:
     """The number of data files, bytes and rows of each partition."""
-    rows = table.read()
+    rows = table.scan()
     per_file = rows.groupBy("contract", "_metadata.file_path", "_metadata.file_size").count()
     return per_file.groupBy("contract").agg(
         F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows")
@@ -34,7 +34,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> dict[str | N
     to_rewrite = [p for p in partitions if p.files != wanted[p.contract]]
     if to_rewrite:
         file_counts = {p.contract: wanted[p.contract] for p in to_rewrite}
-        rows = _one_task_per_file(table.read(), file_counts)
+        rows = _one_task_per_file(table.scan(), file_counts)
         expected = sum(p.rows for p in to_rewrite)
         table.swap_partitions(file_counts, rows, expected_rows=expected)
     return {p.contract: p.files for p in partitions}

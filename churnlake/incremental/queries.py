@@ -55,7 +55,7 @@ def gold_compaction(
         table.append(gold.where(tenure_band))
     files_before = compaction.compact(table, target_bytes)
     return (
-        table.read()
+        table.scan()
         .groupBy("contract")
         .agg(
             *churn_counts(),

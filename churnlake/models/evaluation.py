@@ -6,6 +6,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlake.functions.evaluation import fields_computed_once
 from churnlake.functions.numbers import clamp, total
 from churnlake.models.logistic import GOLD_INPUTS, LogisticModel, fit_each, log_odds
 from churnlake.models.training import TrainingSet
@@ -103,7 +104,9 @@ def _held_out_scores(
         "penalty double, fold_no int, intercept double, parameters array<array<double>>",
     )
     effects = [item.effect(F.get("parameters", place)) for place, item in enumerate(GOLD_INPUTS)]
-    return rows.join(F.broadcast(model_rows), "fold_no").select(
+    needed = F.struct("fold_no", "label", *(item.column for item in GOLD_INPUTS))
+    paired = rows.select(fields_computed_once(needed)).join(F.broadcast(model_rows), "fold_no")
+    return paired.select(
         "penalty", "fold_no", "label", log_odds(F.col("intercept"), effects).alias("log_odds")
     )
 

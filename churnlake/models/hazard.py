@@ -20,8 +20,8 @@ def hazard_ratios(gold: DataFrame, penalty: float = 0.01) -> DataFrame:
     A churned row left at its tenure and any other is censored there. Ties follow Breslow. The
     weights minimise the mean negative log partial likelihood plus a ridge penalty.
     """
+    pages = _leaving_months(gold)
     with TrainingSet.of(gold, HAZARD_INPUTS, outcomes=["label", "tenure"]) as training:
-        pages = _leaving_months(training.encoded)
 
         def objective(trial):
             parts = [_partial_likelihood(training, months, trial[0]) for months in pages]

@@ -51,7 +51,7 @@ class Category:
         """The value's place in the list from 1, or 0: one small number for all of the terms."""
         places = {value: place for place, value in enumerate(self.values.values(), start=1)}
         cases = map(F.lit, chain.from_iterable(places.items()))
-        return F.call_function("decode", F.col(self.column), *cases, F.lit(0))
+        return F.call_function("decode", F.col(self.column), *cases, F.lit(0)).cast("smallint")
 
     def parameters(self, means: np.ndarray, slopes: np.ndarray) -> list[float]:
         """What `effect` needs: the effect of each place in the list."""

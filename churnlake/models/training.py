@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ class TrainingSet:
     is constant or has no values has deviation 0 and standardises to 0.
     """
 
-    def __init__(self, encoded: DataFrame, inputs: Sequence[Input], held_out: Sequence[int | None]):
-        self.encoded = encoded
+    def __init__(self, blocks: DataFrame, inputs: Sequence[Input], held_out: Sequence[int | None]):
+        self._blocks = blocks
         self.width = len(term_names(inputs))
         self.inputs = inputs
         self._held_out = list(held_out)
@@ -47,14 +48,14 @@ class TrainingSet:
         fold: Column | None = None,
         held_out: Sequence[int | None] = (None,),
     ) -> Iterator[TrainingSet]:
-        """The rows, cached within the block. The first of the `outcomes` is the label."""
+        """The rows, cached until the context ends. The first of the `outcomes` is the label."""
         encoded = rows.select(
             (F.lit(0) if fold is None else fold).alias("fold"),
             *outcomes,
             *(item.encoded().alias(f"input_{number}") for number, item in enumerate(inputs)),
         )
-        with cached(encoded):
-            yield cls(encoded, inputs, held_out)
+        with cached(_packed(encoded)) as blocks:
+            yield cls(blocks, inputs, held_out)
 
     def total(self, summarise: Summary, shape: tuple[int, ...]) -> np.ndarray:
         """One pass: per subset, the sum of `summarise` over a 1 and the standardised terms."""
@@ -102,8 +103,9 @@ class TrainingSet:
 
         def sum_task(batches):
             sums = np.zeros(shape)
-            for batch in batches:
-                fold, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            for block in chain.from_iterable(batch["block"] for batch in batches):
+                rows = pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+                fold, *columns = (column.to_numpy(zero_copy_only=False) for column in rows.columns)
                 outcomes = np.vstack(columns[:first_input], dtype=float)
                 encoded = zip(columns[first_input:], places)
                 terms = np.vstack([x if at is None else x == at for x, at in encoded], dtype=float)
@@ -113,7 +115,7 @@ class TrainingSet:
             cells = np.flatnonzero(sums)
             yield pa.record_batch({"cell": cells, "value": sums.flat[cells]})
 
-        task_sums = self.encoded.mapInArrow(sum_task, "cell bigint, value double")
+        task_sums = self._blocks.mapInArrow(sum_task, "cell bigint, value double")
         total = np.zeros(shape)
         for cell, value in task_sums.groupBy("cell").sum("value").collect():
             total.flat[cell] = value
@@ -123,3 +125,16 @@ class TrainingSet:
 def inverse(deviations: np.ndarray) -> np.ndarray:
     """The factors that standardise centred terms: 1 / deviation, or 0 for a constant term."""
     return np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """Each Arrow batch as one binary value, so that rows are converted once and not every pass."""
+
+    def pack(batches):
+        for batch in batches:
+            block = pa.BufferOutputStream()
+            with pa.ipc.new_stream(block, batch.schema) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+    return rows.mapInArrow(pack, "block binary")

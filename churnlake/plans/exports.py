@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from churnlake.errors import require_count
 from churnlake.operators.documents import LABEL_FIELD, SAMPLE_FIELDS, with_fields
+from churnlake.sources.catalog import Table
 from churnlake.sources.delimited import TextFiles, read_export, read_inferred, write_export
 from churnlake.sources.document_store import DocumentStore
 
 log = logging.getLogger(__name__)
 
 
-def export_csv(
-    spark: SparkSession, table: str, folder: str, file_count: int | None = 1
-) -> TextFiles:
-    """Replace the export in `folder` with a catalog table's rows; None sizes the files by data."""
-    return write_export(spark.table(table), folder, file_count)
+def export_csv(table: Table, folder: str, file_count: int | None = 1) -> TextFiles:
+    """Replace the export in `folder` with a table's rows; None lets their size set the files."""
+    return write_export(table.read(), folder, file_count)
 
 
 def load_documents(

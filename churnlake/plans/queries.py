@@ -139,7 +139,7 @@ def gold_csv_export(spark: SparkSession, data_dir: str, file_count: int | None =
     """The feature table, exported as CSV in as many files as its size calls for, and read back."""
     lake = Lake.scratch(spark)
     table = layers.write_functional(lake, DataFolder(spark, data_dir).gold())
-    files = exports.export_csv(spark, table.full_name, lake.folder("export"), file_count)
+    files = exports.export_csv(table, lake.folder("export"), file_count)
     return read_export(spark, replace(files, multi_line=True))
 
 

@@ -12,10 +12,10 @@ from churnlake.errors import LakeError, require_count
 from churnlake.operators.counts import churn_counts
 from churnlake.operators.curation import feature
 from churnlake.plans import layers
-from churnlake.plans.exports import load_documents
+from churnlake.plans.exports import export_csv, load_documents
 from churnlake.plans.lake import LAYER_TABLES, Lake
 from churnlake.schemas import GOLD_SCHEMA
-from churnlake.sources.delimited import TextFiles, read_export, write_export
+from churnlake.sources.delimited import TextFiles, read_export
 from churnlake.sources.document_store import DocumentStore
 from churnlake.sources.storage import Location
 
@@ -91,7 +91,7 @@ class LakeRun:
             (markers / stage).create(self.source.path)
 
     def _export_csv(self) -> None:
-        write_export(self.lake.table("functional").read(), self.export.path, file_count=None)
+        export_csv(self.lake.table("functional"), self.export.path, file_count=None)
 
     def _load_documents(self) -> None:
         load_documents(self.lake.spark, self.export, self.store)

@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from churnlake.errors import LakeError, require_count
-from churnlake.session import default_settings
-from churnlake.sources.formats import EVEN_SPLITS, PARQUET, Format
+from churnlake.sources.formats import PARQUET, Format
+from churnlake.sources.partitions import (
+    NULL_PARTITION,
+    evenly_scanned,
+    partition_folders,
+    partition_value,
+)
 from churnlake.sources.storage import Location, SavedValue
 
-# How folder names and the catalog spell a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The table property that says which definition the catalog's entry was made from.
 _STAMP = "churnlake.definition"
 
@@ -111,11 +114,19 @@ class Table:
             self._register(_Definition(**saved))
         return bool(saved)
 
-    def read(self) -> DataFrame:
+    def scan(self) -> DataFrame:
+        """The catalog table as one plain scan, which also offers each row's file `_metadata`."""
         if not self.exists():
             raise LakeError(f"table {self.full_name} is missing or its load has not finished")
         return self.spark.table(self.full_name)
 
+    def read(self) -> DataFrame:
+        """The catalog table's rows, in tasks of even size however uneven its partitions are."""
+        rows, keys = self.scan(), (self._saved.load() or {}).get("partition_by", ())
+        if len(keys) != 1:
+            return rows
+        return evenly_scanned(rows, keys[0], list(self.partition_folders().values()))
+
     def declare(
         self, schema: StructType, partition_by: Sequence[str] = (), storage: Format = PARQUET
     ) -> None:
@@ -129,7 +140,7 @@ class Table:
 
     def repair(self) -> None:
         """Register the partition folders that the catalog does not know yet."""
-        self.read()
+        self.scan()
         self.spark.catalog.recoverPartitions(self.full_name)
 
     def replace(
@@ -148,19 +159,18 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the others' files untouched."""
-        with default_settings(self.spark, EVEN_SPLITS):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.full_name} WITH ('partitionOverwriteMode' = 'dynamic') "
-                "SELECT * FROM {rows}",
-                rows=rows.select(*self.read().columns),
-            )
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.full_name} WITH ('partitionOverwriteMode' = 'dynamic') "
+            "SELECT * FROM {rows}",
+            rows=rows.select(*self.scan().columns),
+        )
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*self.read().columns).write.insertInto(self.full_name)
+        rows.select(*self.scan().columns).write.insertInto(self.full_name)
 
     def add_columns(self, schema: StructType) -> None:
         """Add the columns that the table lacks; they read as null from the existing files."""
-        present = self.read().schema
+        present = self.scan().schema
         missing = [column for column in schema if column.name not in present.names]
         if missing:
             self._publish(self._definition(), columns=_columns(StructType([*present, *missing])))
@@ -176,8 +186,8 @@ class Table:
     def partition_folders(self) -> dict[str | None, str]:
         """The folder of each partition value, for a table with one partition column."""
         definition = self._definition()
-        own = _partition_folders(Location(self.spark, definition.location))
-        return {_partition_value(folder): folder for folder in (*own, *definition.adopted)}
+        own = partition_folders(Location(self.spark, definition.location))
+        return {partition_value(folder): folder for folder in (*own, *definition.adopted)}
 
     def swap_partitions(
         self,
@@ -196,7 +206,7 @@ class Table:
         before, folders = self._definition(), self.partition_folders()
         kept = [folders[value] for value in folders if value not in replaced]
         folder = (self._generations / uuid.uuid4().hex).path
-        storage, rows = Format(before.source, before.options), rows.select(*self.read().columns)
+        storage, rows = Format(before.source, before.options), rows.select(*self.scan().columns)
         _write(rows, folder, before.partition_by, storage)
         if expected_rows is not None:
             written = self.spark.read.load(folder, storage.source, rows.schema, **storage.options)
@@ -209,7 +219,7 @@ class Table:
         """Partition folders that swaps have taken out of use, for a retention job to remove."""
         roots = [Location(self.spark, self.location)]
         roots += [self._generations / name for name in self._generations.names()]
-        written = {folder for root in roots for folder in _partition_folders(root)}
+        written = {folder for root in roots for folder in partition_folders(root)}
         return sorted(written - set(self.partition_folders().values()))
 
     def _definition(self) -> _Definition:
@@ -243,7 +253,7 @@ class Table:
         )
         if definition.adopted:
             partitions = (
-                f"PARTITION ({keys} = {_literal(_partition_value(folder) or _NULL_PARTITION)}) "
+                f"PARTITION ({keys} = {_literal(partition_value(folder) or NULL_PARTITION)}) "
                 f"LOCATION {_literal(folder)}"
                 for folder in definition.adopted
             )
@@ -256,17 +266,7 @@ class Table:
 
 def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], storage: Format) -> None:
     writer = rows.write.format(storage.source).partitionBy(*partition_by).mode("overwrite")
-    with default_settings(rows.sparkSession, EVEN_SPLITS):
-        writer.save(folder, **storage.options, partitionOverwriteMode="static")
-
-
-def _partition_folders(root: Location) -> list[str]:
-    return [(root / name).path for name in root.names() if "=" in name]
-
-
-def _partition_value(folder: str) -> str | None:
-    value = unquote(folder.rpartition("=")[2])
-    return None if value == _NULL_PARTITION else value
+    writer.save(folder, **storage.options, partitionOverwriteMode="static")
 
 
 def _identifier(name: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnlake.functions.documents import ROW_JSON, is_object, set_fields
+from churnlake.functions.evaluation import fields_computed_once
 from churnlake.sources.versions import KeyedFolder
 
 KEY_FIELD = "_id"
@@ -72,7 +73,8 @@ class JsonFolderStore(DocumentStore):
         self._lines.append(_as_objects(rows, F.col("doc_id"), document))
 
     def read(self, schema: StructType) -> DataFrame:
-        return self.documents().select(F.inline(F.array(F.from_json("doc_json", schema, ROW_JSON))))
+        row = F.from_json("doc_json", schema, ROW_JSON)
+        return self.documents().select(fields_computed_once(row))
 
     def documents(self) -> DataFrame:
         return self._lines.read()

@@ -24,10 +24,6 @@ LINE_FEED = "\n"
 PIPE_TEXT = Format("csv", {**PIPE_DIALECT, "lineSep": LINE_FEED})
 PARQUET = Format("parquet", {"compression": "snappy"})
 
-# A table partitioned by contract has a few large files and, for the odd contracts, many tiny ones.
-# At Spark's usual charge per file, the tiny ones take up most tasks and the large ones share one.
-EVEN_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
-
 # Spark 4 ships this class, but only the optional spark-avro package gives it the short name.
 _BUNDLED_AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnlake.functions.evaluation import fields_computed_once
 from churnlake.functions.text import is_blank
 from churnlake.operators.lookup import Lookup
 from churnlake.schemas import GOLD_COLUMNS, SOURCE_COLUMNS, SOURCE_HEADER, text_schema
@@ -75,8 +76,7 @@ def unpack_export(lines: DataFrame, folder: str) -> TextFiles:
 
 def _split(lines: DataFrame, names: Sequence[str], dialect: Mapping[str, str]) -> DataFrame:
     record = F.from_csv("line_text", text_schema(names).simpleString(), dialect)
-    # Filters are not pushed through a generator, so a line is parsed once however it is used.
-    return lines.where(is_record()).select(*PLACE, F.inline(F.array(record)))
+    return lines.where(is_record()).select(*PLACE, fields_computed_once(record))
 
 
 def _unpack(lines: DataFrame, folder: str, header: str, by_file: bool) -> TextFiles:

@@ -22,7 +22,7 @@ class Location:
 
     @cached_property
     def _handle(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -46,9 +46,13 @@ class Location:
         """How many names in this folder match a glob pattern."""
         if not self.exists():
             return 0
-        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         return len(self._file_system.listStatus(self._handle, matching))
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._file_system.getContentSummary(self._handle).getLength()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._handle)
         try:
