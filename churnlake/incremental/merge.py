@@ -25,7 +25,7 @@ from churnlake.sources.storage import Location
 _VERSION = ("customerid", *UPDATE_ORDER)
 # Notes on the feature table: the arrival time up to which it is refreshed, and the folder that
 # lists the update each refreshed customer's row came from.
-_APPLIED_BEFORE = "refresh.applied_before"
+_LAST_ARRIVAL = "refresh.last_arrival"
 _LEDGER = "refresh.ledger"
 
 
@@ -47,9 +47,9 @@ def refresh_gold(table: Table, updates: DataFrame, received_before: datetime | N
     """Apply the all-text updates that arrived since the last refresh to the feature table."""
     notes = table.notes()
     received = F.col("received_at")
-    if _APPLIED_BEFORE in notes:
+    if _LAST_ARRIVAL in notes:
         # Rows of the very last instant are looked at again, as more of them may have come since.
-        updates = updates.where(received >= F.lit(notes[_APPLIED_BEFORE]).cast("timestamp_ntz"))
+        updates = updates.where(received >= F.lit(notes[_LAST_ARRIVAL]).cast("timestamp_ntz"))
     if received_before is not None:
         updates = updates.where(received < moment_literal(received_before))
     last_arrival = updates.agg(F.max(received).cast("string")).first()[0]
@@ -64,7 +64,7 @@ def refresh_gold(table: Table, updates: DataFrame, received_before: datetime | N
     ledger = (_ledgers(table) / uuid.uuid4().hex).path
     still_applied = applied.join(winners, "customerid", "left_anti")
     still_applied.unionByName(winners.select(*_VERSION)).write.parquet(ledger)
-    progress = {_APPLIED_BEFORE: last_arrival, _LEDGER: ledger}
+    progress = {_LAST_ARRIVAL: last_arrival, _LEDGER: ledger}
     _replace_customers(table, winners, compared=GOLD_COLUMNS, notes=progress)
 
 

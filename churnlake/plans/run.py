@@ -17,7 +17,7 @@ from churnlake.plans.lake import LAYER_TABLES, Lake
 from churnlake.schemas import GOLD_SCHEMA
 from churnlake.sources.delimited import TextFiles, read_export
 from churnlake.sources.document_store import DocumentStore
-from churnlake.sources.storage import Location
+from churnlake.sources.storage import Location, SavedValue
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +29,8 @@ _LABEL_ONLY = StructType([GOLD_SCHEMA["label"]])
 class LakeRun:
     """Runs the stages in order, each reading what the one before has stored.
 
-    A finished stage leaves a marker in the run's folder. Markers and data are all that `resume`
-    needs: it works from a new session, even one whose catalog is empty.
+    The run's progress is saved in the lake after each stage. That and the stored data are all that
+    `resume` needs: it works from a new session, even one whose catalog is empty.
     """
 
     def __init__(
@@ -45,23 +45,32 @@ class LakeRun:
         self.store = store or lake.collection()
         self.export = lake.export_files()
         self._customers = customers
-        self._runs = Location(lake.spark, lake.folder("runs"))
+        self._progress = SavedValue(Location(lake.spark, lake.folder("runs")))
 
     def start(self, until: str = STAGES[-1]) -> None:
         """Begin a new run and carry it through the stage `until`."""
-        markers = self._runs / f"{1 + max(map(int, self._runs.names()), default=0):08d}"
-        self._advance(markers, STAGES[: STAGES.index(until) + 1])
+        self._save_progress([])
+        self.resume(until)
 
     def resume(self, until: str = STAGES[-1]) -> None:
         """Go on with the latest run, leaving its finished stages as they are."""
-        markers = self._runs / max(self._runs.names(), default=f"{1:08d}")
-        finished = markers.names()
-        if STAGES[0] in finished:
-            loaded = (markers / STAGES[0]).read_text()
-            if loaded != self.source.path:
-                raise LakeError(f"the run to resume loaded {loaded}, not {self.source.path}")
-        wanted = STAGES[: STAGES.index(until) + 1]
-        self._advance(markers, [stage for stage in wanted if stage not in finished])
+        progress = self._progress.load() or {"finished": []}
+        finished = progress["finished"]
+        if finished and progress["source"] != self.source.path:
+            raise LakeError(f"the run to resume loaded other files: {progress['source']}")
+        jobs = {
+            "workload": lambda: layers.load_workload(self.lake, self.source),
+            "landing": lambda: layers.load_landing(self.lake),
+            "curated": lambda: layers.load_curated(self.lake, tables=[self._customers]),
+            "functional": lambda: layers.load_functional(self.lake),
+            "csv": self._export_csv,
+            "documents": self._load_documents,
+        }
+        for stage in STAGES[len(finished) : STAGES.index(until) + 1]:
+            log.info("running stage %s of %s", stage, self.lake.env)
+            jobs[stage]()
+            finished.append(stage)
+            self._save_progress(finished)
 
     def counts(self) -> DataFrame:
         """The records and churned records that each stage stores."""
@@ -76,19 +85,8 @@ class LakeRun:
         ]
         return reduce(DataFrame.unionByName, per_stage)
 
-    def _advance(self, markers: Location, stages: Sequence[str]) -> None:
-        jobs = {
-            "workload": lambda: layers.load_workload(self.lake, self.source),
-            "landing": lambda: layers.load_landing(self.lake),
-            "curated": lambda: layers.load_curated(self.lake, tables=[self._customers]),
-            "functional": lambda: layers.load_functional(self.lake),
-            "csv": self._export_csv,
-            "documents": self._load_documents,
-        }
-        for stage in stages:
-            log.info("running stage %s of %s", stage, self.lake.env)
-            jobs[stage]()
-            (markers / stage).create(self.source.path)
+    def _save_progress(self, finished: Sequence[str]) -> None:
+        self._progress.save({"source": self.source.path, "finished": finished})
 
     def _export_csv(self) -> None:
         export_csv(self.lake.table("functional"), self.export.path, file_count=None)

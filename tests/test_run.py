@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from churnlake.errors import LakeError
 from churnlake.operators.curation import to_curated
@@ -43,6 +44,16 @@ def test_a_run_survives_losing_its_catalog_after_every_stage(lake, source):
     assert rows_of(LakeRun(lake, source).counts()) == COUNTS
 
 
+def test_a_later_run_that_fails_at_once_is_the_one_resumed(lake, source, tmp_path):
+    LakeRun(lake, source).start(until="workload")
+    delayed = LakeRun(lake, TextFiles(str(tmp_path / "delayed")))
+    with pytest.raises(AnalysisException):
+        delayed.start()
+    source_file(tmp_path / "delayed" / "customers.data", [customer("new")])
+    delayed.resume(until="workload")
+    assert rows_of(lake.table("workload").read(), "customerid") == [("new",)]
+
+
 def test_a_run_is_not_resumed_with_other_source_files(lake, source):
     LakeRun(lake, source).start(until="workload")
     with pytest.raises(LakeError, match="the run to resume loaded"):
