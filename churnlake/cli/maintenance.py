@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from churnlake.cli.options import EXPORT, LAKE, STORE, UPDATES, Commands, Option, lake_of, store_of
 from churnlake.errors import LakeError
 from churnlake.incremental import compaction, documents, merge
+from churnlake.incremental.history import write_history
 from churnlake.plans.lake_data import LakeData
 from churnlake.quality.reconcile import layer_balance
 from churnlake.sources.delimited import TextFiles
@@ -38,6 +39,13 @@ def refresh_features(spark: SparkSession, args: Namespace) -> None:
     merge.refresh_gold(lake.table("functional"), updates, args.received_before)
 
 
+@command(*LAKE, UPDATES)
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild customer_history, the validity periods of contract, monthly charge and label."""
+    lake = lake_of(spark, args)
+    write_history(lake, LakeData(lake, updates=args.updates).curated_updates())
+
+
 @command(EXPORT, *STORE)
 def upsert_documents(spark: SparkSession, args: Namespace) -> None:
     """Upsert exported records by customer id; the last line of the last file by name wins."""
@@ -64,7 +72,10 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 @command(*LAKE)
 def reconcile(spark: SparkSession, args: Namespace) -> None:
-    """Account for every loaded record across the layers, and fail unless they add up."""
+    """Account for every loaded record across the layers, and fail unless they add up.
+
+    Run it after a load and before any updates are merged, since those change the later layers.
+    """
     balance = materialize(layer_balance(lake_of(spark, args)))
     balance.orderBy("balanced", "contract").show(truncate=False)
     if not balance.where(~balance.balanced).isEmpty():

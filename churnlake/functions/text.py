@@ -13,7 +13,7 @@ def strip(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all white space; null for null."""
-    return F.ltrim(text, F.lit(string.whitespace)) == ""
+    return strip(text) == ""
 
 
 def empty_to_null(text: Column) -> Column:

@@ -5,6 +5,7 @@ change are rewritten, and they are swapped in together, so a customer who change
 seen twice or missed, and a merge that stops can simply be run again.
 """
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -22,6 +23,8 @@ from churnlake.sources.catalog import Table
 from churnlake.sources.scratch import materialize
 from churnlake.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 _VERSION = ("customerid", *UPDATE_ORDER)
 # Notes on the feature table: the arrival time up to which it is refreshed, and the folder that
 # lists the update each refreshed customer's row came from.
@@ -54,8 +57,10 @@ def refresh_gold(table: Table, updates: DataFrame, received_before: datetime | N
         updates = updates.where(received < moment_literal(received_before))
     last_arrival = updates.agg(F.max(received).cast("string")).first()[0]
     if last_arrival is None:
+        log.info("nothing has arrived for %s", table.full_name)
         return
 
+    log.info("applying the arrivals up to %s to %s", last_arrival, table.full_name)
     latest = latest_updates(to_gold(to_curated(updates), keep=UPDATE_ORDER))
     earlier_ledgers = [notes[_LEDGER]] if _LEDGER in notes else []
     applied = table.spark.read.schema(latest.select(*_VERSION).schema).parquet(*earlier_ledgers)

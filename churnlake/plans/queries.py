@@ -83,7 +83,7 @@ def contract_partition_read(
 ) -> DataFrame:
     """One contract's rows of the stored curated table; only that partition's files are read."""
     table = layers.write_curated(Lake.scratch(spark), DataFolder(spark, data_dir).curated())
-    return table.read().where(has_contract([contract]))
+    return table.scan().where(has_contract([contract]))
 
 
 def functional_load(spark: SparkSession, data_dir: str) -> DataFrame:

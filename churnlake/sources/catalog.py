@@ -8,6 +8,7 @@ therefore build on each other whether or not they share a metastore.
 from __future__ import annotations
 
 import dataclasses
+import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -26,6 +27,8 @@ from churnlake.sources.partitions import (
 )
 from churnlake.sources.storage import Location, SavedValue
 
+log = logging.getLogger(__name__)
+
 # The table property that says which definition the catalog's entry was made from.
 _STAMP = "churnlake.definition"
 
@@ -132,6 +135,7 @@ class Table:
     ) -> None:
         """Create the table from a schema unless it exists. No row is read or written."""
         if not self.exists():
+            Location(self.spark, self.location).make_folder()
             self._publish(_Definition.of(self.location, schema, partition_by, storage))
 
     def link(self, path: str, schema: StructType) -> None:
@@ -151,6 +155,7 @@ class Table:
         The table has no entry and an empty definition while its files are written, so a load that
         stops leaves nothing that a later job could mistake for a finished table.
         """
+        log.info("replacing %s at %s", self.full_name, self.location)
         self._database.create()
         self._saved.save({})
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
@@ -206,6 +211,7 @@ class Table:
         before, folders = self._definition(), self.partition_folders()
         kept = [folders[value] for value in folders if value not in replaced]
         folder = (self._generations / uuid.uuid4().hex).path
+        log.info("rewriting %d partitions of %s into %s", len(replaced), self.full_name, folder)
         storage, rows = Format(before.source, before.options), rows.select(*self.scan().columns)
         _write(rows, folder, before.partition_by, storage)
         if expected_rows is not None:
@@ -258,7 +264,7 @@ class Table:
                 for folder in definition.adopted
             )
             self.spark.sql(f"ALTER TABLE {draft} ADD {' '.join(partitions)}")
-        if keys and Location(self.spark, definition.location).exists():
+        if keys:
             self.spark.catalog.recoverPartitions(draft)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.full_name}")

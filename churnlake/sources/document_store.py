@@ -166,7 +166,7 @@ class _JsonLines(KeyedFolder):
             one_line = F.trim(F.regexp_replace(text, r"[\t\r\n]", " "))
             rows = rows.withColumn("is_object", is_object(text))
             rows = rows.withColumn("doc_json", F.when(rows.is_object, one_line).otherwise(text))
-        opening = F.rtrim(F.to_json(F.struct(key)), F.lit("}"))
+        opening = F.btrim(F.to_json(F.struct(key)), F.lit("}"))
         comma = F.when(text.contains('"'), ",").otherwise("")
         keyed = F.concat(opening, comma, F.substr(text, F.lit(2)))
         wrapped = F.to_json(F.struct(text.alias("_text"), key))

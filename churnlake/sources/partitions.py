@@ -16,6 +16,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A partition is scanned on its own if it has at least this share of the bytes, and this many.
 _DOMINANT_SHARE = 0.1
 DOMINANT_BYTES = 2 * 1024 * 1024
+# Among more partitions than this, a dominant one is too unlikely to be worth measuring them all.
+_MOST_MEASURED = 100
 
 
 def partition_folders(root: Location) -> list[str]:
@@ -33,6 +35,8 @@ def evenly_scanned(rows: DataFrame, column: str, folders: Sequence[str]) -> Data
     Spark deals a scan's files to its tasks largest first, and counts 4 MB for opening each. Beside
     the many tiny files of rare values, most of the large files would end up in the same task.
     """
+    if len(folders) > _MOST_MEASURED:
+        return rows
     sizes = {partition_value(f): Location(rows.sparkSession, f).size() for f in folders}
     least = max(DOMINANT_BYTES, _DOMINANT_SHARE * sum(sizes.values()))
     dominant = [F.col(column).eqNullSafe(value) for value, size in sizes.items() if size >= least]

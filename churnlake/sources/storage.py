@@ -53,6 +53,11 @@ class Location:
         """The bytes of all files at or under this path."""
         return self._file_system.getContentSummary(self._handle).getLength()
 
+    def make_folder(self) -> None:
+        """Make this folder and its parents unless they exist."""
+        if not self._file_system.mkdirs(self._handle):
+            raise OSError(f"cannot make the folder {self.path}")
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._handle)
         try:
@@ -80,8 +85,9 @@ class OwnFolder(Location):
     @classmethod
     def make(cls, parent: Location, name: str) -> OwnFolder:
         folder = cls(parent.spark, (parent / name).path)
-        if folder.exists() or not folder._file_system.mkdirs(folder._handle):
-            raise FileExistsError(f"cannot make a new folder at {folder.path}")
+        if folder.exists():
+            raise FileExistsError(folder.path)
+        folder.make_folder()
         return folder
 
     def remove(self) -> None:

@@ -88,6 +88,8 @@ def test_upkeep_models_and_reports(spark, lake, run, at, source, updates, tmp_pa
     run("stream-source", *at, "--source", source)
     assert lake.table("landing", "customer_arrivals").read().count() == len(RECORDS)
 
+    run("history", *at, "--updates", updates)
+    assert lake.table("curated", "customer_history").read().count() == 1
     run("upsert-curated", *at, "--updates", updates)
     run("refresh-features", *at, "--updates", updates, "--received-before", "2025-04-01")
     run("compact", *at, "--layer", "curated")

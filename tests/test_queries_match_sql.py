@@ -1,5 +1,6 @@
 """Every query that has an SQL statement returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -15,8 +16,12 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_matches_its_statement(spark, name, sample_dir, odd_dir, empty_dir):
+    """The folders are checked at the same time, which also shows that runs do not interfere."""
+
+    def check(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample_dir, odd_dir, empty_dir]))

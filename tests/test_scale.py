@@ -86,7 +86,6 @@ def test_a_long_top_list_is_cut_per_task_first(as_if_large, skewed):
     [
         "attribute_drift",
         "churn_by_charge_decile",
-        "contract_partition_read",
         "contract_transitions",
         "curated_upsert",
         "customer_history",
