@@ -54,6 +54,12 @@ def upsert_documents(spark: SparkSession, args: Namespace) -> None:
     written.groupBy("outcome").count().show()
 
 
+@command(*STORE)
+def repair_labels(spark: SparkSession, args: Namespace) -> None:
+    """Turn the labels that the collection holds as text or booleans into numbers."""
+    print(f"{documents.repair_labels(store_of(spark, args)).count()} documents repaired")
+
+
 @command(
     *LAKE,
     Option("--layer", choices=_TYPED_LAYERS, default="functional"),

@@ -2,8 +2,8 @@
 
 `from_json` reads the string "1" and the number 1 as the same text, and `parse_json` rejects a
 document that repeats a name. So a space is put after every quote before parsing. After a closing
-quote it means nothing; after an opening one it marks the value as a string. `as_string`,
-`as_number` and `json_type` interpret such marked values.
+quote it means nothing; after an opening one it marks the value as a string. `json_type` and the
+`as_` functions interpret such marked values.
 """
 
 from collections.abc import Sequence
@@ -76,6 +76,11 @@ def as_number(value: Column) -> Column:
     return F.when(json_type(value) == "number", F.btrim(value, F.lit('"')).try_cast("double"))
 
 
+def as_boolean(value: Column) -> Column:
+    """The truth of a marked value if it is a JSON boolean, else null."""
+    return F.when(value.isin("true", "false"), value == "true")
+
+
 def set_fields(document: Column, columns: Sequence[str]) -> Column:
     """The document with the given columns as fields, followed by all its other fields."""
     replaced = [_MARK + name for name in columns]

@@ -13,7 +13,7 @@ def strip(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all white space; null for null."""
-    return strip(text) == ""
+    return ~text.rlike(r"\S")
 
 
 def empty_to_null(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Upserting exported records into a collection that other writers also use."""
+"""Changing a collection that other writers also use."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.errors import require_count
+from churnlake.functions.documents import as_boolean, as_string
+from churnlake.functions.numbers import to_double
 from churnlake.operators.documents import ID_FIELD, with_fields
 from churnlake.operators.lookup import Lookup
 from churnlake.operators.winners import last_per_key
@@ -36,3 +38,20 @@ def upsert_documents(store: DocumentStore, records: DataFrame, order: Sequence[s
     store.upsert(written, GOLD_COLUMNS)
     require_count("the collection", earlier + inserted.count(), store.count())
     return written.select("doc_id", "outcome")
+
+
+def repair_labels(store: DocumentStore) -> DataFrame:
+    """Turn labels that other writers stored as true, false, "1" or "0" into the numbers 1 and 0.
+
+    A search for the number 1 misses such documents and so undercounts churn. Everything else stays
+    as it is. Returns the `doc_id` of each document changed.
+    """
+    mistyped = {"text": ("label", as_string), "truth": ("label", as_boolean)}
+    meant = F.coalesce(F.col("truth").cast("double"), to_double(F.col("text")))
+    repairs = materialize(
+        with_fields(store.documents(), mistyped)
+        .where(meant.isin(0, 1))
+        .select("doc_id", "doc_json", meant.cast("int").alias("label"))
+    )
+    store.upsert(repairs, ["label"])
+    return repairs.select("doc_id")

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions.times import moment_literal
+from churnlake.functions.times import moment_literal, month_start
 from churnlake.operators.curation import feature, to_gold
 from churnlake.operators.lookup import Lookup
 from churnlake.operators.ordered import OrderedGroups
@@ -62,6 +62,24 @@ def features_as_of(gold: DataFrame, updates: DataFrame, moment: datetime) -> Dat
     return untouched.unionByName(winners, allowMissingColumns=True)
 
 
+def restatements(updates: DataFrame, closing_days: int = 0) -> DataFrame:
+    """Per month, the customers reported as churned by its close and in the end.
+
+    A month is closed `closing_days` after its last day. `days_to_complete` is how many days it
+    would have had to stay open to miss none of them.
+    """
+    reports = updates.where((feature("label") == 1) & F.col("changed_at").isNotNull())
+    month = month_start(F.col("changed_at")).alias("month_start")
+    customers = reports.groupBy(month, "customerid").agg(F.min("received_at").alias("known_at"))
+    days_late = F.datediff(F.col("known_at").cast("date"), F.last_day("month_start"))
+    return customers.groupBy("month_start").agg(
+        F.count_if(days_late <= closing_days).alias("churned_at_close"),
+        F.count("*").alias("churned_in_the_end"),
+        F.avg((days_late > closing_days).cast("int")).alias("missed_share"),
+        F.greatest(F.max(days_late), F.lit(0)).alias("days_to_complete"),
+    )
+
+
 def contract_moves(updates: DataFrame) -> DataFrame:
     """How often consecutive updates of a customer lead from one contract to another."""
     once = updates.select("customerid", *UPDATE_ORDER, "contract", feature("label")).distinct()

@@ -12,7 +12,7 @@ from churnlake.functions.documents import as_string
 from churnlake.functions.numbers import finite
 from churnlake.incremental import compaction, history, merge, monthly
 from churnlake.incremental.changes import export_changes
-from churnlake.incremental.documents import upsert_documents
+from churnlake.incremental.documents import repair_labels, upsert_documents
 from churnlake.operators.counts import churn_counts
 from churnlake.operators.curation import per_contract
 from churnlake.operators.documents import LABEL_FIELD, SAMPLE_FIELDS, with_fields
@@ -84,6 +84,13 @@ def document_upsert(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def document_label_repair(spark: SparkSession, data: Data) -> DataFrame:
+    """Every stored document after labels of the wrong JSON type were turned into numbers."""
+    store = open_data(spark, data).copy_of_collection()
+    repair_labels(store)
+    return with_fields(store.documents(), {**SAMPLE_FIELDS, **LABEL_FIELD}).drop("doc_json")
+
+
 def export_change_feed(spark: SparkSession, data: Data) -> DataFrame:
     """The rows to add to and drop from the earlier CSV export so that it matches the features."""
     data = open_data(spark, data)
@@ -102,6 +109,11 @@ def gold_as_of(spark: SparkSession, data: Data, moment: datetime = MID_YEAR) ->
     return history.features_as_of(data.gold(), data.curated_updates(), moment)
 
 
+def late_arrival_restatement(spark: SparkSession, data: Data, closing_days: int = 0) -> DataFrame:
+    """How much churn each month's report missed because updates arrived after its close."""
+    return history.restatements(open_data(spark, data).curated_updates(), closing_days)
+
+
 def contract_transitions(spark: SparkSession, data: Data) -> DataFrame:
     """How customers move between contracts, and how often a move comes with churn."""
     return history.contract_moves(open_data(spark, data).curated_updates())

@@ -1,6 +1,6 @@
 """What the incremental jobs and history reports must return, stated in DuckDB SQL."""
 
-from churnlake.sql import GOLD_LIST, LATEST_FIRST, LAYER_LIST, statement, stripped
+from churnlake.sql import GOLD_LIST, LATEST_FIRST, LAYER_LIST, as_double, statement, stripped
 
 _MERGED = """SELECT * FROM latest_updates
     UNION ALL BY NAME SELECT * FROM valid_customers ANTI JOIN latest_updates USING (customerid)"""
@@ -32,6 +32,27 @@ DOCUMENT_UPSERT = statement("""
     FROM document_fields ANTI JOIN winners USING (customerid)
 """)
 
+DOCUMENT_LABEL_REPAIR = statement(f"""
+    WITH mistyped AS (
+        SELECT doc_id, CASE json_type WHEN 'string' THEN {as_double("(content ->> '$')")}
+            WHEN 'boolean' THEN if((content ->> '$') = 'true', 1, 0) END AS meant
+        FROM document_members WHERE field_name = 'label')
+    SELECT doc_id, customerid, monthlycharges, cltv, if(meant IN (0, 1), meant, label) AS label
+    FROM document_fields LEFT JOIN mistyped USING (doc_id)
+""")
+
+LATE_ARRIVAL_RESTATEMENT = statement("""
+    WITH first_reports AS (
+        SELECT date_trunc('month', changed_at)::DATE AS month_start, received_at,
+            month_start + INTERVAL 1 MONTH AS closed_at
+        FROM valid_updates WHERE label = 1 AND changed_at IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY month_start, customerid ORDER BY received_at) = 1)
+    SELECT month_start, count(*) FILTER (received_at < closed_at) AS churned_at_close,
+        count(*) AS churned_in_the_end, 1 - churned_at_close / count(*) AS missed_share,
+        greatest(max(date_diff('day', closed_at, received_at)) + 1, 0)::INTEGER AS days_to_complete
+    FROM first_reports GROUP BY month_start
+""")
+
 CUSTOMER_HISTORY = statement("""
     WITH moments AS (
         SELECT customerid, changed_at, contract, monthlycharges, label

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.plans.lake import Lake
+from churnlake.plans.layers import write_curated
 from churnlake.plans.run import LakeRun
 from churnlake.quality import documents, reconcile, record_schemas, records, source_files, values
+from churnlake.quality.repairs import to_repaired
 from churnlake.sources.dataset import Data, open_data
 from churnlake.sources.delimited import read_export_text
 from churnlake.sources.line_archive import export_records
@@ -22,6 +24,11 @@ def source_header_check(spark: SparkSession, data: Data) -> DataFrame:
     return source_files.header_check(open_data(spark, data).table("source_lines"))
 
 
+def source_file_faults(spark: SparkSession, data: Data) -> DataFrame:
+    """Each source file's share of faulty records, against that of the other files."""
+    return source_files.file_faults(open_data(spark, data).table("source_lines"))
+
+
 def source_records_by_header(spark: SparkSession, data: Data) -> DataFrame:
     """The source records with their fields assigned by each file's header, not by position."""
     return source_files.records_by_header(open_data(spark, data).table("source_lines"))
@@ -59,6 +66,11 @@ def curated_quarantine(spark: SparkSession, data: Data) -> DataFrame:
     return records.curate_with_quarantine(Lake.scratch(spark), raw).read()
 
 
+def curated_load_repaired(spark: SparkSession, data: Data) -> DataFrame:
+    """The stored curated table, with misspelled usual values and numbers repaired first."""
+    return write_curated(Lake.scratch(spark), to_repaired(open_data(spark, data).raw())).read()
+
+
 def duplicate_customer_report(spark: SparkSession, data: Data) -> DataFrame:
     """The customer ids that reach the curated table more than once."""
     return records.duplicate_customers(open_data(spark, data).curated())

@@ -1,13 +1,18 @@
 """Checks of delivered text files, given as rows of file_id, line_no and line_text."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions.delimited import field_count, has_bad_quotes, split_fields
 from churnlake.functions.evaluation import computed_once
+from churnlake.functions.numbers import total
 from churnlake.functions.text import is_blank, loosely
+from churnlake.operators.curation import passes_rules, to_landing
 from churnlake.operators.lookup import Lookup
-from churnlake.schemas import SOURCE_COLUMNS
+from churnlake.schemas import SOURCE_COLUMNS, USUAL_VALUES
 from churnlake.sources.line_archive import PLACE, is_header, is_record, source_records
 from churnlake.sources.scratch import materialize
 
@@ -76,6 +81,36 @@ def header_check(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_faults(lines: DataFrame) -> DataFrame:
+    """Per file with records: those rejected, those with an unusual text, and whether it stands out.
+
+    A file `is_suspect` if its faults exceed twice what the other files' rate would give it, by
+    three standard deviations. That catches shifted or re-encoded files whose header looks right.
+    """
+    unusual = [~F.col(name).isin(*usual) for name, usual in USUAL_VALUES.items()]
+    records = to_landing(source_records(lines)).select(
+        "file_id", passes_rules().alias("passes"), reduce(or_, unusual).alias("is_unusual")
+    )
+    files = materialize(
+        records.groupBy("file_id").agg(
+            F.count("*").alias("record_count"),
+            F.count_if(~records.passes).alias("rejected_rows"),
+            F.count_if(records.passes & records.is_unusual).alias("unusual_rows"),
+        )
+    )
+    size, faults = F.col("record_count"), F.col("rejected_rows") + F.col("unusual_rows")
+    all_size, all_faults = files.agg(total(size), total(faults)).first()
+    others_rate = F.try_divide(all_faults - faults, all_size - size)
+    tolerated = 2 * others_rate * size
+    return files.withColumns(
+        {
+            "fault_rate": faults / size,
+            "others_fault_rate": others_rate,
+            "is_suspect": (faults > tolerated + 3 * F.sqrt(tolerated + 1)).eqNullSafe(True),
+        }
+    )
+
+
 def records_by_header(lines: DataFrame) -> DataFrame:
     """The source records with each field under the column that its file's header names.
 

@@ -3,7 +3,8 @@
 from string import ascii_lowercase, ascii_uppercase
 
 from churnlake.quality.records import DASHES
-from churnlake.schemas import ADD_ONS, GOLD_COLUMNS, SOURCE_COLUMNS
+from churnlake.quality.repairs import SYNONYMS
+from churnlake.schemas import ADD_ONS, GOLD_COLUMNS, SOURCE_COLUMNS, USUAL_VALUES
 from churnlake.sql import (
     LAYER_LIST,
     QUOTED_FIELD,
@@ -13,6 +14,7 @@ from churnlake.sql import (
     split_fields,
     statement,
     stripped,
+    typed,
     unquoted,
 )
 
@@ -51,6 +53,22 @@ SOURCE_HEADER_CHECK = f"""
     FROM compared
 """
 
+_IS_UNUSUAL = " OR ".join(f"{name} NOT IN {usual}" for name, usual in USUAL_VALUES.items())
+SOURCE_FILE_FAULTS = statement(f"""
+    WITH files AS (
+        SELECT file_id, count(*) AS record_count, count(*) FILTER (NOT passes) AS rejected_rows,
+            count(*) FILTER (passes AND ({_IS_UNUSUAL})) AS unusual_rows
+        FROM typed_source GROUP BY file_id),
+    rates AS (
+        SELECT *, (rejected_rows + unusual_rows) / record_count AS fault_rate,
+            (SELECT sum(rejected_rows + unusual_rows) / sum(record_count) FROM files others
+                WHERE others.file_id <> files.file_id) AS others_fault_rate
+        FROM files)
+    SELECT *, (rejected_rows + unusual_rows > 2 * others_fault_rate * record_count
+        + 3 * sqrt(2 * others_fault_rate * record_count + 1)) IS TRUE AS is_suspect
+    FROM rates
+""")
+
 _FIELDS_BY_NAME = ", ".join(
     f"""fields[coalesce(list_position(names, '{name}'),
         if(names[{usual}] IN {SOURCE_COLUMNS}, NULL, {usual}))] AS {name}"""
@@ -162,6 +180,29 @@ CURATED_QUARANTINE = f"""
     FROM customers_raw WHERE reason IS NOT NULL
 """
 
+
+def _respelled(name: str) -> str:
+    usual = USUAL_VALUES[name]
+    words = {**{value.lower(): value for value in usual}, **SYNONYMS}
+    cases = " ".join(f"WHEN '{word}' THEN '{to}'" for word, to in words.items() if to in usual)
+    lowered = f"translate({stripped(name)}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"CASE {lowered} {cases} ELSE {name} END AS {name}"
+
+
+def _renumbered(name: str) -> str:
+    text = stripped(f"translate({name}, '０１２３４５６７８９' || chr(160), '0123456789 ')")
+    text = rf"regexp_replace({text}, '^[$]([0-9])', '\1')"
+    return rf"""if(regexp_full_match({text}, '-?[0-9]{{1,3}}(,[0-9]{{3}})+[.][0-9]+'),
+        replace({text}, ',', ''),
+        regexp_replace({text}, '^(-?[0-9]+),([0-9][0-9]?)$', '\1.\2')) AS {name}"""
+
+
+_REPAIRS = ", ".join([*map(_respelled, USUAL_VALUES), *map(_renumbered, _NUMBERS)])
+CURATED_LOAD_REPAIRED = f"""
+    WITH repaired AS (SELECT * REPLACE ({_REPAIRS}) FROM customers_raw)
+    SELECT {LAYER_LIST} FROM ({typed("repaired")}) WHERE passes
+"""
+
 DUPLICATE_CUSTOMER_REPORT = statement(f"""
     SELECT customerid, count(*) AS row_count, count(DISTINCT ({LAYER_LIST})) AS version_count,
         count(DISTINCT coalesce(contract, '')) AS contract_count,

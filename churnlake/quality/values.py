@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from churnlake.functions.numbers import is_finite, to_double, to_int, total
 from churnlake.functions.text import is_blank, loosely
 from churnlake.operators.curation import FLAGS, NUMBER_READERS, passes_rules
+from churnlake.schemas import USUAL_VALUES
 
-# For each value that makes a flag 1, the one value that is meant to make it 0.
-_OPPOSITES = {"Female": "Male", "Yes": "No"}
 # The types that a text column can be inferred to have, from narrowest to widest.
 _INFERRED_TYPES = ("int", "bigint", "double", "string")
 
@@ -69,8 +68,7 @@ def flag_coercions(curated: DataFrame) -> DataFrame:
     positives = dict(FLAGS.values())
     value, name = F.col("raw_value"), F.col("column_name")
     expected = F.coalesce(
-        *(F.when(name == c, value.isin(p, _OPPOSITES[p])) for c, p in positives.items()),
-        F.lit(False),
+        *(F.when(name == c, value.isin(*USUAL_VALUES[c])) for c in positives), F.lit(False)
     )
     positive = F.coalesce(*(F.when(name == c, p.lower()) for c, p in positives.items()))
     return (

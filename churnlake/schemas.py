@@ -56,6 +56,27 @@ ADD_ONS = (
     "streamingmovies",
 )
 
+_YES_OR_NO = ("Yes", "No")
+# The values that each text column is meant to have.
+USUAL_VALUES = {
+    "gender": ("Female", "Male"),
+    "partner": _YES_OR_NO,
+    "dependents": _YES_OR_NO,
+    "phoneservice": _YES_OR_NO,
+    "multiplelines": (*_YES_OR_NO, "No phone service"),
+    "internetservice": ("DSL", "Fiber optic", "No"),
+    **dict.fromkeys(ADD_ONS, (*_YES_OR_NO, "No internet service")),
+    "contract": ("Month-to-month", "One year", "Two year"),
+    "paperlessbilling": _YES_OR_NO,
+    "paymentmethod": (
+        "Bank transfer (automatic)",
+        "Credit card (automatic)",
+        "Electronic check",
+        "Mailed check",
+    ),
+    "churn": _YES_OR_NO,
+}
+
 
 def text_schema(names: Iterable[str]) -> StructType:
     """A schema of nullable text columns."""

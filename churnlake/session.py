@@ -5,8 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# The JVM only interprets a method of over 8,000 bytes, as Spark generates for a model with many
-# inputs. Under this limit, Spark generates several small methods instead.
+# The JVM only interprets a method of over 8,000 bytes, as Spark generates for many computed
+# columns. Under this limit, Spark generates several small methods instead.
 WIDE_EXPRESSIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 _JOB_SETTINGS = {

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from churnlake.errors import LakeError, require_count
+from churnlake.session import WIDE_EXPRESSIONS, default_settings
 from churnlake.sources.formats import PARQUET, Format
 from churnlake.sources.partitions import (
     NULL_PARTITION,
@@ -272,7 +273,8 @@ class Table:
 
 def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], storage: Format) -> None:
     writer = rows.write.format(storage.source).partitionBy(*partition_by).mode("overwrite")
-    writer.save(folder, **storage.options, partitionOverwriteMode="static")
+    with default_settings(rows.sparkSession, WIDE_EXPRESSIONS):
+        writer.save(folder, **storage.options, partitionOverwriteMode="static")
 
 
 def _identifier(name: str) -> str:

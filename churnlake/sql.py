@@ -65,7 +65,7 @@ def _records(lines: str, separator: str, columns: tuple[str, ...], null: str) ->
         WHERE line_no <> 1 AND {stripped("line_text")} <> ''"""
 
 
-def _typed(rows: str) -> str:
+def typed(rows: str) -> str:
     """Text rows with their numbers typed, their binary features, and whether they pass."""
     return f"""SELECT *, coalesce(customerid IS NOT NULL AND tenure >= 0, false) AS passes,
             if(gender = 'Female', 1, 0) AS gender_bin, if(partner = 'Yes', 1, 0) AS partner_bin,
@@ -93,9 +93,9 @@ _ROW_SETS = {
             {as_int("tenure")} AS tenure, {as_double("monthlycharges")} AS monthlycharges,
             {as_double("totalcharges")} AS totalcharges, {as_int("label")} AS label)
         FROM export_texts""",
-    "typed_source": _typed("source_records"),
-    "typed_customers": _typed("customers_raw"),
-    "typed_updates": _typed("customer_updates"),
+    "typed_source": typed("source_records"),
+    "typed_customers": typed("customers_raw"),
+    "typed_updates": typed("customer_updates"),
     "valid_customers": "SELECT * FROM typed_customers WHERE passes",
     "valid_updates": "SELECT DISTINCT ON (update_id) * FROM typed_updates WHERE passes",
     "latest_updates": f"SELECT * FROM valid_updates QUALIFY row_number() OVER ({LATEST_FIRST}) = 1",

@@ -58,6 +58,7 @@ def test_the_jobs_one_by_one(spark, lake, run, at, source, tmp_path, capsys):
     run("load-documents", "--export", export, "--infer-schema", *store)
     run("export-documents", "--table", features, *store)
     run("upsert-documents", "--export", export, *store)
+    run("repair-labels", *store)
     run("export-source", "--table", f"{lake.env}_landing.customers", "--output", tmp_path / "again")
     run("workload", *at, "--source", tmp_path / "again")
 

@@ -1,14 +1,25 @@
-"""Reports on small cases that are worked out by hand."""
+"""Reports on small cases that are worked out by hand. The misspelled values are made up."""
 
 from datetime import date
 
 from pyspark.sql import functions as F
 
 from churnlake.analytics import rates, statistics, value
-from churnlake.incremental import monthly
+from churnlake.incremental import history, monthly
 from churnlake.operators.curation import to_curated
 from churnlake.quality import records
-from tests.support import assert_rows, customer, gold_frame, raw_frame, update, update_frame
+from churnlake.quality.repairs import to_repaired
+from churnlake.quality.source_files import file_faults
+from churnlake.sources.line_archive import read_lines
+from tests.support import (
+    assert_rows,
+    customer,
+    gold_frame,
+    raw_frame,
+    source_file,
+    update,
+    update_frame,
+)
 
 JANUARY, MARCH = date(2025, 1, 1), date(2025, 3, 1)
 
@@ -45,6 +56,34 @@ def test_spellings_of_one_account_are_listed_together(spark):
     )
 
 
+def test_only_unambiguous_slips_are_repaired(spark):
+    slips = {"churn": " YES", "contract": "one year ", "tenure": "１２", "monthlycharges": "29,85"}
+    doubts = {"churn": "maybe", "contract": "Trial", "monthlycharges": "1,234", "totalcharges": "$"}
+    rows = [customer("A", totalcharges="$1,234.50", **slips), customer("B", **doubts)]
+    assert_rows(
+        to_repaired(raw_frame(spark, rows)).select(*slips, "totalcharges"),
+        [("Yes", "One year", 12, 29.85, 1234.5), ("maybe", "Trial", 10, None, None)],
+    )
+
+
+def test_a_file_with_shifted_fields_is_suspect(spark, tmp_path):
+    source_file(tmp_path / "good.data", [customer("A")] * 19 + [customer(None)])
+    files = source_file(tmp_path / "shifted.data", [customer("B")[:7] + customer("B")[8:]] * 20)
+    faults = file_faults(read_lines(spark, files)).drop("file_id")
+    assert_rows(faults, [(20, 1, 0, 0.05, 1.0, False), (20, 0, 20, 1.0, 0.05, True)])
+
+
+def test_a_later_close_misses_fewer_churn_reports(spark):
+    arrivals = {"A": "2025-01-31 23:59:59", "B": "2025-02-01", "C": "2025-02-09"}
+    reports = [
+        update(number, name, "2025-01-20", received, churn="Yes")
+        for number, (name, received) in enumerate(arrivals.items())
+    ]
+    updates = to_curated(update_frame(spark, reports))
+    assert_rows(history.restatements(updates), [(JANUARY, 1, 3, 2 / 3, 9)])
+    assert_rows(history.restatements(updates, closing_days=9), [(JANUARY, 3, 3, 0.0, 9)])
+
+
 def test_retention_allows_for_customers_who_have_not_left(spark):
     stays = [(1, 1), (1, 0), (2, 0), (3, 1)]
     rows = gold_frame(spark, [{"tenure": tenure, "label": label} for tenure, label in stays])
