@@ -33,6 +33,7 @@ def feature_correlations(gold: DataFrame) -> DataFrame:
         .groupBy("pair_no")
         .agg(F.count("*").alias("pair_count"), correlation.alias("correlation"))
     )
+    # Both sides have at most one row per pair; the join keeps the pairs that have no rows.
     names = gold.sparkSession.tvf.posexplode(F.lit([list(pair) for pair in pairs]))
     return (
         names.toDF("pair_no", "names")
@@ -52,6 +53,7 @@ def attribute_associations(curated: DataFrame) -> DataFrame:
     # With two outcomes, a value's two cells of Pearson's statistic add up to this one term.
     term = F.try_divide((F.col("churned_rows") - rows * rate) ** 2, rows * rate * (1 - rate))
     chi_square = F.coalesce(F.when(F.count("*") > 1, F.sum(term)), F.lit(0.0))
+    # The ranking sees one row per attribute.
     strongest_first = Window.orderBy(F.round("cramers_v", 9).desc(), "attribute_name")
     return (
         attribute_counts(curated)
@@ -79,14 +81,15 @@ def monthly_drift(baseline: DataFrame, updates: DataFrame) -> DataFrame:
     stored = by_attribute(baseline, []).groupBy(*keys).count()
     counts = materialize(arrived.unionByName(stored, allowMissingColumns=True))
 
-    # One row per attribute and calendar month, the baseline counting as the null month.
-    sizes = counts.groupBy("month_start", "attribute_name").agg(F.sum("count").alias("size"))
-    shares = join_on(counts, F.broadcast(sizes), ["month_start", "attribute_name"], "inner")
+    # One row per calendar month, the baseline counting as the null month.
+    sizes = counts.groupBy("month_start").agg((F.sum("count") / len(ATTRIBUTES)).alias("size"))
+    shares = join_on(counts, F.broadcast(sizes), ["month_start"], "inner")
     shares = shares.withColumn("share", F.col("count") / F.col("size"))
     usual = shares.where(F.col("month_start").isNull()).select(*keys, F.col("share").alias("usual"))
 
     # As decimals, the terms that are taken back cancel exactly.
     if_absent = _drift_term(F.lit(0.0), F.col("usual")).cast("decimal(26,22)")
+    # One row per attribute.
     all_absent = usual.groupBy("attribute_name").agg(F.sum(if_absent).alias("all_absent"))
     return (
         join_on(shares.where(F.col("month_start").isNotNull()), usual, keys, "left")

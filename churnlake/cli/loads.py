@@ -14,6 +14,7 @@ from churnlake.cli.options import (
     Commands,
     Option,
     lake_of,
+    named_store,
     store_of,
 )
 from churnlake.plans import exports, layers
@@ -156,7 +157,7 @@ def check_documents(spark: SparkSession, args: Namespace) -> None:
 )
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run every stage, from the customer files through the CSV to the document collection."""
-    lake_run = LakeRun(lake_of(spark, args), TextFiles(args.source), store_of(spark, args))
+    lake_run = LakeRun(lake_of(spark, args), TextFiles(args.source), named_store(spark, args))
     if args.resume:
         lake_run.resume(args.until)
     else:

@@ -82,12 +82,14 @@ def lake_of(spark: SparkSession, args: Namespace) -> Lake:
 
 
 def store_of(spark: SparkSession, args: Namespace) -> DocumentStore:
-    """The store that the options describe; without any, a lake's own collection."""
-    if args.store == "json" and not args.store_option and getattr(args, "env", None):
-        return lake_of(spark, args).collection()
     return open_store(spark, args.store, dict(args.store_option))
 
 
+def named_store(spark: SparkSession, args: Namespace) -> DocumentStore | None:
+    """The store that the options describe, or None if they leave it to the job."""
+    return store_of(spark, args) if args.store_option or args.store != "json" else None
+
+
 def model_folder(lake: Lake, args: Namespace) -> str:
     return args.model or lake.folder("model")
 

@@ -20,8 +20,8 @@ from churnlake.cli.options import (
     Option,
     deliver,
     lake_of,
+    named_store,
     pairs,
-    store_of,
 )
 from churnlake.errors import LakeError
 from churnlake.plans.lake import drop_scratch_lakes
@@ -63,7 +63,7 @@ _PARAMETERS = pairs("--set", "a parameter of the query; write a list as JSON")
 )
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a report over a lake's stored tables, leaving the lake unchanged."""
-    lake, store = lake_of(spark, args), store_of(spark, args)
+    lake, store = lake_of(spark, args), named_store(spark, args)
     data = LakeData(lake, args.source, args.updates, args.schemas, args.export, store)
     _run(spark, data, args)
 

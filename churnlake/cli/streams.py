@@ -14,9 +14,9 @@ from churnlake.cli.options import (
     Option,
     lake_of,
     model_folder,
+    named_store,
 )
 from churnlake.sources.delimited import TextFiles
-from churnlake.sources.document_store import open_store
 from churnlake.streaming.arrivals import source_stream, update_stream
 from churnlake.streaming.customers import ChurnAlerts, ContractKpis, DocumentSync
 from churnlake.streaming.daily import DailyChurn, QualityMonitor
@@ -28,14 +28,17 @@ _PACE = (
     Option("--interval", help="keep running, with a batch every e.g. '1 minute'"),
     Option("--files-per-batch", type=int, help="the most files to take in one batch"),
 )
+# Each output, with how to make its job from the lake, the job's folder and the options.
 _UPDATE_JOBS = {
-    "features": FeatureLog,
-    "documents": DocumentSync,
-    "contract-kpis": ContractKpis,
-    "daily-churn": DailyChurn,
-    "quality": QualityMonitor,
-    "alerts": ChurnAlerts,
-    "scores": ChurnScoring,
+    "features": lambda lake, folder, _: FeatureLog(lake.spark, folder),
+    "contract-kpis": lambda lake, folder, _: ContractKpis(lake.spark, folder),
+    "daily-churn": lambda lake, folder, _: DailyChurn(lake.spark, folder),
+    "quality": lambda lake, folder, _: QualityMonitor(lake.spark, folder),
+    "alerts": lambda lake, folder, _: ChurnAlerts(lake.spark, folder, lake.table("curated").read()),
+    "scores": lambda lake, folder, args: ChurnScoring(lake.spark, folder, model_folder(lake, args)),
+    "documents": lambda lake, folder, args: DocumentSync(
+        lake.spark, folder, named_store(lake.spark, args)
+    ),
 }
 
 
@@ -56,12 +59,6 @@ def stream_source(spark: SparkSession, args: Namespace) -> None:
 )
 def stream_updates(spark: SparkSession, args: Namespace) -> None:
     """Keep one output current as updates arrive, in the lake's folder ENV_streams/OUTPUT."""
-    lake, needs = lake_of(spark, args), []
-    if args.output == "alerts":
-        needs.append(lake.table("curated").read())
-    elif args.output == "scores":
-        needs.append(model_folder(lake, args))
-    elif args.output == "documents" and (args.store_option or args.store != "json"):
-        needs.append(open_store(spark, args.store, dict(args.store_option)))
-    job = _UPDATE_JOBS[args.output](spark, f"{lake.folder('streams')}/{args.output}", *needs)
+    lake = lake_of(spark, args)
+    job = _UPDATE_JOBS[args.output](lake, f"{lake.folder('streams')}/{args.output}", args)
     job.run(update_stream(spark, args.updates, args.files_per_batch), args.interval).show()

@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnlake.functions.documents import ROW_JSON, is_object, set_fields
+from churnlake.functions.documents import ROW_JSON, set_fields
 from churnlake.functions.evaluation import fields_computed_once
-from churnlake.sources.versions import KeyedFolder
-
-KEY_FIELD = "_id"
+from churnlake.sources.json_lines import (
+    KEY_FIELD,
+    JsonLinesFolder,
+    document_of,
+    object_line,
+    text_line,
+)
 
 
 def new_key() -> Column:
@@ -55,29 +59,30 @@ class JsonFolderStore(DocumentStore):
     """A folder of JSON documents, one per line. A write that stops leaves it as it was."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._lines = _JsonLines(spark, folder, "doc_id string, doc_json string", "doc_id")
+        self._lines = JsonLinesFolder(spark, folder)
 
     def replace(self, rows: DataFrame) -> None:
-        document = F.to_json(F.struct("*"), ROW_JSON)
-        self._lines.replace(_as_objects(rows, new_key(), document))
+        documents = rows.select(F.to_json(F.struct("*"), ROW_JSON).alias("doc_json"))
+        self._lines.replace(documents.select(object_line(new_key(), documents.doc_json)))
 
     def restore(self, documents: DataFrame) -> None:
         """Make the collection hold a dump of `doc_id` and `doc_json`, unreadable texts included."""
-        self._lines.replace(documents)
+        self._lines.replace(documents.select(text_line(documents.doc_id, documents.doc_json)))
 
     def upsert(self, rows: DataFrame, columns: Sequence[str]) -> None:
         stored = F.col("doc_json")
         document = F.when(stored.isNull(), F.to_json(F.struct(*columns), ROW_JSON)).otherwise(
             set_fields(stored, columns)
         )
-        self._lines.append(_as_objects(rows, F.col("doc_id"), document))
+        edited = rows.select("doc_id", document.alias("doc_json"))
+        self._lines.append(edited.select(object_line(edited.doc_id, edited.doc_json)))
 
     def read(self, schema: StructType) -> DataFrame:
         row = F.from_json("doc_json", schema, ROW_JSON)
         return self.documents().select(fields_computed_once(row))
 
     def documents(self) -> DataFrame:
-        return self._lines.read()
+        return self._lines.read().select("doc_id", document_of(F.col("line")).alias("doc_json"))
 
     def superseded_folders(self) -> list[str]:
         """Earlier contents of the collection, for a retention job to remove."""
@@ -145,40 +150,3 @@ def open_store(spark: SparkSession, kind: str, settings: Mapping[str, str]) -> D
     if kind == "mongodb":
         return MongoStore(spark, settings)
     return ConnectorStore(spark, kind, settings)
-
-
-def _as_objects(rows: DataFrame, key: Column, document: Column) -> DataFrame:
-    """Documents that were built from typed rows and need not be parsed before they are stored."""
-    return rows.select(
-        key.alias("doc_id"), document.alias("doc_json"), F.lit(True).alias("is_object")
-    )
-
-
-class _JsonLines(KeyedFolder):
-    """Lines of `{"_id": key, ...fields}`, or `{"_text": text, "_id": key}` for a non-object."""
-
-    _LEADING_KEY = r'\A(\{"_id":"(?:[^"\\]++|\\.)*+"),?'
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        text, key = F.col("doc_json"), F.col("doc_id").alias(KEY_FIELD)
-        if "is_object" not in rows.columns:
-            # In a JSON object a line break can only stand between tokens, where it means nothing.
-            one_line = F.trim(F.regexp_replace(text, r"[\t\r\n]", " "))
-            rows = rows.withColumn("is_object", is_object(text))
-            rows = rows.withColumn("doc_json", F.when(rows.is_object, one_line).otherwise(text))
-        opening = F.btrim(F.to_json(F.struct(key)), F.lit("}"))
-        comma = F.when(text.contains('"'), ",").otherwise("")
-        keyed = F.concat(opening, comma, F.substr(text, F.lit(2)))
-        wrapped = F.to_json(F.struct(text.alias("_text"), key))
-        line = F.when(F.col("is_object"), keyed).otherwise(wrapped)
-        rows.select(line.alias("value")).write.mode("append").text(folder)
-
-    def _load(self, folder: str) -> DataFrame:
-        line = F.col("value")
-        is_wrapped = line.startswith('{"_text":')
-        key_only = F.concat(F.regexp_extract(line, self._LEADING_KEY, 1), F.lit("}"))
-        key = F.get_json_object(F.when(is_wrapped, line).otherwise(key_only), f"$.{KEY_FIELD}")
-        text = F.when(is_wrapped, F.get_json_object(line, "$._text")).otherwise(
-            F.regexp_replace(line, self._LEADING_KEY, "{")
-        )
-        return self.spark.read.text(folder).select(key.alias("doc_id"), text.alias("doc_json"))

@@ -83,7 +83,7 @@ def test_upkeep_models_and_reports(spark, lake, run, at, source, updates, tmp_pa
     run("score", *at, "--source", source)
     assert lake.table("functional", "churn_scores").read().count() == 3
 
-    for output in ("alerts", "scores"):
+    for output in ("alerts", "scores", "documents"):
         run("stream-updates", output, *at, "--updates", updates)
         assert data_files(f"{lake.folder('streams')}/{output}/{output}")
     run("stream-source", *at, "--source", source)
