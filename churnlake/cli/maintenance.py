@@ -14,6 +14,8 @@ from churnlake.quality.reconcile import layer_balance
 from churnlake.sources.delimited import TextFiles
 from churnlake.sources.line_archive import PLACE, export_records, read_lines
 from churnlake.sources.scratch import materialize
+from churnlake.sources.storage import Location
+from churnlake.sources.versions import superseded_versions
 
 command = Commands()
 
@@ -92,7 +94,9 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders that nothing reads any more, for a retention job to remove."""
     lake = lake_of(spark, args)
-    folders = lake.collection().superseded_folders()
+    streams, collection = (Location(spark, lake.folder(name)) for name in ("streams", "documents"))
+    outputs = [streams / job / name for job in streams.names() for name in (streams / job).names()]
+    folders = [folder for root in (collection, *outputs) for folder in superseded_versions(root)]
     for table in map(lake.table, _TYPED_LAYERS):
         if table.exists():
             folders += [*table.superseded_folders(), *merge.superseded_ledgers(table)]

@@ -44,7 +44,7 @@ _UPDATE_JOBS = {
 
 @command(*LAKE, SOURCE, *_PACE)
 def stream_source(spark: SparkSession, args: Namespace) -> None:
-    """Append customer files to the landing table customer_arrivals, each exactly once."""
+    """Append each new customer file to the landing table, instead of rebuilding the layer."""
     arrivals = source_stream(spark, TextFiles(args.source), args.files_per_batch)
     SourceIngest(lake_of(spark, args)).run(arrivals, args.interval)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from churnlake.functions.times import moment_literal
 from churnlake.incremental.changes import row_changes
-from churnlake.operators.curation import has_contract, to_curated, to_gold
+from churnlake.operators.curation import has_contract, pick_columns, to_curated, to_gold
 from churnlake.operators.lookup import Lookup
 from churnlake.operators.winners import latest_updates
 from churnlake.schemas import GOLD_COLUMNS, UPDATE_ORDER
@@ -42,7 +42,8 @@ def upsert_curated(table: Table, updates: DataFrame) -> None:
     table.add_columns(valid.select("update_id", "changed_at").schema)
     stored = table.read()
     applied = stored.where(F.col("update_id").isNotNull())
-    winners = materialize(_newer_than(latest_updates(valid.select(*stored.columns)), applied))
+    latest = latest_updates(pick_columns(valid, stored.columns))
+    winners = materialize(_newer_than(latest, applied))
     _replace_customers(table, winners, compared=["update_id", "contract"])
 
 

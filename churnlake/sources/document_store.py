@@ -84,10 +84,6 @@ class JsonFolderStore(DocumentStore):
     def documents(self) -> DataFrame:
         return self._lines.read().select("doc_id", document_of(F.col("line")).alias("doc_json"))
 
-    def superseded_folders(self) -> list[str]:
-        """Earlier contents of the collection, for a retention job to remove."""
-        return self._lines.superseded_folders()
-
 
 class ConnectorStore(DocumentStore):
     """A collection behind a Spark data source, whose settings are passed on as its options.

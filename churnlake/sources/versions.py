@@ -4,6 +4,7 @@ Each write goes to a new numbered subfolder and counts once its marker file exis
 that stops at any point leaves the earlier content readable.
 """
 
+import re
 import uuid
 from functools import reduce
 
@@ -17,6 +18,7 @@ from churnlake.sources.storage import Location, OwnFolder
 
 _MARKER = "_COMMITTED"
 _FULL, _CHANGES = "full", "changes"
+_VERSION_NAME = re.compile(rf"\d+-\w+-({_FULL}|{_CHANGES})")
 # Once this many versions make up the content, they are folded into one.
 FOLD_AT = 16
 
@@ -32,12 +34,12 @@ class VersionedFolder:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        versions = [self._load((self._root / name).path) for name in self._live()]
+        versions = [self._load((self._root / name).path) for name in _live(self._root)]
         return self._combine(versions) if versions else small_table(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. They may be computed from the current content."""
-        previous = self._live()
+        previous = _live(self._root)
         current = self._commit(rows, _FULL)
         # The content just replaced stays for readers that are still at work on it.
         for name in self._written.keys() - {current, *previous}:
@@ -46,14 +48,9 @@ class VersionedFolder:
     def append(self, rows: DataFrame) -> None:
         """Add a version at the cost of its own rows only."""
         self._commit(rows, _CHANGES)
-        if len(self._live()) >= FOLD_AT:
+        if len(_live(self._root)) >= FOLD_AT:
             self.replace(self._folded())
 
-    def superseded_folders(self) -> list[str]:
-        """Versions older than the current content, for a retention job to remove."""
-        first_live = min(self._live(), default="")
-        return [(self._root / name).path for name in self._versions() if name < first_live]
-
     def _load(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
 
@@ -66,21 +63,8 @@ class VersionedFolder:
     def _folded(self) -> DataFrame:
         return self.read()
 
-    def _versions(self) -> list[str]:
-        return [name for name in self._root.names() if name.endswith((_FULL, _CHANGES))]
-
-    def _live(self) -> list[str]:
-        """The committed versions from the latest full one on, oldest first."""
-        live = []
-        for name in reversed(self._versions()):
-            if (self._root / name / _MARKER).exists():
-                live.append(name)
-                if name.endswith(_FULL):
-                    break
-        return live[::-1]
-
     def _commit(self, rows: DataFrame, kind: str) -> str:
-        number = 1 + max((int(name.split("-")[0]) for name in self._versions()), default=0)
+        number = 1 + max((int(name.split("-")[0]) for name in _versions(self._root)), default=0)
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{kind}"
         folder = self._written[name] = OwnFolder.make(self._root, name)
         self._save(rows, folder.path)
@@ -106,3 +90,24 @@ class KeyedFolder(VersionedFolder):
         if len(later) > 1:
             changes = last_per_key(changes, [self.key], ["_version"])
         return unchanged.unionByName(changes.drop("_version"))
+
+
+def superseded_versions(root: Location) -> list[str]:
+    """A folder's versions that are older than its content, for a retention job to remove."""
+    first_live = min(_live(root), default="")
+    return [(root / name).path for name in _versions(root) if name < first_live]
+
+
+def _versions(root: Location) -> list[str]:
+    return [name for name in root.names() if _VERSION_NAME.fullmatch(name)]
+
+
+def _live(root: Location) -> list[str]:
+    """The committed versions from the latest full one on, oldest first."""
+    live = []
+    for name in reversed(_versions(root)):
+        if (root / name / _MARKER).exists():
+            live.append(name)
+            if name.endswith(_FULL):
+                break
+    return live[::-1]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from churnlake.errors import LakeError
 from churnlake.models.logistic import LogisticModel
 from churnlake.models.scoring import score
 from churnlake.operators.curation import to_curated, to_gold, to_landing
@@ -17,10 +18,13 @@ from churnlake.streaming.job import StreamJob, append_to
 
 
 class SourceIngest(StreamJob):
-    """Appends arriving customer files to the landing layer's table `customer_arrivals`."""
+    """Appends arriving customer files to the landing table, each row with its `source_file`.
+
+    It takes the place of the workload and landing jobs; the curated job reads its table as usual.
+    """
 
     def __init__(self, lake: Lake):
-        self._table = lake.table("landing", "customer_arrivals")
+        self._table = lake.table("landing")
         # Inside the layer, the checkpoint goes when the layer is rebuilt, just as the table does.
         super().__init__(lake.spark, f"{self._table.location}.stream")
 
@@ -31,6 +35,9 @@ class SourceIngest(StreamJob):
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         records, storage = to_landing(arrivals), avro(self.spark)
         self._table.declare(records.schema, BY_CONTRACT, storage)
+        # Readers of a stream's folder see only the files that the stream has written.
+        if self._table.scan().columns != records.columns:
+            raise LakeError(f"{self._table.full_name} holds a batch load that streaming would hide")
         return {"landing": append_to(records, self._table.location, BY_CONTRACT, storage)}
 
 

@@ -86,15 +86,13 @@ def test_upkeep_models_and_reports(spark, lake, run, at, source, updates, tmp_pa
     for output in ("alerts", "scores", "documents"):
         run("stream-updates", output, *at, "--updates", updates)
         assert data_files(f"{lake.folder('streams')}/{output}/{output}")
-    run("stream-source", *at, "--source", source)
-    assert lake.table("landing", "customer_arrivals").read().count() == len(RECORDS)
+    run("stream-source", *at, "--source", source, status=1)
 
     run("history", *at, "--updates", updates)
     assert lake.table("curated", "customer_history").read().count() == 1
     run("upsert-curated", *at, "--updates", updates)
     run("refresh-features", *at, "--updates", updates, "--received-before", "2025-04-01")
     run("compact", *at, "--layer", "curated")
-    run("superseded", *at)
     run("report", "gold_kpis", *at, "--output", tmp_path / "kpis")
     assert rows_of(spark.read.parquet(str(tmp_path / "kpis"))) == [(3, 2, 2 / 3, 3, 2)]
     schemas = REPOSITORY / "churnlake" / "sources" / "customer_record.avsc"
@@ -105,6 +103,22 @@ def test_upkeep_models_and_reports(spark, lake, run, at, source, updates, tmp_pa
     run("report", "gold_as_of", *at, status=1)
 
 
+def test_a_streamed_lake_is_curated_merged_and_tidied(lake, run, at, source, updates, capsys):
+    run("stream-source", *at, "--source", source)
+    run("curated", *at)
+    run("upsert-curated", *at, "--updates", updates)
+    odd_data.write_file(updates / "replay.parquet", "customer_updates", UPDATES)
+    run("stream-updates", "quality", *at, "--updates", updates, "--files-per-batch", 1)
+
+    capsys.readouterr()
+    run("superseded", *at)
+    folders = [Path(line.removeprefix("file:")) for line in capsys.readouterr().out.splitlines()]
+    assert [folder.parent.name for folder in folders] == ["figures", "customers"]
+    assert folders[1].name == "contract=One year"
+    stored = rows_of(lake.table("curated").read(), "customerid", "contract")
+    assert sorted(stored) == [("A", "One year "), ("B", "Two year"), ("C", None)]
+
+
 def test_more_tables_can_be_curated_from_a_list(lake, run, at, source, updates):
     run("run", *at, "--source", source, "--until", "landing")
     run("link-updates", *at, "--updates", updates)

@@ -34,7 +34,7 @@ def test_appended_rows_replace_their_keys_before_and_after_folding(spark, tmp_pa
         folder.append(small_table(spark, [(name, amount)], SCHEMA))
         expected[name] = amount
         assert rows_of(folder.read()) == sorted(expected.items())
-    superseded = folder.superseded_folders()
+    superseded = versions.superseded_versions(Location(spark, str(tmp_path)))
     assert len(superseded) == 4
     assert not any(old in path for old in superseded for path in folder.read().inputFiles())
 
