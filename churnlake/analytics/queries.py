@@ -8,7 +8,10 @@ from churnlake.sources.scratch import scratch_folder
 
 
 def gold_kpis(spark: SparkSession, data: Data) -> DataFrame:
-    """How many customers there are and how many churned."""
+    """How many customers there are and how many churned.
+
+    Rows and different ids are both counted, since a customer can have several rows.
+    """
     return rates.headline_counts(open_data(spark, data).gold())
 
 
@@ -18,12 +21,18 @@ def churn_by_contract(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def churn_segment_cube(spark: SparkSession, data: Data) -> DataFrame:
-    """Churn by contract, internet service and tenure year, with all subtotals."""
+    """Churn by contract, internet service and tenure year, with all subtotals.
+
+    A dashboard can drill down through these rows without going back to the customers.
+    """
     return rates.segment_cube(open_data(spark, data).curated())
 
 
 def churn_by_attribute(spark: SparkSession, data: Data) -> DataFrame:
-    """The churn rate and lift of every value of every attribute."""
+    """The churn rate and lift of every value of every attribute.
+
+    A lift above 1 marks a value whose customers leave more often than customers overall.
+    """
     return rates.attribute_lift(open_data(spark, data).curated())
 
 
@@ -45,22 +54,35 @@ def top_churned_by_value(spark: SparkSession, data: Data, per_contract: int = 10
 
 
 def retention_curve(spark: SparkSession, data: Data) -> DataFrame:
-    """The share of each contract's customers who stay beyond each month of tenure."""
+    """The share of each contract's customers who stay beyond each month of tenure.
+
+    A plain churn rate treats newcomers as if they had stayed for good; the curve does not.
+    """
     return value.survival_by_contract(open_data(spark, data).gold())
 
 
 def customer_lifetime_value(spark: SparkSession, data: Data, horizon_months: int = 60) -> DataFrame:
-    """The revenue to be expected from each customer."""
+    """The revenue to be expected from each customer.
+
+    It covers the next `horizon_months`, and is 0 for a customer who has left.
+    """
     return value.lifetime_values(open_data(spark, data).gold(), horizon_months)
 
 
 def gold_peer_enrichment(spark: SparkSession, data: Data) -> DataFrame:
-    """Each feature row with its charge against that of customers with the same services."""
+    """Each feature row with its charge against that of customers with the same services.
+
+    A `charge_ratio` well above 1 marks somebody who pays more than others do for the same.
+    """
     return value.with_peer_charges(open_data(spark, data).curated())
 
 
 def gold_feature_correlation(spark: SparkSession, data: Data) -> DataFrame:
-    """How the numeric features correlate with each other and with the label."""
+    """How the numeric features correlate with each other and with the label.
+
+    Strongly correlated features share their weight in a model, which matters when reading its odds
+    ratios.
+    """
     return statistics.feature_correlations(open_data(spark, data).gold())
 
 
@@ -70,13 +92,20 @@ def churn_driver_ranking(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def attribute_drift(spark: SparkSession, data: Data) -> DataFrame:
-    """How far each month's arriving records depart from the curated table, per attribute."""
+    """How far each month's arriving records depart from the curated table, per attribute.
+
+    As a rule of thumb, a `psi` above 0.1 deserves a look and one above 0.25 a new model.
+    """
     data = open_data(spark, data)
     return statistics.monthly_drift(data.curated(), data.curated_updates())
 
 
 def approx_distinct_customers(spark: SparkSession, data: Data) -> DataFrame:
-    """About how many customers were updated per month and overall, from stored sketches."""
+    """About how many customers were updated per month and overall, from stored sketches.
+
+    Unlike exact counts, the monthly sketches can be combined later without reading the updates
+    again.
+    """
     updates = open_data(spark, data).curated_updates()
     stored = sketches.store_customer_sketches(updates, scratch_folder(spark, "sketches"))
     return sketches.customer_estimates(stored)

@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, ending with status 1 if the job fails."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from contextlib import nullcontext
@@ -19,9 +20,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("churnlake", description="Jobs of the customer-churn lake.")
     subcommands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for module in (loads, maintenance, reports, models, streams):
-        for job, options in module.command.registered:
-            name, summary = job.__name__.replace("_", "-"), job.__doc__.splitlines()[0]
-            subcommand = subcommands.add_parser(name, help=summary, description=job.__doc__)
+        for job, options, epilog in module.command.registered:
+            subcommand = subcommands.add_parser(
+                job.__name__.replace("_", "-"),
+                help=job.__doc__.splitlines()[0],
+                description=inspect.getdoc(job),
+                epilog=epilog,
+                formatter_class=argparse.RawDescriptionHelpFormatter,
+            )
             subcommand.set_defaults(job=job)
             for option in (*options, *SESSION_OPTIONS):
                 subcommand.add_argument(option.name, **option.settings)

@@ -27,11 +27,11 @@ class Commands:
     """A decorator that makes a function a subcommand of its name, described by its docstring."""
 
     def __init__(self) -> None:
-        self.registered: list[tuple[Job, tuple[Option, ...]]] = []
+        self.registered: list[tuple[Job, tuple[Option, ...], str]] = []
 
-    def __call__(self, *options: Option) -> Callable[[Job], Job]:
+    def __call__(self, *options: Option, epilog: str = "") -> Callable[[Job], Job]:
         def register(job: Job) -> Job:
-            self.registered.append((job, options))
+            self.registered.append((job, options, epilog))
             return job
 
         return register

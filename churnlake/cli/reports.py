@@ -44,6 +44,10 @@ def queries_of(*packages: str) -> dict[str, Query]:
     }
 
 
+def _listing(queries: dict[str, Query]) -> str:
+    return "\n".join(f"{name}\n  {item.__doc__.splitlines()[0]}" for name, item in queries.items())
+
+
 REPORTS = queries_of("quality", "incremental", "analytics", "models")
 QUERIES = {**queries_of("plans"), **REPORTS, **queries_of("streaming")}
 
@@ -51,7 +55,7 @@ _PARAMETERS = pairs("--set", "a parameter of the query; write a list as JSON")
 
 
 @command(
-    Option("name", choices=list(REPORTS), metavar="NAME", help="one of: %(choices)s"),
+    Option("name", choices=list(REPORTS), metavar="NAME", help="one of those listed below"),
     *LAKE,
     SOURCE.optional(),
     UPDATES.optional(),
@@ -60,6 +64,7 @@ _PARAMETERS = pairs("--set", "a parameter of the query; write a list as JSON")
     *STORE,
     _PARAMETERS,
     *OUTPUT,
+    epilog=_listing(REPORTS),
 )
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a report over a lake's stored tables, leaving the lake unchanged."""
@@ -69,10 +74,11 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    Option("name", choices=list(QUERIES), metavar="NAME", help="one of: %(choices)s"),
+    Option("name", choices=list(QUERIES), metavar="NAME", help="one of those listed below"),
     Option("--data-dir", required=True, help="folder with the input tables as Parquet"),
     _PARAMETERS,
     *OUTPUT,
+    epilog=_listing(QUERIES),
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run any job or report over a data folder, in scratch space."""

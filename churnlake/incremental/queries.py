@@ -27,7 +27,10 @@ MID_YEAR = datetime(2025, 7, 1)
 
 
 def curated_upsert(spark: SparkSession, data: Data) -> DataFrame:
-    """The stored curated table after the updates were merged into it."""
+    """The stored curated table after the updates were merged into it.
+
+    Each customer's latest valid update wins, in whatever batches and order the updates come.
+    """
     data = open_data(spark, data)
     table = write_curated(Lake.scratch(spark), data.curated())
     merge.upsert_curated(table, data.updates())
@@ -37,7 +40,11 @@ def curated_upsert(spark: SparkSession, data: Data) -> DataFrame:
 def gold_incremental_refresh(
     spark: SparkSession, data: Data, cutoff: datetime = MID_YEAR
 ) -> DataFrame:
-    """The stored feature table after one refresh up to `cutoff` and another with the rest."""
+    """The stored feature table after one refresh up to `cutoff` and another with the rest.
+
+    Each refresh reads only new arrivals and rewrites only partitions that change; together they
+    equal a rebuild.
+    """
     data = open_data(spark, data)
     table = write_functional(Lake.scratch(spark), data.gold())
     merge.refresh_gold(table, data.updates(), received_before=cutoff)
@@ -48,7 +55,10 @@ def gold_incremental_refresh(
 def gold_compaction(
     spark: SparkSession, data: Data, target_bytes: int = compaction.TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Totals and file counts per partition of a feature table loaded in parts, then compacted."""
+    """Totals and file counts per partition of a feature table loaded in parts, then compacted.
+
+    Many small files slow every later scan. Compaction merges them and changes no row.
+    """
     gold = materialize(open_data(spark, data).gold())
     table = declare_functional(Lake.scratch(spark))
     for tenure_band in (gold.tenure < 12, gold.tenure.between(12, 47), gold.tenure > 47):
@@ -67,7 +77,10 @@ def gold_compaction(
 
 
 def document_upsert(spark: SparkSession, data: Data) -> DataFrame:
-    """Every stored document after the exported records were upserted, with what happened to it."""
+    """Every stored document after the exported records were upserted, with what happened to it.
+
+    Unlike a load, an upsert keeps the store's keys and the fields that other writers have added.
+    """
     data = open_data(spark, data)
     store = data.copy_of_collection()
     written = upsert_documents(store, export_records(data.table("export_lines")), PLACE)
@@ -98,13 +111,20 @@ def export_change_feed(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, data: Data) -> DataFrame:
-    """The stored validity periods of each customer's contract, monthly charge and label."""
+    """The stored validity periods of each customer's contract, monthly charge and label.
+
+    The other tables hold only the present. A period ends where the next begins; the last is open.
+    """
     updates = open_data(spark, data).curated_updates()
     return history.write_history(Lake.scratch(spark), updates).read()
 
 
 def gold_as_of(spark: SparkSession, data: Data, moment: datetime = MID_YEAR) -> DataFrame:
-    """The feature table as it was known at a past moment."""
+    """The feature table as it was known at a past moment.
+
+    Updates that arrived later are left out even if they are older, so an old report can be
+    reproduced.
+    """
     data = open_data(spark, data)
     return history.features_as_of(data.gold(), data.curated_updates(), moment)
 
@@ -120,7 +140,10 @@ def contract_transitions(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def monthly_churn_flow(spark: SparkSession, data: Data) -> DataFrame:
-    """The customer base month by month."""
+    """The customer base month by month.
+
+    Each month's joins, losses and returns explain the step from its opening to its closing count.
+    """
     data = open_data(spark, data)
     return monthly.customer_flow(data.gold(), data.curated_updates())
 

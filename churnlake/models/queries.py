@@ -25,7 +25,10 @@ def churn_logistic_fit(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def churn_hazard_fit(spark: SparkSession, data: Data) -> DataFrame:
-    """How each feature speeds up or delays leaving."""
+    """How each feature speeds up or delays leaving.
+
+    Unlike the logistic model, this allows for customers who simply have not left yet.
+    """
     return hazard_ratios(open_data(spark, data).gold())
 
 
@@ -35,7 +38,11 @@ def churn_cross_validation(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def churn_gains_table(spark: SparkSession, data: Data) -> DataFrame:
-    """Whom a retention campaign among the newly delivered customers would reach, by threshold."""
+    """Whom a retention campaign among the newly delivered customers would reach, by threshold.
+
+    It shows the trade between the customers to contact and the churners reached, to pick a
+    threshold by.
+    """
     data = open_data(spark, data)
     model = fit_logistic(data.gold())
     return campaign_gains(score(_delivered(data), model)).where(F.lit(model.is_fitted))
@@ -74,7 +81,10 @@ def churn_reason_codes(spark: SparkSession, data: Data, min_probability: float =
 
 
 def customer_segments(spark: SparkSession, data: Data) -> DataFrame:
-    """Each customer's place among four segments by tenure and spending."""
+    """Each customer's place among four segments by tenure and spending.
+
+    Segment 1 holds the newest customers on average; an offer can be designed for each.
+    """
     return with_segments(open_data(spark, data).gold().select("customerid", *MEASURES, "label"))
 
 

@@ -24,6 +24,7 @@ from churnlake.sources.catalog import Table
 from churnlake.sources.delimited import TextFiles, read_source
 from churnlake.sources.formats import PIPE_TEXT, avro
 from churnlake.sources.record_schema import read_record_schema
+from churnlake.sources.storage import Location
 
 PREVIEW_ROWS = 5
 PREVIEW_COLUMNS = ("customerid", "gender", "churn")
@@ -48,6 +49,9 @@ LANDING_TABLES = {"customers": BY_CONTRACT}
 
 def load_workload(lake: Lake, source: TextFiles) -> Table:
     """Rebuild the workload layer from the customer files, as text and with every value intact."""
+    place = Location(lake.spark, source.path).qualified() + "/"
+    if place.startswith(lake.folder("workload") + "/"):
+        raise LakeError("the source lies inside the workload layer, which is about to be dropped")
     # Resolving the files first keeps a mistyped source path from emptying the layer.
     records = read_source(lake.spark, source)
     lake.database("workload").recreate()

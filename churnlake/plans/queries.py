@@ -31,33 +31,49 @@ from churnlake.sources.scratch import scratch_folder
 
 
 def workload_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The workload table, loaded from the pipe-delimited customer files."""
+    """The workload table, loaded from the pipe-delimited customer files.
+
+    Nothing is typed or dropped here, so every later layer can be rebuilt without the files.
+    """
     table = layers.load_workload(Lake.scratch(spark), DataFolder(spark, data_dir).source_files())
     return lowercase_columns(table.read())
 
 
 def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing table, loaded with the customer extract as the workload table."""
+    """The landing table, loaded with the customer extract as the workload table.
+
+    This is where names are made uniform and rows get the layout by contract that later jobs rely
+    on.
+    """
     lake = _lake_over(DataFolder(spark, data_dir), "workload", customers="customers_raw")
     (table,) = layers.load_landing(lake)
     return table.read()
 
 
 def schema_conform(spark: SparkSession, data_dir: str, schema_path: str | None = None) -> DataFrame:
-    """The customer extract, stored under the types of an Avro record schema."""
+    """The customer extract, stored under the types of an Avro record schema.
+
+    The landing table itself stays text; this one serves readers that expect the declared types.
+    """
     raw = DataFolder(spark, data_dir).raw()
     return layers.write_conformed(Lake.scratch(spark), raw, schema_path).read()
 
 
 def curated_load(spark: SparkSession, data_dir: str, validate: bool = True) -> DataFrame:
-    """The curated table, loaded with the customer extract as the landing table."""
+    """The curated table, loaded with the customer extract as the landing table.
+
+    It is the first layer with real numbers, and the one that reports and merges build on.
+    """
     lake = _lake_over(DataFolder(spark, data_dir), "landing", customers="customers_raw")
     (table,) = layers.load_curated(lake, validate=validate)
     return table.read()
 
 
 def curated_load_unvalidated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table with validation off: every row is typed and none is dropped."""
+    """The curated table with validation off: every row is typed and none is dropped.
+
+    Use it to study the rows that the rules would remove beside those that they keep.
+    """
     return curated_load(spark, data_dir, validate=False)
 
 
@@ -87,7 +103,10 @@ def contract_partition_read(
 
 
 def functional_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, loaded from the stored curated table."""
+    """The feature table, loaded from the stored curated table.
+
+    Its ten columns are what the models learn from and what leaves the lake.
+    """
     lake = Lake.scratch(spark)
     layers.write_curated(lake, DataFolder(spark, data_dir).curated())
     return layers.load_functional(lake).read()
@@ -96,14 +115,20 @@ def functional_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_partition_overwrite(
     spark: SparkSession, data_dir: str, contracts: Sequence[str] = ("One year", "Two year")
 ) -> DataFrame:
-    """The feature table after the chosen contracts were reloaded from the updates."""
+    """The feature table after the chosen contracts were reloaded from the updates.
+
+    A corrected delivery then costs only its own partitions. Rows are not matched by customer.
+    """
     data, lake = DataFolder(spark, data_dir), Lake.scratch(spark)
     layers.write_functional(lake, data.gold())
     return layers.write_functional(lake, to_gold(to_curated(data.updates())), contracts).read()
 
 
 def partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per partition of a feature table whose folders were written outside the catalog."""
+    """Counts per partition of a feature table whose folders were written outside the catalog.
+
+    Until such folders are registered, the table reads as if they were not there.
+    """
     table = layers.declare_functional(Lake.scratch(spark))
     gold = DataFolder(spark, data_dir).gold()
     gold.write.partitionBy(*BY_CONTRACT).parquet(table.location, mode="append")
@@ -130,13 +155,19 @@ def layer_preview(
 
 
 def delimited_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer extract, written as pipe-delimited files and read back."""
+    """The customer extract, written as pipe-delimited files and read back.
+
+    This lets one environment's rows be delivered to another as if they came from the source.
+    """
     files = write_source(DataFolder(spark, data_dir).raw(), scratch_folder(spark, "source"))
     return lowercase_columns(read_source(spark, files))
 
 
 def gold_csv_export(spark: SparkSession, data_dir: str, file_count: int | None = None) -> DataFrame:
-    """The feature table, exported as CSV in as many files as its size calls for, and read back."""
+    """The feature table, exported as CSV in as many files as its size calls for, and read back.
+
+    The export is for readers without Spark. It loses padding, and empty text comes back as null.
+    """
     lake = Lake.scratch(spark)
     table = layers.write_functional(lake, DataFolder(spark, data_dir).gold())
     files = exports.export_csv(table, lake.folder("export"), file_count)
@@ -144,14 +175,20 @@ def gold_csv_export(spark: SparkSession, data_dir: str, file_count: int | None =
 
 
 def document_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection after it was loaded from the exported CSV files."""
+    """The collection after it was loaded from the exported CSV files.
+
+    The load fails unless the collection then holds as many documents as records were sent.
+    """
     store = JsonFolderStore(spark, scratch_folder(spark, "documents"))
     exports.load_documents(spark, DataFolder(spark, data_dir).export_files(), store)
     return store.read(GOLD_SCHEMA)
 
 
 def gold_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection after its earlier documents were replaced straight from the feature rows."""
+    """The collection after its earlier documents were replaced straight from the feature rows.
+
+    Unlike the way through CSV, this keeps padding and tells empty text from null.
+    """
     data = DataFolder(spark, data_dir)
     store = data.copy_of_collection()
     exports.export_documents(data.gold(), store)
@@ -159,7 +196,10 @@ def gold_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_store_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection's total against the exported records, its churned count, and a sample."""
+    """The collection's total against the exported records, its churned count, and a sample.
+
+    It changes nothing, and a mismatch shows in `counts_match` rather than as an error.
+    """
     data = DataFolder(spark, data_dir)
     exported = data.table("export_lines").where(is_record())
     return exports.check_collection(data.table("churn_documents"), exported)
@@ -168,7 +208,10 @@ def document_store_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_field_projection(
     spark: SparkSession, data_dir: str, wanted: FieldReaders = SAMPLE_FIELDS
 ) -> DataFrame:
-    """The wanted fields of every document, without the store's key."""
+    """The wanted fields of every document, without the store's key.
+
+    Other writers share the collection, so a field that is absent or of another type is just null.
+    """
     documents = DataFolder(spark, data_dir).table("churn_documents")
     return with_fields(documents, wanted).select(*wanted)
 
@@ -183,7 +226,10 @@ def lake_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_resume_after_stop(
     spark: SparkSession, data_dir: str, stop_after: str = "landing"
 ) -> DataFrame:
-    """What each stage stores once a run that stopped partway has been resumed."""
+    """What each stage stores once a run that stopped partway has been resumed.
+
+    The second run repeats no finished stage, and ends with the same data as an unbroken one.
+    """
     lake, source = Lake.scratch(spark), DataFolder(spark, data_dir).source_files()
     LakeRun(lake, source).start(until=stop_after)
     restarted = LakeRun(lake, source)

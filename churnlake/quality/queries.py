@@ -35,33 +35,51 @@ def source_records_by_header(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data: Data) -> DataFrame:
-    """The profile of each column of the customer extract."""
+    """The profile of each column of the customer extract.
+
+    It is the first look at a new delivery: gaps, stray spellings and overlong values all show here.
+    """
     return values.column_profile(open_data(spark, data).raw())
 
 
 def cast_loss_report(spark: SparkSession, data: Data) -> DataFrame:
-    """What typing does to each numeric column of the customer extract."""
+    """What typing does to each numeric column of the customer extract.
+
+    Typing never fails, so this is the only place where its losses become visible.
+    """
     return values.cast_losses(open_data(spark, data).raw())
 
 
 def flag_coercion_report(spark: SparkSession, data: Data) -> DataFrame:
-    """The unexpected curated values that the binary features turn into 0."""
+    """The unexpected curated values that the binary features turn into 0.
+
+    Those marked `near_positive` were probably meant as a 1, and bias the features downwards.
+    """
     return values.flag_coercions(open_data(spark, data).curated())
 
 
 def csv_schema_inference(spark: SparkSession, data: Data) -> DataFrame:
-    """The type of each column of the exported CSV files, inferred from all their values."""
+    """The type of each column of the exported CSV files, inferred from all their values.
+
+    One odd value widens a whole column, which is why the document load declares its types instead.
+    """
     return values.inferred_types(read_export_text(spark, open_data(spark, data).export_files()))
 
 
 def schema_violation_report(spark: SparkSession, data: Data) -> DataFrame:
-    """The rows of the customer extract that each field of each record schema would reject."""
+    """The rows of the customer extract that each field of each record schema would reject.
+
+    Run it before adopting a stricter schema, to see what enforcing it would cost.
+    """
     data = open_data(spark, data)
     return record_schemas.schema_violations(data.raw(), data.table("record_schemas"))
 
 
 def curated_quarantine(spark: SparkSession, data: Data) -> DataFrame:
-    """The stored quarantine of rows that the quality rules reject, with the reason."""
+    """The stored quarantine of rows that the quality rules reject, with the reason.
+
+    Keeping the raw values lets the source correct and deliver them again.
+    """
     raw = open_data(spark, data).raw()
     return records.curate_with_quarantine(Lake.scratch(spark), raw).read()
 
@@ -72,7 +90,11 @@ def curated_load_repaired(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def duplicate_customer_report(spark: SparkSession, data: Data) -> DataFrame:
-    """The customer ids that reach the curated table more than once."""
+    """The customer ids that reach the curated table more than once.
+
+    Loads keep repeats, so these ids weigh more than once in reports. One version means plain
+    copies.
+    """
     return records.duplicate_customers(open_data(spark, data).curated())
 
 
@@ -83,19 +105,28 @@ def customer_id_variants(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def cross_field_check(spark: SparkSession, data: Data) -> DataFrame:
-    """The curated customers whose services or charges contradict each other."""
+    """The curated customers whose services or charges contradict each other.
+
+    Each value is valid by itself, so no load rule catches these rows.
+    """
     return records.contradictions(open_data(spark, data).curated())
 
 
 def layer_count_reconcile(spark: SparkSession, data: Data) -> DataFrame:
-    """Where the source records of each contract end up once the four layers are loaded."""
+    """Where the source records of each contract end up once the four layers are loaded.
+
+    A contract that is not `balanced` has lost or gained rows that no rule accounts for.
+    """
     lake = Lake.scratch(spark)
     LakeRun(lake, open_data(spark, data).source_files()).start(until="functional")
     return reconcile.layer_balance(lake)
 
 
 def document_field_census(spark: SparkSession, data: Data) -> DataFrame:
-    """The fields and JSON types that occur in the document collection."""
+    """The fields and JSON types that occur in the document collection.
+
+    The collection enforces no schema, so this shows what its readers can really rely on.
+    """
     return documents.field_census(open_data(spark, data).table("churn_documents"))
 
 

@@ -21,7 +21,8 @@ PIPE_DIALECT = {"sep": "|", "nullValue": "\\N", **KEEP_PADDING}
 # The files that the library writes end their lines this way; a carriage return in them is data.
 LINE_FEED = "\n"
 
-PIPE_TEXT = Format("csv", {**PIPE_DIALECT, "lineSep": LINE_FEED})
+# Without a header line, a file's first value would lose a leading byte order mark.
+PIPE_TEXT = Format("csv", {**PIPE_DIALECT, "lineSep": LINE_FEED, "header": "true"})
 PARQUET = Format("parquet", {"compression": "snappy"})
 
 # Spark 4 ships this class, but only the optional spark-avro package gives it the short name.

@@ -27,7 +27,10 @@ def stream_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gold_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of features, with one row per valid update."""
+    """The log of features, with one row per valid update.
+
+    Replays add nothing, and rejected updates go to a quarantine beside the log.
+    """
     return FeatureLog(spark, _folder(spark)).run(_updates(spark, data_dir))
 
 
@@ -44,7 +47,10 @@ def stream_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_contract_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current customers and churned customers per contract."""
+    """Current customers and churned customers per contract.
+
+    When a customer's record changes, the earlier contribution is taken back.
+    """
     return ContractKpis(spark, _folder(spark)).run(_updates(spark, data_dir))
 
 
@@ -55,12 +61,18 @@ def stream_churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time updates and churn reports per day of change and contract."""
+    """On-time updates and churn reports per day of change and contract.
+
+    Updates that are undated or over a week late go to a side table, so a day's figures settle.
+    """
     return DailyChurn(spark, _folder(spark)).run(_updates(spark, data_dir))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replays, rule failures and late arrivals per day of arrival."""
+    """Replays, rule failures and late arrivals per day of arrival.
+
+    A jump in any of them points to trouble at the source before it shows in the reports.
+    """
     return QualityMonitor(spark, _folder(spark)).run(_updates(spark, data_dir))
 
 

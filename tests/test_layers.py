@@ -13,7 +13,7 @@ from churnlake.operators.curation import has_contract, to_curated
 from churnlake.plans import layers, queries
 from churnlake.plans.lake import Lake
 from churnlake.sources.delimited import TextFiles
-from tests.odd_data import ODD_CONTRACTS
+from tests.odd_data import HEADER_LINE, ODD_CONTRACTS
 from tests.support import (
     customer,
     data_files,
@@ -43,7 +43,7 @@ def test_each_layer_has_its_own_database_and_file_format(lake, tmp_path):
 
     root = tmp_path / "base" / "tester" / "datalake"
     (text,) = data_files(str(root / f"{lake.env}_workload" / "customers"))
-    assert text.read_text() == "|".join(MIXED[0]) + "\n"
+    assert text.read_text().splitlines() == [HEADER_LINE, "|".join(MIXED[0])]
     (avro,) = data_files(str(root / f"{lake.env}_landing" / "customers" / "contract=One year"))
     assert avro.read_bytes().startswith(b"Obj\x01") and b"snappy" in avro.read_bytes()
     for layer, name in (("curated", "customers"), ("functional", "master_churn")):
@@ -52,6 +52,11 @@ def test_each_layer_has_its_own_database_and_file_format(lake, tmp_path):
         assert lake.spark.table(f"{lake.env}_{layer}.{name}").count() == 1
 
 
+def test_a_byte_order_mark_in_the_first_value_is_data(lake, tmp_path):
+    marked = "\N{BYTE ORDER MARK}A"
+    assert rows_of(land(lake, tmp_path, [customer(marked)]).read(), "customerid") == [(marked,)]
+
+
 def test_a_reload_empties_the_raw_layers_but_keeps_what_the_later_ones_should(lake, tmp_path):
     land(lake, tmp_path, MIXED)
     layers.load_curated(lake)
@@ -73,6 +78,8 @@ def test_a_wrong_source_leaves_the_layer_alone(lake, tmp_path):
     land(lake, tmp_path, MIXED)
     with pytest.raises(AnalysisException):
         layers.load_workload(lake, TextFiles(str(tmp_path / "mistyped")))
+    with pytest.raises(LakeError, match="inside the workload layer"):
+        layers.load_workload(lake, TextFiles(lake.table("workload").location))
     with pytest.raises(LakeError, match="from itself"):
         layers.load_landing(lake, "landing")
     assert lake.table("workload").read().count() == lake.table("landing").read().count() == 3

@@ -110,6 +110,7 @@ def test_each_source_file_is_ingested_once(spark, lake, tmp_path):
         files = source_file(tmp_path / "arrivals" / f"{name}.data", records)
         job = SourceIngest(lake)
         forget_last_commit(job.folder)
+        spark.sql(f"DROP TABLE IF EXISTS {lake.table('landing').full_name}")
         landed = job.run(source_stream(spark, files))
     assert rows_of(landed, "contract") == [(None,)] * 2 + [("012",)] * 2 + [("One year",)] * 2
 
