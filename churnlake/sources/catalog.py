@@ -254,10 +254,12 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE {draft} ({definition.columns}) USING {_identifier(definition.source)} "
             f"OPTIONS ({_assignments(definition.options)}) "
-            f"LOCATION {_literal(definition.location)} "
+            f"LOCATION {_literal((self._database.definitions / self.name).path)} "
             f"TBLPROPERTIES ({_assignments({_STAMP: definition.stamp})}) "
             + (f"PARTITIONED BY ({keys})" if keys else "")
         )
+        # Created right on a stream's folder, the entry would lose its declared columns.
+        self.spark.sql(f"ALTER TABLE {draft} SET LOCATION {_literal(definition.location)}")
         if definition.adopted:
             partitions = (
                 f"PARTITION ({keys} = {_literal(partition_value(folder) or NULL_PARTITION)}) "
