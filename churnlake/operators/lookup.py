@@ -1,9 +1,10 @@
 """Joining a large, possibly skewed table to a table with one row per key."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions.numbers import total
@@ -13,6 +14,8 @@ from churnlake.session import shuffle_partitions
 BROADCAST_BYTES = 32 * 1024 * 1024
 # The most tasks that the rows of one hot key are spread over.
 MAX_SALTS = 1024
+# No key is spread so thinly that a task gets fewer of its rows than this.
+_LEAST_SHARE_ROWS = 32
 
 _SALT = "_salt"
 
@@ -22,18 +25,35 @@ class Lookup:
 
     It is measured before use. A small one is broadcast, so the large side is not shuffled at all.
     A larger one is joined by shuffle, with the hot keys of the other side salted. It is read more
-    than once, so it should be a stored or materialized table.
+    than once, so it should be a stored or materialized table. If it is joined to several parts of
+    one table, pass that as `skewed`, and its hot keys are looked for only once.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], skewed: DataFrame | None = None):
         self._rows = rows
         self._keys = list(keys)
+        self._skewed = skewed
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, to the lookup: inner, left, left_semi or left_anti."""
         if self._size <= BROADCAST_BYTES:
             return join_on(rows, F.broadcast(self._rows), self._keys, how)
-        return self._salted_join(rows, how)
+        if rows.isStreaming:
+            # The hot keys of a stream cannot be known beforehand.
+            return join_on(rows, self._rows, self._keys, how)
+        return self.join_by_shuffle(rows, how)
+
+    def join_by_shuffle(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Like `join`, for a lookup that grows with `rows` and so is not worth measuring."""
+        hot = hot_keys(rows, self._keys) if self._skewed is None else self._hot_in_skewed
+        if not hot:
+            return join_on(rows, self._rows.hint("merge"), self._keys, how)
+        salts = salt_count(hot, self._keys)
+        # The task number spreads even identical rows, and a retried task gets the same one.
+        salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+        every_salt = F.sequence(F.lit(0), salts - 1)
+        copies = self._rows.withColumn(_SALT, F.explode(every_salt)).hint("merge")
+        return join_on(salted, copies, [*self._keys, _SALT], how).drop(_SALT)
 
     @cached_property
     def _size(self) -> int:
@@ -44,18 +64,33 @@ class Lookup:
                 row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
         return self._rows.agg(total(row_bytes)).first()[0]
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-        digest = F.xxhash64(*self._keys)
-        # At most `salts` digests, among them that of every key with over 1/salts of the rows.
-        hot = rows.select(digest.alias("digest")).freqItems(["digest"], 1 / salts).first()[0]
-        is_hot = digest.isin(hot)
+    @cached_property
+    def _hot_in_skewed(self) -> dict[int, int]:
+        return hot_keys(self._skewed, self._keys)
 
-        # The task number spreads even identical rows, and a retried task gets the same one.
-        salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        copies = self._rows.withColumn(_SALT, F.explode(every_salt)).hint("merge")
-        return join_on(salted, copies, [*self._keys, _SALT], how).drop(_SALT)
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that has more than a share of the rows, and how many shares it has.
+
+    There are at most `MAX_SALTS` shares. One pass names the suspects and another counts them, and
+    neither shuffles the rows.
+    """
+    shares = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    digests = rows.select(F.xxhash64(*keys).alias("digest"))
+    suspects = digests.freqItems(["digest"], 1 / shares).first()[0]
+    if not suspects:
+        return {}
+    suspect = F.when(F.expr(f"digest IN ({', '.join(f'{n}L' for n in suspects)})"), digests.digest)
+    counts = dict(digests.groupBy(suspect.alias("suspect")).count().collect())
+    share = max(sum(counts.values()) / shares, _LEAST_SHARE_ROWS)
+    return {n: math.ceil(counts[n] / share) for n in suspects if counts.get(n, 0) > share}
+
+
+def salt_count(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
+    """Over how many tasks to spread a row's key, given the `hot_keys`."""
+    digests, shares = (F.lit(list(side)).cast("array<bigint>") for side in (hot, hot.values()))
+    listed = F.try_element_at(F.map_from_arrays(digests, shares), F.xxhash64(*keys))
+    return F.coalesce(listed, F.lit(1)).cast("int")
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,18 +26,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    parent = Location(spark, shared_folder(spark))
-    folder = OwnFolder.make(parent, f"churnlake-{purpose}-{uuid.uuid4().hex}")
-    folder.remove_at_exit()
-    return folder.qualified()
+    return _new_folder(spark, purpose).qualified()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and return that table, cutting their lineage."""
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored_in(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize`, whose tables are removed as soon as the block ends."""
+    folder = _new_folder(spark, "temporary")
+    try:
+        yield partial(_stored_in, folder.qualified())
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -46,3 +51,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    parent = Location(spark, shared_folder(spark))
+    folder = OwnFolder.make(parent, f"churnlake-{purpose}-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    return folder
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
