@@ -56,7 +56,7 @@ def connected_components(stars: DataFrame) -> DataFrame:
             )
         )
         above = Lookup(parents.select(F.col("node").alias("parent"), "root"), ["parent"])
-        hops = above.join(stars, "left")
+        hops = above.join_by_shuffle(stars, "left")
         unsettled = hops.where(F.col("root").isNotNull()).select("node")
         if unsettled.union(parents.where("has_several").select("node")).isEmpty():
             return parents.select("node", "root")
@@ -79,7 +79,8 @@ def first_of_groups(classes: DataFrame, stars: DataFrame) -> DataFrame:
         .where(F.col("rows") > 1)
         .drop("rows")
     )
-    return materialize(Lookup(firsts, ["root"]).join(rooted.select("node", "root")).drop("root"))
+    grouped = Lookup(firsts, ["root"]).join_by_shuffle(rooted.select("node", "root"))
+    return materialize(grouped.drop("root"))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

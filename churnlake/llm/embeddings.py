@@ -53,7 +53,7 @@ def embedding_groups(
     component = F.coalesce("first.id", "id")
     return (
         Lookup(linked, ["digest"])
-        .join(rows.drop("unit"), "left")
+        .join_by_shuffle(rows.drop("unit"), "left")
         .select(
             F.col("id").alias(id_column),
             F.zeroifnull("n_links").alias("n_links"),

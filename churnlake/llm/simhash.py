@@ -87,7 +87,7 @@ def simhash_groups(
     no group unless the group has no other. Other columns are ignored.
     """
     prints = _fingerprinted(docs, settings, id_column, text_column)
-    grouped = _groups(prints, settings).join(prints, "left")
+    grouped = _groups(prints, settings).join_by_shuffle(prints, "left")
     return grouped.select(
         F.col("id").alias(id_column),
         "fingerprint",
@@ -106,7 +106,7 @@ def drop_near_duplicates(
     Of rows that agree in both id and text, one stays.
     """
     prints = _fingerprinted(docs, settings, id_column, text_column)
-    grouped = _groups(prints, settings).join(prints)
+    grouped = _groups(prints, settings).join_by_shuffle(prints)
     is_first = (id_order(*DOCUMENT_KEY) == F.col("first")).alias("is_first")
     surplus = materialize(
         grouped.groupBy(*DOCUMENT_KEY, is_first)
@@ -114,7 +114,7 @@ def drop_near_duplicates(
         .where(~F.col("is_first") | (F.col("count") > 1))
     )
     rows = packed(docs, *document_key(id_column, text_column))
-    kept = Lookup(surplus.select(*DOCUMENT_KEY), DOCUMENT_KEY).join(rows, "left_anti")
+    kept = Lookup(surplus.select(*DOCUMENT_KEY), DOCUMENT_KEY).join_by_shuffle(rows, "left_anti")
     repeated_firsts = surplus.where("is_first").select(*DOCUMENT_KEY)
     if not repeated_firsts.isEmpty():
         repeated = Lookup(repeated_firsts, DOCUMENT_KEY).join(rows, "left_semi")

@@ -71,8 +71,9 @@ def archive_pages(
         F.unhex(content).alias("content"),
         as_urn.alias("record_id"),
     )
+    digests = materialize(rows.withColumn("bytes", F.length("payload")).drop("url", "payload"))
     originals = materialize(
-        rows.where(F.length("payload") >= min_revisit_bytes)
+        digests.where(F.col("bytes") >= min_revisit_bytes)
         .groupBy("content")
         .agg(F.max(F.struct("page_id", "record_id")).alias("last"), F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") > 1)
@@ -93,7 +94,7 @@ def archive_pages(
         "http_headers": F.concat(F.lit(_HTTP_HEADERS), F.length("payload").cast("string")),
         "payload": F.when(~is_revisit, F.col("payload")),
     }
-    paired = Lookup(originals, ["content"]).join(rows, "left")
+    paired = Lookup(originals, ["content"], skewed=digests).join_by_shuffle(rows, "left")
     write_warc(paired.select(*(value.alias(name) for name, value in fields.items())), folder)
 
 
@@ -131,7 +132,7 @@ def page_index(spark: SparkSession, folder: str) -> DataFrame:
         .distinct()
         .join(revisits.select("record_id").distinct(), "record_id")
     )
-    resolved = Lookup(revisited, ["record_id"]).join(revisits, "left")
+    resolved = Lookup(revisited, ["record_id"]).join_by_shuffle(revisits, "left")
     is_intact = F.col("stated_digest") == F.concat(F.lit("sha1:"), "payload_digest")
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id",
