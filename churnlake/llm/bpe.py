@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -19,13 +19,20 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from churnlake.llm.arrays import by_portion, list_array, offsets_of
+from pyspark.sql.types import StructType
+
+from churnlake.llm.arrays import (
+    binary_array,
+    by_portion,
+    list_array,
+    list_parts,
+    text_portions,
+)
 from churnlake.llm.columns import packed, text_of, unpacked
 from churnlake.llm.vocabulary import Vocabulary, is_deterministic_bpe
 
 # Texts are encoded so many bytes at a time; the more, the fewer words are encoded repeatedly.
-_PORTION_BYTES = 24 << 20
+_PORTION_BYTES = 4 << 20
 # In BPE, neighbouring tokens alone decide whether a sequence is the right one, so a single agreeing
 # token would do. The margin also covers what splitting patterns and special tokens look at.
 _AGREEING_TOKENS = 16
@@ -47,24 +54,47 @@ class BytePairCodec:
         return cls(spark.sparkContext.broadcast(definition))
 
     def encode(
-        self, docs: DataFrame, text_column: str = "text", leaf_chars: int = 32_768
+        self,
+        docs: DataFrame,
+        text_column: str = "text",
+        leaf_chars: int = 32_768,
+        as_bytes: bool = False,
+        with_decoded: bool = False,
     ) -> DataFrame:
         """Each row with `token_ids` in place of its text; no special tokens are added.
 
+        The ids are an array or, `as_bytes`, little-endian unsigned 32-bit integers. `with_decoded`
+        adds what `decode` gives for them as `decoded`, without a second trip through Python.
+
         A null text is empty and gives no ids, and invalid UTF-8 counts as U+FFFD. Repeated rows
-        stay. Only texts of more than `leaf_chars` characters are shuffled; their other columns
-        must be of types that can be grouped by.
+        stay. Only texts of more than `leaf_chars` characters are shuffled; the other columns must
+        be of types that can be grouped by.
         """
         if leaf_chars < 1:
             raise ValueError("leaf_chars must be positive")
-        text = _valid_text(text_column)
-        rows = packed(docs, text.alias("text")).withColumn(
+        rows = packed(docs, _valid_text(text_column).alias("text")).withColumn(
             "row", F.col("row").withField(text_column, F.lit(""))
         )
+        outputs = StructType.fromDDL(
+            f"token_ids {'binary' if as_bytes else 'array<int>'}" + ", decoded string" * with_decoded
+        )
+        definition = self.definition
+
+        def encoded(inputs: DataFrame, ids_of: Callable) -> DataFrame:
+            def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for vocabulary, batch in _with_vocabulary(definition, batches):
+                    for portion, ids in ids_of(vocabulary, batch[1]):
+                        columns = [batch["row"][portion], _as_bytes(ids) if as_bytes else ids]
+                        columns += [vocabulary.decode(ids)] if with_decoded else []
+                        yield pa.record_batch(columns, names=["row", *outputs.names])
+
+            return inputs.mapInArrow(encode_batches, StructType([rows.schema["row"], *outputs]))
+
         is_long = F.length("text") > leaf_chars
-        short = rows.where(~is_long).select("row", self._leaf_ids(F.col("text")).alias("ids"))
-        encoded = short.unionByName(self._encode_by_halves(rows.where(is_long), leaf_chars))
-        return unpacked(encoded, {"token_ids": F.col("ids")}).drop(text_column)
+        short = encoded(rows.where(~is_long), _ids_of_texts)
+        long = encoded(self._encoded_leaves(rows.where(is_long), leaf_chars), _ids_of_leaves)
+        added = {name: F.col(name) for name in outputs.names}
+        return unpacked(short.unionByName(long), added).drop(text_column)
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, special tokens included.
@@ -91,17 +121,8 @@ class BytePairCodec:
 
         return bpe_count(_valid_text(text_column))
 
-    def _leaf_ids(self, text: Column) -> Column:
-        definition = self.definition
-
-        @F.arrow_udf("array<int>")
-        def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for vocabulary, texts in _with_vocabulary(definition, batches):
-                yield by_portion(texts, vocabulary.encode, _PORTION_BYTES)
-
-        return bpe_encode(text)
-
-    def _encode_by_halves(self, rows: DataFrame, leaf_chars: int) -> DataFrame:
+    def _encoded_leaves(self, rows: DataFrame, leaf_chars: int) -> DataFrame:
+        """Each row with the `leaves` of its text in order, encoded by whichever task got them."""
         definition = self.definition
 
         @F.arrow_udf("array<string>")
@@ -110,10 +131,9 @@ class BytePairCodec:
             return pa.array(leaves, pa.list_(pa.string()))
 
         @F.arrow_udf("array<int>")
-        def bpe_concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for vocabulary, documents in _with_vocabulary(definition, batches):
-                ids = [concatenate(vocabulary, _leaves_of(row.values)).ids for row in documents]
-                yield list_array(offsets_of([len(part) for part in ids]), np.concatenate(ids))
+        def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for vocabulary, texts in _with_vocabulary(definition, batches):
+                yield by_portion(texts, vocabulary.encode, _PORTION_BYTES)
 
         document = ["row", "digest"]
         leaves = rows.select(
@@ -122,13 +142,12 @@ class BytePairCodec:
         # This shuffle spreads each document's leaves, and folds those of repeated rows into one.
         spread = leaves.groupBy(*document, "place", "text").agg(F.count(F.lit(1)).alias("copies"))
         gathered = (
-            spread.withColumn("ids", self._leaf_ids(F.col("text")))
+            spread.withColumn("ids", bpe_encode("text"))
             .groupBy(*document, "copies")
             .agg(F.sort_array(F.collect_list(F.struct("place", "text", "ids"))).alias("leaves"))
         )
-        joined = gathered.select("row", "copies", bpe_concatenate("leaves").alias("ids"))
         copy = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-        return joined.select("row", "ids", copy).drop("copy")
+        return gathered.select("row", "leaves", copy).drop("copy")
 
 
 @dataclass(frozen=True)
@@ -205,8 +224,21 @@ def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:
     return int(np.argmax(np.append(first[:length] != second[:length], True)))
 
 
-def _leaves_of(leaves: pa.StructArray) -> list[Encoded]:
-    return [Encoded(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in leaves]
+def _ids_of_texts(vocabulary: Vocabulary, texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+    for portion in text_portions(texts, _PORTION_BYTES):
+        yield portion, vocabulary.encode(texts[portion])
+
+
+def _ids_of_leaves(vocabulary: Vocabulary, rows: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+    for number, row in enumerate(rows):
+        leaves = [Encoded(leaf["text"].as_py(), leaf["ids"].values.to_numpy()) for leaf in row]
+        ids = concatenate(vocabulary, leaves).ids
+        yield slice(number, number + 1), list_array([0, len(ids)], ids)
+
+
+def _as_bytes(ids: pa.ListArray) -> pa.Array:
+    offsets, values = list_parts(ids)
+    return binary_array(4 * offsets, values.to_numpy().astype("<u4")).cast(pa.binary())
 
 
 def _with_vocabulary(

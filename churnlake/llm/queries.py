@@ -4,13 +4,9 @@ The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_
 `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
 """
 
-import hashlib
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm.arrays import list_parts
 from churnlake.llm.bpe import BytePairCodec
 from churnlake.llm.columns import text_of, words_of
 from churnlake.llm.embeddings import embedding_groups
@@ -103,25 +99,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
-    """The documents as `token_ids`, with `n_tokens`, `ids_sha256` and `decoded_sha256`."""
-    codec, ids = BytePairCodec.load(docs.sparkSession, TOKENIZER), F.col("token_ids")
-    return codec.encode(docs).withColumns(
-        {
-            "n_tokens": F.size(ids).cast("bigint"),
-            "ids_sha256": _ids_digest(ids),
-            "decoded_sha256": F.sha2(codec.decode(ids), 256),
-        }
-    )
-
-
-def _ids_digest(ids: Column) -> Column:
-    """The SHA-256 of the ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        offsets, values = list_parts(lists)
-        values = values.to_numpy().astype("<u4")
-        parts = (values[start:end] for start, end in zip(offsets, offsets[1:]))
-        return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
-
-    return ids_sha256(ids)
+    """The documents as 32-bit `token_ids`, with `n_tokens`, `ids_sha256` and `decoded_sha256`."""
+    codec = BytePairCodec.load(docs.sparkSession, TOKENIZER)
+    digests = {
+        "n_tokens": (F.length("token_ids") / 4).cast("bigint"),
+        "ids_sha256": F.sha2("token_ids", 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    return codec.encode(docs, as_bytes=True, with_decoded=True).withColumns(digests).drop("decoded")

@@ -1,7 +1,13 @@
-"""A `tokenizers` BPE file, applied to whole arrays of texts inside a task."""
+"""A `tokenizers` BPE file, applied to whole arrays of texts inside a task.
+
+Texts are cut into words, and each different word is encoded once. Plain Latin words are merged in
+bulk, which is several times faster than the library; all others go through it. Both shortcuts are
+first tried against the library, and are left out for a tokenizer that they do not suit.
+"""
 
 import json
 import os
+import string
 from functools import cached_property
 
 import numpy as np
@@ -19,11 +25,15 @@ from churnlake.llm.arrays import (
     run_sums,
     text_portions,
 )
+from churnlake.llm.merges import Merges
 
 # The first UTF-8 bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # Mixed spacing, on which a tokenizer shows whether its tokens depend on neighbouring words.
-_SPACING_PROBE = "It's  of the\n\nend .\n \tA 12 345 ?!\r\n\r\nx    'll  y  z\n"
+_SPACING_PROBE = "It's  of the\n\nend .\n \tA 12 345 ?!\r\n\r\nx    'll  y  z\nso, e.g. a-b (c) d/2"
+# The letters of ASCII and Latin-1.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^ ?[{_PLAIN_LETTERS}]{{1,24}}$"
 # The library takes some hundred bytes of memory per token, so it is given little at a time.
 _LIBRARY_BYTES = 1 << 18
 
@@ -34,20 +44,21 @@ class Vocabulary:
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. Each different word is passed to the tokenizer only once."""
+        """The token ids of each text."""
         offsets, words = self._words(texts)
-        ids = self._encode_each(words.dictionary).take(words.indices)
+        ids = self._encode_words(words.dictionary).take(words.indices)
         return list_array(ids.offsets.to_numpy()[offsets], ids.values)
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
         offsets, words = self._words(texts)
-        lengths = pc.list_value_length(self._encode_each(words.dictionary))
+        lengths = pc.list_value_length(self._encode_words(words.dictionary))
         return pa.array(run_sums(lengths.take(words.indices).to_numpy(), offsets))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -59,7 +70,8 @@ class Vocabulary:
     def _decode_each(self, ids: pa.ListArray) -> pa.Array:
         offsets, values = list_parts(ids)
         values = values.fill_null(-1).to_numpy()
-        tokens = self._tokens.take(pa.array(values, mask=(values < 0) | (values >= len(self._tokens))))
+        is_unknown = (values < 0) | (values >= len(self._tokens))
+        tokens = self._tokens.take(pa.array(values, mask=is_unknown))
         if tokens.null_count:
             known = tokens.is_valid().to_numpy(zero_copy_only=False)
             offsets = np.concatenate([[0], np.cumsum(known)])[offsets]
@@ -78,7 +90,7 @@ class Vocabulary:
         """Pieces that can be encoded on their own, and the offset of each text's first piece."""
         if not self._encodes_words_apart:
             return np.arange(len(texts) + 1), texts.dictionary_encode()
-        offsets, words = _spaced_words(texts)
+        offsets, words = _cut_words(texts, self._special_tokens)
         return offsets, words.dictionary_encode()
 
     @cached_property
@@ -88,10 +100,57 @@ class Vocabulary:
             if token.lstrip or token.rstrip or len(token.content.split()) != 1:
                 return False
         probe = pa.array([_SPACING_PROBE])
-        apart = self._encode_each(_spaced_words(probe)[1]).flatten()
+        apart = self._encode_each(_cut_words(probe, self._special_tokens)[1]).flatten()
         splits = self._tokenizer.pre_tokenizer is not None
         return splits and apart.equals(self._encode_each(probe).flatten())
 
+    @cached_property
+    def _special_tokens(self) -> list[bytes]:
+        return [str(token).encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_worth_it = len(words) > 1_000 and self._encodes_words_apart and self._merges_in_bulk
+        return self._encode_in_bulk(words) if is_worth_it else self._encode_each(words)
+
+    @cached_property
+    def _merges_in_bulk(self) -> bool:
+        model = self._tokenizer.model
+        if model.ignore_merges or model.continuing_subword_prefix or self._byte_ids is None:
+            return False
+        forms = [" {0}", "{0}", " Th{0}ring", "\n{0}{0}{0}", "ma{0}"]
+        probe = pa.array([form.format(letter) for form in forms for letter in _PLAIN_LETTERS])
+        return self._encode_in_bulk(probe).equals(self._encode_each(probe))
+
+    def _encode_in_bulk(self, words: pa.Array) -> pa.ListArray:
+        space, capital, small = self._encode_each(pa.array([" \n", "A", "a"])).to_pylist()
+        words = words.cast(pa.large_string())
+        spelled = words if space else pc.ascii_ltrim_whitespace(words)
+        is_plain = pc.match_substring_regex(spelled, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = spelled.filter(is_plain)
+        offsets, data = binary_parts(pc.utf8_lower(plain) if capital == small else plain)
+        inner_ids, last_ids = self._byte_ids
+        symbols, lasts = inner_ids.take(data), offsets[1:] - 1
+        symbols[lasts] = last_ids[data[lasts]]
+        both = [self._encode_each(words.filter(~is_plain)), self._merges.apply(offsets, symbols)]
+        places = np.where(is_plain, len(both[0]) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(both).take(places)
+
+    @cached_property
+    def _merges(self) -> Merges:
+        model = json.loads(self._definition)["model"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        return Merges(model["vocab"], pairs)
+
+    @cached_property
+    def _byte_ids(self) -> np.ndarray | None:
+        """The id of each byte within a word and at its end, if this is a byte-level vocabulary."""
+        # Such a vocabulary spells a visible byte as itself, and the others from U+0100 on.
+        hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+        names = [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+        suffixes = ("", self._tokenizer.model.end_of_word_suffix or "")
+        ids = [[self._tokenizer.token_to_id(name + end) for name in names] for end in suffixes]
+        return None if None in ids[0] + ids[1] else np.array(ids, np.int32)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for rows in text_portions(texts, _LIBRARY_BYTES):
@@ -106,13 +165,20 @@ def is_deterministic_bpe(definition: str) -> bool:
     return "merges" in model and not model.get("dropout")
 
 
-def _spaced_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Cut the texts before each ASCII space that is surely the last white space before a word."""
+def _cut_words(texts: pa.Array, special_tokens: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """Cut before the last white space ahead of a word, and between a letter and punctuation.
+
+    No cut is made that could lie in a special token or in the white space before one.
+    """
     bounds, data = binary_parts(texts)
-    begins_word = np.arange(256) > 0x20
-    begins_word[list(_WIDE_SPACE_LEADS)] = False
+    marks = set(string.punctuation.encode()).difference(*special_tokens)
+    begins_word = data > 0x20
+    for lead in {*_WIDE_SPACE_LEADS, *(token[0] for token in special_tokens)}:
+        begins_word &= data != lead
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: len(data[1:])] = is_space(data[:-1]) & begins_word[data[1:]]
-    is_cut[bounds] = True
+    is_cut[: len(data[1:])] = is_space(data[:-1]) & begins_word[1:]
+    is_letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    after_letter = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & begins_word[1:]) + 1
+    is_cut[after_letter[np.isin(data[after_letter], list(marks))]] = is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return np.searchsorted(cuts, bounds), binary_array(cuts, data)

@@ -56,6 +56,17 @@ def test_concatenated_halves_equal_one_encoding(name, runs, leaf_chars):
     assert ids_by_halves(name, text, leaf_chars) == plain_ids(name, text)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_merged_in_bulk_equal_the_library(name):
+    dice, pieces = random.Random(0), [*FRAGMENTS, *"aaeeinnorstTÉßÿ×.,-", *[" "] * 8, "ing", "ll"]
+    texts = ["".join(dice.choices(pieces, k=400)) for _ in range(200)]
+    texts += [prose(0, 3_000, language) for language in corpus.SYLLABLES]
+    texts += [" ".join(unit * times for unit in ("a", "ab", "é") for times in range(1, 30))]
+    assert vocabulary(name)._merges_in_bulk
+    found = vocabulary(name).encode(pa.array(texts)).to_pylist()
+    assert found == [plain_ids(name, text) for text in texts]
+
+
 def test_a_join_in_prose_needs_only_a_small_window(monkeypatch):
     words, text, encoded = vocabulary(FILES[0]), prose(0, 3_000), []
     encode = words.encode
