@@ -1,4 +1,4 @@
-"""The shape of a pipe-delimited line, which the permissive CSV reader does not report."""
+"""The fields of a delimited line, however many there are, and whether it is well formed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _FIELD = rf'(?:{_QUOTED}|[^|"]*+)'
 _WELL_QUOTED_LINE = rf"(?s)\A{_FIELD}(?:\|{_FIELD})*+\z"
-_NEXT_FIELD = rf"(?s)\G({_QUOTED}|[^|]*+)\|"
 
 
 def has_bad_quotes(line: Column) -> Column:
@@ -15,9 +14,30 @@ def has_bad_quotes(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(_WELL_QUOTED_LINE)
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, each still in its quotes; a pipe inside quotes separates nothing."""
-    return F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(_NEXT_FIELD))
+def split_fields(line: Column, separator: str = "|") -> Column:
+    """The line's fields, each still in its quotes; a separator inside quotes separates nothing."""
+    next_field = rf"(?s)\G({_QUOTED}|[^{separator}]*+)\{separator}"
+    return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(next_field))
+
+
+def field_values(line: Column, separator: str, count: int, null_text: str) -> Column:
+    """The values of the first `count` fields.
+
+    A field loses its quotes, inside which a backslash escapes a quote or a backslash. It is null if
+    it is empty without quotes, or is `null_text` with or without them.
+    """
+
+    def plain(field: Column) -> Column:
+        return F.when(~field.isin("", null_text), field)
+
+    def unquoted(field: Column) -> Column:
+        inside = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
+        is_quoted = field.startswith('"') & field.rlike(rf"(?s)\A{_QUOTED}\z")
+        return F.when(is_quoted, F.when(inside != null_text, inside)).otherwise(plain(field))
+
+    without_quotes = F.transform(F.split(line, "\\" + separator, count + 1), plain)
+    with_quotes = F.transform(F.slice(split_fields(line, separator), 1, count), unquoted)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.slice(without_quotes, 1, count))
 
 
 def field_count(line: Column) -> Column:

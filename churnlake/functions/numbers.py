@@ -12,6 +12,8 @@ _DECIMAL = (
     r"\A\s*+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[dDfF]?"
     r"|(?i:[+-]?inf(?:inity)?|nan))\s*+\z"
 )
+# The types that a text column may be given, each wider than the one before.
+INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
 def to_int(text: Column, kind: DataType | str = "int") -> Column:
@@ -39,6 +41,17 @@ def read_as(text: Column, kind: DataType) -> Column:
     return text.try_cast(kind)
 
 
+def narrowest_type(text: Column) -> Column:
+    """An aggregate: the first of `INFERRED_TYPES` to fit every value; string without values."""
+    whole = F.when(text.rlike(r"\A[+-]?[0-9]++\z"), text.try_cast("bigint"))
+    position = F.coalesce(
+        (~whole.between(-(2**31), 2**31 - 1)).cast("int"),
+        F.when(to_double(text).isNotNull(), INFERRED_TYPES.index("double")),
+        F.when(text.isNotNull(), INFERRED_TYPES.index("string")),
+    )
+    return F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), F.max(position)), F.lit("string"))
+
+
 def is_finite(number: Column) -> Column:
     """Whether the number is neither NaN nor infinite; null for null."""
     # Spark orders NaN above infinity, so one comparison excludes both.

@@ -3,14 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.functions.numbers import is_finite, to_double, to_int, total
+from churnlake.functions.numbers import is_finite, narrowest_type, to_int, total
 from churnlake.functions.text import is_blank, loosely
 from churnlake.operators.curation import FLAGS, NUMBER_READERS, passes_rules
 from churnlake.schemas import USUAL_VALUES
 
-# The types that a text column can be inferred to have, from narrowest to widest.
-_INFERRED_TYPES = ("int", "bigint", "double", "string")
-
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per text column: nulls, blanks, exact distinct count, longest and most frequent value."""
@@ -86,23 +83,10 @@ def inferred_types(text_rows: DataFrame) -> DataFrame:
         F.struct(
             F.lit(position).alias("column_no"),
             F.lit(name).alias("column_name"),
-            F.coalesce(
-                F.get(F.lit(list(_INFERRED_TYPES)), F.max(_narrowest_type(F.col(name)))),
-                F.lit("string"),
-            ).alias("inferred_type"),
+            narrowest_type(F.col(name)).alias("inferred_type"),
             F.count(name).alias("value_count"),
             (F.count("*") - F.count(name)).alias("null_count"),
         )
         for position, name in enumerate(text_rows.columns, start=1)
     ]
     return text_rows.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
-
-
-def _narrowest_type(text: Column) -> Column:
-    """The position in `_INFERRED_TYPES` of the first type that fits; null for null."""
-    whole = F.when(text.rlike(r"\A[+-]?[0-9]++\z"), text.try_cast("bigint"))
-    return F.coalesce(
-        (~whole.between(-(2**31), 2**31 - 1)).cast("int"),
-        F.when(to_double(text).isNotNull(), _INFERRED_TYPES.index("double")),
-        F.when(text.isNotNull(), _INFERRED_TYPES.index("string")),
-    )

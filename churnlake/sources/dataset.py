@@ -8,7 +8,7 @@ from churnlake.operators.curation import to_curated, to_gold
 from churnlake.schemas import SOURCE_COLUMNS, UPDATE_SCHEMA, text_schema
 from churnlake.sources.delimited import TextFiles
 from churnlake.sources.document_store import JsonFolderStore
-from churnlake.sources.line_archive import unpack_export, unpack_source
+from churnlake.sources.line_archive import unpack
 from churnlake.sources.scratch import scratch_folder
 
 _LINES = "file_id bigint, line_no bigint, line_text string"
@@ -53,12 +53,12 @@ class Dataset(ABC):
     def source_files(self) -> TextFiles:
         """The archived customer files, unpacked into a scratch folder."""
         folder = f"{scratch_folder(self.spark, 'source')}/files"
-        return unpack_source(self.table("source_lines"), folder)
+        return unpack(self.table("source_lines"), folder)
 
     def export_files(self) -> TextFiles:
         """The archived CSV exports, unpacked into a scratch folder."""
         folder = f"{scratch_folder(self.spark, 'export')}/files"
-        return unpack_export(self.table("export_lines"), folder)
+        return unpack(self.table("export_lines"), folder)
 
     def copy_of_collection(self) -> JsonFolderStore:
         """The document collection, copied into a scratch folder where a job may change it."""

@@ -1,47 +1,90 @@
 """The two text forms of customer data: pipe-delimited source files and the CSV export."""
 
+import csv
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType
 
 from churnlake.errors import LakeError
-from churnlake.functions.numbers import read_as
-from churnlake.functions.text import empty_to_null, one_line, strip
-from churnlake.schemas import (
-    GOLD_COLUMNS,
-    GOLD_TYPES,
-    SOURCE_HEADER,
-    SOURCE_SCHEMA,
-    text_schema,
-)
+from churnlake.functions.delimited import field_values
+from churnlake.functions.evaluation import computed_once
+from churnlake.functions.numbers import narrowest_type, read_as
+from churnlake.functions.text import empty_to_null, is_blank, one_line, strip
+from churnlake.schemas import GOLD_COLUMNS, GOLD_TYPES, SOURCE_HEADER, SOURCE_SCHEMA, text_schema
 from churnlake.sources.formats import KEEP_PADDING, LINE_FEED, PIPE_DIALECT
 from churnlake.sources.storage import Location
 
-EXPORT_TEXT_SCHEMA = text_schema(GOLD_COLUMNS)
+EXPORT_DIALECT = {"sep": ",", "nullValue": "", **KEEP_PADDING}
+# An export leaves a file of this name beside its own if any of its values holds a line break.
+_MULTI_LINE_MARKER = "_MULTI_LINE"
 
 
 @dataclass(frozen=True)
 class TextFiles:
-    """A file, folder or glob of text files that each start with a header line.
+    """A file, a glob, or the files anywhere under a folder. Line 1 of each is its header.
 
     Unless `line_end` is given, a line may end in LF, CRLF or CR. With `multi_line`, a quoted value
-    may span lines, but then a file cannot be split among tasks.
+    of an export may span lines, but then a file cannot be split among tasks.
     """
 
     path: str
     line_end: str | None = None
     multi_line: bool = False
 
-    @property
-    def options(self) -> dict[str, str | bool]:
-        line_end = {"lineSep": self.line_end} if self.line_end else {}
-        return {"header": True, "multiLine": self.multi_line, **line_end}
+    def spans_lines(self, spark: SparkSession) -> bool:
+        """Whether the caller, or the export that wrote the files, says that values span lines."""
+        return self.multi_line or _is_marked_multi_line(Location(spark, self.path))
+
+
+def file_lines(reader: DataFrameReader | DataStreamReader, files: TextFiles) -> DataFrame:
+    """Each line as `source_file`, `line_text` and `is_header`, in a batch or a stream.
+
+    Spark's CSV reader takes the first line that is not blank for the header. Here it is line 1: the
+    first that a task reads from the start of a file. Only a number per line goes through Python to
+    find that, and files are split among tasks as usual.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        numbers = np.zeros(1, np.int64)
+        for batch in batches:
+            numbers = np.concatenate([numbers[-1:], batch.to_numpy()])
+            yield pa.array(numbers[1:] != numbers[:-1])
+
+    path, opens_file = F.col("_metadata.file_path"), F.col("_metadata.file_block_start") == 0
+    split = F.when(opens_file, F.xxhash64(path).bitwiseOR(1)).otherwise(0)
+    return reader.text(files.path, lineSep=files.line_end, recursiveFileLookup=True).select(
+        path.alias("source_file"),
+        F.col("value").alias("line_text"),
+        (differs_from_previous.asNondeterministic()(split) & opens_file).alias("is_header"),
+    )
+
+
+def split_lines(
+    lines: DataFrame, names: Sequence[str], dialect: dict[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The columns to `keep` and the fields of each line that is neither a header nor blank.
+
+    Fields fill the named text columns by position. Missing ones are null, and extra ones dropped.
+    """
+    text = F.col("line_text")
+    values = field_values(text, dialect["sep"], len(names), dialect["nullValue"])
+    return (
+        lines.where(~F.col("is_header") & ~is_blank(text))
+        .select(*keep, computed_once(values).alias("values"))
+        .select(*keep, *(F.get("values", place).alias(name) for place, name in enumerate(names)))
+    )
 
 
 def read_source(spark: SparkSession, files: TextFiles) -> DataFrame:
-    """Customer files as 21 text columns, filled by position; short lines are padded with null."""
-    return spark.read.options(**files.options, **PIPE_DIALECT).csv(files.path, SOURCE_SCHEMA)
+    """Customer files as 21 text columns, with a row for every line but the first and blank ones."""
+    return split_lines(file_lines(spark.read, files), SOURCE_SCHEMA.names, PIPE_DIALECT)
 
 
 def write_source(rows: DataFrame, folder: str) -> TextFiles:
@@ -54,9 +97,15 @@ def write_source(rows: DataFrame, folder: str) -> TextFiles:
     return _replace_files(records, folder, PIPE_DIALECT)
 
 
-def read_export_text(spark: SparkSession, files: TextFiles) -> DataFrame:
-    """Exported feature files as ten text columns; an empty field, quoted or not, is null."""
-    return spark.read.options(**files.options).csv(files.path, EXPORT_TEXT_SCHEMA)
+def read_export_text(
+    spark: SparkSession, files: TextFiles, names: Sequence[str] = GOLD_COLUMNS
+) -> DataFrame:
+    """Exported files as text columns; an empty field, quoted or not, is null."""
+    if not files.spans_lines(spark):
+        return split_lines(file_lines(spark.read, files), names, EXPORT_DIALECT)
+    line_end = files.line_end if files.multi_line else LINE_FEED
+    reader = spark.read.options(**EXPORT_DIALECT, header=True, multiLine=True)
+    return reader.csv(files.path, text_schema(names), lineSep=line_end)
 
 
 def read_export(spark: SparkSession, files: TextFiles) -> DataFrame:
@@ -64,9 +113,18 @@ def read_export(spark: SparkSession, files: TextFiles) -> DataFrame:
     return type_export(read_export_text(spark, files))
 
 
-def read_inferred(spark: SparkSession, files: TextFiles) -> DataFrame:
-    """The export of any table, with names from the header and types from an extra pass."""
-    return spark.read.options(**files.options, inferSchema=True).csv(files.path)
+def read_inferred(
+    spark: SparkSession, files: TextFiles, names: Sequence[str] | None = None
+) -> DataFrame:
+    """The export of any table, each column in the narrowest type that an extra pass finds to fit.
+
+    Unless they are given, the names are those of the most common header.
+    """
+    names = names or _header_names(spark, files)
+    texts = read_export_text(spark, files, [f"_{place}" for place in range(len(names))])
+    columns = [F.col(name) for name in texts.columns]
+    kinds = map(DataType.fromDDL, texts.agg(*map(narrowest_type, columns)).first())
+    return texts.select(*map(read_as, columns, kinds)).toDF(*names)
 
 
 def type_export(text_rows: DataFrame) -> DataFrame:
@@ -86,19 +144,43 @@ def write_export(rows: DataFrame, folder: str, file_count: int | None = 1) -> Te
     """Write rows as comma-separated files with a header.
 
     One task writes each file. For a large table pass None, which writes a file per input split
-    and needs no shuffle.
+    and needs no shuffle. If a value holds a line break, the folder is marked so that loads allow
+    for it.
     """
     rows = as_exported(rows)
     if file_count is not None:
         rows = rows.coalesce(file_count) if file_count == 1 else rows.repartition(file_count)
-    return _replace_files(rows, folder, KEEP_PADDING)
+    return write_export_unchanged(rows, folder)
+
+
+def write_export_unchanged(rows: DataFrame, folder: str) -> TextFiles:
+    """Like `write_export` with a file per input split, but text keeps its padding."""
+    texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    has_break, found = texts.contains("\n") | texts.contains("\r"), Observation()
+    files = _replace_files(rows.observe(found, F.count_if(has_break)), folder, KEEP_PADDING)
+    if any(found.get.values()):
+        (Location(rows.sparkSession, folder) / _MULTI_LINE_MARKER).create()
+    return files
 
 
 def _replace_files(rows: DataFrame, folder: str, dialect: dict[str, str]) -> TextFiles:
     """Write over an earlier export, but never over a folder that holds anything else."""
     target = Location(rows.sparkSession, folder)
-    if target.count() != target.count("{part-*.csv,_SUCCESS,_temporary,.*.crc}"):
+    own_files = f"{{part-*.csv,_SUCCESS,_temporary,.*.crc,{_MULTI_LINE_MARKER}}}"
+    if target.count() != target.count(own_files):
         raise LakeError(f"{folder} holds files that are not from an earlier export")
-    files = TextFiles(folder, LINE_FEED)
-    rows.write.options(**files.options, **dialect).csv(folder, mode="overwrite")
-    return files
+    rows.write.options(**dialect, header=True, lineSep=LINE_FEED).csv(folder, mode="overwrite")
+    return TextFiles(folder, LINE_FEED)
+
+
+def _is_marked_multi_line(files: Location) -> bool:
+    return any((folder / _MULTI_LINE_MARKER).exists() for folder in (files, files.parent))
+
+
+def _header_names(spark: SparkSession, files: TextFiles) -> list[str]:
+    text = F.col("line_text")
+    headers = file_lines(spark.read, files).where(F.col("is_header") & ~is_blank(text))
+    header = headers.agg(F.mode(text, True)).first()[0]
+    if header is None:
+        raise LakeError(f"no file in {files.path} has a header")
+    return next(csv.reader([header], escapechar="\\"))

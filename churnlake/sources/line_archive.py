@@ -1,24 +1,19 @@
 """Text files that are kept as a table with one row per line: file_id, line_no and line_text."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions.evaluation import fields_computed_once
+from churnlake.errors import LakeError
 from churnlake.functions.text import is_blank
 from churnlake.operators.lookup import Lookup
-from churnlake.schemas import GOLD_COLUMNS, SOURCE_COLUMNS, SOURCE_HEADER, text_schema
-from churnlake.sources.delimited import TextFiles, type_export
-from churnlake.sources.formats import KEEP_PADDING, LINE_FEED, PIPE_DIALECT
+from churnlake.schemas import GOLD_COLUMNS, SOURCE_COLUMNS
+from churnlake.sources.delimited import EXPORT_DIALECT, TextFiles, split_lines, type_export
+from churnlake.sources.formats import LINE_FEED, PIPE_DIALECT
 from churnlake.sources.scratch import materialize
 
 PLACE = ("file_id", "line_no")
 
 _LINES_PER_PART = 100_000
-# Only the CSV writer starts every part with a header. With a line feed, which no line holds, as
-# each of its special characters, it finds nothing to quote and writes a line as it is.
-_VERBATIM = {**dict.fromkeys(("sep", "quote", "escape", "comment"), LINE_FEED), **KEEP_PADDING}
 
 
 def read_lines(spark: SparkSession, files: TextFiles) -> DataFrame:
@@ -27,8 +22,10 @@ def read_lines(spark: SparkSession, files: TextFiles) -> DataFrame:
     Tasks number the lines of their own splits, and a table with a row per split shifts those
     numbers, so a large file is neither shuffled nor read by a single task.
     """
+    if files.spans_lines(spark):
+        raise LakeError(f"values in {files.path} span lines, so its lines are not its records")
     lines = materialize(
-        spark.read.text(files.path, lineSep=files.line_end).select(
+        spark.read.text(files.path, lineSep=files.line_end, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("number"),
@@ -56,40 +53,34 @@ def is_record() -> Column:
 
 def source_records(lines: DataFrame) -> DataFrame:
     """The records of archived customer files, as 21 text columns after their place in the file."""
-    return _split(lines, SOURCE_COLUMNS, PIPE_DIALECT)
+    return split_lines(_marked(lines), SOURCE_COLUMNS, PIPE_DIALECT, PLACE)
 
 
 def export_records(lines: DataFrame) -> DataFrame:
     """The records of archived CSV exports, as ten typed columns after their place in the file."""
-    return type_export(_split(lines, GOLD_COLUMNS, KEEP_PADDING))
-
-
-def unpack_source(lines: DataFrame, folder: str, by_file: bool = False) -> TextFiles:
-    """Write archived customer files into a new folder, with `by_file` a subfolder per file_id."""
-    return _unpack(lines, folder, "|".join(SOURCE_HEADER), by_file)
-
+    return type_export(split_lines(_marked(lines), GOLD_COLUMNS, EXPORT_DIALECT, PLACE))
 
-def unpack_export(lines: DataFrame, folder: str) -> TextFiles:
-    """Write archived CSV exports into a new folder."""
-    return _unpack(lines, folder, ",".join(GOLD_COLUMNS), by_file=False)
 
+def unpack(lines: DataFrame, folder: str) -> TextFiles:
+    """Write archived files into a new folder, each line as it is, with a subfolder per file_id.
 
-def _split(lines: DataFrame, names: Sequence[str], dialect: Mapping[str, str]) -> DataFrame:
-    record = F.from_csv("line_text", text_schema(names).simpleString(), dialect)
-    return lines.where(is_record()).select(*PLACE, fields_computed_once(record))
-
+    A long file is written in parts, so that it need not be put together in one task. A part that
+    does not hold the file's line 1 gets an empty one.
+    """
+    part = ["file_id", "part"]
+    place = F.row_number().over(Window.partitionBy(*part).orderBy(~is_header(), "line_no"))
+    lacks_header = (F.col("place") == 1) & ~is_header()
+    texts = F.when(lacks_header, F.concat(F.lit(LINE_FEED), "line_text")).otherwise(lines.line_text)
+    (
+        lines.withColumn("part", F.floor(F.col("line_no") / _LINES_PER_PART))
+        .withColumn("place", place)
+        .sortWithinPartitions(*part, "place")
+        .select(*part, texts)
+        .write.partitionBy(*part)
+        .text(folder, lineSep=LINE_FEED)
+    )
+    return TextFiles(folder, LINE_FEED)
 
-def _unpack(lines: DataFrame, folder: str, header: str, by_file: bool) -> TextFiles:
-    """Write the record lines unchanged, in parts that each start with `header`.
 
-    Loads skip the header and ignore the order of lines, so no file has to be put together again
-    in one task, however large it is.
-    """
-    records, subfolders = lines.where(is_record()), ["file_id"] if by_file else []
-    if by_file:
-        # Gathers the lines of small files and splits those of large ones.
-        records = records.repartition("file_id", F.floor(F.col("line_no") / _LINES_PER_PART))
-    records = records.select(F.col("line_text").alias(header), *subfolders)
-    files = TextFiles(folder, LINE_FEED)
-    records.write.options(**files.options, **_VERBATIM).partitionBy(*subfolders).csv(folder)
-    return files
+def _marked(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("is_header", is_header())

@@ -6,6 +6,7 @@ import json
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,11 @@ class Location:
     def _file_system(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def parent(self) -> Location:
+        """The enclosing folder; a root is its own."""
+        return Location(self.spark, (self._handle.getParent() or self._handle).toString())
+
     def qualified(self) -> str:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._handle).toString()
@@ -49,10 +55,6 @@ class Location:
         matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         return len(self._file_system.listStatus(self._handle, matching))
 
-    def size(self) -> int:
-        """The bytes of all files at or under this path."""
-        return self._file_system.getContentSummary(self._handle).getLength()
-
     def make_folder(self) -> None:
         """Make this folder and its parents unless they exist."""
         if not self._file_system.mkdirs(self._handle):
@@ -69,7 +71,7 @@ class Location:
         """Write a new small file, which appears whole or not at all; fails if there is one."""
         if self.exists():
             raise FileExistsError(self.path)
-        draft = Location(self.spark, self._handle.getParent().toString()) / f".{uuid.uuid4().hex}"
+        draft = self.parent / f".{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._handle, False)
         try:
             stream.write(bytearray(text.encode("utf-8")))
@@ -82,17 +84,32 @@ class Location:
 class OwnFolder(Location):
     """A folder that this process has made, and therefore the only kind that it may remove."""
 
+    _made: ClassVar[set[str]] = set()
+
     @classmethod
     def make(cls, parent: Location, name: str) -> OwnFolder:
         folder = cls(parent.spark, (parent / name).path)
         if folder.exists():
             raise FileExistsError(folder.path)
         folder.make_folder()
+        cls._made.add(folder.qualified())
         return folder
 
+    @classmethod
+    def at(cls, place: Location) -> OwnFolder | None:
+        """The folder, if this process has made it or one that it lies in."""
+        path = f"{place.qualified()}/"
+        is_own = any(path.startswith(f"{made}/") for made in tuple(cls._made))
+        return cls(place.spark, place.path) if is_own else None
+
     def remove(self) -> None:
         self._file_system.delete(self._handle, True)
 
+    def move_to(self, target: Location) -> None:
+        if target.exists() or not self._file_system.rename(self._handle, target._handle):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+        self._made.add(target.qualified())
+
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._handle)
 

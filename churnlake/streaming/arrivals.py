@@ -1,11 +1,10 @@
 """Folders that files keep arriving in, read as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from churnlake.schemas import SOURCE_SCHEMA, UPDATE_SCHEMA
-from churnlake.sources.delimited import TextFiles
+from churnlake.schemas import SOURCE_HEADER, UPDATE_SCHEMA
+from churnlake.sources.delimited import TextFiles, file_lines, split_lines
 from churnlake.sources.formats import PIPE_DIALECT
 
 # A backlog is worked off in micro-batches of about this size, each of which is committed.
@@ -16,9 +15,8 @@ def source_stream(
     spark: SparkSession, files: TextFiles, files_per_batch: int | None = None
 ) -> DataFrame:
     """The records of customer files anywhere under a folder, after their `source_file`."""
-    reader = _reader(spark, files_per_batch).options(**files.options, **PIPE_DIALECT)
-    records = reader.csv(files.path, SOURCE_SCHEMA)
-    return records.select(F.col("_metadata.file_path").alias("source_file"), "*")
+    lines = file_lines(_reader(spark, files_per_batch), files)
+    return split_lines(lines, SOURCE_HEADER, PIPE_DIALECT, keep=["source_file"])
 
 
 def update_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from churnlake.errors import LakeError
+from churnlake.plans.exports import load_documents
+from churnlake.plans.layers import load_workload
 from churnlake.quality.source_files import bad_lines, records_by_header
 from churnlake.schemas import GOLD_COLUMNS, SOURCE_COLUMNS
 from churnlake.sources.delimited import (
@@ -16,8 +18,10 @@ from churnlake.sources.delimited import (
     write_export,
     write_source,
 )
-from churnlake.sources.line_archive import PLACE, read_lines, source_records, unpack_source
+from churnlake.sources.line_archive import PLACE, read_lines, source_records, unpack
 from churnlake.sources.small_tables import small_table
+from churnlake.streaming.arrivals import source_stream
+from churnlake.streaming.logs import SourceIngest
 from tests.odd_data import HEADER_LINE
 from tests.support import (
     assert_rows,
@@ -54,6 +58,32 @@ def test_source_fields_are_filled_by_position(spark, tmp_path):
     )
 
 
+# Files whose line 1 is blank, with a line of a control character and one of very many fields.
+ODD_FILES = [["", "A", "B"], [" ", "", "\x1a", "C" + "|," * 21_000], ["only"], []]
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "2000"])
+def test_only_line_one_is_a_header_in_every_reader(spark, lake, tmp_path, split_bytes):
+    (tmp_path / "files").mkdir()
+    for number, lines in enumerate(ODD_FILES):
+        (tmp_path / "files" / str(number)).write_text("".join(f"{line}\n" for line in lines))
+    files, expected = TextFiles(str(tmp_path / "files")), [("\x1a",), ("A",), ("B",), ("C",)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        unpacked = unpack(read_lines(spark, files), str(tmp_path / "unpacked"))
+        assert rows_of(read_source(spark, unpacked), "customerid") == expected
+        assert rows_of(load_workload(lake, files).read(), "customerid") == expected
+        streamed = SourceIngest(lake).run(source_stream(spark, files))
+        assert rows_of(streamed, "customerid") == expected
+        assert load_documents(spark, files, lake.collection()) == len(expected)
+
+
+def test_a_long_archived_file_is_unpacked_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("churnlake.sources.line_archive._LINES_PER_PART", 4)
+    files = unpack(lines_frame(spark, ["header", *"abcdefghij"]), str(tmp_path / "files"))
+    assert len(data_files(files.path)) == 3
+    assert rows_of(read_source(spark, files), "customerid") == [(name,) for name in "abcdefghij"]
+
+
 def test_awkward_values_survive_writing_archiving_and_unpacking(spark, tmp_path):
     rng = random.Random(5)
     records = [
@@ -67,7 +97,7 @@ def test_awkward_values_survive_writing_archiving_and_unpacking(spark, tmp_path)
     lines = read_lines(spark, files)
     assert_rows(read_source(spark, files), records)
     assert_rows(source_records(lines).drop(*PLACE), records)
-    assert_rows(read_source(spark, unpack_source(lines, str(tmp_path / "unpacked"))), records)
+    assert_rows(read_source(spark, unpack(lines, str(tmp_path / "unpacked"))), records)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -96,18 +126,41 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_a_line_with_stray_quotes_is_one_record_and_is_quarantined(spark, tmp_path):
     stray = ['"open|b', '"closed"text|b', 'in"side|b', '"escaped\\"|b', '"' + "x|" * 5000]
     lines = lines_frame(spark, [HEADER_LINE, *stray, "|".join(customer("A"))])
-    assert read_source(spark, unpack_source(lines, str(tmp_path / "files"))).count() == 6
+    assert read_source(spark, unpack(lines, str(tmp_path / "files"))).count() == 6
     expected = [(1, line_no, "bad_quotes", None, text) for line_no, text in enumerate(stray, 2)]
     assert_rows(bad_lines(lines), expected)
 
 
 def test_fields_follow_a_header_that_swaps_renames_and_omits_columns(spark):
     lines = lines_frame(spark, ['account|"SENIORCITIZEN"|gender|Dependents', 'A|1|"Fe|male"|Yes'])
-    assert rows_of(records_by_header(lines), *SOURCE_COLUMNS[:6]) == [
+    assert rows_of(records_by_header(lines, {"Account": "customerid"}), *SOURCE_COLUMNS[:6]) == [
         ("A", "Fe|male", "1", None, "Yes", None)
     ]
 
 
+@pytest.mark.parametrize(
+    ("header", "line", "expected"),
+    [
+        ("Branch|account|gender", "Lima|A|Male", (None, "Male", None)),
+        (HEADER_LINE.replace("Churn", "Branch"), "A|Male" + "|" * 19 + "Lima", ("A", "Male", None)),
+        (" ", "A|Male" + "|" * 19 + "Yes", ("A", "Male", "Yes")),
+    ],
+)
+def test_a_column_that_the_header_lacks_gets_no_foreign_value(spark, header, line, expected):
+    records = records_by_header(lines_frame(spark, [header, line]))
+    assert rows_of(records, "customerid", "gender", "churn") == [expected]
+
+
+def test_an_export_with_line_breaks_loads_back_whole(spark, tmp_path):
+    rows = gold_frame(spark, [{"customerid": name} for name in ("A\nB", "C\rD", 'E"\r\n,F', "G")])
+    write_export(rows, str(tmp_path))
+    for path in (tmp_path, *data_files(str(tmp_path))):
+        assert_rows(read_export(spark, TextFiles(str(path))), rows.collect())
+    with pytest.raises(LakeError, match="span lines"):
+        read_lines(spark, TextFiles(str(tmp_path)))
+    assert not write_export(gold_frame(spark, [{}]), str(tmp_path)).spans_lines(spark)
+
+
 @pytest.mark.parametrize(("options", "file_count"), [({}, 1), ({"file_count": 3}, 3)])
 def test_an_export_replaces_the_earlier_one(spark, tmp_path, options, file_count):
     write_export(gold_frame(spark, [{"customerid": "old"}] * 10), str(tmp_path), file_count=5)
