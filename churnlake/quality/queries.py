@@ -1,5 +1,7 @@
 """The quality reports, ready to run over a lake or a data folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.plans.lake import Lake
@@ -7,6 +9,7 @@ from churnlake.plans.layers import write_curated
 from churnlake.plans.run import LakeRun
 from churnlake.quality import documents, reconcile, record_schemas, records, source_files, values
 from churnlake.quality.repairs import to_repaired
+from churnlake.schemas import HEADER_ALIASES
 from churnlake.sources.dataset import Data, open_data
 from churnlake.sources.delimited import read_export_text
 from churnlake.sources.line_archive import export_records
@@ -29,9 +32,11 @@ def source_file_faults(spark: SparkSession, data: Data) -> DataFrame:
     return source_files.file_faults(open_data(spark, data).table("source_lines"))
 
 
-def source_records_by_header(spark: SparkSession, data: Data) -> DataFrame:
+def source_records_by_header(
+    spark: SparkSession, data: Data, aliases: Mapping[str, str] = HEADER_ALIASES
+) -> DataFrame:
     """The source records with their fields assigned by each file's header, not by position."""
-    return source_files.records_by_header(open_data(spark, data).table("source_lines"))
+    return source_files.records_by_header(open_data(spark, data).table("source_lines"), aliases)
 
 
 def column_profile(spark: SparkSession, data: Data) -> DataFrame:

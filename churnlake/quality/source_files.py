@@ -1,5 +1,6 @@
 """Checks of delivered text files, given as rows of file_id, line_no and line_text."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -12,7 +13,7 @@ from churnlake.functions.numbers import total
 from churnlake.functions.text import is_blank, loosely
 from churnlake.operators.curation import passes_rules, to_landing
 from churnlake.operators.lookup import Lookup
-from churnlake.schemas import SOURCE_COLUMNS, USUAL_VALUES
+from churnlake.schemas import HEADER_ALIASES, SOURCE_COLUMNS, USUAL_VALUES
 from churnlake.sources.line_archive import PLACE, is_header, is_record, source_records
 from churnlake.sources.scratch import materialize
 
@@ -111,20 +112,21 @@ def file_faults(lines: DataFrame) -> DataFrame:
     )
 
 
-def records_by_header(lines: DataFrame) -> DataFrame:
+def records_by_header(lines: DataFrame, aliases: Mapping[str, str] = HEADER_ALIASES) -> DataFrame:
     """The source records with each field under the column that its file's header names.
 
-    This repairs files with swapped, added or missing columns. A column that the header does not
-    name keeps its usual position, as after a renaming, unless another column has taken it.
+    This repairs files with swapped, added or missing columns. `aliases` gives the column for each
+    other name that it is known by. Of several fields the first with its true name counts, and a
+    column that the header does not name is null. Only a file without a header goes by position.
     """
-    expected, names = F.lit(list(SOURCE_COLUMNS)), F.col("names")
 
-    def position_of(column: Column, usual: Column) -> Column:
-        is_taken = F.array_contains(expected, F.get(names, usual)).eqNullSafe(True)
-        named_at = F.array_position(names, column).cast("int") - 1
-        return F.when(named_at >= 0, named_at).when(~is_taken, usual)
+    def position_of(column: str) -> Column:
+        spellings = [column, *(name.lower() for name in aliases if aliases[name] == column)]
+        places = (F.nullifzero(F.array_position("names", name)) for name in spellings)
+        return F.coalesce(*places) - 1
 
-    layouts = _header_names(lines).select("file_id", F.transform(expected, position_of).alias("at"))
+    positions = F.array(*map(position_of, SOURCE_COLUMNS)).cast("array<int>")
+    layouts = _header_names(lines).select("file_id", positions.alias("at"))
     unusual = materialize(layouts.where(F.col("at") != F.lit(list(range(_WIDTH)))))
 
     text = F.col("line_text")

@@ -4,7 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from churnlake.quality.records import DASHES
 from churnlake.quality.repairs import SYNONYMS
-from churnlake.schemas import ADD_ONS, GOLD_COLUMNS, SOURCE_COLUMNS, USUAL_VALUES
+from churnlake.schemas import ADD_ONS, GOLD_COLUMNS, HEADER_ALIASES, SOURCE_COLUMNS, USUAL_VALUES
 from churnlake.sql import (
     LAYER_LIST,
     QUOTED_FIELD,
@@ -69,9 +69,14 @@ SOURCE_FILE_FAULTS = statement(f"""
     FROM rates
 """)
 
+_SPELLINGS = {
+    name: [name, *(alias for alias, column in HEADER_ALIASES.items() if column == name)]
+    for name in SOURCE_COLUMNS
+}
 _FIELDS_BY_NAME = ", ".join(
-    f"""fields[coalesce(list_position(names, '{name}'),
-        if(names[{usual}] IN {SOURCE_COLUMNS}, NULL, {usual}))] AS {name}"""
+    f"""fields[if(names IS NULL, {usual}, coalesce(
+        {", ".join(f"list_position(names, '{spelling}')" for spelling in _SPELLINGS[name])}
+    ))] AS {name}"""
     for usual, name in enumerate(SOURCE_COLUMNS, start=1)
 )
 _FIELD_VALUES = ", ".join(rf"nullif({unquoted(name)}, '\N') AS {name}" for name in SOURCE_COLUMNS)

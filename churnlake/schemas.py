@@ -37,6 +37,8 @@ SOURCE_HEADER = (
     "Churn",
 )
 SOURCE_COLUMNS = tuple(name.lower() for name in SOURCE_HEADER)
+# Other names under which columns have been delivered.
+HEADER_ALIASES = {"tenuremonths": "tenure"}
 
 BY_CONTRACT = ("contract",)
 # From the landing layer on, the partition column stands last.
