@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.operators.curation import has_contract, per_contract
+from churnlake.operators.curation import per_contract
 from churnlake.sources.catalog import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -34,7 +34,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> dict[str | N
     to_rewrite = [p for p in partitions if p.files != wanted[p.contract]]
     if to_rewrite:
         file_counts = {p.contract: wanted[p.contract] for p in to_rewrite}
-        rows = _one_task_per_file(table.scan(), file_counts)
+        rows = _one_task_per_file(table.scan(file_counts), file_counts)
         expected = sum(p.rows for p in to_rewrite)
         table.swap_partitions(file_counts, rows, expected_rows=expected)
     return {p.contract: p.files for p in partitions}
@@ -49,5 +49,5 @@ def _one_task_per_file(stored: DataFrame, file_counts: dict[str | None, int]) ->
     # A row's place in its file spreads even identical rows, and is the same in a retried task.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     task = per_contract(first_task) + F.pmod(place, per_contract(file_counts))
-    rows = stored.where(has_contract(list(file_counts))).withColumn("task", task.cast("int"))
+    rows = stored.withColumn("task", task.cast("int"))
     return rows.repartitionById(tasks, "task").drop("task")

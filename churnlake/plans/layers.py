@@ -13,14 +13,14 @@ from churnlake.errors import LakeError
 from churnlake.operators.curation import (
     conform,
     has_contract,
+    lowercase_columns,
     pick_columns,
     to_curated,
     to_gold,
-    to_landing,
 )
-from churnlake.plans.lake import Lake
+from churnlake.plans.lake import LAYER_TABLES, Lake
 from churnlake.schemas import BY_CONTRACT, GOLD_SCHEMA
-from churnlake.sources.catalog import Table
+from churnlake.sources.catalog import Load, Table
 from churnlake.sources.delimited import TextFiles, read_source
 from churnlake.sources.formats import PIPE_TEXT, avro
 from churnlake.sources.record_schema import read_record_schema
@@ -45,6 +45,7 @@ CURATED_TABLES = (CUSTOMERS,)
 WITH_UPDATES = (CUSTOMERS, UPDATES)
 # Each table of the landing layer, with its partition columns.
 LANDING_TABLES = {"customers": BY_CONTRACT}
+LANDING_WITH_UPDATES = {**LANDING_TABLES, "updates": ()}
 
 
 def load_workload(lake: Lake, source: TextFiles) -> Table:
@@ -52,11 +53,8 @@ def load_workload(lake: Lake, source: TextFiles) -> Table:
     place = Location(lake.spark, source.path).qualified() + "/"
     if place.startswith(lake.folder("workload") + "/"):
         raise LakeError("the source lies inside the workload layer, which is about to be dropped")
-    # Resolving the files first keeps a mistyped source path from emptying the layer.
-    records = read_source(lake.spark, source)
-    lake.database("workload").recreate()
-    table = lake.table("workload")
-    table.replace(records, storage=PIPE_TEXT)
+    records = Load(read_source(lake.spark, source), storage=PIPE_TEXT)
+    (table,) = lake.database("workload").rebuild({LAYER_TABLES["workload"]: records})
     preview(table.read(), PREVIEW_COLUMNS).show()
     return table
 
@@ -64,16 +62,21 @@ def load_workload(lake: Lake, source: TextFiles) -> Table:
 def load_landing(
     lake: Lake, source_layer: str = "workload", tables: Mapping[str, Sequence[str]] = LANDING_TABLES
 ) -> list[Table]:
-    """Rebuild the landing layer: the same text under lower-case names, as partitioned Avro."""
-    # Resolving the sources first keeps a missing one from emptying the layer.
-    sources = {name: to_landing(_source(lake, source_layer, name, "landing")) for name in tables}
-    lake.database("landing").recreate()
-    loaded = []
-    for name, rows in sources.items():
-        table = lake.table("landing", name)
-        table.replace(rows, tables[name], avro(lake.spark))
+    """Rebuild the landing layer: the same values under lower-case names, as Avro.
+
+    `tables` gives each table's partition columns. Its names match whatever their case.
+    """
+    loads = {
+        name: Load(
+            lowercase_columns(_source(lake, source_layer, name, "landing")),
+            [column.lower() for column in partition_by],
+            avro(lake.spark),
+        )
+        for name, partition_by in tables.items()
+    }
+    loaded = lake.database("landing").rebuild(loads)
+    for table in loaded:
         preview(table.read()).show()
-        loaded.append(table)
     return loaded
 
 

@@ -12,6 +12,8 @@ WIDE_EXPRESSIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 _JOB_SETTINGS = {
     **WIDE_EXPRESSIONS,
     "spark.ui.enabled": "false",
+    # At the usual 4 MB, the tiny files of rare contracts push the large ones into the same task.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of each column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

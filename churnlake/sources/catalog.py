@@ -11,22 +11,21 @@ import dataclasses
 import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from churnlake.errors import LakeError, require_count
 from churnlake.session import WIDE_EXPRESSIONS, default_settings
+from churnlake.sources import partitions
 from churnlake.sources.formats import PARQUET, Format
-from churnlake.sources.partitions import (
-    NULL_PARTITION,
-    evenly_scanned,
-    partition_folders,
-    partition_value,
-)
-from churnlake.sources.storage import Location, SavedValue
+from churnlake.sources.partitions import NULL_PARTITION, partition_folders, partition_value
+from churnlake.sources.scratch import scratch_folder
+from churnlake.sources.storage import Location, OwnFolder, SavedValue
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +33,21 @@ log = logging.getLogger(__name__)
 _STAMP = "churnlake.definition"
 
 
+@dataclass(frozen=True)
+class Load:
+    """Rows that are to become a whole table, and how to store them."""
+
+    rows: DataFrame
+    partition_by: Sequence[str] = ()
+    storage: Format = PARQUET
+
+    def write(self, folder: Location) -> None:
+        rows = partitions.storable(self.rows, self.partition_by)
+        writer = rows.write.format(self.storage.source).partitionBy(*self.partition_by)
+        with default_settings(rows.sparkSession, WIDE_EXPRESSIONS):
+            writer.save(folder.path, mode="append", **self.storage.options)
+
+
 @dataclass(frozen=True)
 class Database:
     """A catalog database whose tables lie in folders under its location."""
@@ -63,10 +77,43 @@ class Database:
             self.create()
             self.spark.sql(f"DROP DATABASE {_identifier(self.name)} CASCADE")
 
+    def unregister(self) -> None:
+        """Take the database and its tables out of the catalog, leaving all their files."""
+        self.create()
+        for table in map(self.table, self.definitions.names()):
+            self.spark.sql(f"DROP TABLE IF EXISTS {table.full_name}")
+        # Dropping a database deletes its folder, so it is pointed at an empty one first.
+        name, empty = _identifier(self.name), scratch_folder(self.spark, "unregistered")
+        try:
+            self.spark.sql(f"ALTER DATABASE {name} SET LOCATION {_literal(empty)}")
+        except AnalysisException:
+            log.warning("the catalog cannot move %s, which stays in it without tables", self.name)
+        else:
+            self.spark.sql(f"DROP DATABASE {name}")
+
     def recreate(self) -> None:
         self.drop()
         self.create()
 
+    def rebuild(self, loads: Mapping[str, Load]) -> list[Table]:
+        """Drop the database and create it again with just these tables.
+
+        They are written beside it first, so a load that fails leaves the database as it was.
+        """
+        tables, beside = list(map(self.table, loads)), Location(self.spark, self.location).parent
+        with ExitStack() as on_failure:
+            drafts = []
+            for load in loads.values():
+                drafts.append(OwnFolder.make(beside, f"{self.name}.draft-{uuid.uuid4().hex}"))
+                on_failure.callback(drafts[-1].remove)
+                load.write(drafts[-1])
+            self.recreate()
+            on_failure.pop_all()
+        for table, draft, load in zip(tables, drafts, loads.values()):
+            draft.move_to(Location(self.spark, table.location))
+            table.adopt(table.location, load)
+        return tables
+
     def table(self, name: str) -> Table:
         if not name.isidentifier() or name.startswith("_"):
             raise ValueError(f"not a table name: {name!r}")
@@ -79,7 +126,11 @@ class Database:
 
 @dataclass(frozen=True)
 class _Definition:
-    """What it takes to register a table. `adopted` are partition folders outside its location."""
+    """What it takes to register a table.
+
+    `adopted` are partition folders outside its location. `loaded_at` is where its last whole load
+    was written, in `loaded_partitions` folders.
+    """
 
     location: str
     columns: str
@@ -88,13 +139,16 @@ class _Definition:
     options: Mapping[str, str]
     adopted: Sequence[str] = ()
     notes: Mapping[str, str] = field(default_factory=dict)
+    loaded_at: str | None = None
+    loaded_partitions: int = 0
     stamp: str = ""
 
     @classmethod
     def of(
         cls, location: str, schema: StructType, partition_by: Sequence[str], storage: Format
     ) -> _Definition:
-        return cls(location, _columns(schema), partition_by, storage.source, storage.options)
+        columns = _columns(partitions.stored_schema(schema, partition_by))
+        return cls(location, columns, partition_by, storage.source, storage.options)
 
 
 class Table:
@@ -118,25 +172,46 @@ class Table:
             self._register(_Definition(**saved))
         return bool(saved)
 
-    def scan(self) -> DataFrame:
-        """The catalog table as one plain scan, which also offers each row's file `_metadata`."""
-        if not self.exists():
-            raise LakeError(f"table {self.full_name} is missing or its load has not finished")
-        return self.spark.table(self.full_name)
+    def scan(self, values: Collection[str | None] | None = None) -> DataFrame:
+        """The rows with their file's `_metadata`; with `values`, only those partitions are read."""
+        stored = self._stored()
+        if values is not None:
+            (key,) = self._definition().partition_by
+            stored = stored.where(partitions.in_partitions(key, values))
+        return partitions.restored(stored)
 
     def read(self) -> DataFrame:
-        """The catalog table's rows, in tasks of even size however uneven its partitions are."""
-        rows, keys = self.scan(), (self._saved.load() or {}).get("partition_by", ())
-        if len(keys) != 1:
-            return rows
-        return evenly_scanned(rows, keys[0], list(self.partition_folders().values()))
+        """The rows, such that filters on a partition column skip the other ordinary partitions."""
+        stored = self._stored()
+        keys = sum(map(partitions.is_bookkeeping, stored.columns))
+        if keys > 1 or (keys == 1 and self._has_digest_folder()):
+            return partitions.restored_for_pruning(stored)
+        return partitions.without_bookkeeping(stored)
+
+    def read_as_loaded(self) -> DataFrame:
+        """The rows that the last whole load stored, whatever has been swapped in since."""
+        definition = self._definition()
+        folder = Location(self.spark, definition.loaded_at or self.location)
+        if folder.count("*=*") < definition.loaded_partitions:
+            raise LakeError(f"folders of the last load of {self.full_name} have been removed")
+        return partitions.restored(self._files(folder, definition))
+
+    def verify(self) -> None:
+        """Fail unless the table is finished, its folders are there, and a row of it can be read."""
+        self.read().take(1)
+        definition = self._definition()
+        for folder in (definition.location, *definition.adopted):
+            if not Location(self.spark, folder).exists():
+                raise LakeError(f"table {self.full_name} has lost its folder {folder}")
 
     def declare(
         self, schema: StructType, partition_by: Sequence[str] = (), storage: Format = PARQUET
     ) -> None:
         """Create the table from a schema unless it exists. No row is read or written."""
         if not self.exists():
-            Location(self.spark, self.location).make_folder()
+            folder = Location(self.spark, self.location)
+            if not folder.exists():
+                OwnFolder.make(folder.parent, self.name)
             self._publish(_Definition.of(self.location, schema, partition_by, storage))
 
     def link(self, path: str, schema: StructType) -> None:
@@ -145,7 +220,7 @@ class Table:
 
     def repair(self) -> None:
         """Register the partition folders that the catalog does not know yet."""
-        self.scan()
+        self._stored()
         self.spark.catalog.recoverPartitions(self.full_name)
 
     def replace(
@@ -153,30 +228,44 @@ class Table:
     ) -> None:
         """Replace the whole table, old partitions included.
 
-        The table has no entry and an empty definition while its files are written, so a load that
-        stops leaves nothing that a later job could mistake for a finished table.
+        The rows go to a new folder before the table is switched over to it, so a load that stops
+        leaves the earlier table readable.
         """
-        log.info("replacing %s at %s", self.full_name, self.location)
         self._database.create()
-        self._saved.save({})
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
-        _write(rows, self.location, partition_by, storage)
-        self._publish(_Definition.of(self.location, rows.schema, partition_by, storage))
+        load, folder = Load(rows, partition_by, storage), self._new_folder()
+        log.info("replacing %s at %s", self.full_name, folder.path)
+        load.write(folder)
+        self.adopt(folder.path, load)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Like `replace`, keeping the table's partitioning and format."""
+        before = self._definition()
+        if not before.location.startswith(self.location):
+            raise LakeError(f"{self.full_name} only stands for the files in {before.location}")
+        self.replace(rows, before.partition_by, Format(before.source, before.options))
+
+    def adopt(self, folder: str, load: Load) -> None:
+        """Make the table stand for a load that has been written to the folder."""
+        self._publish(
+            _Definition.of(folder, load.rows.schema, load.partition_by, load.storage),
+            loaded_at=folder,
+            loaded_partitions=Location(self.spark, folder).count("*=*"),
+        )
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the others' files untouched."""
         self.spark.sql(
             f"INSERT OVERWRITE {self.full_name} WITH ('partitionOverwriteMode' = 'dynamic') "
             "SELECT * FROM {rows}",
-            rows=rows.select(*self.scan().columns),
+            rows=self._storable(rows),
         )
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*self.scan().columns).write.insertInto(self.full_name)
+        self._storable(rows).write.insertInto(self.full_name)
 
     def add_columns(self, schema: StructType) -> None:
         """Add the columns that the table lacks; they read as null from the existing files."""
-        present = self.scan().schema
+        present = self._stored().schema
         missing = [column for column in schema if column.name not in present.names]
         if missing:
             self._publish(self._definition(), columns=_columns(StructType([*present, *missing])))
@@ -190,7 +279,7 @@ class Table:
             self._publish(self._definition(), notes=notes)
 
     def partition_folders(self) -> dict[str | None, str]:
-        """The folder of each partition value, for a table with one partition column."""
+        """Each partition's folder by the value that names it, if there is one partition column."""
         definition = self._definition()
         own = partition_folders(Location(self.spark, definition.location))
         return {partition_value(folder): folder for folder in (*own, *definition.adopted)}
@@ -210,25 +299,54 @@ class Table:
         given, change together with the rows.
         """
         before, folders = self._definition(), self.partition_folders()
-        kept = [folders[value] for value in folders if value not in replaced]
-        folder = (self._generations / uuid.uuid4().hex).path
-        log.info("rewriting %d partitions of %s into %s", len(replaced), self.full_name, folder)
-        storage, rows = Format(before.source, before.options), rows.select(*self.scan().columns)
-        _write(rows, folder, before.partition_by, storage)
+        leaving = set(map(partitions.folder_value, replaced))
+        kept = [folders[value] for value in folders if value not in leaving]
+        folder = self._new_folder()
+        log.info("rewriting %d partitions of %s at %s", len(replaced), self.full_name, folder.path)
+        rows = rows.select(*self.scan().columns)
+        Load(rows, before.partition_by, Format(before.source, before.options)).write(folder)
         if expected_rows is not None:
-            written = self.spark.read.load(folder, storage.source, rows.schema, **storage.options)
-            require_count(folder, expected_rows, written.count())
+            require_count(folder.path, expected_rows, self._files(folder, before).count())
         if self._definition() != before:
             raise LakeError(f"another job has changed {self.full_name} meanwhile")
-        self._publish(before, location=folder, adopted=kept, notes=notes or before.notes)
+        self._publish(before, location=folder.path, adopted=kept, notes=notes or before.notes)
 
     def superseded_folders(self) -> list[str]:
-        """Partition folders that swaps have taken out of use, for a retention job to remove."""
+        """Folders that loads and swaps have taken out of use, for a retention job to remove."""
         roots = [Location(self.spark, self.location)]
         roots += [self._generations / name for name in self._generations.names()]
+        definition = self._definition()
+        if not definition.partition_by:
+            return sorted({root.path for root in roots if root.exists()} - {definition.location})
         written = {folder for root in roots for folder in partition_folders(root)}
         return sorted(written - set(self.partition_folders().values()))
 
+    def _stored(self) -> DataFrame:
+        if not self.exists():
+            raise LakeError(f"table {self.full_name} is missing or its load has not finished")
+        return self.spark.table(self.full_name)
+
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        columns = self._stored().columns
+        keys = (self._saved.load() or {}).get("partition_by", ())
+        return partitions.storable(rows, keys).select(*columns)
+
+    def _files(self, folder: Location, definition: _Definition) -> DataFrame:
+        reader = self.spark.read.format(definition.source).schema(definition.columns)
+        return reader.load(folder.path, **definition.options)
+
+    def _has_digest_folder(self) -> bool:
+        definition, marker = self._definition(), f"={partitions.DIGEST_PREFIX}"
+        own = Location(self.spark, definition.location).count(f"*{marker}*")
+        return own > 0 or any(marker in folder for folder in definition.adopted)
+
+    def _new_folder(self) -> OwnFolder:
+        """The table's own location if that has never been used, and else a new generation."""
+        first = Location(self.spark, self.location)
+        if first.exists() or self._generations.exists():
+            return OwnFolder.make(self._generations, uuid.uuid4().hex)
+        return OwnFolder.make(first.parent, self.name)
+
     def _definition(self) -> _Definition:
         saved = self._saved.load()
         if not saved:
@@ -273,12 +391,6 @@ class Table:
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.full_name}")
 
 
-def _write(rows: DataFrame, folder: str, partition_by: Sequence[str], storage: Format) -> None:
-    writer = rows.write.format(storage.source).partitionBy(*partition_by).mode("overwrite")
-    with default_settings(rows.sparkSession, WIDE_EXPRESSIONS):
-        writer.save(folder, **storage.options, partitionOverwriteMode="static")
-
-
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -1,23 +1,29 @@
-"""The folders of data that is partitioned by one column."""
+"""Partition folders, and the text values that cannot name one.
 
-from collections.abc import Sequence
+A value may be too long for a folder name, hold a NUL, or be the name that stands for null. Its
+partition is then named by a digest, and its rows carry the value in a column of their own.
+"""
+
+import hashlib
+import re
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from churnlake.sources.storage import Location
 
 # How folder names and the catalog spell a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+DIGEST_PREFIX = "__SHA256__"
 
-# A partition is scanned on its own if it has at least this share of the bytes, and this many.
-_DOMINANT_SHARE = 0.1
-DOMINANT_BYTES = 2 * 1024 * 1024
-# Among more partitions than this, a dominant one is too unlikely to be worth measuring them all.
-_MOST_MEASURED = 100
+# Escaping can triple a value, and most file systems allow 255 bytes in a name.
+_LONGEST_VALUE_BYTES = 72
+_TRUE_VALUE_COLUMN = re.compile("(.+)__true_value")
 
 
 def partition_folders(root: Location) -> list[str]:
@@ -25,21 +31,80 @@ def partition_folders(root: Location) -> list[str]:
 
 
 def partition_value(folder: str) -> str | None:
+    """The value that names the folder."""
     value = unquote(folder.rpartition("=")[2])
     return None if value == NULL_PARTITION else value
 
 
-def evenly_scanned(rows: DataFrame, column: str, folders: Sequence[str]) -> DataFrame:
-    """The same stored rows, with each dominant partition in a scan of its own.
-
-    Spark deals a scan's files to its tasks largest first, and counts 4 MB for opening each. Beside
-    the many tiny files of rare values, most of the large files would end up in the same task.
-    """
-    if len(folders) > _MOST_MEASURED:
-        return rows
-    sizes = {partition_value(f): Location(rows.sparkSession, f).size() for f in folders}
-    least = max(DOMINANT_BYTES, _DOMINANT_SHARE * sum(sizes.values()))
-    dominant = [F.col(column).eqNullSafe(value) for value, size in sizes.items() if size >= least]
-    if not dominant:
-        return rows
-    return reduce(DataFrame.union, map(rows.where, [*dominant, ~reduce(or_, dominant)]))
+def folder_value(value: str | None) -> str | None:
+    """The value that names the folder of the rows that have this one."""
+    if value and (
+        len(value.encode()) > _LONGEST_VALUE_BYTES
+        or value.startswith((NULL_PARTITION, DIGEST_PREFIX))
+        or "\0" in value
+    ):
+        return DIGEST_PREFIX + hashlib.sha256(value.encode()).hexdigest()
+    return value
+
+
+def in_partitions(key: str, values: Collection[str | None]) -> Column:
+    """Whether a stored row has one of the values; Spark opens no other partition."""
+    listed = F.col(key).isin([folder_value(value) for value in values if value is not None])
+    return listed | F.col(key).isNull() if None in values else listed
+
+
+def is_bookkeeping(column: str) -> bool:
+    return _TRUE_VALUE_COLUMN.fullmatch(column) is not None
+
+
+def stored_schema(schema: StructType, partition_by: Sequence[str]) -> StructType:
+    """The columns of `storable` rows."""
+    keys = _text_keys(schema, partition_by)
+    return StructType([*schema, *(StructField(_true_value(key), StringType()) for key in keys)])
+
+
+def storable(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows with their `folder_value`s, and with the true value wherever that is another."""
+    columns = {}
+    for key in _text_keys(rows.schema, partition_by):
+        value = F.col(key)
+        is_unfit = (
+            (F.octet_length(value) > _LONGEST_VALUE_BYTES)
+            | value.startswith(NULL_PARTITION)
+            | value.startswith(DIGEST_PREFIX)
+            | value.contains("\0")
+        )
+        digest = F.concat(F.lit(DIGEST_PREFIX), F.sha2(value, 256))
+        columns[key] = F.when(is_unfit, digest).otherwise(value)
+        columns[_true_value(key)] = F.when(is_unfit, value)
+    return rows.withColumns(columns)
+
+
+def restored(stored: DataFrame) -> DataFrame:
+    """The rows as they were before `storable`."""
+    values = {key: F.coalesce(_true_value(key), key) for key in _stored_keys(stored)}
+    return without_bookkeeping(stored.withColumns(values))
+
+
+def restored_for_pruning(stored: DataFrame) -> DataFrame:
+    """Like `restored`, but a later filter on a partition column still skips ordinary folders."""
+    has_digest = reduce(or_, (F.col(key).startswith(DIGEST_PREFIX) for key in _stored_keys(stored)))
+    ordinary = stored.where(~has_digest.eqNullSafe(True))
+    return without_bookkeeping(ordinary).unionByName(restored(stored.where(has_digest)))
+
+
+def without_bookkeeping(stored: DataFrame) -> DataFrame:
+    return stored.select(*(f"`{name}`" for name in stored.columns if not is_bookkeeping(name)))
+
+
+def _true_value(key: str) -> str:
+    return f"{key}__true_value"
+
+
+def _stored_keys(stored: DataFrame) -> list[str]:
+    return [match[1] for match in map(_TRUE_VALUE_COLUMN.fullmatch, stored.columns) if match]
+
+
+def _text_keys(schema: StructType, partition_by: Sequence[str]) -> list[str]:
+    keys = {key.lower() for key in partition_by}
+    return [f.name for f in schema if f.name.lower() in keys and f.dataType == StringType()]

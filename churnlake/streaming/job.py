@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from churnlake.session import default_settings
 from churnlake.sources.formats import PARQUET, Format
+from churnlake.sources.partitions import storable
 from churnlake.sources.versions import VersionedFolder
 
 # A replay or a late update may come at any time, so state is never expired by a watermark. It
@@ -64,8 +65,8 @@ def append_to(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), storage: Format = PARQUET
 ) -> DataStreamWriter:
     """Append to a folder through Spark's file sink, whose log makes each batch count once."""
-    writer = rows.writeStream.format(storage.source).options(**storage.options, path=folder)
-    return writer.partitionBy(*partition_by)
+    writer = storable(rows, partition_by).writeStream.format(storage.source)
+    return writer.options(**storage.options, path=folder).partitionBy(*partition_by)
 
 
 def publish_to(figures: DataFrame, target: VersionedFolder) -> DataStreamWriter:

@@ -13,6 +13,7 @@ from churnlake.plans.lake import Lake
 from churnlake.quality.records import rejected_rows
 from churnlake.schemas import BY_CONTRACT, GOLD_SCHEMA, UPDATE_ORDER, UPDATE_SCHEMA, text_schema
 from churnlake.sources.formats import avro
+from churnlake.sources.partitions import restored, stored_schema
 from churnlake.streaming.arrivals import without_replays
 from churnlake.streaming.job import StreamJob, append_to
 
@@ -48,7 +49,8 @@ class FeatureLog(StreamJob):
     _REJECTS = StructType([*UPDATE_SCHEMA, *text_schema(["reason"])])
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._FEATURES).parquet(self._output("features"))
+        reader = self.spark.read.schema(stored_schema(self._FEATURES, BY_CONTRACT))
+        return restored(reader.parquet(self._output("features")))
 
     def quarantine(self) -> DataFrame:
         """The rejected updates with their raw values and the reason."""

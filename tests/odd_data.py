@@ -32,6 +32,8 @@ ODD_DECIMALS = [None, "", " \t", "\xa0", " 9.5 ", "-3.25", "NaN", "nan", "-NaN",
 ODD_DECIMALS += ["1.25E2", "7d", "1e999", "29,85", "$20", "0", "-0.0", ".5", "5."]
 ODD_WORDS = [None, "", "yes", "YES", "Yes ", " female", "Sí", "\\N"]
 ODD_CONTRACTS = [None, "", " ", "One year ", "one year", "12", "012", "3/6: 50%, x=y", "it's ${a}"]
+# Values that cannot name a folder, or that look like the names that stand in for others.
+UNFIT_CONTRACTS = ["a note: é/" * 600, "__HIVE_DEFAULT_PARTITION__", "__SHA256__0", "nul\0"]
 ODD_PAYMENTS = [None, "Cash | agent", 'Voucher "gift"', "Kiosk\\prepaid", '\\"|\\\\']
 ODD_PAYMENTS += ["支払い| " * 2000]
 ODD_DOCUMENTS = [

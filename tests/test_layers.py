@@ -9,19 +9,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from churnlake.errors import LakeError
+from churnlake.incremental import compaction, merge
 from churnlake.operators.curation import has_contract, to_curated
 from churnlake.plans import layers, queries
-from churnlake.plans.lake import Lake
+from churnlake.plans.lake import LAYER_TABLES, Lake
+from churnlake.sources.catalog import Load
 from churnlake.sources.delimited import TextFiles
-from tests.odd_data import HEADER_LINE, ODD_CONTRACTS
+from tests.odd_data import HEADER_LINE, ODD_CONTRACTS, UNFIT_CONTRACTS
 from tests.support import (
     customer,
     data_files,
+    failing_midway,
     gold_frame,
     raw_frame,
     rows_of,
     source_file,
     sql_frame,
+    update,
+    update_frame,
 )
 
 MIXED = [customer("A", contract="One year"), customer("B", contract="Two year"), customer(None)]
@@ -149,6 +154,41 @@ def test_reading_a_contract_opens_no_other_partition(lake):
     assert rows_of(table.read().where(has_contract(["No such contract"]))) == []
 
 
+def test_contracts_that_cannot_name_a_folder_come_back_intact(spark, lake, tmp_path):
+    contracts = {str(n): value for n, value in enumerate([*UNFIT_CONTRACTS, None, "One year"])}
+    land(lake, tmp_path, [customer(name, contract=value) for name, value in contracts.items()])
+    (curated,), features = layers.load_curated(lake), layers.load_functional(lake)
+    for layer in LAYER_TABLES:
+        assert dict(rows_of(lake.table(layer).read(), "customerid", "contract")) == contracts
+
+    contracts["1"] = contracts["0"]
+    move = update_frame(spark, [update(1, "1", None, "2025-01-01", contract=contracts["0"])])
+    merge.upsert_curated(curated, move)
+    merge.refresh_gold(features, move)
+    compaction.compact(features)
+    for table in (curated, features):
+        assert sorted(rows_of(table.read(), "customerid", "contract")) == list(contracts.items())
+
+    for path in data_files(features.partition_folders()["One year"]):
+        Path(path).write_text("unreadable")
+    wanted = [contracts["0"]]
+    for rows in (features.scan(wanted), features.read().where(has_contract(wanted))):
+        assert rows_of(rows, "customerid") == [("0",), ("1",)]
+
+
+def test_a_failed_reload_leaves_the_earlier_table(lake, tmp_path):
+    landing, (curated,) = land(lake, tmp_path, MIXED), layers.load_curated(lake)
+    with pytest.raises(Exception, match="stopped for the test"):
+        layers.write_curated(lake, failing_midway(curated.read()))
+    with pytest.raises(Exception, match="stopped for the test"):
+        lake.database("landing").rebuild({"customers": Load(failing_midway(curated.read()))})
+    assert (landing.read().count(), curated.read().count()) == (3, 2)
+
+    before = sorted(curated.partition_folders().values())
+    layers.write_curated(lake, curated.read().limit(1))
+    assert curated.read().count() == 1 and curated.superseded_folders() == before
+
+
 def test_the_preview_shows_five_real_rows_of_each_layer(spark, odd_dir, empty_dir):
     held = sql_frame(
         odd_dir,

@@ -12,7 +12,6 @@ from churnlake.cli.reports import QUERIES
 from churnlake.operators import lookup
 from churnlake.operators.ordered import OrderedGroups
 from churnlake.operators.winners import top_per_key
-from churnlake.sources import partitions
 from churnlake.sources.dataset import DataFolder
 from churnlake.sources.small_tables import small_table
 from tests.support import assert_matches_sql, assert_rows, executed_plan, session_settings
@@ -28,7 +27,6 @@ AS_IF_LARGE = {
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(partitions, "DOMINANT_BYTES", 0)
     with session_settings(spark, AS_IF_LARGE):
         yield
 
