@@ -5,6 +5,7 @@ change are rewritten, and they are swapped in together, so a customer who change
 seen twice or missed, and a merge that stops can simply be run again.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
@@ -13,23 +14,24 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.functions.times import moment_literal
+from churnlake.incremental.arrivals import PROGRESS, unapplied
 from churnlake.incremental.changes import row_changes
 from churnlake.operators.curation import has_contract, pick_columns, to_curated, to_gold
 from churnlake.operators.lookup import Lookup
 from churnlake.operators.winners import latest_updates
-from churnlake.schemas import GOLD_COLUMNS, UPDATE_ORDER
+from churnlake.schemas import UPDATE_ORDER
 from churnlake.sources.catalog import Table
 from churnlake.sources.scratch import materialize
 from churnlake.sources.storage import Location
+from churnlake.sources.versions import FOLD_AT
 
 log = logging.getLogger(__name__)
 
 _VERSION = ("customerid", *UPDATE_ORDER)
-# Notes on the feature table: the arrival time up to which it is refreshed, and the folder that
-# lists the update each refreshed customer's row came from.
-_LAST_ARRIVAL = "refresh.last_arrival"
-_LEDGER = "refresh.ledger"
+# Notes on the feature table, each a list of folders: how far each update file has been applied,
+# and which update each refreshed customer's row came from.
+_FILES = "refresh.files"
+_LEDGERS = "refresh.ledgers"
 
 
 def upsert_curated(table: Table, updates: DataFrame) -> None:
@@ -44,48 +46,60 @@ def upsert_curated(table: Table, updates: DataFrame) -> None:
     applied = stored.where(F.col("update_id").isNotNull())
     latest = latest_updates(pick_columns(valid, stored.columns))
     winners = materialize(_newer_than(latest, applied))
-    _replace_customers(table, winners, compared=["update_id", "contract"])
+    _replace_customers(table, winners, may_equal_stored=False)
 
 
 def refresh_gold(table: Table, updates: DataFrame, received_before: datetime | None = None) -> None:
-    """Apply the all-text updates that arrived since the last refresh to the feature table."""
-    notes = table.notes()
-    received = F.col("received_at")
-    if _LAST_ARRIVAL in notes:
-        # Rows of the very last instant are looked at again, as more of them may have come since.
-        updates = updates.where(received >= F.lit(notes[_LAST_ARRIVAL]).cast("timestamp_ntz"))
-    if received_before is not None:
-        updates = updates.where(received < moment_literal(received_before))
-    last_arrival = updates.agg(F.max(received).cast("string")).first()[0]
-    if last_arrival is None:
+    """Apply the all-text updates that no earlier refresh has applied to the feature table.
+
+    What is remembered is the files that were read, not a time, so no date in an update and no order
+    of delivery can make a refresh overlook it.
+    """
+    files, ledgers = _noted_folders(table, _FILES), _noted_folders(table, _LEDGERS)
+    progress = table.spark.read.schema(PROGRESS).parquet(*files)
+    arrivals = unapplied(updates, progress, received_before)
+    if arrivals is None:
         log.info("nothing has arrived for %s", table.full_name)
         return
 
-    log.info("applying the arrivals up to %s to %s", last_arrival, table.full_name)
-    latest = latest_updates(to_gold(to_curated(updates), keep=UPDATE_ORDER))
-    earlier_ledgers = [notes[_LEDGER]] if _LEDGER in notes else []
-    applied = table.spark.read.schema(latest.select(*_VERSION).schema).parquet(*earlier_ledgers)
+    latest = latest_updates(to_gold(to_curated(arrivals.updates), keep=UPDATE_ORDER))
+    applied = table.spark.read.schema(latest.select(*_VERSION).schema).parquet(*ledgers)
     winners = materialize(_newer_than(latest, applied))
+    notes = {_FILES: json.dumps([_stored_beside(table, arrivals.progress, "files")])}
+    if winners.isEmpty():
+        table.set_notes({**table.notes(), **notes})
+        return
 
-    ledger = (_ledgers(table) / uuid.uuid4().hex).path
-    still_applied = applied.join(winners, "customerid", "left_anti")
-    still_applied.unionByName(winners.select(*_VERSION)).write.parquet(ledger)
-    progress = {_LAST_ARRIVAL: last_arrival, _LEDGER: ledger}
-    _replace_customers(table, winners, compared=GOLD_COLUMNS, notes=progress)
+    entries = winners.select(*_VERSION)
+    if len(ledgers) + 1 >= FOLD_AT:
+        entries, ledgers = latest_updates(applied.unionByName(entries)), []
+    notes[_LEDGERS] = json.dumps([*ledgers, _stored_beside(table, entries, "ledgers")])
+    _replace_customers(table, winners, may_equal_stored=True, notes=notes)
 
 
 def superseded_ledgers(table: Table) -> list[str]:
-    """The ledger folders of earlier refreshes, for a retention job to remove."""
-    folders = {(_ledgers(table) / name).path for name in _ledgers(table).names()}
-    return sorted(folders - {table.notes().get(_LEDGER)})
+    """The bookkeeping folders that no refresh reads any more, for a retention job to remove."""
+    roots = [_beside(table, kind) for kind in ("files", "ledgers")]
+    folders = {(root / name).path for root in roots for name in root.names()}
+    return sorted(folders - {*_noted_folders(table, _FILES), *_noted_folders(table, _LEDGERS)})
+
+
+def _beside(table: Table, kind: str) -> Location:
+    return Location(table.spark, f"{table.location}.{kind}")
+
+
+def _stored_beside(table: Table, rows: DataFrame, kind: str) -> str:
+    folder = (_beside(table, kind) / uuid.uuid4().hex).path
+    rows.write.parquet(folder)
+    return folder
 
 
-def _ledgers(table: Table) -> Location:
-    return Location(table.spark, f"{table.location}.ledgers")
+def _noted_folders(table: Table, note: str) -> Sequence[str]:
+    return json.loads(table.notes().get(note, "[]"))
 
 
 def _newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:
-    """The updates that are later than the one applied so far; both have one row per customer."""
+    """Of one update per customer, those later than any of the few applied to that customer."""
     known = applied.select(F.col("customerid").alias("known_id"), _position().alias("known"))
     is_outdone = (F.col("customerid") == F.col("known_id")) & (_position() <= F.col("known"))
     return latest.join(known, is_outdone, "left_anti")
@@ -96,26 +110,22 @@ def _position() -> Column:
 
 
 def _replace_customers(
-    table: Table,
-    winners: DataFrame,
-    compared: Sequence[str],
-    notes: Mapping[str, str] | None = None,
+    table: Table, winners: DataFrame, may_equal_stored: bool, notes: Mapping[str, str] | None = None
 ) -> None:
     """Put each winner in the place of its customer's rows.
 
-    A partition is rewritten if the rows that enter it differ in the `compared` columns from those
-    that leave it.
+    The partitions that rows enter or leave are rewritten, unless the two turn out to be the same.
     """
     stored = table.read()
     winners = winners.select(*stored.columns)
-    customers = Lookup(winners.select("customerid"), ["customerid"])
+    customers = Lookup(winners.select("customerid"), ["customerid"], skewed=stored)
     leaving = customers.join(stored, "left_semi")
-    changes = row_changes(leaving.select(*compared), winners.select(*compared))
+    changes = row_changes(leaving, winners) if may_equal_stored else leaving.unionByName(winners)
     # One value per partition, which the catalog has to hold in any case.
     touched = [row.contract for row in changes.select("contract").distinct().collect()]
     if not touched:
         table.set_notes(notes or table.notes())
         return
-    staying = customers.join(stored.where(has_contract(touched)), "left_anti")
+    staying = customers.join(table.scan(touched), "left_anti")
     rows = staying.unionByName(winners.where(has_contract(touched)))
     table.swap_partitions(touched, rows, notes)

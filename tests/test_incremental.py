@@ -1,5 +1,6 @@
 """Merges, refreshes and compaction of stored tables."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from churnlake.incremental import compaction, merge, queries, sql
 from churnlake.operators.curation import to_curated
 from churnlake.plans.layers import declare_functional, write_curated, write_functional
-from churnlake.schemas import LAYER_COLUMNS
+from churnlake.schemas import LAYER_COLUMNS, UPDATE_SCHEMA
 from churnlake.sources.catalog import Table
 from churnlake.sources.dataset import DataFolder
+from tests import odd_data
 from tests.odd_data import ODD_CONTRACTS
 from tests.support import (
     assert_matches_sql,
@@ -90,14 +92,45 @@ def test_a_refresh_rewrites_only_the_partitions_that_change(spark, features):
     assert features.superseded_folders() == [before["Month-to-month"]]
 
 
-def test_a_refresh_takes_only_new_arrivals_and_never_an_older_update(spark, features):
+def test_a_refresh_takes_every_new_arrival_but_never_an_older_update(spark, features):
     overtaken = update(2, "A", "2025-02-01", "2025-08-01", contract="One year")
     same_instant = update(3, "C", None, "2025-03-02", contract="One year")
     backdated = update(4, "B", "2025-01-01", "2025-01-02", contract="Two year")
     merge.refresh_gold(features, update_frame(spark, [MOVE, overtaken]), datetime(2025, 7, 1))
-    merge.refresh_gold(features, update_frame(spark, [MOVE, overtaken, same_instant, backdated]))
-    assert contracts(features) == [*MOVED[:2], ("C", "One year")]
-    assert len(merge.superseded_ledgers(features)) == 1
+    merge.refresh_gold(features, update_frame(spark, [overtaken, same_instant, backdated]))
+    assert contracts(features) == [("A", "Two year"), ("B", "Two year"), ("C", "One year")]
+
+
+def test_a_refresh_remembers_files_and_not_times(spark, features, tmp_path, monkeypatch):
+    inbox = tmp_path / "in box"
+
+    def refresh(name, updates, before=None):
+        odd_data.write_file(inbox / f"{name}.parquet", "customer_updates", updates)
+        merge.refresh_gold(features, spark.read.schema(UPDATE_SCHEMA).parquet(str(inbox)), before)
+        return dict(contracts(features))
+
+    def ledgers():
+        return data_files(f"{features.location}.ledgers")
+
+    monkeypatch.setattr(merge, "FOLD_AT", 3)
+    future_reject = update(2, "B", None, "2052-01-01", tenure="-1")
+    held_back = update(3, "C", None, "2025-09-01", contract="held back")
+    assert refresh("[1]", [MOVE, future_reject, held_back], datetime(2025, 7, 1)) == dict(MOVED)
+    assert refresh("2", [])["C"] == "held back"
+
+    # A file that has been applied is not opened again, so spoiling it does no harm.
+    applied = inbox / "[1].parquet"
+    state = applied.stat()
+    applied.write_bytes(b"?" * state.st_size)
+    os.utime(applied, ns=(state.st_atime_ns, state.st_mtime_ns))
+    assert refresh("3", [update(4, "B", None, "2020-01-01", contract="late")])["B"] == "late"
+    assert refresh("3", [update(5, "B", None, "2020-01-01", contract="resent")])["B"] == "resent"
+
+    before = ledgers()
+    overtaken = update(6, "A", "2025-02-01", "2025-12-01", contract="One year")
+    assert refresh("4", [overtaken]) == {"A": "Two year", "B": "resent", "C": "held back"}
+    assert ledgers() == before
+    assert sum(".ledgers" in folder for folder in merge.superseded_ledgers(features)) == 2
 
 
 def test_a_reload_makes_the_next_refresh_start_over(spark, lake, features):
