@@ -16,6 +16,9 @@ from churnlake.functions.evaluation import using_once
 from churnlake.schemas import text_schema
 
 _MARK = " "
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# JSON text up to and including the next bracket, brace or comma that is not in a string.
+_UP_TO_PUNCTUATION = rf'(?s)\G(?:{_STRING}|[^"{{}}\[\],]++)*+[{{}}\[\],]'
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # How typed rows become documents and back: nulls are spelled out, times keep their microseconds.
@@ -81,13 +84,17 @@ def as_boolean(value: Column) -> Column:
     return F.when(value.isin("true", "false"), value == "true")
 
 
+def has_field(document: Column, name: str) -> Column:
+    """Whether an object has a top-level field of this plain name, even one that is null."""
+    may_have = document.contains(f'"{name}"') | document.contains("\\u")
+    return may_have & F.exists(_member_texts(document), lambda member: _name(member) == name)
+
+
 def set_fields(document: Column, columns: Sequence[str]) -> Column:
-    """The document with the given columns as fields, followed by all its other fields."""
-    replaced = [_MARK + name for name in columns]
-    others = F.filter(members(document), lambda member: ~member["key"].isin(replaced))
+    """An object with the given columns as fields, followed by its others exactly as written."""
+    others = F.filter(_member_texts(document), lambda member: ~_name(member).isin(list(columns)))
     given = _inside(F.to_json(F.struct(*columns), ROW_JSON))
-    parts = F.concat_ws(",", given, F.transform(others, _member_text))
-    return F.concat(F.lit("{"), parts, F.lit("}"))
+    return F.concat(F.lit("{"), F.concat_ws(",", given, others), F.lit("}"))
 
 
 def _parse(document: Column, shape: DataType) -> Column:
@@ -113,15 +120,36 @@ def _replace_quotes(json_text: Column, old: str, new: str) -> Column:
     return F.replace(json_text, F.lit(old), F.lit(new))
 
 
-def _member_text(member: Column) -> Column:
-    """One result of `members` as the JSON text `"name":value`, without marks."""
-    value = member["value"]
-    spelled = F.coalesce(F.when(value.startswith(_MARK), _quoted(value)), value, F.lit("null"))
-    return _replace_quotes(F.concat(_quoted(member["key"]), F.lit(":"), spelled), '"' + _MARK, '"')
+def _member_texts(document: Column) -> Column:
+    """The text `"name": value` of each top-level field of an object. No value is parsed."""
+
+    def advance(state: Column, piece: Column) -> Column:
+        mark, count = F.right(piece, F.lit(1)), state["count"] + 1
+        step = F.when(mark.isin("{", "["), 1).when(mark == ",", 0).otherwise(-1)
+        ends = F.when((state["depth"] == 1) & (step < 1), F.array_append(state["ends"], count))
+        return progress(count, state["depth"] + step, ends.otherwise(state["ends"]))
+
+    def progress(count: Column, depth: Column, ends: Column) -> Column:
+        return F.struct(count.alias("count"), depth.alias("depth"), ends.alias("ends"))
+
+    def joined(pieces: Column) -> Column:
+        def between(first: Column, last: Column) -> Column:
+            text = F.array_join(F.slice(pieces, first + 1, last - first), "")
+            return using_once(text, lambda whole: F.left(whole, F.length(whole) - 1))
+
+        def texts(state: Column) -> Column:
+            ends = state["ends"]
+            return F.zip_with(ends, F.slice(ends, 2, F.size(ends)), between)
+
+        return F.aggregate(pieces, progress(F.lit(0), F.lit(0), F.lit([1])), advance, texts)
+
+    pieces = F.regexp_extract_all(document, F.lit(_UP_TO_PUNCTUATION), 0)
+    return F.filter(using_once(pieces, joined), lambda text: text.contains('"'))
 
 
-def _quoted(text: Column) -> Column:
-    return _inside(F.to_json(F.array(text)))
+def _name(member_text: Column) -> Column:
+    as_array = F.concat(F.lit("["), F.regexp_extract(member_text, _STRING, 0), F.lit("]"))
+    return F.coalesce(F.get_json_object(as_array, "$[0]"), F.lit(""))
 
 
 def _inside(json_text: Column) -> Column:

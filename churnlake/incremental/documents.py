@@ -22,7 +22,7 @@ def upsert_documents(store: DocumentStore, records: DataFrame, order: Sequence[s
     Matched documents keep their key and their other fields; a record without a match becomes a
     new document. Returns the `doc_id` and `outcome` of each document written.
     """
-    earlier = store.count()
+    earlier, _ = store.audit()
     identified = records.where(F.col("customerid").isNotNull())
     winners = materialize(last_per_key(identified, ["customerid"], order).select(*GOLD_COLUMNS))
     stored = with_fields(store.documents(), ID_FIELD)
@@ -46,6 +46,7 @@ def repair_labels(store: DocumentStore) -> DataFrame:
     A search for the number 1 misses such documents and so undercounts churn. Everything else stays
     as it is. Returns the `doc_id` of each document changed.
     """
+    store.audit()
     mistyped = {"text": ("label", as_string), "truth": ("label", as_boolean)}
     meant = F.coalesce(F.col("truth").cast("double"), to_double(F.col("text")))
     repairs = materialize(

@@ -4,6 +4,7 @@ Schemaless code sees a collection as rows of `doc_id`, the store's key, and `doc
 document without that key.
 """
 
+import logging
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnlake.functions.documents import ROW_JSON, set_fields
+from churnlake.functions.documents import ROW_JSON, is_object, set_fields
 from churnlake.functions.evaluation import fields_computed_once
 from churnlake.sources.json_lines import (
     KEY_FIELD,
@@ -22,6 +23,8 @@ from churnlake.sources.json_lines import (
     text_line,
 )
 
+log = logging.getLogger(__name__)
+
 
 def new_key() -> Column:
     """24 hex digits that are unique to each row and, through a random prefix, to this call."""
@@ -54,6 +57,17 @@ class DocumentStore(ABC):
     def count(self) -> int:
         return self.documents().count()
 
+    def audit(self) -> tuple[int, int]:
+        """The number of documents, and of those that cannot be read as a JSON object.
+
+        No job matches or changes the unreadable ones, so a warning is logged if there are any.
+        """
+        unreadable = F.count_if(~is_object(F.col("doc_json")))
+        documents, unreadable = self.documents().agg(F.count("*"), unreadable).first()
+        if unreadable:
+            log.warning("%d of %d documents cannot be read as objects", unreadable, documents)
+        return documents, unreadable
+
 
 class JsonFolderStore(DocumentStore):
     """A folder of JSON documents, one per line. A write that stops leaves it as it was."""
@@ -89,6 +103,7 @@ class ConnectorStore(DocumentStore):
     """A collection behind a Spark data source, whose settings are passed on as its options.
 
     `upsert` needs a source that treats an appended row as an update of the document with its key.
+    A source gives all documents one schema, so a field that one lacks shows as null in it.
     """
 
     def __init__(self, spark: SparkSession, kind: str, settings: Mapping[str, str]):
@@ -112,7 +127,7 @@ class ConnectorStore(DocumentStore):
             # An empty collection has no fields to infer.
             stored = self._reader().schema(f"{KEY_FIELD} string").load()
         content = F.struct(*(F.col(f"`{name}`") for name in stored.columns if name != KEY_FIELD))
-        return stored.select(F.col(KEY_FIELD).alias("doc_id"), F.to_json(content).alias("doc_json"))
+        return stored.select(KEY_FIELD, F.to_json(content, ROW_JSON)).toDF("doc_id", "doc_json")
 
     def _key(self, doc_id: Column) -> Column:
         return doc_id

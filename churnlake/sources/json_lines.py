@@ -1,13 +1,14 @@
 """Keyed documents as lines of JSON.
 
-An object is stored as `{"_id": key, ...its fields}`. Any other text is kept, unchanged, inside
-`{"_text": text, "_id": key}`, so that every line is valid JSON and none is lost.
+An object is stored as `{"_id": key, ...its fields}`. One with an `_id` of its own, and any other
+text, is kept unchanged inside `{"_text": text, "_id": key}`, so that every line is valid JSON with
+one key and nothing is lost.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.functions.documents import is_object
+from churnlake.functions.documents import has_field, is_object
 from churnlake.functions.text import one_line
 from churnlake.sources.versions import KeyedFolder
 
@@ -35,15 +36,16 @@ def object_line(key: Column, document: Column) -> Column:
     """The line of a document that is known to be a JSON object without line breaks."""
     opening = F.btrim(F.to_json(F.struct(key.alias(KEY_FIELD))), F.lit("}"))
     comma = F.when(document.contains('"'), ",").otherwise("")
-    return F.concat(opening, comma, F.substr(document, F.instr(document, "{") + 1)).alias("line")
+    merged = F.concat(opening, comma, F.substr(document, F.instr(document, "{") + 1))
+    wrapped = F.when(has_field(document, KEY_FIELD), _wrapped(key, document))
+    return wrapped.otherwise(merged).alias("line")
 
 
 def text_line(key: Column, text: Column) -> Column:
     """The line of a document that may be any text."""
-    wrapped = F.to_json(F.struct(text.alias(_TEXT_FIELD), key.alias(KEY_FIELD)))
     # In a JSON object a line break can only stand between tokens, where it means nothing.
     as_object = F.when(is_object(text), object_line(key, one_line(text)))
-    return F.coalesce(as_object, wrapped).alias("line")
+    return F.coalesce(as_object, _wrapped(key, text)).alias("line")
 
 
 def document_of(line: Column) -> Column:
@@ -58,5 +60,9 @@ def _key(line: Column) -> Column:
     return F.get_json_object(F.when(_is_wrapped(line), line).otherwise(key_only), f"$.{KEY_FIELD}")
 
 
+def _wrapped(key: Column, text: Column) -> Column:
+    return F.to_json(F.struct(text.alias(_TEXT_FIELD), key.alias(KEY_FIELD)))
+
+
 def _is_wrapped(line: Column) -> Column:
     return line.startswith(f'{{"{_TEXT_FIELD}":')

@@ -3,13 +3,16 @@
 import json
 import math
 import random
+from decimal import Decimal
+from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from churnlake.errors import CountMismatch
 from churnlake.functions.documents import as_number, as_string, is_object, set_fields
-from churnlake.incremental.documents import upsert_documents
+from churnlake.incremental.documents import repair_labels, upsert_documents
 from churnlake.operators.documents import with_fields
 from churnlake.plans import queries
 from churnlake.plans.exports import export_documents
@@ -69,10 +72,58 @@ def test_fields_are_read_as_a_json_parser_reads_them(spark, texts):
 
 
 def test_setting_a_field_keeps_all_others(spark, texts):
-    objects = dump_frame(spark, [t for t in texts if parsed(t) is not None and "e999" not in t])
-    edited = set_fields(objects.doc_json, ["n"])
+    objects = dump_frame(spark, [text for text in texts if parsed(text) is not None])
+    edited, exactly = set_fields(objects.doc_json, ["n"]), partial(json.loads, parse_float=Decimal)
     for before, after in objects.withColumn("n", F.lit(5)).select("doc_json", edited).collect():
-        assert json.loads(after) == {**json.loads(before), "n": 5}
+        assert exactly(after) == {**exactly(before), "n": 5}
+
+
+def test_other_fields_keep_their_very_text_and_a_line_has_one_key(spark, tmp_path):
+    others = '"_id": 7,"big":12345678901234567.89,"deep":[1e-400, {"x":1e999}],"half":"\\ud83d,}"'
+    store = JsonFolderStore(spark, str(tmp_path))
+    store.restore(dump_frame(spark, ['{"l\\u0061bel":"1",' + others + "}"]))
+    repair_labels(store)
+    assert rows_of(store.documents()) == [(f"{0:024x}", '{"label":1,' + others + "}")]
+    for path in data_files(str(tmp_path)):
+        for line in path.read_text().splitlines():
+            assert [name for name, _ in json.loads(line, object_pairs_hook=list)].count("_id") == 1
+
+
+def test_unreadable_documents_are_counted(spark, tmp_path, caplog):
+    store = JsonFolderStore(spark, str(tmp_path))
+    store.restore(dump_frame(spark, ["{}", "junk", '{"a":' + "[" * 2000 + "]" * 2000 + "}"]))
+    assert store.audit() == (3, 2)
+    assert "2 of 3 documents cannot be read" in caplog.text
+
+
+def test_a_connector_keeps_nulls(spark, tmp_path):
+    store = open_store(spark, "parquet", {"path": str(tmp_path)})
+    store.replace(gold_frame(spark, [{"label": None}]).select("customerid", "label"))
+    assert rows_of(store.documents(), "doc_json") == [('{"customerid":"A","label":null}',)]
+
+
+def test_what_the_mongodb_connector_is_handed(spark, monkeypatch):
+    calls = []
+
+    def note_options(writer, **options):
+        calls.append(options)
+        return writer
+
+    def note_save(writer, mode):
+        calls.append((mode, writer._df.first()))
+
+    monkeypatch.setattr(DataFrameWriter, "options", note_options)
+    monkeypatch.setattr(DataFrameWriter, "save", note_save)
+    store, rows = MongoStore(spark, {"collection": "churn"}), gold_frame(spark, [{"label": None}])
+    store.upsert(rows.withColumn("doc_id", F.lit("ab" * 12)), ["customerid", "label"])
+    store.replace(rows)
+
+    options, (upsert_mode, upserted), _, (replace_mode, replaced) = calls
+    assert options.items() >= {"collection": "churn", "operationType": "update"}.items()
+    assert (upsert_mode, replace_mode) == ("append", "overwrite")
+    key = json.dumps({"$oid": "ab" * 12}, separators=",:")
+    assert upserted.asDict() == {"_id": key, "customerid": "A", "label": None}
+    assert len(json.loads(replaced["_id"])["$oid"]) == 24 and replaced[1:] == rows.first()
 
 
 def test_a_restored_dump_keeps_keys_and_unreadable_texts(spark, tmp_path):
