@@ -34,7 +34,9 @@ _UPDATE_JOBS = {
     "contract-kpis": lambda lake, folder, _: ContractKpis(lake.spark, folder),
     "daily-churn": lambda lake, folder, _: DailyChurn(lake.spark, folder),
     "quality": lambda lake, folder, _: QualityMonitor(lake.spark, folder),
-    "alerts": lambda lake, folder, _: ChurnAlerts(lake.spark, folder, lake.table("curated").read()),
+    "alerts": lambda lake, folder, _: ChurnAlerts(
+        lake.spark, folder, lake.table("curated").read_as_loaded
+    ),
     "scores": lambda lake, folder, args: ChurnScoring(lake.spark, folder, model_folder(lake, args)),
     "documents": lambda lake, folder, args: DocumentSync(
         lake.spark, folder, named_store(lake.spark, args)

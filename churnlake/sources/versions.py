@@ -8,11 +8,12 @@ import re
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnlake.operators.winners import last_per_key
+from churnlake.session import shuffle_partitions
 from churnlake.sources.small_tables import small_table
 from churnlake.sources.storage import Location, OwnFolder
 
@@ -21,6 +22,7 @@ _FULL, _CHANGES = "full", "changes"
 _VERSION_NAME = re.compile(rf"\d+-\w+-({_FULL}|{_CHANGES})")
 # Once this many versions make up the content, they are folded into one.
 FOLD_AT = 16
+_CLUSTERS = 4096
 
 
 class VersionedFolder:
@@ -32,6 +34,9 @@ class VersionedFolder:
         self._root = Location(spark, folder)
         self._written: dict[str, OwnFolder] = {}
 
+    def is_written(self) -> bool:
+        return bool(_live(self._root))
+
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         versions = [self._load((self._root / name).path) for name in _live(self._root)]
@@ -92,6 +97,31 @@ class KeyedFolder(VersionedFolder):
         return unchanged.unionByName(changes.drop("_version"))
 
 
+class ClusteredFolder(VersionedFolder):
+    """Rows stored in order of a hash of their key, so that a few keys are found in a few pages."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str):
+        super().__init__(spark, folder, f"{schema}, cluster int")
+        self.key = key
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The rows of the clusters that the keys fall in; Parquet's statistics skip the others."""
+        clusters = [row[0] for row in keys.select(self._cluster()).distinct().collect()]
+        rows = self.read()
+        if len(clusters) < _CLUSTERS / 4:
+            rows = rows.where(F.col("cluster").isin(clusters))
+        return rows.drop("cluster")
+
+    def _cluster(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(_CLUSTERS))
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        tasks = shuffle_partitions(self.spark)
+        task = F.floor(F.col("cluster") / _CLUSTERS * tasks).cast("int")
+        clustered = rows.withColumn("cluster", self._cluster()).repartitionById(tasks, task)
+        super()._save(clustered.sortWithinPartitions("cluster"), folder)
+
+
 def superseded_versions(root: Location) -> list[str]:
     """A folder's versions that are older than its content, for a retention job to remove."""
     first_live = min(_live(root), default="")

@@ -1,5 +1,7 @@
 """Streaming jobs that follow each customer's state, in whatever order updates arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,8 +14,8 @@ from churnlake.operators.winners import first_per_key, latest_updates
 from churnlake.schemas import GOLD_SCHEMA, UPDATE_ORDER, UPDATE_SCHEMA
 from churnlake.session import shuffle_partitions
 from churnlake.sources.document_store import DocumentStore, JsonFolderStore
-from churnlake.sources.scratch import cached, materialize
-from churnlake.sources.versions import KeyedFolder, VersionedFolder
+from churnlake.sources.scratch import cached
+from churnlake.sources.versions import ClusteredFolder, KeyedFolder, VersionedFolder
 from churnlake.streaming.job import StreamJob
 
 
@@ -41,26 +43,31 @@ class DocumentSync(StreamJob):
 
 
 class ChurnAlerts(StreamJob):
-    """Keeps one alert per customer who is active in `curated` and is reported as churned.
+    """Keeps one alert per customer who was active to begin with and is reported as churned.
 
-    If an earlier report turns up after a later one, the alert is corrected, not raised again.
+    `curated` gives the curated rows as they were before any update was merged. It is called on the
+    first run only, and the active customers are then kept with the checkpoint. If an earlier report
+    turns up after a later one, the alert is corrected, not raised again.
     """
 
+    _ACTIVE = "customerid string, previous_monthlycharges double"
     _ALERTS = (
         "customerid string, update_id bigint, received_at timestamp_ntz, contract string, "
         "monthlycharges double, previous_monthlycharges double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, curated: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, curated: Callable[[], DataFrame]):
         super().__init__(spark, folder)
         self._curated = curated
+        self._active = ClusteredFolder(spark, self._output("active"), self._ACTIVE, "customerid")
         self._alerts = KeyedFolder(spark, self._output("alerts"), self._ALERTS, "customerid")
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        active = materialize(self._active_customers())
+        if not self._active.is_written():
+            self._active.replace(self._active_customers())
         reports = to_curated(arrivals).where(feature("label") == 1)
         first_reports = first_per_key(
             reports.select("customerid", "update_id", "received_at", "contract", "monthlycharges"),
@@ -72,12 +79,13 @@ class ChurnAlerts(StreamJob):
             # Spark cannot cache a stateful batch along with its sort order; coalesce forgets that.
             with cached(batch.coalesce(shuffle_partitions(self.spark))) as reported:
                 # A small batch is sent to the customers, so they need not be shuffled each time.
+                active = self._active.read_near(reported)
                 self._alerts.append(Lookup(reported, ["customerid"]).join(active))
 
         return {"alerts": first_reports.writeStream.outputMode("update").foreachBatch(raise_alerts)}
 
     def _active_customers(self) -> DataFrame:
-        customers = self._curated.groupBy("customerid").agg(
+        customers = self._curated().groupBy("customerid").agg(
             F.max(feature("label")).alias("label"),
             F.max(finite(F.col("monthlycharges"))).alias("previous_monthlycharges"),
         )
@@ -87,12 +95,12 @@ class ChurnAlerts(StreamJob):
 class ContractKpis(StreamJob):
     """Publishes the customers and churned customers of each contract, by their latest update.
 
-    A streaming aggregate cannot take back what a customer counted for earlier. So each batch books
-    its changes in a ledger, +1 for a customer's new state and -1 for the one it replaces, and the
-    counts are the ledger's sums. A repeated batch finds nothing newer and books nothing.
+    A streaming aggregate cannot take back what a customer counted for earlier. So each batch looks
+    its customers up in a ledger and books +1 for a new state and -1 for the one it replaces. These
+    entries are added to the published counts, which note their batch so that none counts twice.
     """
 
-    _COUNTS = "contract string, customer_count bigint, churned_customers bigint, churn_rate double"
+    _COUNTS = "contract string, customer_count bigint, churned_customers bigint, batch_id bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -100,29 +108,30 @@ class ContractKpis(StreamJob):
         self._counts = VersionedFolder(spark, self._output("counts"), self._COUNTS)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        churn_rate = F.col("churned_customers") / F.col("customer_count")
+        return self._counts.read().drop("batch_id").withColumn("churn_rate", churn_rate)
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         valid = to_curated(arrivals)
         states = valid.select("customerid", *UPDATE_ORDER, "contract", feature("label"))
         return {"counts": states.writeStream.foreachBatch(self._book)}
 
-    def _book(self, states: DataFrame, _: int) -> None:
-        with cached(latest_updates(states)) as latest:
-            self._ledger.book(latest)
-        entries = self._ledger.read()
-        counts = entries.groupBy("contract").agg(
-            F.sum("sign").alias("customer_count"),
-            F.sum(F.col("sign") * F.col("label")).alias("churned_customers"),
-        )
-        self._counts.replace(
-            counts.where(F.col("customer_count") > 0).withColumn(
-                "churn_rate", F.col("churned_customers") / F.col("customer_count")
-            )
-        )
+    def _book(self, states: DataFrame, batch_id: int) -> None:
+        with cached(latest_updates(states)) as latest, cached(self._ledger.news(latest)) as entries:
+            # The counts go first: once entries are in the ledger, a repeated batch finds no news.
+            if self._counts.read().where(F.col("batch_id") == batch_id).isEmpty():
+                counts = self._counts_after(entries)
+                self._counts.replace(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            self._ledger.append(entries)
+
+    def _counts_after(self, entries: DataFrame) -> DataFrame:
+        changes = entries.select("contract", "sign", F.col("sign") * F.col("label"))
+        sums = [F.sum(name).alias(name) for name in ("customer_count", "churned_customers")]
+        counts = self._counts.read().drop("batch_id").union(changes).groupBy("contract").agg(*sums)
+        return counts.where(F.col("customer_count") > 0)
 
 
-class _Ledger(VersionedFolder):
+class _Ledger(ClusteredFolder):
     """Signed entries of customer states; folding drops the pairs that cancel out."""
 
     _STATE = (*UPDATE_ORDER, "contract", "label")
@@ -132,12 +141,12 @@ class _Ledger(VersionedFolder):
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, self._ENTRIES)
+        super().__init__(spark, folder, self._ENTRIES, "customerid")
 
-    def book(self, latest: DataFrame) -> None:
-        """Enter the states, one per customer, that are newer than the customer's last entry."""
+    def news(self, latest: DataFrame) -> DataFrame:
+        """The entries for those states, one per customer, that are newer than the last entered."""
         customers = Lookup(latest.select("customerid"), ["customerid"])
-        entered = self._standing(customers.join(self.read(), "left_semi"))
+        entered = self._standing(customers.join(self.read_near(latest), "left_semi"))
         old = entered.select("customerid", F.struct(*self._STATE).alias("old"))
         new = latest.select("customerid", F.struct(*self._STATE).alias("new"))
         changes = new.join(old, "customerid", "left").where(
@@ -145,7 +154,7 @@ class _Ledger(VersionedFolder):
         )
         signed = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "state")
         entries = changes.select("customerid", signed).where(F.col("state").isNotNull())
-        self.append(entries.select("customerid", "state.*", "sign"))
+        return entries.select("customerid", "state.*", "sign")
 
     def _folded(self) -> DataFrame:
         return self._standing(self.read())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnlake.models.logistic import fit_logistic
 from churnlake.plans.lake import Lake
 from churnlake.sources.dataset import DataFolder
-from churnlake.sources.line_archive import unpack_source
+from churnlake.sources.line_archive import unpack
 from churnlake.sources.scratch import scratch_folder
 from churnlake.streaming.arrivals import source_stream, update_stream
 from churnlake.streaming.customers import ChurnAlerts, ContractKpis, DocumentSync
@@ -20,7 +20,7 @@ from churnlake.streaming.logs import ChurnScoring, FeatureLog, SourceIngest
 def stream_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing rows of the streamed source files, each with the id of its file."""
     lines = DataFolder(spark, data_dir).table("source_lines")
-    files = unpack_source(lines, f"{_folder(spark)}/arrivals", by_file=True)
+    files = unpack(lines, f"{_folder(spark)}/arrivals")
     landed = SourceIngest(Lake.scratch(spark)).run(source_stream(spark, files))
     file_id = F.substring_index(F.substring_index("source_file", "/file_id=", -1), "/", 1)
     return landed.select(file_id.cast("bigint").alias("file_id"), "*").drop("source_file")
@@ -56,7 +56,7 @@ def stream_contract_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per active customer whom an update reports as churned."""
-    curated = DataFolder(spark, data_dir).curated()
+    curated = DataFolder(spark, data_dir).curated
     return ChurnAlerts(spark, _folder(spark), curated).run(_updates(spark, data_dir))
 
 

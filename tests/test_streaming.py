@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from churnlake.models.logistic import fit_logistic
 from churnlake.sources.dataset import DataFolder
-from churnlake.sources.versions import VersionedFolder
+from churnlake.sources.versions import ClusteredFolder, VersionedFolder
 from churnlake.streaming import sql
 from churnlake.streaming.arrivals import source_stream, update_stream, without_replays
 from churnlake.streaming.customers import ChurnAlerts, ContractKpis, DocumentSync
@@ -79,6 +79,30 @@ def test_the_kpis_survive_folding_their_ledger(spark, tmp_path, odd_dir, monkeyp
     assert_matches_sql(job.result(), odd_dir, sql.STREAM_CONTRACT_KPIS)
 
 
+def test_the_kpis_count_a_batch_once_if_it_stops_before_the_ledger(spark, tmp_path, monkeypatch):
+    def run(update_id, **values):
+        arrival = [update(update_id, "A", None, "2025-01-01", **values)]
+        odd_data.write_file(tmp_path / "in" / f"{update_id}.parquet", "customer_updates", arrival)
+        arrivals = update_stream(spark, str(tmp_path / "in"))
+        return rows_of(ContractKpis(spark, str(tmp_path / "job")).run(arrivals))
+
+    run(1)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(ClusteredFolder, "append", stop)
+        run(2, contract="One year")
+    assert run(3, contract="Two year", churn="Yes") == [("Two year", 1, 1, 1.0)]
+
+
+def test_looking_up_one_customer_reads_only_a_part_of_them(spark, tmp_path):
+    stored = ClusteredFolder(spark, str(tmp_path), "customerid string", "customerid")
+    customers = spark.range(400_000).selectExpr("string(id) AS customerid")
+    stored.replace(customers)
+    near = stored.read_near(customers.where("customerid = '7'"))
+    assert ("7",) in near.collect()
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_the_feature_log_quarantines_each_reject_once(spark, tmp_path, odd_dir):
     job = run_in_waves(spark, tmp_path, FeatureLog)
     assert_matches_sql(job.result(), odd_dir, sql.STREAM_GOLD_APPEND)
@@ -93,7 +117,7 @@ def test_the_daily_counts_set_each_late_update_aside_once(spark, tmp_path, odd_d
 
 
 def test_alerts_are_raised_once_from_the_first_report(spark, tmp_path, odd_dir):
-    job = run_in_waves(spark, tmp_path, ChurnAlerts, DataFolder(spark, odd_dir).curated())
+    job = run_in_waves(spark, tmp_path, ChurnAlerts, DataFolder(spark, odd_dir).curated)
     assert_matches_sql(job.result(), odd_dir, sql.STREAM_CHURN_ALERTS)
 
 
