@@ -1,10 +1,12 @@
 """A churn model on the whole curated record, and the reasons behind its high scores."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions.evaluation import computed_once
-from churnlake.models.inputs import Category, Number
+from churnlake.models.inputs import Category, Number, term_names, value_key
 from churnlake.models.logistic import LogisticModel, fit_logistic, log_odds, probability
 from churnlake.operators.counts import by_attribute
 from churnlake.operators.curation import feature
@@ -13,9 +15,6 @@ from churnlake.schemas import ATTRIBUTES, MEASURES
 from churnlake.session import WIDE_EXPRESSIONS, default_settings
 from churnlake.sources.scratch import materialize
 
-# A text value gets a weight of its own if this share of rows has it, so an attribute has at most
-# a hundred. Null, rarer and unseen values all count as "none of the common ones".
-COMMON_SHARE = 0.01
 PENALTY = 0.003
 
 _NUMBERS = (
@@ -25,23 +24,55 @@ _NUMBERS = (
 _TEXT_ATTRIBUTES = tuple(name for name in ATTRIBUTES if name != "seniorcitizen")
 
 
-def fit_attribute_model(curated: DataFrame, penalty: float = PENALTY) -> LogisticModel:
-    """A logistic model of the numbers, their logarithms, and every common attribute value."""
-    inputs = (*_NUMBERS, *_categories(curated))
-    return fit_logistic(curated.withColumn("label", feature("label")), inputs, penalty)
+def fit_attribute_model(
+    curated: DataFrame, penalty: float = PENALTY, common_share: float = 0.01, prior_rows: int = 100
+) -> LogisticModel:
+    """A logistic model of the numbers, their logarithms, and every attribute value.
 
+    Values that `common_share` of the rows have are fitted jointly with the numbers. Every other
+    value, and null, then gets an effect of its own from how much more or less its rows churn than
+    that fit expects. `prior_rows` imagined rows that churn as expected keep chance from counting.
+    """
+    labelled = curated.withColumn("label", feature("label"))
+    categories = _categories(curated, common_share)
+    model = fit_logistic(labelled, (*_NUMBERS, *categories), penalty)
+    if not model.is_fitted:
+        return model
+    with default_settings(curated.sparkSession, WIDE_EXPRESSIONS):
+        scored = labelled.withColumn("chance", computed_once(model.probability()))
+        effects = materialize(_effects_of_other_values(scored, categories, prior_rows))
+    return replace(model, value_effects=effects)
 
-def _categories(curated: DataFrame) -> list[Category]:
-    """Each text attribute with its common values."""
+
+def _categories(curated: DataFrame, common_share: float) -> list[Category]:
+    """Each text attribute with its common values, of which there are at most 1 / `common_share`."""
     values = by_attribute(curated, [])
     counts = materialize(values.groupBy("attribute_name", "attribute_value").count())
     row_count = counts.agg(F.sum("count")).scalar() / len(ATTRIBUTES)
-    common = sorted(counts.where(F.col("count") >= COMMON_SHARE * row_count).dropna().collect())
-    categories = [
+    common = sorted(counts.where(F.col("count") >= common_share * row_count).dropna().collect())
+    return [
         Category(column, {f"{name}={value}": value for name, value, _ in common if name == column})
         for column in _TEXT_ATTRIBUTES
     ]
-    return [category for category in categories if category.values]
+
+
+def _effects_of_other_values(
+    scored: DataFrame, categories: list[Category], prior_rows: int
+) -> DataFrame:
+    def logit(rate: Column) -> Column:
+        return F.log(rate + 1e-9) - F.log(1 - rate + 1e-9)
+
+    name, value = F.col("attribute_name"), F.col("attribute_value")
+    expected = F.avg("chance")
+    observed = (F.sum("label") + prior_rows * expected) / (F.count("*") + prior_rows)
+    is_common = F.concat(name, F.lit("="), value).isin(term_names(categories))
+    return (
+        by_attribute(scored, ["label", "chance"])
+        .groupBy(name, value)
+        .agg((logit(observed) - logit(expected)).alias("value_effect"))
+        .where(name.isin(*_TEXT_ATTRIBUTES) & ~is_common.eqNullSafe(True))
+        .select(value_key(name, value), "value_effect")
+    )
 
 
 def reason_codes(
@@ -67,7 +98,8 @@ def reason_codes(
     has_left = F.col("label") == 1
     why = F.when(~has_left, strongest).alias("why")
     relevant = (
-        curated.withColumn("label", feature("label"))
+        model.prepared(curated)
+        .withColumn("label", feature("label"))
         .withColumn("effects", computed_once(F.array(*model.effects())))
         .withColumn("churn_probability", probability(log_odds(F.lit(model.intercept), effects)))
         .where(has_left | (F.col("churn_probability") >= min_probability))

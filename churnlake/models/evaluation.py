@@ -3,22 +3,20 @@
 from collections.abc import Mapping, Sequence
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions.evaluation import fields_computed_once
-from churnlake.functions.numbers import clamp, total
+from churnlake.functions.numbers import total
 from churnlake.models.logistic import GOLD_INPUTS, LogisticModel, fit_each, log_odds
 from churnlake.models.training import TrainingSet
 from churnlake.operators.counts import churn_counts, summed_churn_counts
+from churnlake.operators.ordered import OrderedGroups
 from churnlake.sources.small_tables import small_table
 
 PENALTIES = (0.001, 0.01, 0.1)
 THRESHOLD_PERCENTS = tuple(range(5, 100, 5))
 
-# Ranking tells log odds apart to this step and within this range: at most 40,001 levels.
-_SCORE_STEP = 0.001
-_SCORE_RANGE = 20.0
 _FOLD_SCHEMA = (
     "penalty double, fold_no int, train_rows bigint, test_rows bigint, auc double, "
     "log_loss double, chosen boolean"
@@ -33,19 +31,18 @@ def fold_of(customerid: Column, folds: int) -> Column:
 def ranking_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of rows with `log_odds` and `label`: counts, the `auc` and the `log_loss`.
 
-    Rows whose odds are within about 0.1% of each other rank as tied. The rows are therefore only
-    counted, never shuffled or sorted, and the AUC moves by about a millionth.
+    The AUC is exact. Equal scores are counted together, and the different ones are sorted in
+    ranges, so no group has to fit in one task.
     """
     score = F.col("log_odds")
-    level = F.floor(clamp(score, _SCORE_RANGE) / _SCORE_STEP).alias("level")
     loss = F.greatest(score, F.lit(0.0)) + F.log1p(F.exp(-F.abs(score))) - F.col("label") * score
-    levels = scored.groupBy(*keys, level).agg(*churn_counts(), F.sum(loss).alias("loss"))
+    levels = scored.groupBy(*keys, score).agg(*churn_counts(), F.sum(loss).alias("loss"))
 
     churned, stayed = F.col("churned_rows"), F.col("row_count") - F.col("churned_rows")
+    ranked = OrderedGroups.of(levels, keys, ["log_odds"]).with_total_before("stayed_lower", stayed)
     # A churned row wins against each retained row that scores lower, and draws with each equal.
-    stayed_so_far = F.sum(stayed).over(Window.partitionBy(*keys).orderBy("level"))
     return (
-        levels.withColumn("wins", churned * (stayed_so_far - stayed / 2))
+        ranked.rows.withColumn("wins", churned * (F.col("stayed_lower") + stayed / 2))
         .groupBy(*keys)
         .agg(
             *summed_churn_counts(),

@@ -1,17 +1,19 @@
 """Cox proportional hazards: how each feature speeds up or delays leaving."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.models.inputs import CONTRACT, HOUSEHOLD, Number, term_names
 from churnlake.models.newton import minimise
 from churnlake.models.training import TrainingSet
+from churnlake.sources.scratch import cached
 from churnlake.sources.small_tables import small_table
 
 HAZARD_INPUTS = (*HOUSEHOLD, Number("monthlycharges"), CONTRACT)
-# One pass sums the risk sets of this many different tenures; any more take further passes.
-MONTHS_PER_PASS = 4096
+# A tenure has 32 bits, so there are at most this many ranges of this many tenures.
+RANGE_MONTHS = 1 << 16
 
 
 def hazard_ratios(gold: DataFrame, penalty: float = 0.01) -> DataFrame:
@@ -20,63 +22,70 @@ def hazard_ratios(gold: DataFrame, penalty: float = 0.01) -> DataFrame:
     A churned row left at its tenure and any other is censored there. Ties follow Breslow. The
     weights minimise the mean negative log partial likelihood plus a ridge penalty.
     """
-    pages = _leaving_months(gold)
     with TrainingSet.of(gold, HAZARD_INPUTS, outcomes=["label", "tenure"]) as training:
 
         def objective(trial):
-            parts = [_partial_likelihood(training, months, trial[0]) for months in pages]
-            return tuple(np.array([sum(values)]) / training.sizes[0] for values in zip(*parts))
+            sums = _partial_likelihood(training, trial[0])
+            return tuple(np.array([value]) / training.sizes[0] for value in sums)
 
         weights = np.zeros((1, training.width))
-        if pages:
+        if training.churned[0]:
             weights = minimise(objective, weights, np.full_like(weights, penalty))
     ratios = list(zip(term_names(HAZARD_INPUTS), np.exp(weights[0]).tolist()))
     return small_table(gold.sparkSession, ratios, "term string, hazard_ratio double")
 
 
-def _leaving_months(rows: DataFrame) -> list[np.ndarray]:
-    """The tenures at which somebody left, ascending, in pages of at most `MONTHS_PER_PASS`."""
-    months = rows.where(F.col("label") == 1).select("tenure").distinct()
-    pages = []
-    while page := months.orderBy("tenure").take(MONTHS_PER_PASS):
-        pages.append(np.array([row.tenure for row in page]))
-        if len(page) < MONTHS_PER_PASS:
-            break
-        months = months.where(F.col("tenure") > page[-1].tenure)
-    return pages
-
-
 def _partial_likelihood(
-    training: TrainingSet, months: np.ndarray, weights: np.ndarray
+    training: TrainingSet, weights: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The loss, gradient and Hessian that the departures in `months` contribute."""
+    """The loss, gradient and Hessian, from one pass however many different tenures there are.
+
+    Whoever is at risk in a month was at risk in all months before it. So each range of tenures
+    takes suffix sums of its own months, starting from the total of all later ranges.
+    """
     width = 1 + len(weights)
-    shape = (len(months), width + 1, width)
-
-    def summarise(_, outcomes, x):
-        """Per month, sum risk * x * x' over those last at risk then, and x over leavers."""
-        ever_at_risk = outcomes[1] >= months[0]
-        (labels, tenures), x = outcomes[:, ever_at_risk], x.compress(ever_at_risk, axis=1)
-        last_month = np.searchsorted(months, tenures, side="right") - 1
-        left_then = labels * (months[last_month] == tenures)
-        at_risk = x * np.exp(weights @ x[1:])
-        sums = np.zeros(shape)
-        for i in range(width):
-            sums[:, width, i] = np.bincount(last_month, x[i] * left_then, len(months))
-            for j in range(i + 1):
-                products = np.bincount(last_month, at_risk[i] * x[j], len(months))
-                sums[:, i, j] = sums[:, j, i] = products
-        return sums
-
-    (sums,) = training.total(summarise, shape)
-    departures, leavers = sums[:, width, 0], sums[:, width, 1:].sum(axis=0)
-    # Whoever is at risk in a month was at risk in all months before it.
-    risk_sets = np.cumsum(sums[::-1, :width], axis=0)[::-1]
-    risk = risk_sets[:, 0, 0]
-    centre = risk_sets[:, 0, 1:] / risk[:, None]
-    spread = risk_sets[:, 1:, 1:] / risk[:, None, None] - centre[:, :, None] * centre[:, None, :]
+
+    def sum_by_month(_, outcomes, x):
+        """Per tenure, sum risk * x * x' over its rows, and below that x over those who left."""
+        months, month = np.unique(outcomes[1], return_inverse=True)
+        factors = np.vstack([x * np.exp(weights @ x[1:]), outcomes[0]])
+        sums = np.array([np.bincount(month, factor * term) for factor in factors for term in x])
+        cells, places = np.indices(sums.shape).reshape(2, -1)
+        return pa.record_batch({"month": months[places], "cell": cells, "value": sums.ravel()})
+
+    def sum_range(rows: pa.Table) -> pa.Table:
+        months, month = np.unique(rows["month"].to_numpy(), return_inverse=True)
+        sums = np.zeros((len(months), width + 1, width))
+        sums.reshape(len(months), -1)[month, rows["cell"].to_numpy()] = rows["value"].to_numpy()
+        left = sums[:, width, 0] > 0
+        departures, leavers = sums[left, width, 0], sums[:, width, 1:].sum(axis=0)
+        risk_sets = np.cumsum(sums[::-1, :width], axis=0)[::-1][left]
+        risk = risk_sets[:, 0, 0]
+        mean = risk_sets[:, 0, 1:] / risk[:, None]
+        spread = risk_sets[:, 1:, 1:] / risk[:, None, None] - mean[:, :, None] * mean[:, None, :]
+        loss = departures @ np.log(risk) - leavers @ weights
+        parts = [[loss], departures @ mean - leavers, np.tensordot(departures, spread, 1).ravel()]
+        return pa.table({"parts": [np.concatenate(parts)]})
+
+    monthly = (
+        training.by_batch(sum_by_month, "month double, cell bigint, value double")
+        .groupBy(F.floor(F.col("month") / RANGE_MONTHS).alias("range"), "month", "cell")
+        .agg(F.sum("value").alias("value"))
+    )
+    with cached(monthly):
+        ranges = monthly.unionByName(_still_at_risk(monthly, width * width)).groupBy("range")
+        parts = ranges.applyInArrow(sum_range, "parts array<double>").select(F.posexplode("parts"))
+        sums = np.array([total for _, total in sorted(parts.groupBy("pos").sum("col").collect())])
+    return sums[0], sums[1:width], sums[width:].reshape(width - 1, width - 1)
+
+
+def _still_at_risk(monthly: DataFrame, risk_cells: int) -> DataFrame:
+    """For each range, the sums of all later ones as one more month in which nobody leaves."""
+    later = Window.partitionBy("cell").orderBy(F.desc("range"))
+    total = F.sum(F.sum("value")).over(later.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        departures @ np.log(risk) - leavers @ weights,
-        departures @ centre - leavers,
-        np.tensordot(departures, spread, axes=1),
+        monthly.groupBy("range", "cell")
+        .agg(F.zeroifnull(total).alias("value"))
+        .where(F.col("cell") < risk_cells)
+        .withColumn("month", F.lit(float("inf")))
     )

@@ -49,6 +49,8 @@ class Category:
 
     def encoded(self) -> Column:
         """The value's place in the list from 1, or 0: one small number for all of the terms."""
+        if not self.values:
+            return F.lit(0).cast("smallint")
         places = {value: place for place, value in enumerate(self.values.values(), start=1)}
         cases = map(F.lit, chain.from_iterable(places.items()))
         return F.call_function("decode", F.col(self.column), *cases, F.lit(0)).cast("smallint")
@@ -68,5 +70,10 @@ HOUSEHOLD = tuple(map(Number, ("gender_bin", "seniorcitizen", "partner_bin", "de
 CONTRACT = Category("contract", {"one_year": "One year", "two_year": "Two year"})
 
 
+def value_key(column_name: Column, value: Column) -> Column:
+    """A short key for one value, however long or null, of one text column."""
+    return F.unhex(F.md5(F.to_json(F.array(column_name, value)))).alias("value_key")
+
+
 def term_names(inputs: Sequence[Input]) -> list[str]:
     return [term for item in inputs for term in item.terms]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from itertools import accumulate, product
 
 import numpy as np
@@ -12,9 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.errors import LakeError
-from churnlake.models.inputs import CONTRACT, HOUSEHOLD, Category, Input, Number, term_names
+from churnlake.models.inputs import (
+    CONTRACT,
+    HOUSEHOLD,
+    Category,
+    Input,
+    Number,
+    term_names,
+    value_key,
+)
 from churnlake.models.newton import Objective, minimise
 from churnlake.models.training import TrainingSet, inverse
+from churnlake.operators.lookup import Lookup
 from churnlake.schemas import MEASURES
 from churnlake.sources.small_tables import small_table
 from churnlake.sources.storage import Location, SavedValue
@@ -28,6 +38,8 @@ class LogisticModel:
     """All that scoring needs: per term, its training mean and deviation and its weight.
 
     A model that was trained without both labels is not fitted, and gives every row the base rate.
+    `value_effects` is an optional stored table of what further text values add to the log odds, as
+    `value_key` and `value_effect`.
     """
 
     inputs: list[Input]
@@ -36,6 +48,7 @@ class LogisticModel:
     weights: list[float]
     intercept: float
     is_fitted: bool
+    value_effects: DataFrame | None = field(default=None, compare=False)
 
     def parameters(self) -> list[list[float]]:
         """For each input, the numbers that its `effect` needs."""
@@ -44,9 +57,22 @@ class LogisticModel:
         parts = zip(self.inputs, np.split(np.array(self.means), ends), np.split(slopes, ends))
         return [item.parameters(means, slopes) for item, means, slopes in parts]
 
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """The rows with what `effects` and `probability` need from `value_effects`."""
+        if self.value_effects is not None:
+            lookup = Lookup(self.value_effects, ["value_key"])
+            for name in (item.column for item in self.inputs if isinstance(item, Category)):
+                joined = lookup.join(rows.select("*", value_key(F.lit(name), F.col(name))), "left")
+                rows = joined.drop("value_key").withColumnRenamed("value_effect", f"{name}_effect")
+        return rows
+
     def effects(self) -> list[Column]:
         """What each input adds to a row's log odds, compared with the average training row."""
-        return [item.effect(F.lit(own)) for item, own in zip(self.inputs, self.parameters())]
+        effects = [item.effect(F.lit(own)) for item, own in zip(self.inputs, self.parameters())]
+        for place, item in enumerate(self.inputs):
+            if self.value_effects is not None and isinstance(item, Category):
+                effects[place] += F.zeroifnull(f"{item.column}_effect")
+        return effects
 
     def probability(self) -> Column:
         """The probability of churn; never null or NaN, whatever the row holds."""
@@ -60,7 +86,11 @@ class LogisticModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Make this the folder's current model, as a JSON file; earlier ones stay beside it."""
-        SavedValue(Location(spark, folder)).save(asdict(self))
+        saved = asdict(replace(self, value_effects=None))
+        if self.value_effects is not None:
+            saved["value_effects"] = f"value-effects-{uuid.uuid4().hex}"
+            self.value_effects.write.parquet(f"{folder}/{saved['value_effects']}")
+        SavedValue(Location(spark, folder)).save(saved)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticModel:
@@ -68,6 +98,8 @@ class LogisticModel:
         if saved is None:
             raise LakeError(f"no model has been saved in {folder}")
         inputs = [(Category if "values" in item else Number)(**item) for item in saved["inputs"]]
+        if saved.get("value_effects"):
+            saved["value_effects"] = spark.read.parquet(f"{folder}/{saved['value_effects']}")
         return cls(**{**saved, "inputs": inputs})
 
 

@@ -14,9 +14,8 @@ from churnlake.sources.catalog import Table
 
 def score(curated: DataFrame, model: LogisticModel, keep: Sequence[str] = ()) -> DataFrame:
     """The columns to `keep`, then each record's id, label and `churn_probability`."""
-    return curated.withColumns({name: feature(name) for name in FLAGS}).select(
-        *keep, "customerid", "label", model.probability().alias("churn_probability")
-    )
+    rows = model.prepared(curated).withColumns({name: feature(name) for name in FLAGS})
+    return rows.select(*keep, "customerid", "label", model.probability().alias("churn_probability"))
 
 
 def write_scores(

@@ -59,6 +59,14 @@ class TrainingSet:
 
     def total(self, summarise: Summary, shape: tuple[int, ...]) -> np.ndarray:
         """One pass: per subset, the sum of `summarise` over a 1 and the standardised terms."""
+        return self._sum(self._on_standardised(summarise), shape)
+
+    def by_batch(self, summarise: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+        """Like `total`, but each batch gives rows, which are left to the caller to add up."""
+        summaries = self._summaries(self._on_standardised(summarise))
+        return self._blocks.mapInArrow(lambda own: (rows for _, rows in summaries(own)), schema)
+
+    def _on_standardised(self, summarise: Callable) -> Callable:
         means, factors = self.means[:, :, None], inverse(self.deviations)[:, :, None]
 
         def standardised(subset, outcomes, terms):
@@ -67,7 +75,7 @@ class TrainingSet:
             x[np.isnan(x)] = 0.0
             return summarise(subset, outcomes, x)
 
-        return self._sum(standardised, shape)
+        return standardised
 
     def _measure(self) -> None:
         """Two passes, since squares around the mean lose no digits as raw squares would."""
@@ -92,17 +100,15 @@ class TrainingSet:
         self.means = np.where(np.isfinite(means), means, 0.0)
         self.deviations = np.where(varies, deviations, 0.0)
 
-    def _sum(self, summarise: Summary, shape: tuple[int, ...]) -> np.ndarray:
-        """Each task sums its own batches; only the non-zero cells of those sums are shuffled."""
+    def _summaries(self, summarise: Callable) -> Callable:
+        """A function from a task's blocks to each subset's number and summary, block by block."""
         held_out, first_input = self._held_out, -len(self.inputs)
         places = [
             np.arange(1, 1 + len(item.terms))[:, None] if isinstance(item, Category) else None
             for item in self.inputs
         ]
-        shape = (len(held_out), *shape)
 
-        def sum_task(batches):
-            sums = np.zeros(shape)
+        def summaries(batches):
             for block in chain.from_iterable(batch["block"] for batch in batches):
                 rows = pa.ipc.open_stream(block.as_buffer()).read_next_batch()
                 fold, *columns = (column.to_numpy(zero_copy_only=False) for column in rows.columns)
@@ -111,7 +117,18 @@ class TrainingSet:
                 terms = np.vstack([x if at is None else x == at for x, at in encoded], dtype=float)
                 for subset, left_out in enumerate(held_out):
                     kept = slice(None) if left_out is None else fold != left_out
-                    sums[subset] += summarise(subset, outcomes[:, kept], terms[:, kept])
+                    yield subset, summarise(subset, outcomes[:, kept], terms[:, kept])
+
+        return summaries
+
+    def _sum(self, summarise: Summary, shape: tuple[int, ...]) -> np.ndarray:
+        """Each task sums its own batches; only the non-zero cells of those sums are shuffled."""
+        summaries, shape = self._summaries(summarise), (len(self._held_out), *shape)
+
+        def sum_task(batches):
+            sums = np.zeros(shape)
+            for subset, summary in summaries(batches):
+                sums[subset] += summary
             cells = np.flatnonzero(sums)
             yield pa.record_batch({"cell": cells, "value": sums.flat[cells]})
 

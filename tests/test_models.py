@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from churnlake.errors import LakeError
 from churnlake.models import evaluation, hazard, queries
@@ -13,9 +14,11 @@ from churnlake.models.inputs import term_names
 from churnlake.models.logistic import GOLD_INPUTS, LogisticModel, fit_logistic
 from churnlake.models.scoring import score
 from churnlake.models.segments import with_segments
+from churnlake.models.training import TrainingSet
 from churnlake.operators.curation import to_curated
 from churnlake.schemas import ATTRIBUTES, MEASURES
 from churnlake.sources.dataset import DataFolder
+from churnlake.sources.small_tables import small_table
 from churnlake.streaming.queries import stream_churn_scoring
 from tests.support import customer, gold_frame, raw_frame, rows_of, sql_frame
 
@@ -101,9 +104,9 @@ def test_models_cope_with_empty_tables(spark, empty_dir, query, row_count):
     assert len(query(spark, empty_dir).collect()) == row_count
 
 
-@pytest.mark.parametrize("page", [4096, 40])
-def test_hazard_ratios_are_those_of_the_optimum(spark, data_dir, gold, monkeypatch, page):
-    monkeypatch.setattr(hazard, "MONTHS_PER_PASS", page)
+@pytest.mark.parametrize("months", [hazard.RANGE_MONTHS, 10])
+def test_hazard_ratios_are_those_of_the_optimum(spark, data_dir, gold, monkeypatch, months):
+    monkeypatch.setattr(hazard, "RANGE_MONTHS", months)
     ratios = dict(queries.churn_hazard_fit(spark, data_dir).collect())
     x, weights = standardised(gold, gold, list(ratios)), np.log(list(ratios.values()))
     tenures, risks = gold.tenure.to_numpy(), np.exp(x @ weights)
@@ -114,6 +117,46 @@ def test_hazard_ratios_are_those_of_the_optimum(spark, data_dir, gold, monkeypat
     assert np.abs(slope).max() < 1e-8
 
 
+def test_many_tenures_take_one_pass_per_step(spark):
+    inputs = {item.column: F.col("id") % (2 + n) for n, item in enumerate(hazard.HAZARD_INPUTS)}
+    outcomes = {"tenure": F.col("id") * 9, "label": F.col("id") % 2, "contract": F.lit("One year")}
+    gold = spark.range(20_000).withColumns(inputs | outcomes)
+    seen = spark.sparkContext.accumulator(0)
+    with TrainingSet.of(gold, hazard.HAZARD_INPUTS, ["label", "tenure"]) as training:
+        by_batch = training.by_batch
+        training.by_batch = lambda summarise, schema: by_batch(
+            lambda *batch: seen.add(batch[1].shape[1]) or summarise(*batch), schema
+        )
+        loss, _, _ = hazard._partial_likelihood(training, np.zeros(training.width))
+    assert seen.value == 20_000
+    assert loss == pytest.approx(np.log(np.arange(1, 20_000, 2)).sum())
+
+
+def test_the_auc_is_exact_for_close_and_extreme_scores(spark):
+    scores, labels = [0.0, 1e-9, 2e-9, 2e-9, 25.0, 30.0, -1e300], [0, 1, 0, 1, 0, 1, 1]
+    scored = small_table(spark, list(zip(scores, labels)), "log_odds double, label int")
+    assert evaluation.ranking_quality(scored, []).first().auc == pytest.approx(5.5 / 12, abs=1e-12)
+
+
+def test_a_rare_cause_shows_in_scores_and_reasons(spark, tmp_path):
+    kinds = {"Mailed check": (9_900, 10), "Pigeon": (50, 90), None: (50, 0)}
+    records = [
+        customer(f"{method}{n}", paymentmethod=method, churn="Yes" if n * 2 % 100 < rate else "No")
+        for method, (count, rate) in kinds.items()
+        for n in range(count)
+    ]
+    curated = to_curated(raw_frame(spark, records))
+    fit_attribute_model(curated).save(spark, str(tmp_path))
+    model = LogisticModel.load(spark, str(tmp_path))
+
+    asked = raw_frame(spark, [customer("A", paymentmethod=name) for name in [*kinds, "Unseen"]])
+    scores = score(to_curated(asked), model, keep=["paymentmethod"])
+    chances = dict(scores.select("paymentmethod", "churn_probability").collect())
+    assert chances["Pigeon"] > 0.5 > chances["Unseen"] > chances[None]
+    reasons = rows_of(reason_codes(curated, model), "attribute_name", "attribute_value")
+    assert reasons == [("paymentmethod", "Pigeon")] * 5
+
+
 def test_scores_and_the_reports_on_them_follow_the_plain_model(spark, data_dir, gold):
     delivered = sql_frame(data_dir, DELIVERED)
     chances, labels = plain_chances(delivered, gold), delivered["label"].to_numpy()
@@ -173,7 +216,7 @@ def test_cross_validation_refits_each_fold_and_measures_the_held_out_rows(spark,
         chances = plain_chances(test, training, row.penalty)
         losses = -np.log(np.where(test["label"] == 1, chances, 1 - chances))
         assert (row.train_rows, row.test_rows) == (len(training), len(test))
-        assert row.auc == pytest.approx(plain_auc(test["label"], chances), abs=0.005)
+        assert row.auc == pytest.approx(plain_auc(test["label"], chances), abs=1e-9)
         assert row.log_loss == pytest.approx(losses.mean())
     best = report.groupby("penalty").log_loss.mean().idxmin()
     assert report.chosen.tolist() == (report.penalty == best).tolist()
