@@ -17,12 +17,14 @@ from churnlake.cli.options import (
     named_store,
     store_of,
 )
+from churnlake.errors import LakeError
 from churnlake.plans import exports, layers
 from churnlake.plans.lake import LAYER_TABLES
 from churnlake.plans.run import STAGES, LakeRun
 from churnlake.quality.records import curate_with_quarantine
 from churnlake.schemas import UPDATE_SCHEMA
 from churnlake.sources.delimited import TextFiles, read_export, write_export, write_source
+from churnlake.sources.partitions import restored
 
 command = Commands()
 
@@ -44,7 +46,7 @@ def _table(spark: SparkSession, args: Namespace) -> DataFrame:
         lake_of(spark, args).register()
     if not spark.catalog.tableExists(args.table):
         raise LakeError(f"the catalog has no table {args.table}; name its lake, or pass --hive")
-    return spark.table(args.table)
+    return restored(spark.table(args.table))
 
 
 @command(*LAKE, SOURCE)
@@ -53,16 +55,25 @@ def workload(spark: SparkSession, args: Namespace) -> None:
     layers.load_workload(lake_of(spark, args), TextFiles(args.source))
 
 
-@command(*LAKE, _source_layer("workload"))
+@command(
+    *LAKE,
+    _source_layer("workload"),
+    Option(
+        "--tables",
+        default="churnlake.plans.layers:LANDING_TABLES",
+        metavar="MODULE:NAME",
+        help="a mapping of tables to their partition columns (default: the customers by contract)",
+    ),
+)
 def landing(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the landing table: lower-case names, Avro, partitioned by contract."""
-    layers.load_landing(lake_of(spark, args), args.source_layer)
+    """Rebuild the landing tables: lower-case names, Avro, partitioned as configured."""
+    layers.load_landing(lake_of(spark, args), args.source_layer, resolve_name(args.tables))
 
 
-@command(*LAKE, UPDATES)
+@command(*LAKE, UPDATES, Option("--layer", choices=("workload", "landing"), default="landing"))
 def link_updates(spark: SparkSession, args: Namespace) -> None:
-    """Make a folder of updates readable, where it lies, as the landing table updates."""
-    lake_of(spark, args).table("landing", "updates").link(args.updates, UPDATE_SCHEMA)
+    """Make a folder of updates readable, where it lies, as a layer's table updates."""
+    lake_of(spark, args).table(args.layer, "updates").link(args.updates, UPDATE_SCHEMA)
 
 
 @command(*LAKE, Option("--schema", help="an .avsc file (default: the library's customer record)"))
@@ -145,7 +156,9 @@ def check_documents(spark: SparkSession, args: Namespace) -> None:
     """Show the collection's total and churned documents and a sample, against an export."""
     export = TextFiles(args.export, multi_line=args.multi_line)
     expected = read_export(spark, export) if args.export else None
-    exports.check_collection(store_of(spark, args).documents(), expected).show(vertical=True)
+    store = store_of(spark, args)
+    exports.check_collection(store.documents(), expected).show(vertical=True)
+    print(f"{store.audit()[1]} documents cannot be read as JSON objects")
 
 
 @command(

@@ -1,12 +1,17 @@
 """Delivering the feature table outside the lake, and checking what arrived."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from churnlake.errors import require_count
+from churnlake.functions.documents import as_number, as_string, fields, json_type
+from churnlake.functions.evaluation import computed_once
 from churnlake.operators.documents import LABEL_FIELD, SAMPLE_FIELDS, with_fields
+from churnlake.schemas import GOLD_COLUMNS, GOLD_SCHEMA
 from churnlake.sources.catalog import Table
 from churnlake.sources.delimited import TextFiles, read_export, read_inferred, write_export
 from churnlake.sources.document_store import DocumentStore
@@ -20,14 +25,19 @@ def export_csv(table: Table, folder: str, file_count: int | None = 1) -> TextFil
 
 
 def load_documents(
-    spark: SparkSession, export: TextFiles, store: DocumentStore, infer_schema: bool = False
+    spark: SparkSession,
+    export: TextFiles,
+    store: DocumentStore,
+    infer_schema: bool = False,
+    names: Sequence[str] | None = None,
 ) -> int:
     """Replace the collection with the records of a CSV export and return their number.
 
-    The export is taken to be of the feature table unless its schema is to be inferred.
+    The export is taken to be of the feature table unless its schema is to be inferred. Its columns
+    then have the given `names`, or those of its header.
     """
-    read = read_inferred if infer_schema else read_export
-    return export_documents(read(spark, export), store)
+    rows = read_inferred(spark, export, names) if infer_schema else read_export(spark, export)
+    return export_documents(rows, store)
 
 
 def export_documents(rows: DataFrame, store: DocumentStore) -> int:
@@ -55,3 +65,29 @@ def check_collection(documents: DataFrame, expected: DataFrame | None = None) ->
         "churned_documents",
         *(F.col("sample")[name].alias(f"sample_{name}") for name in SAMPLE_FIELDS),
     )
+
+
+def stored_features(documents: DataFrame) -> DataFrame:
+    """Each document's ten feature fields, and in `field_types` what kind of value each one holds.
+
+    JSON spells NaN and the infinities as strings. They count as decimals in a field that holds no
+    other string in any document.
+    """
+    marked = fields(F.col("doc_json"), GOLD_COLUMNS)
+    parsed = documents.select(computed_once(marked).alias("fields"))
+    values = [F.get("fields", place) for place in range(len(GOLD_COLUMNS))]
+    is_special = [as_string(value).isin("NaN", "Infinity", "-Infinity") for value in values]
+    holds_text = parsed.agg(*(F.bool_or(~special) for special in is_special)).first()
+
+    shown, kinds = [], []
+    for name, value, special, is_text in zip(GOLD_COLUMNS, values, is_special, holds_text):
+        number = F.when(special & F.lit(not is_text), as_string(value).try_cast("double"))
+        number = number.otherwise(as_number(value))
+        is_numeric = GOLD_SCHEMA[name].dataType != StringType()
+        shown.append((number if is_numeric else F.coalesce(as_string(value), value)).alias(name))
+        kinds.append(
+            F.when(value.rlike(r"\A-?[0-9]+\z"), "integer")
+            .when(number.isNotNull(), "decimal")
+            .otherwise(json_type(value))
+        )
+    return parsed.select(*shown, F.concat_ws(",", *kinds).alias("field_types"))

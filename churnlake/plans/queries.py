@@ -4,29 +4,23 @@ Each function runs a job in a scratch lake of its own and returns what the job s
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.operators.counts import churn_counts
-from churnlake.operators.curation import (
-    has_contract,
-    lowercase_columns,
-    to_curated,
-    to_gold,
-    to_landing,
-)
+from churnlake.operators.curation import lowercase_columns, to_curated, to_gold, to_landing
 from churnlake.operators.documents import SAMPLE_FIELDS, FieldReaders, with_fields
-from churnlake.plans import exports, layers
-from churnlake.plans.lake import Lake
+from churnlake.plans import exports, layers, publishing
+from churnlake.plans.lake import LAYER_TABLES, Lake
 from churnlake.plans.run import LakeRun
-from churnlake.schemas import BY_CONTRACT, GOLD_SCHEMA
+from churnlake.schemas import BY_CONTRACT, GOLD_SCHEMA, LAYER_COLUMNS
 from churnlake.sources.dataset import DataFolder
 from churnlake.sources.delimited import read_export, read_source, write_source
 from churnlake.sources.document_store import JsonFolderStore
 from churnlake.sources.line_archive import is_record
+from churnlake.sources.partitions import storable
 from churnlake.sources.scratch import scratch_folder
 
 
@@ -50,6 +44,19 @@ def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def configured_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the customers and the updates, landed in one run from a list of tables.
+
+    Only the customers are partitioned by contract, so only their empty contracts become null.
+    """
+    data = DataFolder(spark, data_dir)
+    lake = _lake_over(data, "workload", customers="customers_raw", updates="customer_updates")
+    tables = layers.load_landing(lake, tables={"CUSTOMERS": ["Contract"], "UPDATES": []})
+    customers, updates = (t.read().withColumn("table_name", F.lit(t.name)) for t in tables)
+    both = customers.unionByName(updates, allowMissingColumns=True)
+    return both.select("table_name", "update_id", "changed_at", "received_at", *LAYER_COLUMNS)
+
+
 def schema_conform(spark: SparkSession, data_dir: str, schema_path: str | None = None) -> DataFrame:
     """The customer extract, stored under the types of an Avro record schema.
 
@@ -99,7 +106,7 @@ def contract_partition_read(
 ) -> DataFrame:
     """One contract's rows of the stored curated table; only that partition's files are read."""
     table = layers.write_curated(Lake.scratch(spark), DataFolder(spark, data_dir).curated())
-    return table.scan().where(has_contract([contract]))
+    return table.scan([contract])
 
 
 def functional_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +137,7 @@ def partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     Until such folders are registered, the table reads as if they were not there.
     """
     table = layers.declare_functional(Lake.scratch(spark))
-    gold = DataFolder(spark, data_dir).gold()
+    gold = storable(DataFolder(spark, data_dir).gold(), BY_CONTRACT)
     gold.write.partitionBy(*BY_CONTRACT).parquet(table.location, mode="append")
     table.repair()
     return table.read().groupBy("contract").agg(*churn_counts())
@@ -171,7 +178,7 @@ def gold_csv_export(spark: SparkSession, data_dir: str, file_count: int | None =
     lake = Lake.scratch(spark)
     table = layers.write_functional(lake, DataFolder(spark, data_dir).gold())
     files = exports.export_csv(table, lake.folder("export"), file_count)
-    return read_export(spark, replace(files, multi_line=True))
+    return read_export(spark, files)
 
 
 def document_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +191,17 @@ def document_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(GOLD_SCHEMA)
 
 
+def document_store_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection after a load with inferred types, with the kinds of values that it holds.
+
+    It shows what inference costs: one odd value turns a whole column into decimals or text.
+    """
+    store = JsonFolderStore(spark, scratch_folder(spark, "documents"))
+    export = DataFolder(spark, data_dir).export_files()
+    exports.load_documents(spark, export, store, infer_schema=True, names=GOLD_SCHEMA.names)
+    return exports.stored_features(store.documents())
+
+
 def gold_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after its earlier documents were replaced straight from the feature rows.
 
@@ -237,6 +255,16 @@ def lake_resume_after_stop(
     return restarted.counts()
 
 
+def lake_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What plain SQL sees of each layer once a lake unknown to the catalog has been published."""
+    lake = Lake.scratch(spark)
+    LakeRun(lake, DataFolder(spark, data_dir).source_files()).start(until="functional")
+    for layer in LAYER_TABLES:
+        lake.database(layer).unregister()
+    publishing.publish(lake)
+    return publishing.catalog_columns(lake)
+
+
 def _lake_over(data: DataFolder, layer: str, **tables: str) -> Lake:
     """A scratch lake in which tables of the data folder serve as a layer's tables, uncopied."""
     lake = Lake.scratch(data.spark)

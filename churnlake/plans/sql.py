@@ -1,6 +1,6 @@
 """What the lake's jobs must store, stated in DuckDB SQL."""
 
-from churnlake.schemas import SOURCE_COLUMNS
+from churnlake.schemas import GOLD_COLUMNS, LAYER_COLUMNS, SOURCE_COLUMNS
 from churnlake.sql import (
     CHURN_COUNTS,
     GOLD_LIST,
@@ -19,6 +19,12 @@ WORKLOAD_LOAD = statement(f"SELECT {SOURCE_LIST} FROM source_records")
 
 LANDING_LOAD = "SELECT * EXCLUDE (contract), nullif(contract, '') AS contract FROM customers_raw"
 
+CONFIGURED_LANDING_LOAD = f"""
+    SELECT 'updates' AS table_name, update_id, changed_at, received_at, {LAYER_LIST}
+    FROM customer_updates
+    UNION ALL SELECT 'customers', NULL, NULL, NULL, * FROM ({LANDING_LOAD})
+"""
+
 SCHEMA_CONFORM = f"""
     SELECT * REPLACE ({as_int("seniorcitizen")} AS seniorcitizen, {as_int("tenure")} AS tenure,
         {as_double("monthlycharges")} AS monthlycharges)
@@ -64,6 +70,26 @@ GOLD_CSV_EXPORT = statement(f"SELECT {_AS_EXPORTED} FROM (SELECT {GOLD_LIST} FRO
 
 DOCUMENT_STORE_LOAD = statement(f"SELECT {GOLD_LIST} FROM export_records")
 
+_KINDS = ", ".join(
+    f"""CASE WHEN {name} IS NULL THEN 'null'
+        WHEN bool_and(regexp_full_match({name}, '[+-]?[0-9]+')
+            AND try_cast({name} AS BIGINT) NOTNULL) FILTER ({name} NOTNULL) OVER () THEN 'integer'
+        WHEN count({as_double(name)}) OVER () = count({name}) OVER () THEN 'decimal'
+        ELSE 'string' END AS {name}_kind"""
+    for name in GOLD_COLUMNS
+)
+_AS_STORED = ", ".join(
+    f"if({name}_kind = 'integer', try_cast({name} AS BIGINT)::VARCHAR, {name}) AS {name}"
+    if name in ("customerid", "contract")
+    else f"if({name}_kind = 'string', NULL, {as_double(name)}) AS {name}"
+    for name in GOLD_COLUMNS
+)
+DOCUMENT_STORE_LOAD_INFERRED = statement(f"""
+    SELECT {_AS_STORED},
+        concat_ws(',', {", ".join(f"{name}_kind" for name in GOLD_COLUMNS)}) AS field_types
+    FROM (SELECT *, {_KINDS} FROM export_texts)
+""")
+
 GOLD_DOCUMENT_EXPORT = FUNCTIONAL_LOAD
 
 DOCUMENT_FIELD_PROJECTION = statement(
@@ -80,3 +106,22 @@ LAKE_RESUME_AFTER_STOP = statement(f"""
     SELECT unnest(['curated', 'functional', 'csv', 'documents']), {CHURN_COUNTS}
     FROM typed_source WHERE passes
 """)
+
+_LANDED_SOURCE = "(SELECT * REPLACE (nullif(contract, '') AS contract) FROM source_records)"
+LAKE_CATALOG_PUBLISH = statement(
+    " UNION ALL ".join(
+        f"""SELECT '{layer}' AS layer, '{table}' AS table_name, {number} AS column_no,
+            '{name}' AS column_name,
+            CASE typeof(any_value({name})) WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                ELSE 'double' END AS column_type,
+            count(*) AS row_count, count(*) - count({name}) AS null_count
+        FROM {rows}"""
+        for layer, table, columns, rows in [
+            ("workload", "customers", SOURCE_COLUMNS, "source_records"),
+            ("landing", "customers", LAYER_COLUMNS, _LANDED_SOURCE),
+            ("curated", "customers", LAYER_COLUMNS, "typed_source WHERE passes"),
+            ("functional", "master_churn", GOLD_COLUMNS, "typed_source WHERE passes"),
+        ]
+        for number, name in enumerate(columns, start=1)
+    )
+)

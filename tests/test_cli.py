@@ -8,9 +8,12 @@ import pytest
 
 from churnlake.cli import main
 from churnlake.cli.reports import QUERIES
+from churnlake.plans.exports import stored_features
+from churnlake.plans.lake import LAYER_TABLES
 from churnlake.sources.document_store import JsonFolderStore
+from churnlake.streaming.customers import ChurnAlerts
 from tests import odd_data
-from tests.support import QUICK_START, customer, data_files, rows_of, source_file, update
+from tests.support import QUICK_START, customer, data_files, rows_of, source_file, stop, update
 
 REPOSITORY = Path(__file__).parents[1]
 RECORDS = [
@@ -56,6 +59,9 @@ def test_the_jobs_one_by_one(spark, lake, run, at, source, tmp_path, capsys):
     run("preview", *at, "--columns", "customerid", "label")
     run("export-csv", "--table", features, "--output", export)
     run("load-documents", "--export", export, "--infer-schema", *store)
+    inferred = stored_features(JsonFolderStore(spark, str(tmp_path / "collection")).documents())
+    kinds = ",".join(["string", *["integer"] * 5, "decimal", "decimal", "integer", "string"])
+    assert rows_of(inferred, "customerid", "tenure", "field_types")[0] == ("A", 1.0, kinds)
     run("export-documents", "--table", features, *store)
     run("upsert-documents", "--export", export, *store)
     run("repair-labels", *store)
@@ -119,6 +125,37 @@ def test_a_streamed_lake_is_curated_merged_and_tidied(lake, run, at, source, upd
     assert sorted(stored) == [("A", "One year "), ("B", "Two year"), ("C", None)]
 
 
+def test_churn_that_was_merged_first_still_raises_its_alert(spark, lake, run, at, source, updates):
+    run("run", *at, "--source", source, "--until", "curated")
+    run("upsert-curated", *at, "--updates", updates)
+    alerts = ChurnAlerts(spark, f"{lake.folder('streams')}/alerts", stop)
+    for _ in range(2):
+        run("stream-updates", "alerts", *at, "--updates", updates)
+        assert rows_of(alerts.result(), "customerid", "update_id") == [("B", 1)]
+
+
+def test_publishing_makes_a_whole_lake_known_again(spark, lake, run, at, source, tmp_path):
+    run("run", *at, "--source", source, "--until", "curated")
+    run("publish", *at, status=1)
+    run("functional", *at)
+    for layer in LAYER_TABLES:
+        lake.database(layer).unregister()
+    assert spark.catalog.listDatabases(f"{lake.env}*") == []
+
+    files = data_files(str(tmp_path / "base"))
+    for _ in range(2):
+        run("publish", *at)
+        assert spark.sql(f"FROM {lake.env}_functional.master_churn").count() == 3
+    assert data_files(str(tmp_path / "base")) == files
+
+
+def test_more_tables_can_be_landed_from_a_list(lake, run, at, source, updates):
+    run("workload", *at, "--source", source)
+    run("link-updates", *at, "--updates", updates, "--layer", "workload")
+    run("landing", *at, "--tables", "churnlake.plans.layers:LANDING_WITH_UPDATES")
+    assert rows_of(lake.table("landing", "updates").read()) == UPDATES
+
+
 def test_more_tables_can_be_curated_from_a_list(lake, run, at, source, updates):
     run("run", *at, "--source", source, "--until", "landing")
     run("link-updates", *at, "--updates", updates)
