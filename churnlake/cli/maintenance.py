@@ -7,8 +7,9 @@ from pyspark.sql import SparkSession
 
 from churnlake.cli.options import EXPORT, LAKE, STORE, UPDATES, Commands, Option, lake_of, store_of
 from churnlake.errors import LakeError
-from churnlake.incremental import compaction, documents, merge
+from churnlake.incremental import compaction, documents, merge, retention
 from churnlake.incremental.history import write_history
+from churnlake.plans import publishing
 from churnlake.plans.lake_data import LakeData
 from churnlake.quality.reconcile import layer_balance
 from churnlake.sources.delimited import TextFiles
@@ -90,6 +91,21 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
         raise LakeError("the layers do not add up")
 
 
+@command(*LAKE)
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Register a stored lake in the session's catalog, so that SQL tools find it by name."""
+    publishing.publish(lake_of(spark, args))
+
+
+@command(*LAKE, Option("--left-before", type=datetime.fromisoformat, required=True))
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Erase the customers who, by the landing table updates, left before a cut-off.
+
+    It fails, naming them, as long as unused folders of earlier runs may still hold their records.
+    """
+    retention.purge(lake_of(spark, args), args.left_before).show(truncate=False)
+
+
 @command(*LAKE)
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders that nothing reads any more, for a retention job to remove."""
@@ -97,8 +113,7 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
     streams, collection = (Location(spark, lake.folder(name)) for name in ("streams", "documents"))
     outputs = [streams / job / name for job in streams.names() for name in (streams / job).names()]
     folders = [folder for root in (collection, *outputs) for folder in superseded_versions(root)]
-    for table in map(lake.table, _TYPED_LAYERS):
-        if table.exists():
-            folders += [*table.superseded_folders(), *merge.superseded_ledgers(table)]
+    for table in lake.register():
+        folders += [*table.superseded_folders(), *merge.superseded_ledgers(table)]
     for folder in folders:
         print(folder)

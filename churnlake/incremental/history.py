@@ -50,13 +50,15 @@ def write_history(lake: Lake, updates: DataFrame) -> Table:
     return table
 
 
-def features_as_of(gold: DataFrame, updates: DataFrame, moment: datetime) -> DataFrame:
-    """The feature rows as they were known just before `moment`, with the `update_id` behind each.
-
-    An update counts only if it had both happened and arrived by then.
-    """
+def known_before(updates: DataFrame, moment: datetime) -> DataFrame:
+    """The updates that had both happened and arrived just before `moment`."""
     cutoff, changed = moment_literal(moment), F.col("changed_at")
-    known = updates.where((F.col("received_at") < cutoff) & (changed.isNull() | (changed < cutoff)))
+    return updates.where((F.col("received_at") < cutoff) & (changed.isNull() | (changed < cutoff)))
+
+
+def features_as_of(gold: DataFrame, updates: DataFrame, moment: datetime) -> DataFrame:
+    """The feature rows as known just before `moment`, with the `update_id` behind each."""
+    known = known_before(updates, moment)
     winners = materialize(latest_updates(to_gold(known, keep=UPDATE_ORDER)).drop("changed_at"))
     untouched = Lookup(winners.select("customerid"), ["customerid"]).join(gold, "left_anti")
     return untouched.unionByName(winners, allowMissingColumns=True)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from churnlake.functions.documents import as_string
 from churnlake.functions.numbers import finite
-from churnlake.incremental import compaction, history, merge, monthly
+from churnlake.incremental import compaction, history, merge, monthly, retention
 from churnlake.incremental.changes import export_changes
 from churnlake.incremental.documents import repair_labels, upsert_documents
+from churnlake.incremental.full_lake import load_every_store
 from churnlake.operators.counts import churn_counts
 from churnlake.operators.curation import per_contract
 from churnlake.operators.documents import LABEL_FIELD, SAMPLE_FIELDS, with_fields
@@ -97,6 +98,17 @@ def document_upsert(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def lake_retention_purge(spark: SparkSession, data: Data, cutoff: datetime = MID_YEAR) -> DataFrame:
+    """What each store loses when the customers who left before `cutoff` are erased from a lake.
+
+    They go from every layer, the update feed, the history, the export and the collection, and from
+    the earlier versions of each.
+    """
+    lake = Lake.scratch(spark)
+    load_every_store(lake, open_data(spark, data))
+    return retention.purge(lake, cutoff)
+
+
 def document_label_repair(spark: SparkSession, data: Data) -> DataFrame:
     """Every stored document after labels of the wrong JSON type were turned into numbers."""
     store = open_data(spark, data).copy_of_collection()

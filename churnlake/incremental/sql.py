@@ -73,6 +73,28 @@ CUSTOMER_HISTORY = statement("""
     FROM numbered GROUP BY customerid, version_no, contract, monthlycharges, label
 """)
 
+_PURGED_STORES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS store_name, count(*) AS rows_before,
+        count(*) - count(expired_id) AS rows_after, count(DISTINCT expired_id) AS customers_erased
+    FROM {rows} LEFT JOIN expired ON customerid = expired_id"""
+    for name, rows in {
+        "workload": "customers_raw",
+        "landing": "customers_raw",
+        "updates": "customer_updates",
+        "curated": f"({_MERGED})",
+        "functional": f"({_MERGED})",
+        "history": f"({CUSTOMER_HISTORY})",
+        "csv": "export_texts",
+        "documents": "document_fields",
+    }.items()
+)
+LAKE_RETENTION_PURGE = statement(f"""
+    WITH expired AS (
+        SELECT customerid AS expired_id FROM latest_updates
+        WHERE label = 1 AND changed_at < '2025-07-01')
+    {_PURGED_STORES}
+""")
+
 CONTRACT_TRANSITIONS = statement("""
     WITH steps AS (
         SELECT customerid, lag(contract) OVER timeline AS from_contract, contract AS to_contract,
