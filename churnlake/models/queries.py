@@ -1,10 +1,14 @@
 """The models, ready to train and apply over a lake or a data folder."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlake.incremental.queries import MID_YEAR
 from churnlake.models.attributes import fit_attribute_model, reason_codes
 from churnlake.models.evaluation import calibration, campaign_gains, cross_validate
+from churnlake.models.forecast import backtest
 from churnlake.models.hazard import hazard_ratios
 from churnlake.models.logistic import fit_logistic
 from churnlake.models.scoring import expected_losses, score, write_scores
@@ -80,6 +84,14 @@ def churn_reason_codes(spark: SparkSession, data: Data, min_probability: float =
     return reason_codes(curated, fit_attribute_model(curated), min_probability)
 
 
+def churn_forecast_backtest(
+    spark: SparkSession, data: Data, moment: datetime = MID_YEAR, horizon_days: int = 90
+) -> DataFrame:
+    """Who was likely to leave soon after a past moment, by what was known then, and who did."""
+    data = open_data(spark, data)
+    return backtest(data.gold(), data.curated_updates(), moment, timedelta(days=horizon_days))
+
+
 def customer_segments(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer's place among four segments by tenure and spending.
 
