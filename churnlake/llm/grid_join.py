@@ -185,7 +185,8 @@ def _in_grid_order(vectors: DataFrame, axes: np.ndarray, settings: GridJoin) ->
     located = vectors.select(
         "node", "rows", "unit", F.length("unit").alias("width"), project("unit").alias("point")
     ).withColumn("cell", F.transform("point", lambda value: F.floor(value / settings.epsilon)))
-    ranked = OrderedGroups.of(located, ["width"], ["cell", "node"]).with_total_before("rank", F.lit(1))
+    in_order = OrderedGroups.of(located, ["width"], ["cell", "node"])
+    ranked = in_order.with_total_before("rank", F.lit(1))
     block_vectors = F.ceil(settings.block_bytes / F.col("width"))
     return ranked.rows.drop("cell").withColumn("block", F.floor(F.col("rank") / block_vectors))
 

@@ -84,7 +84,7 @@ class LanguageModel:
         size = F.map_from_arrays(*(F.lit(list(side)) for side in (sizes, sizes.values())))
         share = 2 * max_texts_per_language / size[F.col("language")] if sizes else F.lit(0)
         drawn = labelled.withColumn("draw", uniform("text", seed=0)).where(F.col("draw") < share)
-        sample = top_per_key(drawn.distinct(), ["language"], [F.col("draw")], max_texts_per_language)
+        sample = top_per_key(drawn.distinct(), ["language"], [drawn.draw], max_texts_per_language)
 
         def cluster(texts: pa.Table) -> pa.Table:
             return _language_centroids(texts.sort_by("draw"), idf, centroids_per_language)

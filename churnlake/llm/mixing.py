@@ -27,8 +27,8 @@ class Mixture:
 
     `weights` maps sources to weights, with 0 for any other source. A sequence instead is dealt out
     over the sources again and again, in order of code points and with null last. The sources share
-    `budget_share` times the size of all documents by weight. None gives more than `max_epochs` times
-    its own size; what it cannot give is shared among the others, as far as they can give it.
+    `budget_share` times the size of all documents by weight. None gives more than `max_epochs`
+    times its own size; what it cannot give is shared among the others, as far as they can give it.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -56,7 +56,7 @@ def mix_sources(
     id_column: str = "doc_id",
     source_column: str = "source",
 ) -> DataFrame:
-    """Each row with its `size`, its source's `source_size` and `target`, and its `copies` in the mix.
+    """Each row with its `size`, its `copies` in the mix, and its `source_size` and `target`.
 
     `size` and `quality` default to the word count and the `letter_share` of the column `text`. A
     null or negative size is 0. A quality that is null, NaN or not positive comes last in the draw.
@@ -66,9 +66,10 @@ def mix_sources(
     """
     size = word_count(text_of("text")) if size is None else size
     quality = letter_share(text_of("text")) if quality is None else quality
+    quality = F.nanvl(quality.cast("double"), F.lit(0.0))
     measures = F.struct(
         F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-        F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY)).alias("quality"),
+        F.greatest(quality, F.lit(_LEAST_QUALITY)).alias("quality"),
     )
     rows = packed(
         docs,

@@ -112,7 +112,7 @@ class QualityClassifier:
     def classify(
         self, docs: DataFrame, text_column: str = "text", threshold: float = 0.5
     ) -> DataFrame:
-        """Each row, repeated or not, with its `quality_score`; it is `kept` from the threshold on."""
+        """Each row, repeated or not, with its `quality_score` and whether it is `kept`."""
         rows, score = packed(docs, self.score(text_column).alias("score")), F.col("score")
         return unpacked(rows, {"quality_score": score, "kept": score >= threshold})
 

@@ -37,7 +37,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of embeddings that cosines of 0.95 or more connect, and which one of each stays."""
+    """The groups of embeddings that cosines of 0.95 or more connect, and which of each stays."""
     return embedding_groups(table(spark, folder, "embeddings"))
 
 
@@ -84,7 +84,7 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's base measures, and whether it reads like those labelled good and not toxic."""
+    """Each document's base measures, and whether it reads like the good, non-toxic ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     is_trusted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
     trusted_ids = table(spark, folder, "labels").where(is_trusted).select("doc_id").dropna()

@@ -1,7 +1,7 @@
 """How many tokens a corpus has, and how many of them any context limit would keep.
 
 Everything follows from the exact histogram of encoded lengths. It is tiny beside the corpus: n
-different lengths need n(n-1)/2 tokens, so 10^14 tokens give at most 15 million rows of a few numbers.
+different lengths need n(n-1)/2 tokens, so 10^14 tokens give at most 15 million rows.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from churnlake.sources.scratch import materialize
 def token_length_histogram(
     docs: DataFrame, codec: BytePairCodec, text_column: str = "text"
 ) -> DataFrame:
-    """The `length_histogram` of the encoded texts. Null texts have length 0; repeated rows count."""
+    """The `length_histogram` of the encoded texts. Null has length 0; repeated rows count."""
     return length_histogram(docs.select(codec.count(text_column).alias("n_tokens")))
 
 
@@ -33,9 +33,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     """
     length, docs = F.col("n_tokens"), F.col("n_docs")
     counts = materialize(lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs")))
-    all_docs, all_tokens = (
-        F.lit(value).cast("bigint") for value in counts.agg(total(docs), total(docs * length)).first()
-    )
+    totals = counts.agg(total(docs), total(docs * length)).first()
+    all_docs, all_tokens = (F.lit(value).cast("bigint") for value in totals)
     from_longest = (
         OrderedGroups.of(counts.withColumn("shortness", -length), [], ["shortness"])
         .with_total_before("longer_docs", docs)

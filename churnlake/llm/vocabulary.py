@@ -106,7 +106,8 @@ class Vocabulary:
 
     @cached_property
     def _special_tokens(self) -> list[bytes]:
-        return [str(token).encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return [token.content.encode() for token in added]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         is_worth_it = len(words) > 1_000 and self._encodes_words_apart and self._merges_in_bulk

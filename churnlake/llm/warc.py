@@ -102,8 +102,8 @@ def page_index(spark: SparkSession, folder: str) -> DataFrame:
     """What the archives of `archive_pages` hold, with each revisit resolved to its response.
 
     Per record: `page_id`, `payload_bytes` and `payload_digest` as found in the stored payload,
-    `record_type`, `refers_to` (the response's page id, for a revisit), `url`, and whether the digest
-    in the record's header `is_intact`. A revisit whose response is missing has nulls instead.
+    `record_type`, `refers_to` (the response's page id, for a revisit), `url`, and whether the
+    digest in the record's header `is_intact`. A revisit whose response is missing has nulls.
     """
     headers = "record_type record_id refers_to target_uri payload_digest other_headers".split()
     described = [

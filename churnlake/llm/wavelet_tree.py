@@ -29,8 +29,8 @@ class WaveletTree:
     """A sequence in which each of the symbols 0, 1, ... n occurs, for an n of at least 1.
 
     Each node splits its range of symbols where that halves their occurrences, and keeps a bit per
-    occurrence. Frequent symbols thus get short paths, and the tree takes at most two bits per symbol
-    more than the sequence's entropy. The bits of all nodes lie in one vector, level after level.
+    occurrence. Frequent symbols thus get short paths, and the tree's size stays close to the
+    sequence's entropy. The bits of all nodes lie in one vector, level after level.
     """
 
     def __init__(self, symbols: np.ndarray):
@@ -52,11 +52,12 @@ class WaveletTree:
             symbols = np.concatenate([symbols[~goes_right], symbols[goes_right]])
             symbols = symbols[np.repeat(inner, sizes)]
             targets = np.where(inner, bits_above + offsets_of(sizes * inner)[:-1], smaller[low])
+            numbers = np.where(inner, nodes_above + np.cumsum(inner) - 1, -1)
             same_bits_before = np.concatenate([(starts - ones)[:-1], ones[:-1]])
 
             bits.append(goes_right)
             splits.append(split)
-            children.append(np.where(inner, nodes_above + np.cumsum(inner) - 1, -1).reshape(2, -1).T)
+            children.append(numbers.reshape(2, -1).T)
             shifts.append((targets - same_bits_before).reshape(2, -1).T)
             low, high = low[inner], high[inner]
 

@@ -26,7 +26,7 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, width, settings):
     groups = smallest_reachable(len(units), np.argwhere(linked))
     table = small_table(spark, list(enumerate(vectors.tolist())), SCHEMA).repartition(3)
     assert rows_of(embedding_groups(table, settings)) == [
-        (number, linked[number].sum(), group, group == number) for number, group in enumerate(groups)
+        (n, linked[n].sum(), group, group == n) for n, group in enumerate(groups)
     ]
 
 

@@ -15,7 +15,9 @@ LANGUAGE_OF = {"north": "north", "south": "mixed", "east": "mixed"}
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(prose(n, 3 + 2 * n, kind), LANGUAGE_OF[kind]) for n in range(80) for kind in LANGUAGE_OF]
+    rows = [
+        (prose(n, 3 + 2 * n, kind), LANGUAGE_OF[kind]) for n in range(80) for kind in LANGUAGE_OF
+    ]
     rows += [rows[0]] * 300 + [(prose(0, 50), None), (None, "north"), ("123", "digits")]
     return LanguageModel.fit(small_table(spark, rows, SCHEMA), max_texts_per_language=60)
 

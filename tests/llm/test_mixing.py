@@ -50,7 +50,8 @@ def test_sources_come_near_their_capped_targets(spark, records, mixture, weights
     targets = plain_targets(sizes, Counter(weights), mixture.budget_share * sizes.total())
     for source, target in targets.items():
         own = [row for row in rows if row.source == source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        (stated,) = {(row.source_size, row.target) for row in own}
+        assert stated == (sizes[source], pytest.approx(target))
         assert abs(sum(row.size * row.copies for row in own) - target) <= 20
         epochs = int(target // max(sizes[source], 1))
         assert {row.copies for row in own} <= {epochs, min(epochs + 1, 3)}

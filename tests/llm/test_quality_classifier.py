@@ -45,7 +45,7 @@ def test_accuracies_are_recovered_from_votes_alone():
 
 
 def test_unseen_prose_is_kept_and_unseen_junk_is_not(spark, classifier):
-    clean = [prose(1_000 + n, 12 + n**3, language) for n in range(30) for language in corpus.SYLLABLES]
+    clean = [prose(1_000 + n, 12 + n**3, kind) for n in range(30) for kind in corpus.SYLLABLES]
     docs = documents(spark, [*clean, *map(junk, range(1_000, 1_050))])
     assert rows_of(classifier.keep_good(docs), "doc_id") == [(n,) for n in range(len(clean))]
 
@@ -62,7 +62,8 @@ def test_a_corpus_without_junk_is_kept_whole(spark):
 
 
 def test_odd_rows(spark, classifier):
-    docs = corpus.with_clashing_columns(documents(spark, 2 * ODD_TEXTS, [None] * 2 * len(ODD_TEXTS)))
+    texts = 2 * ODD_TEXTS
+    docs = corpus.with_clashing_columns(documents(spark, texts, [None] * len(texts)))
     rows = classifier.classify(docs).collect()
     assert len(rows) == 2 * len(ODD_TEXTS) and all(map(corpus.has_clashing_columns, rows))
     assert all(0 <= row.quality_score <= 1 for row in rows)

@@ -107,7 +107,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert all(passage not in row.text and row.n_chars == len(row.text) for row in cut)
     assert [row.text for row in sorted(cut)[:90]] == clean
     assert set(mixed) < set(cut) and max(Counter(mixed).values()) == 3
-    assert Counter((row.doc_id, *np.frombuffer(row.token_ids, "<u4")) for row in encoded) == Counter(
+    found = Counter((row.doc_id, *np.frombuffer(row.token_ids, "<u4")) for row in encoded)
+    assert found == Counter(
         (row.doc_id, *plain_ids(queries.TOKENIZER, row.text)) for row in mixed
     )
     assert all(map(corpus.has_clashing_columns, encoded))

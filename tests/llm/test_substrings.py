@@ -59,7 +59,7 @@ def test_matching_statistics_equal_a_plain_search(indexed, streamed, occurrences
         for text in streamed
         for a in range(len(text) + 1)
     ]
-    first, second = (np.concatenate([[*text, END] for text in side]) for side in (indexed, streamed))
+    first, second = (np.hstack([[*text, END] for text in side]) for side in (indexed, streamed))
     assert FMIndex(first).matching_statistics(second, occurrences).tolist() == expected
 
 
@@ -95,7 +95,7 @@ def test_a_crowded_home_is_dealt_out_again(spark, monkeypatch, without_broadcast
         for _ in range(80)
     ]
     deal = substrings._passages
-    monkeypatch.setattr(substrings, "_passages", lambda *args: levels.append(args[1]) or deal(*args))
+    monkeypatch.setattr(substrings, "_passages", lambda *on: levels.append(on[1]) or deal(*on))
     assert_like_brute_force(spark, texts, Repeats(block_words=64, shard_words=(500, 500)))
     assert [level.block_words for level in levels] == [64, 1]
 

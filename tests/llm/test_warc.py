@@ -6,7 +6,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnlake.llm.warc import archive_pages, page_index, read_warc, write_warc
@@ -18,15 +17,14 @@ from tests.support import rows_of
 
 PAGES = "page_id bigint, url string, html string"
 # Made-up records, one of which holds what looks like another record.
-BLOCKS = [b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", random.Random(0).randbytes(200_000)]
-RECORDS = [
-    record_bytes([("WARC-Type", kind), *uri], block)
-    for kind, uri, block in zip(
-        ["warcinfo", "resource", "response"],
-        [[], [("WARC-Target-URI", "http://a.example/")], [("warc-target-uri", "https://b.example/")]],
-        BLOCKS,
-    )
+NOISE = random.Random(0).randbytes(200_000)
+BLOCKS = [b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", NOISE]
+HEADERS = [
+    [("WARC-Type", "warcinfo")],
+    [("WARC-Type", "resource"), ("WARC-Target-URI", "http://a.example/")],
+    [("WARC-Type", "response"), ("warc-target-uri", "https://b.example/")],
 ]
+RECORDS = list(map(record_bytes, HEADERS, BLOCKS))
 LAYOUTS = {
     "plain.warc": b"".join(RECORDS),
     "whole.warc.gz": gzip.compress(b"".join(RECORDS)),
@@ -99,7 +97,7 @@ def test_unwanted_payloads_are_never_decoded(spark, tmp_path):
 
 
 def test_files_are_rolled_and_packed_into_partitions(spark, tmp_path):
-    records = spark.range(0, 40, 1, 1).select(F.sha2(F.bin("id"), 512).cast("binary").alias("payload"))
+    records = spark.range(0, 40, 1, 1).selectExpr("binary(sha2(bin(id), 512)) AS payload")
     write_warc(records, str(tmp_path), file_bytes=500)
     files = sorted(map(str, tmp_path.iterdir()))
     groups = [part.value for part in WarcReader(str(tmp_path), StructType(), 2_000, 1).partitions()]
