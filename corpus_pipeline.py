@@ -16,7 +16,7 @@ from churnlake.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on these documents rejects, and with it texts without words."""
+    """Drop what a classifier trained on these documents rejects, such as texts without words."""
     return QualityClassifier.fit(docs).keep_good(docs)
 
 
