@@ -18,13 +18,13 @@ goes; whether it repeats is decided on the words themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.evaluation import computed_once
@@ -44,9 +44,9 @@ from churnlake.llm.arrays import (
 )
 from churnlake.llm.columns import bytes_of, document_key, packed, unpacked
 from churnlake.llm.fm_index import END, FMIndex
-from churnlake.operators.lookup import Lookup
+from churnlake.operators.lookup import Lookup, hot_keys, salt_count
 from churnlake.session import shuffle_partitions
-from churnlake.sources.scratch import materialize
+from churnlake.sources.scratch import materialize, temporary_tables
 
 _SPANS = "array<struct<start: int, end: int>>"
 # The passages of a shard are searched in step, so the longest one decides the number of steps.
@@ -54,6 +54,8 @@ _PASSAGE_WINDOWS = 256
 # By how much blocks shrink when crowded homes are dealt out again.
 _REFINEMENT = 64
 
+_Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -67,7 +69,7 @@ class Repeats:
     window_words: int = 35
     anchor_words: int = 16
     block_words: int = 4096
-    shard_words: tuple[int, int] = (20_000, 400_000)
+    shard_words: tuple[int, int] = (5_000, 400_000)
 
     def __post_init__(self):
         if min(self.window_words, self.anchor_words, self.block_words, *self.shard_words) < 1:
@@ -109,8 +111,10 @@ def without_repeated_passages(
 
 def _with_cuts(docs: DataFrame, settings: Repeats, id_column: str, text_column: str) -> DataFrame:
     key = F.struct(*document_key(id_column, text_column)).alias("key")
-    spans = _repeated_spans(docs.select(key, bytes_of(text_column).alias("text")), settings)
-    per_text = materialize(spans.groupBy("key").agg(_sorted_set("start", "end").alias("spans")))
+    texts = docs.select(key, bytes_of(text_column).alias("text"))
+    with temporary_tables(docs.sparkSession) as store:
+        spans = _repeated_spans(texts, settings, store)
+        per_text = materialize(spans.groupBy("key").agg(_sorted_set("start", "end").alias("spans")))
 
     @F.arrow_udf(f"text binary, n_words bigint, n_removed bigint, removed_spans {_SPANS}")
     def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -119,54 +123,45 @@ def _with_cuts(docs: DataFrame, settings: Repeats, id_column: str, text_column:
 
     text = F.col("row")[text_column]
     cut = cut_spans(F.coalesce(text, F.lit("")).cast("binary"), "spans")
-    rows = Lookup(per_text, ["key"]).join(packed(docs, key), "left")
+    rows = Lookup(per_text, ["key"]).join_by_shuffle(packed(docs, key), "left")
     kept = F.when(text.isNotNull(), F.col("cut.text").cast("string"))
     return rows.select("row", computed_once(cut).alias("cut")).withColumn(
         "row", F.col("row").withField(text_column, kept)
     )
 
 
-def _repeated_spans(texts: DataFrame, settings: Repeats) -> DataFrame:
+def _repeated_spans(texts: DataFrame, settings: Repeats, store: _Store) -> DataFrame:
     """For rows of `key` and `text`, ranges of words whose union is that of the repeated windows."""
-    occurrences = materialize(_passages(texts, settings))
+    occurrences = store(_passages(texts, settings, store))
     has_copies = (F.count(F.lit(1)) > 1).alias("has_copies")
-    passages = materialize(occurrences.groupBy("digest", "home", "words", "text").agg(has_copies))
+    passages = store(occurrences.groupBy("digest", "home", "words", "text").agg(has_copies))
     copied = passages.where("has_copies").select(
         F.col("digest").alias("key"), F.lit(0).alias("start"), F.col("words").alias("end")
     )
-    per_passage = materialize(
-        _shared_between(passages, settings)
+    per_passage = store(
+        _shared_between(passages, settings, store)
         .unionByName(copied)
         .groupBy(F.col("key").alias("digest"))
         .agg(_sorted_set("start", "end").alias("spans"))
     )
-    placed = Lookup(per_passage, ["digest"]).join(occurrences.select("key", "first", "digest"))
+    places = occurrences.select("key", "first", "digest")
+    placed = Lookup(per_passage, ["digest"]).join_by_shuffle(places)
     return placed.select("key", "first", F.inline("spans")).select(
         "key", *((F.col("first") + F.col(edge)).alias(edge) for edge in ("start", "end"))
     )
 
 
-def _passages(texts: DataFrame, settings: Repeats) -> DataFrame:
+def _passages(texts: DataFrame, settings: Repeats, store: _Store) -> DataFrame:
     """The passages that may hold repeated windows. No window is in more than one."""
 
     @F.arrow_udf("array<struct<anchor: bigint, first: int, windows: int, recurs: boolean>>")
     def anchor_runs(texts: pa.Array) -> pa.Array:
         return by_portion(texts, partial(_anchor_runs, settings=settings))
 
-    runs = materialize(texts.select("key", F.inline(anchor_runs("text"))))
-    block = F.xxhash64("key", F.floor(F.col("first") / settings.block_words))
-    homes = materialize(
-        runs.groupBy("anchor")
-        .agg(F.min(block).alias("home"), F.sum(F.col("recurs").cast("int") + 1).alias("uses"))
-        .where(F.col("uses") > 1)
-        .drop("uses")
-    )
-    routes = materialize(
-        Lookup(homes, ["anchor"])
-        .join(runs.drop("recurs"))
-        .groupBy("key")
-        .agg(_sorted_set("first", "windows", "home").alias("runs"))
-    )
+    with temporary_tables(texts.sparkSession) as briefly:
+        runs = _with_homes(briefly(texts.select("key", F.inline(anchor_runs("text")))), settings)
+        own_runs = _sorted_set("first", "windows", "home").alias("runs")
+        routes = store(runs.groupBy("key").agg(own_runs))
 
     @F.arrow_udf("array<struct<first: int, words: int, home: bigint, text: binary>>")
     def cut_passages(texts: pa.Array, runs: pa.Array) -> pa.Array:
@@ -174,36 +169,49 @@ def _passages(texts: DataFrame, settings: Repeats) -> DataFrame:
             [_cut_passages(texts[rows], runs[rows], settings) for rows in text_portions(texts)]
         )
 
-    routed = Lookup(routes, ["key"]).join(texts)
+    routed = Lookup(routes, ["key"]).join_by_shuffle(texts)
     passages = routed.select("key", F.inline(cut_passages("text", "runs")))
     return passages.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
-def _shared_between(passages: DataFrame, settings: Repeats) -> DataFrame:
+def _with_homes(runs: DataFrame, settings: Repeats) -> DataFrame:
+    """The runs whose anchor occurs more than once, each with that anchor's `home`."""
+    # A hot anchor is known to recur and is its own home, so its runs need not meet.
+    salts = salt_count(hot_keys(runs, ["anchor"]), ["anchor"])
+    salted = runs.withColumn("salt", F.spark_partition_id() % salts)
+    same_anchor = Window.partitionBy("anchor", "salt")
+    block = F.xxhash64("key", F.floor(F.col("first") / settings.block_words))
+    uses = F.sum(F.col("recurs").cast("int") + 1).over(same_anchor)
+    home = F.when(salts > 1, F.xxhash64("anchor")).when(uses > 1, F.min(block).over(same_anchor))
+    return salted.repartition("anchor", "salt").withColumn("home", home).dropna(subset="home")
+
+
+def _shared_between(passages: DataFrame, settings: Repeats, store: _Store) -> DataFrame:
     """The spans of different passages, keyed by digest, that occur twice among them."""
     words = passages.agg(total(F.col("words"))).first()[0]
-    even_share = words // shuffle_partitions(passages.sparkSession)
-    shard_words = int(np.clip(even_share, *settings.shard_words))
+    tasks = shuffle_partitions(passages.sparkSession)
+    shard_words = int(np.clip(words // tasks, *settings.shard_words))
+    shards = max(1, words // shard_words)
     passages = passages.select(F.col("digest").alias("key"), "text", "home", "words")
 
     def searched(rows: DataFrame) -> DataFrame:
         def search(shard: pa.Table) -> pa.Table:
             return _search_shard(shard, settings.window_words)
 
-        shard = F.pmod("home", F.lit(max(1, words // shard_words))).alias("shard")
-        shards = rows.select(shard, "key", "text").groupBy("shard")
-        return shards.applyInArrow(search, "key binary, start int, end int")
+        shard = F.pmod("home", F.lit(shards)).cast("int").alias("shard")
+        dealt = rows.select(shard, "key", "text").repartitionById(min(shards, tasks), "shard")
+        return dealt.groupBy("shard").applyInArrow(search, "key binary, start int, end int")
 
     # A home of a single window draws only that window's text, and cannot be crowded.
     if settings == settings.refined():
         return searched(passages)
     loads = passages.groupBy("home").agg(F.sum("words").alias("words"))
-    crowded = materialize(loads.where(F.col("words") > shard_words).select("home"))
+    crowded = store(loads.where(F.col("words") > shard_words).select("home"))
     if crowded.isEmpty():
         return searched(passages)
     is_crowded = Lookup(crowded, ["home"])
     overflow = is_crowded.join(passages, "left_semi").select("key", "text")
-    dealt_again = _repeated_spans(overflow, settings.refined())
+    dealt_again = _repeated_spans(overflow, settings.refined(), store)
     return searched(is_crowded.join(passages, "left_anti")).unionByName(dealt_again)
 
 
