@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.llm.arrays import Words, by_portion, offsets_of, ranges, run_sums
+from churnlake.llm.arrays import Words, by_portion, offsets_of, portions, ranges, run_sums
 from churnlake.llm.bk_tree import BKTree
 from churnlake.llm.columns import DOCUMENT_KEY, bytes_of, document_key, id_order, packed, unpacked
 from churnlake.llm.components import LINKS, first_of_groups, merge_roots, spanning_stars
@@ -24,6 +24,7 @@ from churnlake.operators.lookup import Lookup
 from churnlake.sources.scratch import materialize
 
 _SEED = 42
+_SHINGLES_AT_ONCE = 1 << 14
 # Queries walk a tree so many at a time, which bounds the nodes that they visit at once.
 _QUERIES_AT_ONCE = 256
 
@@ -182,20 +183,21 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     lengths = np.minimum(words.counts, shingle_words)
     counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
     firsts = ranges(words.offsets[:-1], counts)
-    shingles = words.phrases(firsts, firsts + np.repeat(lengths, counts))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(shingles))
+    data, offsets = words.spaced()
+    begins, ends = offsets[firsts], offsets[firsts + np.repeat(lengths, counts)] - 1
 
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    majority = 2 * _bit_counts(bits, counts) > counts[:, None]
-    return pa.array(np.packbits(majority, bitorder="little").view("<i8"))
-
-
-def _bit_counts(bits: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Column sums of each run of rows. Up to 255 rows are added eight columns to a machine word."""
+    # A chunk has at most 255 shingles, so its bits can be summed eight to a machine word.
     chunks = -(-counts // 255)
-    chunk_starts = np.repeat(offsets_of(counts)[:-1], chunks) + 255 * ranges(0, chunks)
-    partial_sums = np.add.reduceat(bits.view(np.uint64), chunk_starts, axis=0)
-    return run_sums(partial_sums.view(np.uint8), offsets_of(chunks))
+    sizes = np.minimum(np.repeat(counts, chunks) - 255 * ranges(0, chunks), 255)
+    bounds, sums = offsets_of(sizes), np.zeros((len(sizes), 8), np.uint64)
+    for group in portions(sizes, _SHINGLES_AT_ONCE):
+        own = slice(bounds[group.start], bounds[group.stop])
+        shingles = [data[begin:end] for begin, end in zip(begins[own].tolist(), ends[own].tolist())]
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+        sums[group] = np.add.reduceat(bits.view(np.uint64), bounds[group] - own.start, axis=0)
+    majority = 2 * run_sums(sums.view(np.uint8), offsets_of(chunks)) > counts[:, None]
+    return pa.array(np.packbits(majority, bitorder="little").view("<i8"))
 
 
 def _build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
