@@ -4,12 +4,13 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from churnlake.llm import queries
+from churnlake.llm import queries, sql
 from churnlake.sources.scratch import materialize
 from churnlake.sources.small_tables import small_table
 from tests.llm import corpus
@@ -18,9 +19,7 @@ from tests.llm.test_bpe import library, plain_ids
 from tests.llm.test_quality_classifier import junk
 from tests.llm.test_quality_rules import BASE, plain_base
 from tests.llm.test_simhash import near_pairs, plain_fingerprint
-from tests.llm.test_substrings import kept_words
-from tests.llm.test_warc import plain_index
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -39,17 +38,17 @@ def texts(sample_dir):
     return {key: row["text"] for key, row in read(sample_dir, "documents", "doc_id").items()}
 
 
-def test_warc_round_trip(spark, sample_dir):
-    pages = [tuple(row.values()) for row in read(sample_dir, "pages", "page_id").values()]
-    found = rows_of(queries.warc_round_trip(spark, sample_dir))
-    assert [row[:5] for row in found] == plain_index(pages)
-
-
-def test_repeated_passage_removal(spark, sample_dir, texts):
-    assert rows_of(queries.repeated_passage_removal(spark, sample_dir)) == [
-        (key, len(words(text)), len(words(text)) - len(kept), sha256(" ".join(kept).encode()))
-        for (key, text), kept in zip(texts.items(), kept_words(texts.values(), 35))
-    ]
+@pytest.mark.parametrize(
+    "name", ["warc_round_trip", "embedding_near_duplicates", "repeated_passage_removal"]
+)
+def test_query_matches_its_statement(spark, sample_dir, name):
+    with duckdb.connect() as connection:
+        for table in ("pages", "embeddings", "documents"):
+            connection.read_parquet(f"{sample_dir}/{table}.parquet").to_view(table)
+        expected = connection.sql(getattr(sql, name.upper()))
+        found = getattr(queries, name)(spark, sample_dir)
+        assert found.columns == expected.columns
+        assert_rows(found, expected.fetchall())
 
 
 def test_simhash_near_duplicates(spark, sample_dir, texts):
