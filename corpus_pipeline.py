@@ -1,9 +1,12 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given. To run them all:
+`spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from churnlake.llm.quality_classifier import QualityClassifier
 from churnlake.llm.queries import MIXTURE, encoded_with_digests, table
 from churnlake.llm.simhash import drop_near_duplicates
 from churnlake.llm.substrings import without_repeated_passages
+from churnlake.session import start_session
 from churnlake.sources.scratch import materialize
 
 
@@ -56,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_folder", help="folder that holds documents.parquet")
+    parser.add_argument("output_folder", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    with start_session("corpus pipeline", {}) as spark:
+        run(spark, args.data_folder).write.parquet(args.output_folder)
+
+
+if __name__ == "__main__":
+    main()
