@@ -1,6 +1,7 @@
 """Joining a large, possibly skewed table to a table with one row per key."""
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
@@ -49,8 +50,7 @@ class Lookup:
         if not hot:
             return join_on(rows, self._rows.hint("merge"), self._keys, how)
         salts = salt_count(hot, self._keys)
-        # The task number spreads even identical rows, and a retried task gets the same one.
-        salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+        salted = rows.withColumn(_SALT, salt_of(rows, salts))
         every_salt = F.sequence(F.lit(0), salts - 1)
         copies = self._rows.withColumn(_SALT, F.explode(every_salt)).hint("merge")
         return join_on(salted, copies, [*self._keys, _SALT], how).drop(_SALT)
@@ -93,6 +93,15 @@ def salt_count(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
     return F.coalesce(listed, F.lit(1)).cast("int")
 
 
+def salt_of(rows: DataFrame, salts: Column) -> Column:
+    """A number below `salts` for each row, which is the same in a retried task.
+
+    A row's content spreads the rows of one task, and the task's number spreads identical rows.
+    """
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    return F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)).otherwise(0)
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
