@@ -68,7 +68,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_default_settings_yield_to_the_sessions_own_and_do_not_last(spark):
-    owned, free = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
+    owned, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
     with default_settings(spark, {owned: "3", free: "1k"}):
         assert (spark.conf.get(owned), spark.conf.get(free)) == ("8", "1k")
     assert spark.conf.get(free, None) is None
