@@ -12,7 +12,7 @@ from churnlake.errors import LakeError, require_count
 from churnlake.operators.counts import churn_counts
 from churnlake.operators.curation import feature
 from churnlake.plans import layers
-from churnlake.plans.exports import export_csv, load_documents
+from churnlake.plans.exports import export_csv
 from churnlake.plans.lake import LAYER_TABLES, Lake
 from churnlake.schemas import GOLD_SCHEMA
 from churnlake.sources.delimited import TextFiles, read_export
@@ -92,8 +92,9 @@ class LakeRun:
         export_csv(self.lake.table("functional"), self.export.path, file_count=None)
 
     def _load_documents(self) -> None:
-        load_documents(self.lake.spark, self.export, self.store)
-        found = self.store.read(_LABEL_ONLY).agg(*churn_counts()).first()
         features = self.lake.table("functional").read().count()
+        log.info("sending %d records to the collection", features)
+        self.store.replace(read_export(self.lake.spark, self.export))
+        found = self.store.read(_LABEL_ONLY).agg(*churn_counts()).first()
         require_count("the collection", features, found.row_count)
         log.info("%d documents, %d of them churned", found.row_count, found.churned_rows)
