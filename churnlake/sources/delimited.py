@@ -77,8 +77,9 @@ def split_lines(
     values = field_values(text, dialect["sep"], len(names), dialect["nullValue"])
     return (
         lines.where(~F.col("is_header") & ~is_blank(text))
-        .select(*keep, computed_once(values).alias("values"))
-        .select(*keep, *(F.get("values", place).alias(name) for place, name in enumerate(names)))
+        .select(*keep, computed_once(values).alias("fields"))
+        .selectExpr(*keep, *(f"get(fields, {place})" for place in range(len(names))))
+        .toDF(*keep, *names)
     )
 
 

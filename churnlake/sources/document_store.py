@@ -19,6 +19,7 @@ from churnlake.sources.json_lines import (
     KEY_FIELD,
     JsonLinesFolder,
     document_of,
+    keyless_line,
     object_line,
     text_line,
 )
@@ -77,7 +78,8 @@ class JsonFolderStore(DocumentStore):
 
     def replace(self, rows: DataFrame) -> None:
         documents = rows.select(F.to_json(F.struct("*"), ROW_JSON).alias("doc_json"))
-        self._lines.replace(documents.select(object_line(new_key(), documents.doc_json)))
+        line_of = object_line if KEY_FIELD in rows.columns else keyless_line
+        self._lines.replace(documents.select(line_of(new_key(), documents.doc_json)))
 
     def restore(self, documents: DataFrame) -> None:
         """Make the collection hold a dump of `doc_id` and `doc_json`, unreadable texts included."""

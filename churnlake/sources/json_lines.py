@@ -32,13 +32,17 @@ class JsonLinesFolder(KeyedFolder):
         return self.spark.read.text(folder).select(_key(line).alias("doc_id"), line.alias("line"))
 
 
-def object_line(key: Column, document: Column) -> Column:
-    """The line of a document that is known to be a JSON object without line breaks."""
+def keyless_line(key: Column, document: Column) -> Column:
+    """The line of a JSON object that is known to have neither line breaks nor an `_id`."""
     opening = F.btrim(F.to_json(F.struct(key.alias(KEY_FIELD))), F.lit("}"))
     comma = F.when(document.contains('"'), ",").otherwise("")
-    merged = F.concat(opening, comma, F.substr(document, F.instr(document, "{") + 1))
+    return F.concat(opening, comma, F.substr(document, F.instr(document, "{") + 1)).alias("line")
+
+
+def object_line(key: Column, document: Column) -> Column:
+    """The line of a document that is known to be a JSON object without line breaks."""
     wrapped = F.when(has_field(document, KEY_FIELD), _wrapped(key, document))
-    return wrapped.otherwise(merged).alias("line")
+    return wrapped.otherwise(keyless_line(key, document)).alias("line")
 
 
 def text_line(key: Column, text: Column) -> Column:
