@@ -89,8 +89,10 @@ def test_unwanted_payloads_are_never_decoded(spark, tmp_path):
     damaged = bytearray(gzip_member(RECORDS[2]))
     damaged[20_000:-8] = b"\xff" * len(damaged[20_000:-8])
     (tmp_path / "a.warc.gz").write_bytes(damaged + gzip_member(RECORDS[1]))
-    others = read_warc(spark, str(tmp_path)).where("record_type != 'response'")
-    assert rows_of(others, "payload") == [(BLOCKS[1],)]
+    wanted = "record_type != 'response'"
+    assert rows_of(read_warc(spark, str(tmp_path), where=wanted), "payload") == [(BLOCKS[1],)]
+    loaded = spark.read.format("warc").load(str(tmp_path))
+    assert rows_of(loaded.where(wanted), "payload") == [(BLOCKS[1],)]
     assert read_warc(spark, str(tmp_path), ["record_type"]).count() == 2
     with pytest.raises(Exception, match="a.warc.gz"):
         read_warc(spark, str(tmp_path)).collect()
