@@ -24,6 +24,7 @@ from churnlake.operators.lookup import Lookup
 from churnlake.sources.scratch import materialize
 
 _SEED = 42
+_MOST_BLOCKS = 3
 _SHINGLES_AT_ONCE = 1 << 14
 # Queries walk a tree so many at a time, which bounds the nodes that they visit at once.
 _QUERIES_AT_ONCE = 256
@@ -35,28 +36,34 @@ class SimHash:
 
     The last two settings never change the result. Fingerprints meet if they agree in
     `matching_blocks` of `max_distance + matching_blocks` blocks of bits. More such blocks copy each
-    fingerprint more often but let fewer meet by chance: at a distance of 3, one block suits up to
-    about 10^8 documents, two up to 10^10, and three any corpus. No tree has more than about
-    `tree_nodes` fingerprints.
+    fingerprint more often but let fewer meet by chance. By default there are as few as leave about
+    one tree to a shard: at a distance of 3, one up to 7 * 10^7 fingerprints and two up to
+    5 * 10^10. No tree has more than about `tree_nodes` fingerprints.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
-    matching_blocks: int = 1
+    matching_blocks: int | None = None
     tree_nodes: int = 1024
 
     def __post_init__(self):
-        if min(self.shingle_words, self.matching_blocks, self.tree_nodes) < 1:
+        if min(self.shingle_words, self.matching_blocks or 1, self.tree_nodes) < 1:
             raise ValueError("shingle_words, matching_blocks and tree_nodes must be positive")
-        if not 0 <= self.max_distance <= 64 - self.matching_blocks:
+        if not 0 <= self.max_distance <= 64 - (self.matching_blocks or _MOST_BLOCKS):
             raise ValueError("max_distance must leave a bit for each matching block")
 
-    @property
-    def masks(self) -> list[int]:
+    def masks(self, fingerprints: int) -> list[int]:
         """Signed bit masks, under one of which any two fingerprints within the distance agree."""
-        count = self.max_distance + self.matching_blocks
+
+        def is_enough(matching: int) -> bool:
+            bits = 64 * matching / (self.max_distance + matching)
+            return fingerprints <= self.tree_nodes * 2**bits
+
+        fewest = next(filter(is_enough, range(1, _MOST_BLOCKS)), _MOST_BLOCKS)
+        matching = self.matching_blocks or fewest
+        count = self.max_distance + matching
         blocks = [sum(1 << bit for bit in range(block, 64, count)) for block in range(count)]
-        chosen = [sum(choice) for choice in combinations(blocks, self.matching_blocks)]
+        chosen = [sum(choice) for choice in combinations(blocks, matching)]
         return np.array(chosen, np.uint64).view(np.int64).tolist()
 
 
@@ -125,8 +132,9 @@ def drop_near_duplicates(
 
 def hamming_links(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     """`LINKS` that connect the stored, different fingerprints just as all near pairs would."""
-    masks = settings.masks
-    shards = 1 + 2 * len(masks) * fingerprints.count() // settings.tree_nodes
+    count = fingerprints.count()
+    masks = settings.masks(count)
+    shards = 1 + 2 * len(masks) * count // settings.tree_nodes
     places = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     members = fingerprints.select(
         "fingerprint",

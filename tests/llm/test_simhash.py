@@ -57,6 +57,12 @@ def test_split_shards_lose_no_link(spark, settings, without_broadcasts):
     assert smallest_reachable(len(prints), links) == smallest_reachable(len(prints), expected)
 
 
+def test_a_larger_corpus_is_cut_by_more_bits():
+    masks = [SimHash().masks(count) for count in (10**6, 10**9, 10**11)]
+    assert [len(own) for own in masks] == [4, 10, 20]
+    assert [min((mask % 2**64).bit_count() for mask in own) for own in masks] == [16, 25, 31]
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     order = random.Random(0).sample(range(300), 300)
     links = [*zip(order[:199], order[1:200]), *((order[200], node) for node in order[201:290])]
