@@ -72,18 +72,14 @@ class Lookup:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that has more than a share of the rows, and how many shares it has.
 
-    There are at most `MAX_SALTS` shares. One pass names the suspects and another counts them, and
-    neither shuffles the rows.
+    There are at most `MAX_SALTS` shares. A sketch of bounded size finds the keys in one pass, and
+    misjudges none by as much as half a share.
     """
     shares = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    digests = rows.select(F.xxhash64(*keys).alias("digest"))
-    suspects = digests.freqItems(["digest"], 1 / shares).first()[0]
-    if not suspects:
-        return {}
-    suspect = F.when(F.expr(f"digest IN ({', '.join(f'{n}L' for n in suspects)})"), digests.digest)
-    counts = dict(digests.groupBy(suspect.alias("suspect")).count().collect())
-    share = max(sum(counts.values()) / shares, _LEAST_SHARE_ROWS)
-    return {n: math.ceil(counts[n] / share) for n in suspects if counts.get(n, 0) > share}
+    frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(shares), F.lit(8 * shares))
+    row_count, counts = rows.agg(F.count("*"), frequent).first()
+    share = max(row_count / shares, _LEAST_SHARE_ROWS)
+    return {digest: math.ceil(count / share) for digest, count in counts or () if count > share}
 
 
 def salt_count(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
