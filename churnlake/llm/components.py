@@ -50,17 +50,11 @@ def connected_components(stars: DataFrame) -> DataFrame:
     while True:
         by_node = stars.repartition("node").sortWithinPartitions("node")
         stars = materialize(by_node.mapInArrow(_contract, LINKS))
-        parents = materialize(
-            stars.groupBy("node").agg(
-                F.min("parent").alias("root"), (F.count(F.lit(1)) > 1).alias("has_several")
-            )
-        )
-        above = Lookup(parents.select(F.col("node").alias("parent"), "root"), ["parent"])
-        hops = above.join_by_shuffle(stars, "left")
-        unsettled = hops.where(F.col("root").isNotNull()).select("node")
-        if unsettled.union(parents.where("has_several").select("node")).isEmpty():
-            return parents.select("node", "root")
-        stars = hops.select("node", F.coalesce("root", "parent").alias("parent"))
+        if _is_settled(stars):
+            return stars.withColumnRenamed("parent", "root")
+        lowest = stars.groupBy("node").agg(F.min("parent")).toDF("parent", "above")
+        hops = Lookup(lowest, ["parent"]).join_by_shuffle(stars, "left")
+        stars = hops.select("node", F.coalesce("above", "parent").alias("parent"))
 
 
 def first_of_groups(classes: DataFrame, stars: DataFrame) -> DataFrame:
@@ -83,6 +77,14 @@ def first_of_groups(classes: DataFrame, stars: DataFrame) -> DataFrame:
     return materialize(grouped.drop("root"))
 
 
+def _is_settled(stars: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and a child."""
+    roles = F.explode(F.create_map("node", F.lit(True), "parent", F.lit(False)))
+    ends = stars.select(roles.alias("node", "is_child"))
+    ties = F.count_if("is_child") + F.bool_or(~ends.is_child).cast("int")
+    return ends.groupBy("node").agg(ties.alias("ties")).where(F.col("ties") > 1).isEmpty()
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
