@@ -44,7 +44,7 @@ from churnlake.llm.arrays import (
 )
 from churnlake.llm.columns import bytes_of, document_key, packed, unpacked
 from churnlake.llm.fm_index import END, FMIndex
-from churnlake.operators.lookup import Lookup, hot_keys, salt_count
+from churnlake.operators.lookup import Lookup, hot_keys, salt_count, salt_of
 from churnlake.session import shuffle_partitions
 from churnlake.sources.scratch import materialize, temporary_tables
 
@@ -142,7 +142,7 @@ def _repeated_spans(texts: DataFrame, settings: Repeats, store: _Store) -> DataF
         _shared_between(passages, settings, store)
         .unionByName(copied)
         .groupBy(F.col("key").alias("digest"))
-        .agg(_sorted_set("start", "end").alias("spans"))
+        .agg(_coalesced(_sorted_set("start", "end")).alias("spans"))
     )
     places = occurrences.select("key", "first", "digest")
     placed = Lookup(per_passage, ["digest"]).join_by_shuffle(places)
@@ -178,7 +178,7 @@ def _with_homes(runs: DataFrame, settings: Repeats) -> DataFrame:
     """The runs whose anchor occurs more than once, each with that anchor's `home`."""
     # A hot anchor is known to recur and is its own home, so its runs need not meet.
     salts = salt_count(hot_keys(runs, ["anchor"]), ["anchor"])
-    salted = runs.withColumn("salt", F.spark_partition_id() % salts)
+    salted = runs.withColumn("salt", salt_of(runs, salts))
     same_anchor = Window.partitionBy("anchor", "salt")
     block = F.xxhash64("key", F.floor(F.col("first") / settings.block_words))
     uses = F.sum(F.col("recurs").cast("int") + 1).over(same_anchor)
@@ -219,6 +219,18 @@ def _sorted_set(*fields: str) -> Column:
     return F.sort_array(F.collect_set(F.struct(*fields)))
 
 
+def _coalesced(spans: Column) -> Column:
+    """The sorted spans of one passage, with those that overlap or touch made one."""
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = last.withField("end", F.greatest(last.end, span.end))
+        extended = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
+        return F.when(span.start <= last.end, extended).otherwise(F.array_append(done, span))
+
+    return F.aggregate(spans, F.array().cast(_SPANS), add)
+
+
 def _structs(offsets: np.ndarray, **fields) -> pa.ListArray:
     return list_array(offsets, pa.StructArray.from_arrays(fields.values(), fields.keys()))
 
