@@ -2,32 +2,34 @@
 
 Words and pairs of words are hashed into buckets. One multinomial over the buckets is estimated from
 trusted documents and one from the whole raw corpus, as in DSIR (Xie et al., 2023). A document's
-score is the log ratio of its likelihoods under the two, per n-gram. Only bucket counts are shuffled.
+score is the log ratio of its likelihoods under the two, per n-gram. Only counts are shuffled.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions.evaluation import computed_once, fields_computed_once, using_once
-from churnlake.llm.columns import WORD, packed, text_of, unpacked, words_of
+from churnlake.functions.text import strip
+from churnlake.llm.columns import packed, text_of, unpacked, words_of
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 _REPEAT_WINDOW = 5
-_SYMBOL = "[#*$%&|<>]"
+_SYMBOLS = "#*$%&|<>"
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
-    """For each bucket, the log of its probability in trusted text over that in the raw corpus."""
+    """For each of 2**k buckets, the log of its probability in trusted over that in raw text."""
 
     log_ratios: Sequence[float]
 
@@ -37,7 +39,7 @@ class LikelihoodRatio:
         trusted: DataFrame,
         raw: DataFrame,
         text_column: str = "text",
-        buckets: int = 16_384,
+        bucket_bits: int = 14,
         smoothing: float = 5.0,
     ) -> LikelihoodRatio:
         """Count all n-grams of both tables. If either has none, every ratio is 0.
@@ -45,14 +47,8 @@ class LikelihoodRatio:
         The raw counts are scaled to the size of the trusted ones before `smoothing` is added to
         each, so a bucket of which too little was seen has a ratio near 0.
         """
-        sides = [
-            docs.select(computed_once(words_of(text_of(text_column))).alias("words"))
-            .select(F.explode(_ngram_hashes(F.col("words"))).alias("hash"))
-            .groupBy(F.pmod("hash", F.lit(buckets)).alias("bucket"))
-            .count()
-            for docs in (trusted, raw)
-        ]
-        wanted, seen = (dict(side.collect()) for side in sides)
+        buckets = 1 << bucket_bits
+        wanted, seen = (_bucket_counts(docs, text_column, buckets) for docs in (trusted, raw))
         if not wanted or not seen:
             return cls([0.0])
         scale = sum(wanted.values()) / sum(seen.values())
@@ -64,17 +60,14 @@ class LikelihoodRatio:
             ]
         )
 
-    def score(self, words: Column) -> Column:
-        """The mean log ratio of the n-grams of an array of words; 0 if it is empty."""
+    def summed(self, hashes: Column) -> Column:
+        """The sum of the log ratios of an array of n-gram hashes."""
         # Spark folds this into one array constant, which is far cheaper than a literal per bucket.
-        table = F.from_json(F.lit(json.dumps(list(self.log_ratios))), "array<float>")
-        buckets = F.lit(len(self.log_ratios))
-        summed = F.aggregate(
-            _ngram_hashes(words),
-            F.lit(0.0),
-            lambda so_far, ngram: so_far + F.get(table, F.pmod(ngram, buckets)),
+        table = F.from_json(F.lit(json.dumps(list(self.log_ratios))), "array<double>")
+        buckets = len(self.log_ratios)
+        return F.aggregate(
+            hashes, F.lit(0.0), lambda so_far, ngram: so_far + F.get(table, _bucket(ngram, buckets))
         )
-        return summed / F.greatest(2 * F.size(words) - 1, F.lit(1))
 
 
 def apply_quality_rules(
@@ -85,28 +78,35 @@ def apply_quality_rules(
     - `n_words`, and `word_chars`, the code points in them.
     - `n_symbols`: characters of `#*$%&|<>`.
     - `n_dup_lines`: lines with a word that equal an earlier line.
-    - `n_repeat_words`: words in windows of five that the text has twice or more, the first included.
+    - `n_repeat_words`: words in windows of five that the text repeats, the first included.
     - `base_failed`: under `MIN_WORDS` words, or over `MAX_REPEAT_PERCENT` of them repeated.
     - `log_ratio`: the score, and `kept`: the base rules hold and the score is at least `threshold`.
 
     A null text is empty: its measures are 0 and it is not kept. Repeated rows stay.
     """
-    text, words = F.col("text"), F.col("words")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    text, words, hashes, pairs, fives = map(F.col, ("text", "words", "hashes", "pairs", "fives"))
     counts = (
         F.size(words),
         F.length(F.concat_ws("", words)),
-        F.regexp_count(text, F.lit(_SYMBOL)),
-        using_once(lines, _repeats),
-        _repeated_words(words),
+        F.octet_length(text) - F.octet_length(reduce(F.replace, map(F.lit, _SYMBOLS), text)),
+        _repeats(F.col("lines")),
+        F.when(_repeats(fives) > 0, _repeated_words(words, fives)).otherwise(0),
     )
+    ngrams = F.greatest(F.size(hashes) + F.size(pairs), F.lit(1))
+    score = (ratio.summed(hashes) + ratio.summed(pairs)) / ngrams
     measures = F.struct(
         *(count.cast("bigint").alias(name) for name, count in zip(_BASE_COUNTS, counts)),
-        ratio.score(words).alias("log_ratio"),
+        score.alias("log_ratio"),
     )
+    # Each of these arrays is used more than once, which keeps Spark from computing it in a lambda.
     measured = (
         packed(docs, text_of(text_column).alias("text"))
-        .withColumn("words", computed_once(words_of(text)))
+        .withColumn("words", words_of(text))
+        .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: strip(line) != ""))
+        .withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("pairs", _longer_grams(hashes, hashes, 1, 1))
+        .withColumn("fours", _longer_grams(pairs, pairs, 2, 2))
+        .withColumn("fives", _longer_grams(F.col("fours"), hashes, 4, 1))
         .select("row", fields_computed_once(measures))
     )
     n_words, log_ratio = F.col("n_words"), F.col("log_ratio")
@@ -126,34 +126,56 @@ def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _windows(values: Column, length: int) -> Column:
-    """Every `length` consecutive elements of an array, as a struct with fields "0", "1", ..."""
-    count = F.greatest(F.size(values) - length + 1, F.lit(0))
-    return F.arrays_zip(*(F.slice(values, first + 1, count) for first in range(length)))
+def _bucket(ngram: Column, buckets: int) -> Column:
+    return ngram.bitwiseAND(F.lit(buckets - 1).cast("bigint")).cast("int")
 
 
-def _ngram_hashes(words: Column) -> Column:
-    """A hash of each word and of each pair of neighbouring words."""
-    return using_once(
-        F.transform(words, lambda word: F.hash(word)),
-        lambda hashes: F.concat(hashes, F.transform(_windows(hashes, 2), lambda pair: F.hash(pair))),
+def _followed_by(first: Column, second: Column, second_words: int) -> Column:
+    """The hash of two n-grams in a row, from theirs."""
+    return F.shiftleft(first, second_words).bitwiseXOR(second)
+
+
+def _longer_grams(firsts: Column, seconds: Column, first_words: int, second_words: int) -> Column:
+    """From the hashes of a text's n-grams of two lengths, those of the sum of these lengths."""
+    count = F.greatest(F.size(firsts) - second_words, F.lit(0))
+    return F.zip_with(
+        F.slice(firsts, 1, count),
+        F.slice(seconds, first_words + 1, count),
+        lambda first, second: _followed_by(first, second, second_words),
     )
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting the windows brings equal ones together; texts whose hashes all differ skip that."""
-    windows = _windows(words, _REPEAT_WINDOW)
+def _bucket_counts(docs: DataFrame, text_column: str, buckets: int) -> dict[int, int]:
+    word, following = F.xxhash64("word"), F.get("words", F.col("place") + 1)
+    pair = F.when(following.isNotNull(), _followed_by(word, F.xxhash64(following), 1))
+    counts = (
+        docs.select(computed_once(words_of(text_of(text_column))).alias("words"))
+        .select("words", F.posexplode("words").alias("place", "word"))
+        .select(F.explode(F.array(word, pair)).alias("ngram"))
+        .dropna()
+        .groupBy(_bucket(F.col("ngram"), buckets))
+        .count()
+    )
+    return dict(counts.collect())
 
-    def entry(window: Column, place: Column) -> Column:
-        phrase = F.concat_ws(" ", *(window[str(field)] for field in range(_REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), place.alias("place"))
 
-    def repeated_places(entries: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            before, after = F.get(entries, at - 1), F.get(entries, at + 1)
-            return own.phrase.eqNullSafe(before.phrase) | own.phrase.eqNullSafe(after.phrase)
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """Sorting by hash finds the windows that may be repeated, and sorting those by text decides."""
 
-        return F.sort_array(F.filter(entries, has_twin).place)
+    def with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def twinned(ordered: Column) -> Column:
+            def has_twin(own: Column, at: Column) -> Column:
+                before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+                return key(own).eqNullSafe(before) | key(own).eqNullSafe(after)
+
+            return F.filter(ordered, has_twin)
+
+        return using_once(F.sort_array(entries), twinned)
+
+    def spelled(entry: Column) -> Column:
+        place = entry.bitwiseAND(2**31 - 1).cast("int")
+        phrase = F.concat_ws(" ", *(F.get(words, place + step) for step in range(_REPEAT_WINDOW)))
+        return F.struct(phrase.alias("phrase"), place.alias("place"))
 
     def covered(places: Column) -> Column:
         def newly_covered(place: Column, at: Column) -> Column:
@@ -161,6 +183,7 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(places, newly_covered), F.lit(0), lambda a, b: a + b)
 
-    may_repeat = using_once(F.transform(windows, lambda window: F.xxhash64(window)), _repeats) > 0
-    places = using_once(F.sort_array(F.transform(windows, entry)), repeated_places)
-    return F.when(may_repeat, using_once(places, covered)).otherwise(0)
+    hash_and_place = F.transform(windows, lambda window, place: F.shiftleft(window, 31) + place)
+    suspects = with_twins(hash_and_place, lambda entry: F.shiftright(entry, 31))
+    repeated = with_twins(F.transform(suspects, spelled), lambda entry: entry.phrase)
+    return using_once(F.sort_array(repeated.place), covered)
