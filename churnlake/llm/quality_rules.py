@@ -39,7 +39,7 @@ class LikelihoodRatio:
         trusted: DataFrame,
         raw: DataFrame,
         text_column: str = "text",
-        bucket_bits: int = 14,
+        bucket_bits: int = 16,
         smoothing: float = 5.0,
     ) -> LikelihoodRatio:
         """Count all n-grams of both tables. If either has none, every ratio is 0.
@@ -63,7 +63,8 @@ class LikelihoodRatio:
     def summed(self, hashes: Column) -> Column:
         """The sum of the log ratios of an array of n-gram hashes."""
         # Spark folds this into one array constant, which is far cheaper than a literal per bucket.
-        table = F.from_json(F.lit(json.dumps(list(self.log_ratios))), "array<double>")
+        spelled = json.dumps([round(ratio, 7) for ratio in self.log_ratios])
+        table = F.from_json(F.lit(spelled), "array<double>")
         buckets = len(self.log_ratios)
         return F.aggregate(
             hashes, F.lit(0.0), lambda so_far, ngram: so_far + F.get(table, _bucket(ngram, buckets))
@@ -71,7 +72,7 @@ class LikelihoodRatio:
 
 
 def apply_quality_rules(
-    docs: DataFrame, ratio: LikelihoodRatio, threshold: float = -0.1, text_column: str = "text"
+    docs: DataFrame, ratio: LikelihoodRatio, threshold: float = -0.15, text_column: str = "text"
 ) -> DataFrame:
     """Each row with its measures and the verdict `kept`, which depend on its text alone.
 
