@@ -17,7 +17,7 @@ DOCUMENT_KEY = ("id", "text_hash")
 
 def text_of(name: str) -> Column:
     """The named text column, with null as the empty text."""
-    return F.coalesce(F.col(name), F.lit(""))
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def bytes_of(name: str) -> Column:
