@@ -32,7 +32,8 @@ from churnlake.llm.columns import packed, text_of, unpacked
 from churnlake.llm.vocabulary import Vocabulary, is_deterministic_bpe
 
 # Texts are encoded so many bytes at a time; the more, the fewer words are encoded repeatedly.
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # In BPE, neighbouring tokens alone decide whether a sequence is the right one, so a single agreeing
 # token would do. The margin also covers what splitting patterns and special tokens look at.
 _AGREEING_TOKENS = 16
@@ -47,7 +48,13 @@ class BytePairCodec:
 
     @classmethod
     def load(cls, spark: SparkSession, name: str, folder: str | None = None) -> BytePairCodec:
-        """Read a local file, from the folder `TOKENIZER_DIR` unless given another."""
+        """Read a local file, from the folder `TOKENIZER_DIR` unless given another.
+
+        Ids and decoded text are several times the size of their input. Unless the session's owner
+        has set a size for Arrow batches, a small one is therefore set, and stays set.
+        """
+        if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(_BATCH_BYTES_SETTING, 4 * _PORTION_BYTES)
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
         if not is_deterministic_bpe(definition):
             raise ValueError(f"{name} is not a BPE tokenizer without dropout")
@@ -75,9 +82,8 @@ class BytePairCodec:
         rows = packed(docs, _valid_text(text_column).alias("text")).withColumn(
             "row", F.col("row").withField(text_column, F.lit(""))
         )
-        outputs = StructType.fromDDL(
-            f"token_ids {'binary' if as_bytes else 'array<int>'}" + ", decoded string" * with_decoded
-        )
+        kind = "binary" if as_bytes else "array<int>"
+        outputs = StructType.fromDDL(f"token_ids {kind}" + ", decoded string" * with_decoded)
         definition = self.definition
 
         def encoded(inputs: DataFrame, ids_of: Callable) -> DataFrame:
