@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlake.functions.evaluation import fields_computed_once
 from churnlake.llm.columns import bytes_of
-from churnlake.llm.warc_source import COLUMN_TYPES, WarcSource, schema_of
+from churnlake.llm.warc_source import COLUMN_TYPES, SPLIT_BYTES, WarcSource, schema_of
 from churnlake.operators.lookup import Lookup
 from churnlake.sources.scratch import materialize
 from churnlake.sources.storage import Location
@@ -25,17 +25,23 @@ def read_warc(
     path: str,
     columns: Sequence[str] = tuple(COLUMN_TYPES),
     where: Column | str = "true",
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """The records of an archive or a folder of them. A damaged file fails the read, by name.
 
-    What `where` asks of header columns is decided before a record's block is touched, and blocks
-    are only decoded if `payload` or `http_headers` is among the columns.
+    Beside the usual columns, any header field can be one, with `_` for `-` in its name; it is null
+    where a record lacks it. What `where` asks of header columns is decided before a record's block
+    is touched, and blocks are only decoded if `payload` or `http_headers` is among the columns.
+
+    Several tasks share a file of more than `split_bytes`, unless it was compressed in one piece. A
+    cut that falls into an archive stored within a record fails the read rather than add records.
     """
     _register(spark)
     records = (
         spark.read.format(WarcSource.name())
         .schema(schema_of(columns))
         .option("min_partitions", spark.sparkContext.defaultParallelism)
+        .option("split_bytes", split_bytes)
         .load(Location(spark, path).qualified())
     )
     # Spark keeps the filters last pushed into a loaded Python source for all its later scans, so
@@ -44,7 +50,7 @@ def read_warc(
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = 128 << 20) -> None:
-    """Add archives to a folder, from rows with any of the columns that `read_warc` gives."""
+    """Add archives to a folder, from rows with any of the usual columns of `read_warc`."""
     _register(records.sparkSession)
     writer = records.write.format(WarcSource.name()).mode("append").option("file_bytes", file_bytes)
     writer.save(Location(records.sparkSession, folder).qualified())

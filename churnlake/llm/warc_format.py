@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -17,6 +18,10 @@ _TWO_SIZES = "<II"
 _SIZED_HEADER_BYTES = len(_SIZED_MEMBER_START) + struct.calcsize(_TWO_SIZES)
 _CHUNK_BYTES = 1 << 16
 _LONGEST_LINE = 1 << 26
+_PLAIN_START = re.compile(rb"(?<=\r\n\r\n)WARC/\d\.\d+\r\n")
+_MEMBER_START = re.compile(_GZIP_MAGIC + b"\x08")
+# So many bytes on either side of a place are enough to tell whether a record seems to begin there.
+_CONTEXT_BYTES = 1 << 10
 
 
 class DamagedArchive(ValueError):
@@ -39,7 +44,10 @@ def gzip_member(record: bytes) -> bytes:
 
 
 class Record:
-    """A record's headers, under lower-case names, and its block, which is read only on demand."""
+    """A record's headers, under lower-case names, and its block, which is read only on demand.
+
+    The different values of a repeated field, such as WARC-Concurrent-To, are joined by commas.
+    """
 
     def __init__(self, stream: BinaryIO):
         self._stream = stream
@@ -50,8 +58,9 @@ class Record:
                 self.headers[name] += " " + line.strip(" \t")
             else:
                 name, _, value = line.partition(":")
-                name = name.lower()
-                self.headers[name] = value.strip(" \t")
+                name, value = name.lower(), value.strip(" \t")
+                if self.headers.setdefault(name, value) != value:
+                    self.headers[name] += ", " + value
         if not self.headers.get("content-length", "").isdecimal():
             raise DamagedArchive("a record has no valid Content-Length")
         self._unread = int(self.headers["content-length"])
@@ -110,6 +119,41 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
             raise DamagedArchive("the file ends inside a gzip member")
 
 
+def read_split(file: BinaryIO, start: int, stop: int) -> Iterator[Record]:
+    """Like `read_records`, for those that begin from byte `start` up to `stop`.
+
+    A split runs from the first seeming record in it to the first after it. That may be none, but
+    part of an archive stored within a record. The split before then ends inside this record and
+    fails, so a file's splits either give exactly its records or do not all succeed.
+    """
+    size = file.seek(0, io.SEEK_END)
+    begin = _seeming_record(file, start, min(stop, size)) if start else 0
+    if begin < min(stop, size):
+        window = _Window(file, begin, _seeming_record(file, stop, size))
+        yield from read_records(io.BufferedReader(window, 1 << 20))
+
+
+def _seeming_record(file: BinaryIO, start: int, stop: int) -> int:
+    """The first place from `start` on at which a record seems to begin, or else `stop`."""
+    file.seek(0)
+    is_gzip = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    for first in range(start, stop, _CHUNK_BYTES):
+        origin = file.seek(max(first - _CONTEXT_BYTES, 0))
+        data = file.read(_CHUNK_BYTES + 2 * _CONTEXT_BYTES)
+        for match in (_MEMBER_START if is_gzip else _PLAIN_START).finditer(data, first - origin):
+            place, opening = origin + match.start(), data[match.start() :][:_CONTEXT_BYTES]
+            if place < min(first + _CHUNK_BYTES, stop) and (not is_gzip or _opens_record(opening)):
+                return place
+    return stop
+
+
+def _opens_record(member: bytes) -> bool:
+    try:
+        return zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(member, 5) == b"WARC/"
+    except zlib.error:
+        return False
+
+
 def _stated_size(start: bytes) -> int | None:
     header, sizes = start[: len(_SIZED_MEMBER_START)], start[len(_SIZED_MEMBER_START) :]
     is_sized = header[:4] == _SIZED_MEMBER_START[:4] and header[10:] == _SIZED_MEMBER_START[10:]
@@ -134,6 +178,32 @@ def _whole_line(stream: BinaryIO) -> bytes:
     return line
 
 
+class _Window(io.RawIOBase):
+    """A range of a file's bytes, as if it were the whole file."""
+
+    def __init__(self, file: BinaryIO, begin: int, end: int):
+        self._file, self._begin, self._size, self._position = file, begin, end - begin, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        origins = {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}
+        self._position = origins[whence] + offset
+        return self._position
+
+    def readinto(self, buffer) -> int:
+        if self._position >= self._size:
+            return 0
+        self._file.seek(self._begin + self._position)
+        count = self._file.readinto(memoryview(buffer)[: self._size - self._position])
+        self._position += count
+        return count
+
+
 class _Inflated(io.RawIOBase):
     """The content of consecutive gzip members, inflated no further than it is read."""
 

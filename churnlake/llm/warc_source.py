@@ -5,7 +5,6 @@ Files are reached through `pyarrow.fs`: on a shared mount, HDFS, S3, GCS or Azur
 
 from __future__ import annotations
 
-import io
 import operator
 import os
 import re
@@ -14,6 +13,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,7 +26,7 @@ from churnlake.llm.warc_format import (
     DamagedArchive,
     Record,
     gzip_member,
-    read_records,
+    read_split,
     record_bytes,
 )
 
@@ -49,6 +49,8 @@ COLUMN_TYPES = {
     "http_headers": "string",
     "payload": "binary",
 }
+# The standard recommends files of 1 GB, so only oversized ones are cut unless the caller asks.
+SPLIT_BYTES = 2 << 30
 
 _FIELDS = {column: name.lower() for column, name in HEADER_COLUMNS.items()}
 _BATCH_BYTES = 8 << 20
@@ -68,9 +70,12 @@ _COMPARISONS = {
 class WarcSource(ds.DataSource):
     """A row per record, with any of the columns of `COLUMN_TYPES`.
 
-    Reading takes a file, or the `.warc` and `.warc.gz` files anywhere under a folder. The options
-    `partition_bytes` and `min_partitions` say how they are packed into tasks. Writing adds files of
-    about `file_bytes` to a folder; they appear only once every task has succeeded.
+    Reading takes a file, or the `.warc` and `.warc.gz` files anywhere under a folder. Any further
+    text column of the schema is the header field of its name, as `warc_ip_address` is
+    WARC-IP-Address, and predicates on it are pushed down too. Files of more than `split_bytes` are
+    cut between records, and `partition_bytes` and `min_partitions` say how files and splits are
+    packed into tasks. Writing adds files of about `file_bytes` to a folder; they appear only once
+    every task has succeeded.
 
     Spark reuses pushed filters for every later scan of the same `load`. Load once for each set of
     filters, or use `read_warc`, which sees to that.
@@ -89,6 +94,7 @@ class WarcSource(ds.DataSource):
             schema,
             int(self.options.get("partition_bytes", 128 << 20)),
             int(self.options.get("min_partitions", 1)),
+            int(self.options.get("split_bytes", SPLIT_BYTES)),
         )
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
@@ -98,7 +104,16 @@ class WarcSource(ds.DataSource):
 
 
 def schema_of(columns: Sequence[str]) -> str:
-    return ", ".join(f"{column} {COLUMN_TYPES[column]}" for column in columns)
+    return ", ".join(f"`{column}` {COLUMN_TYPES.get(column, 'string')}" for column in columns)
+
+
+class Split(NamedTuple):
+    """The records that begin within `size` bytes from `start` in a file of `file_size` bytes."""
+
+    path: str
+    start: int
+    size: int
+    file_size: int
 
 
 @dataclass
@@ -107,24 +122,33 @@ class WarcReader(ds.DataSourceReader):
     schema: StructType
     partition_bytes: int
     min_partitions: int
+    split_bytes: int = SPLIT_BYTES
     filters: Sequence[ds.Filter] = ()
 
+    def __post_init__(self):
+        if min(self.partition_bytes, self.min_partitions, self.split_bytes) < 1:
+            raise ValueError("all sizes must be positive")
+
     def pushFilters(self, filters: list[ds.Filter]) -> list[ds.Filter]:
         self.filters = [condition for condition in filters if _is_on_header(condition)]
         return [condition for condition in filters if not _is_on_header(condition)]
 
     def partitions(self) -> list[ds.InputPartition]:
-        """Whole files, largest first, since no offset inside one is known to start a record."""
-        files = sorted(self._files(), key=lambda file: (-file.size, file.path))
-        limit = min(self.partition_bytes, sum(file.size for file in files) / self.min_partitions)
+        """The files' splits, largest first, packed into tasks."""
+        splits = [
+            Split(file.path, start, min(self.split_bytes, file.size - start), file.size)
+            for file in self._files()
+            for start in range(0, file.size, self.split_bytes)
+        ]
+        limit = min(self.partition_bytes, sum(split.size for split in splits) / self.min_partitions)
         groups, room = [], -1
-        for file in files:
-            if file.size > room:
+        for split in sorted(splits, key=lambda split: (-split.size, split)):
+            if split.size > room:
                 groups.append([])
                 room = limit
-            groups[-1].append(file.path)
-            room -= file.size
-        return [ds.InputPartition(paths) for paths in groups or [[]]]
+            groups[-1].append(split)
+            room -= split.size
+        return [ds.InputPartition(group) for group in groups or [[]]]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
         schema, rows, size = to_arrow_schema(self.schema), [], 0
@@ -145,20 +169,21 @@ class WarcReader(ds.DataSourceReader):
         is_archive = re.compile(r"[^._].*\.warc(\.gz)?").fullmatch
         return [entry for entry in entries if entry.is_file and is_archive(entry.base_name)]
 
-    def _rows(self, paths: Sequence[str]) -> Iterator[dict]:
+    def _rows(self, splits: Sequence[Split]) -> Iterator[dict]:
         store, _ = _open_store(self.path)
-        for path in paths:
+        for path, start, size, file_size in splits:
             try:
-                with io.BufferedReader(store.open_input_file(path), 1 << 20) as file:
-                    for record in read_records(file):
+                with store.open_input_file(path) as file:
+                    for record in read_split(file, start, start + size):
                         if all(_holds(condition, record) for condition in self.filters):
                             yield self._row(record)
             except (DamagedArchive, zlib.error) as error:
-                raise DamagedArchive(f"{path}: {error}") from error
+                advice = "; if its records hold archives, raise split_bytes" * (size < file_size)
+                raise DamagedArchive(f"{path}: {error}{advice}") from error
 
     def _row(self, record: Record) -> dict:
         wanted = self.schema.names
-        row = {column: _header(record, column) for column in wanted if column in _FIELDS}
+        row = {column: _header(record, column) for column in wanted if _is_header(column)}
         if "other_headers" in wanted:
             others = record.headers.keys() - _FIELDS.values()
             row["other_headers"] = [(name, record.headers[name]) for name in sorted(others)]
@@ -225,8 +250,12 @@ def _record_of(row: dict) -> bytes:
     return record_bytes(headers, opening + (row.get("payload") or b""))
 
 
+def _is_header(column: str) -> bool:
+    return column in _FIELDS or column not in COLUMN_TYPES
+
+
 def _header(record: Record, column: str) -> str | int | None:
-    value = record.headers.get(_FIELDS[column])
+    value = record.headers.get(_FIELDS.get(column) or column.lower().replace("_", "-"))
     return int(value) if column == "content_length" else value
 
 
@@ -234,7 +263,7 @@ def _is_on_header(condition: ds.Filter) -> bool:
     if isinstance(condition, ds.Not):
         return _is_on_header(condition.child)
     is_known = isinstance(condition, (*_COMPARISONS, ds.IsNull, ds.IsNotNull, ds.EqualNullSafe))
-    return is_known and condition.attribute[0] in _FIELDS
+    return is_known and _is_header(condition.attribute[0])
 
 
 def _holds(condition: ds.Filter, record: Record) -> bool | None:

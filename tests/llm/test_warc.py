@@ -6,10 +6,17 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql.datasource import EqualTo
 from pyspark.sql.types import StructType
 
 from churnlake.llm.warc import archive_pages, page_index, read_warc, write_warc
-from churnlake.llm.warc_format import DamagedArchive, gzip_member, read_records, record_bytes
+from churnlake.llm.warc_format import (
+    DamagedArchive,
+    gzip_member,
+    read_records,
+    read_split,
+    record_bytes,
+)
 from churnlake.llm.warc_source import WarcReader
 from churnlake.sources.small_tables import small_table
 from tests.llm.corpus import with_clashing_columns
@@ -57,6 +64,51 @@ def test_blocks_can_be_read_or_skipped_and_a_cut_is_noticed(name):
         list(records(LAYOUTS[name][:-100]))
 
 
+def blocks_of_splits(data: bytes, cuts) -> list[bytes]:
+    splits = zip([0, *cuts], [*cuts, len(data)])
+    return [record.read() for split in splits for record in read_split(io.BytesIO(data), *split)]
+
+
+@pytest.mark.parametrize("member", [bytes, gzip.compress, gzip_member])
+def test_splits_give_each_record_once_wherever_they_are_cut(member):
+    blocks = [b"", b"WARC/1.1\r", b"\x1f\x8b\x08" + NOISE[:99], b"\r\n\r\n", NOISE, b"last"]
+    data = b"".join(member(record_bytes(HEADERS[1], block)) for block in blocks)
+    for cut in range(1, 800):
+        assert blocks_of_splits(data, [cut]) == blocks
+    for step in (997, 65_536, 70_001):
+        assert blocks_of_splits(data, range(step, len(data), step)) == blocks
+    assert [record.read() for record in read_split(io.BytesIO(data), 2_000, len(data))] == [b"last"]
+
+
+def test_a_file_compressed_in_one_piece_is_read_by_its_first_split():
+    assert blocks_of_splits(LAYOUTS["whole.warc.gz"], [50, 100_000]) == BLOCKS
+
+
+@pytest.mark.parametrize("member", [bytes, lambda record: gzip.compress(record, 0)])
+def test_a_cut_into_a_nested_archive_fails_instead_of_adding_records(member):
+    nested = member(RECORDS[0]) * 20
+    data = member(record_bytes(HEADERS[1], nested))
+    assert blocks_of_splits(data, []) == [nested]
+    with pytest.raises(DamagedArchive):
+        list(read_split(io.BytesIO(data), 0, len(data) // 2))
+
+
+def test_one_large_file_is_shared_by_tasks_and_filtered_on_any_field(spark, tmp_path):
+    def record(n: int) -> bytes:
+        fields = [("WARC-Concurrent-To", "<a>"), ("WARC-Concurrent-To", f"<{n}>")]
+        return record_bytes([("WARC-IP-Address", f"192.0.2.{n % 2}"), *fields], NOISE[:n])
+
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(record(n)) for n in range(200)))
+    columns = ["content_length", "warc_ip_address", "warc_concurrent_to", "absent", "payload"]
+    found = read_warc(spark, str(tmp_path), columns, "warc_ip_address = '192.0.2.1'", 10_000)
+    assert rows_of(found) == [
+        (n, "192.0.2.1", f"<a>, <{n}>", None, NOISE[:n]) for n in range(1, 200, 2)
+    ]
+    assert len(set(found.selectExpr("spark_partition_id()").collect())) > 2
+    filters = [EqualTo(("warc_ip_address",), "192.0.2.1"), EqualTo(("http_headers",), "")]
+    assert WarcReader(str(tmp_path), StructType(), 1, 1).pushFilters(filters) == filters[1:]
+
+
 def test_sized_members_are_ordinary_gzip():
     assert gzip.decompress(LAYOUTS["sized.warc.gz"]) == LAYOUTS["plain.warc"]
 
@@ -103,7 +155,8 @@ def test_files_are_rolled_and_packed_into_partitions(spark, tmp_path):
     write_warc(records, str(tmp_path), file_bytes=500)
     files = sorted(map(str, tmp_path.iterdir()))
     groups = [part.value for part in WarcReader(str(tmp_path), StructType(), 2_000, 1).partitions()]
-    assert 1 < len(groups) < len(files) and sorted(sum(groups, [])) == files
+    assert 1 < len(groups) < len(files)
+    assert sorted(split.path for group in groups for split in group) == files
     assert rows_of(read_warc(spark, str(tmp_path), ["payload"])) == rows_of(records)
 
 
