@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from churnlake.functions.numbers import finite, is_finite
 from churnlake.operators.counts import churn_counts
 from churnlake.operators.curation import to_gold
-from churnlake.operators.lookup import Lookup
+from churnlake.operators.lookup import Lookup, join_on
 from churnlake.operators.winners import last_per_key, top_per_key
 from churnlake.schemas import ADD_ONS
 from churnlake.sources.scratch import materialize
 
 _SERVICE_COLUMNS = ("phoneservice", "multiplelines", "internetservice", *ADD_ONS)
+# A 32-bit tenure lies in one of 65,536 bands of as many months.
+_BAND_BITS = 16
 
 
 def most_valuable_lost(gold: DataFrame, per_contract: int = 100) -> DataFrame:
@@ -27,19 +29,33 @@ def most_valuable_lost(gold: DataFrame, per_contract: int = 100) -> DataFrame:
 
 
 def survival_by_contract(gold: DataFrame) -> DataFrame:
-    """The Kaplan-Meier curve of each contract; a customer who has not left is censored."""
-    # The windows run over a contract's different tenures in months, not over its customers.
-    months = gold.groupBy("contract", "tenure").agg(*churn_counts())
-    contract = Window.partitionBy("contract")
-    at_risk = F.sum("row_count").over(contract.orderBy(F.desc("tenure")))
-    staying = 1 - F.col("churned_rows") / F.col("at_risk")
-    return months.withColumn("at_risk", at_risk).select(
+    """The Kaplan-Meier curve of each contract; a customer who has not left is censored.
+
+    Dirty data can hold any number of different tenures. Each window therefore runs either over the
+    months of one band or over the bands of one contract, which bounds it at 65,536 rows.
+    """
+    keys = ["contract", "band"]
+    in_band, in_contract = Window.partitionBy(*keys), Window.partitionBy("contract")
+    earlier_bands = in_contract.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    later_bands = earlier_bands.orderBy(F.desc("band"))
+    counted = gold.groupBy("contract", "tenure").agg(*churn_counts())
+    months = materialize(counted.withColumn("band", F.shiftright("tenure", _BAND_BITS)))
+
+    rows_later = F.zeroifnull(F.sum(F.sum("row_count")).over(later_bands))
+    outlasting = months.groupBy(*keys).agg(rows_later.alias("rows_later"))
+    at_risk = F.sum("row_count").over(in_band.orderBy(F.desc("tenure"))) + F.col("rows_later")
+    risks = join_on(months, outlasting, keys, "inner").withColumn("at_risk", at_risk)
+
+    staying = F.product(1 - F.col("churned_rows") / F.col("at_risk"))
+    opening = F.coalesce(F.product(staying).over(earlier_bands), F.lit(1.0))
+    openings = risks.groupBy(*keys).agg(opening.alias("opening"))
+    return join_on(risks, openings, keys, "inner").select(
         "contract",
         "tenure",
         "at_risk",
         "churned_rows",
         (F.col("row_count") - F.col("churned_rows")).alias("censored_rows"),
-        F.product(staying).over(contract.orderBy("tenure")).alias("retention"),
+        (F.col("opening") * staying.over(in_band.orderBy("tenure"))).alias("retention"),
     )
 
 

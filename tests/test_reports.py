@@ -93,6 +93,16 @@ def test_retention_allows_for_customers_who_have_not_left(spark):
     )
 
 
+def test_the_retention_curve_goes_on_across_bands_of_tenures(spark):
+    stays = [(0, 1), (65_535, 0), (65_536, 1), (65_537, 1), (10**6, 1), (2**31 - 1, 1)]
+    rows = [{"tenure": t, "label": left, "contract": c} for t, left in stays for c in ("x", None)]
+    curve = list(zip(stays, range(6, 0, -1), [5 / 6, 5 / 6, 5 / 8, 5 / 12, 5 / 24, 0.0]))
+    assert_rows(
+        value.survival_by_contract(gold_frame(spark, rows)),
+        [(c, t, n, left, 1 - left, share) for (t, left), n, share in curve for c in ("x", None)],
+    )
+
+
 def test_a_bundle_exactly_at_the_threshold_is_kept(spark):
     rows = curated(spark, *[customer("A", techsupport="Yes")] * 7, *[customer("B")] * 93)
     assert_rows(rates.service_bundles(rows, 0.07), [("techsupport", 1, 7, 0, 0.07, 0.0)])
