@@ -51,7 +51,8 @@ class OrderedGroups:
             [*self.keys, *self.order],
         )
         local = self._by_slice().withColumn(name, F.lead(values).over(self._within_slice))
-        return self._carry(local, heads, -1, {name: F.coalesce(name, _CARRIED)})
+        # A later step reads these rows twice, and must not scan for the heads each time.
+        return self._carry(local, materialize(heads), -1, {name: F.coalesce(name, _CARRIED)})
 
     def with_total_before(self, name: str, amount: Column) -> OrderedGroups:
         """Add the sum of a non-null whole amount over the group's earlier rows."""
