@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.llm.arrays import binary_array, list_parts, owners_of, run_sums
+from churnlake.llm.arrays import binary_array, list_parts, run_sums
 from churnlake.llm.columns import id_order
 from churnlake.llm.components import first_of_groups
 from churnlake.llm.grid_join import GridJoin, grid_join
@@ -28,20 +28,22 @@ def embedding_groups(
     and counted each, repeated rows included. A row is kept if its id names its group; a null id
     does so only if the group has no other. Other columns are ignored.
     """
-    unit = F.arrow_udf(_unit_vectors, "binary")(F.col(vector_column).cast("array<double>"))
+    is_single = embeddings.select(vector_column).dtypes[0][1] == "array<float>"
+    kind, dtype = ("array<float>", np.float32) if is_single else ("array<double>", np.float64)
+    vector = F.arrow_udf(_vector_bytes, "binary")(F.col(vector_column).cast(kind))
     rows = materialize(
-        embeddings.select(F.col(id_column).alias("id"), unit.alias("unit")).withColumn(
-            "digest", F.unhex(F.sha2("unit", 256))
+        embeddings.select(F.col(id_column).alias("id"), vector.alias("vector")).withColumn(
+            "digest", F.unhex(F.sha2("vector", 256))
         )
     )
     # Node numbers differ from run to run, but are stored before they are used and never returned.
     classes = materialize(
-        rows.dropna(subset="unit")
-        .groupBy("digest", "unit")
+        rows.dropna(subset="vector")
+        .groupBy("digest", "vector")
         .agg(F.min(id_order("id")).alias("first"), F.count(F.lit(1)).alias("rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    joined = materialize(grid_join(classes, settings))
+    joined = materialize(grid_join(classes, np.dtype(dtype), settings))
     stars = joined.where(F.col("node") != F.col("parent")).select("node", "parent")
     partners = joined.groupBy("node").agg(F.sum("partners").alias("partners"))
     linked = materialize(
@@ -53,7 +55,7 @@ def embedding_groups(
     component = F.coalesce("first.id", "id")
     return (
         Lookup(linked, ["digest"])
-        .join_by_shuffle(rows.drop("unit"), "left")
+        .join_by_shuffle(rows.drop("vector"), "left")
         .select(
             F.col("id").alias(id_column),
             F.zeroifnull("n_links").alias("n_links"),
@@ -63,17 +65,11 @@ def embedding_groups(
     )
 
 
-def _unit_vectors(vectors: pa.Array) -> pa.Array:
-    """Each vector scaled to length 1, as the bytes of its doubles; null if it has no direction."""
+def _vector_bytes(vectors: pa.Array) -> pa.Array:
+    """The bytes of each vector's components; null if it has no direction."""
     offsets, values = list_parts(vectors)
-    values, owners = values.to_numpy(zero_copy_only=False), owners_of(np.diff(offsets))
-    finite = np.isfinite(values)
-    values = np.where(finite, values, 0.0)
-    largest = np.zeros(len(vectors))
-    np.maximum.at(largest, owners, np.abs(values))
-    usable = (largest > 0) & (run_sums(~finite, offsets) == 0)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    values = np.ldexp(values, -np.frexp(largest)[1][owners])
-    norms = np.where(usable, np.sqrt(run_sums(values**2, offsets, float)), 1.0)
-    units = binary_array(8 * offsets, values / norms[owners] + 0.0)
-    return pc.if_else(usable, units, None).cast(pa.binary())
+    values = values.to_numpy(zero_copy_only=False)
+    usable = (run_sums(values != 0, offsets) > 0) & (run_sums(~np.isfinite(values), offsets) == 0)
+    # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
+    spelled = binary_array(values.itemsize * offsets, values + 0)
+    return pc.if_else(usable, spelled, None).cast(pa.binary())

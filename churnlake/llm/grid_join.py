@@ -7,7 +7,9 @@ recursively, and a pair of intervals is skipped if their bounding boxes are more
 Spark runs the recursion down to pairs of blocks, and a task goes on from there. No link is missed.
 
 How much is skipped depends on the data. Vectors that spread evenly over many dimensions are within
-epsilon along every axis, and then nearly all pairs of blocks have to be compared.
+epsilon along every axis, and then nearly all pairs of blocks have to meet. That step is therefore
+kept cheap: vectors travel in their own precision, packed a leaf to a row, and a bound on a few axes
+rules out most pairs before any cosine is taken.
 """
 
 from __future__ import annotations
@@ -22,30 +24,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.llm.arrays import binary_parts, list_array, owners_of, ranges
+from churnlake.functions.numbers import total
+from churnlake.llm.arrays import (
+    binary_array,
+    binary_parts,
+    list_array,
+    owners_of,
+    ranges,
+    run_starts,
+    run_sums,
+    text_portions,
+)
 from churnlake.llm.components import merge_roots
 from churnlake.operators.ordered import OrderedGroups
+from churnlake.session import shuffle_partitions
 from churnlake.sources.scratch import materialize
 
 # Axes are sought among so many first components, which bounds the covariance matrix at 8 MB.
 _ANALYSED_COMPONENTS = 1024
 # Into how many parts Spark splits an interval of blocks at each step.
 _FAN_OUT = 16
+# Leaves are kept small enough for Spark to handle thousands of rows at a time.
+_LEAF_BYTES = 32 << 10
+_LEAST_BLOCK_BYTES = 1 << 20
+_LEAVES = (
+    "width int, nodes array<bigint>, weights array<bigint>, vectors binary, "
+    "low array<double>, high array<double>"
+)
 
 
 @dataclass(frozen=True)
 class GridJoin:
-    """The cosine at which vectors link. The other settings only divide the work."""
+    """The cosine at which vectors link. The other settings only divide the work.
+
+    The grid has `grid_axes` axes, and pairs are screened on `screen_axes`. Each block is copied to
+    every block that it meets, so blocks are as large as leaves each task a pair of them, up to
+    `block_bytes`. A task halves intervals down to `leaf_vectors` vectors.
+    """
 
     min_cosine: float = 0.95
     grid_axes: int = 12
-    block_bytes: int = 4 << 20
+    screen_axes: int = 23
+    block_bytes: int = 16 << 20
     leaf_vectors: int = 512
 
     def __post_init__(self):
         if not -1 <= self.min_cosine <= 1:
             raise ValueError("min_cosine must be between -1 and 1")
-        if min(self.grid_axes, self.block_bytes, self.leaf_vectors) < 1:
+        if min(self.grid_axes, self.screen_axes, self.block_bytes, self.leaf_vectors) < 1:
             raise ValueError("all sizes must be positive")
 
     @property
@@ -54,22 +80,28 @@ class GridJoin:
         return math.sqrt(2 - 2 * self.min_cosine) + 1e-6
 
 
-def grid_join(vectors: DataFrame, settings: GridJoin) -> DataFrame:
-    """Join a stored table of `node`, `rows` (a weight) and `unit` (doubles as bytes) with itself.
+def grid_join(vectors: DataFrame, dtype: np.dtype, settings: GridJoin) -> DataFrame:
+    """Join a stored table of `node`, `rows` (a weight) and `vector` with itself.
 
-    Links are summed up per pair of blocks rather than listed. Each linked `node` gets the weight of
-    its `partners` there, and as its `parent` the smallest node that it is connected to there.
+    A vector is the bytes of finite numbers of `dtype`, not all zero. Links are summed up per pair
+    of blocks rather than listed. Each linked `node` gets the weight of its `partners` there, and as
+    its `parent` the smallest node that it is connected to there.
     """
-    axes = _principal_axes(vectors, settings.grid_axes)
-    placed = materialize(_in_grid_order(vectors, axes, settings))
-    pairs = block_pairs(placed, axes.shape[1], settings.epsilon)
+    axes = _principal_axes(vectors, dtype, max(settings.grid_axes, settings.screen_axes))
+    grid = axes[:, : settings.grid_axes]
+    leaves = materialize(_leaves_in_grid_order(vectors, dtype, grid, settings))
+    placed = materialize(_in_blocks(leaves, settings))
+    corners = placed.withColumn("point", F.explode(F.array("low", "high")))
+    pairs = block_pairs(corners, grid.shape[1], settings.epsilon)
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    routes = placed.join(sides, ["width", "block"]).select("leaf", "block", "left", "right")
 
-    def join_blocks(pair: tuple, rows: pa.Table) -> pa.Table:
-        return _join_blocks(rows, pair[1] == pair[2], settings)
+    def join_blocks(pair: pa.Table) -> pa.Table:
+        return _join_blocks(pair.sort_by("leaf"), dtype, axes, settings)
 
     return (
-        placed.join(sides, ["width", "block"])
+        leaves.select("leaf", "width", "nodes", "weights", "vectors")
+        .join(routes, "leaf")
         .groupBy("width", "left", "right")
         .applyInArrow(join_blocks, "node bigint, partners bigint, parent bigint")
     )
@@ -152,21 +184,45 @@ def near_leaves(
         yield from near_leaves(*pair, settings)
 
 
-def _join_blocks(rows: pa.Table, is_one_block: bool, settings: GridJoin) -> pa.Table:
-    rows = rows.sort_by("rank")
-    nodes, weights, blocks = (rows[name].to_numpy() for name in ("node", "rows", "block"))
-    units = binary_parts(rows["unit"].combine_chunks())[1].view(float).reshape(len(rows), -1)
-    points = rows["point"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def screens_of(points: np.ndarray) -> np.ndarray:
+    """Projections of unit vectors, each followed by the length of what it leaves out.
+
+    By the Cauchy-Schwarz inequality, the product of two of these is at least the vectors' cosine.
+    """
+    left_out = np.sqrt(np.maximum(1 - np.sum(points**2, axis=1), 0))
+    return np.column_stack([points, left_out]).astype(np.float32)
+
+
+def _links(
+    units: np.ndarray, screens: np.ndarray, left: Interval, right: Interval, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the linked vectors of two intervals, each pair once."""
+    bounds = screens[left.start : left.stop] @ screens[right.start : right.stop].T
+    rounding = 2 * (screens.shape[1] + 1) * float(np.finfo(np.float32).eps)
+    passed = right.start + np.flatnonzero(bounds.max(axis=0) >= min_cosine - rounding)
+    one, other = np.nonzero(units[left.start : left.stop] @ units[passed].T >= min_cosine)
+    one, other = one + left.start, passed[other]
+    return one[one < other], other[one < other]
+
+
+def _join_blocks(
+    leaves: pa.Table, dtype: np.dtype, axes: np.ndarray, settings: GridJoin
+) -> pa.Table:
+    nodes, weights, vectors = (leaves[c].combine_chunks() for c in ("nodes", "weights", "vectors"))
+    blocks = np.repeat(leaves["block"].to_numpy(), nodes.value_lengths().to_numpy())
+    nodes, weights = nodes.flatten().to_numpy(), weights.flatten().to_numpy()
+    width = leaves["width"][0].as_py()
+    vectors = binary_array(width * np.arange(len(nodes) + 1), binary_parts(vectors)[1])
+    units = _unit_rows(vectors, dtype, width // dtype.itemsize)
+    points = units[:, : len(axes)] @ axes[: units.shape[1]]
+    screens = screens_of(points[:, : settings.screen_axes])
     first = Interval(points, 0, int(np.sum(blocks == blocks[0])))
-    second = first if is_one_block else Interval(points, first.stop, len(rows))
+    second = Interval(points, first.stop, len(nodes)) if first.stop < len(nodes) else first
 
     sorted_nodes, places = np.unique(nodes, return_inverse=True)
-    roots, partners = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+    roots, partners = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for left, right in near_leaves(first, second, settings):
-        cosines = units[left.start : left.stop] @ units[right.start : right.stop].T
-        one, other = np.divmod(np.flatnonzero(cosines >= settings.min_cosine), len(right))
-        one, other = one + left.start, other + right.start
-        one, other = one[one < other], other[one < other]
+        one, other = _links(units, screens, left, right, settings.min_cosine)
         np.add.at(partners, one, weights[other])
         np.add.at(partners, other, weights[one])
         roots = merge_roots(roots, places[one], places[other])
@@ -174,32 +230,71 @@ def _join_blocks(rows: pa.Table, is_one_block: bool, settings: GridJoin) -> pa.T
     return summary.filter(partners > 0)
 
 
-def _in_grid_order(vectors: DataFrame, axes: np.ndarray, settings: GridJoin) -> DataFrame:
-    """Each vector with its `point` on the axes, and its `rank` and `block` among its `width`."""
+def _leaves_in_grid_order(
+    vectors: DataFrame, dtype: np.dtype, axes: np.ndarray, settings: GridJoin
+) -> DataFrame:
+    """The sorted sequence as `_LEAVES`, with ascending `leaf` numbers and their `bytes`."""
 
-    @F.arrow_udf("array<double>")
-    def project(units: pa.Array) -> pa.Array:
-        points = _first_components(units, len(axes)) @ axes
-        return list_array(np.arange(len(units) + 1) * axes.shape[1], points.ravel())
+    def points_of(batch: pa.Array) -> np.ndarray:
+        return _unit_rows(batch, dtype, len(axes)) @ axes
 
+    @F.arrow_udf("array<int>")
+    def cell_of(batch: pa.Array) -> pa.Array:
+        cells = np.floor(points_of(batch) / settings.epsilon).astype(np.int32)
+        return list_array(np.arange(len(batch) + 1) * axes.shape[1], cells.ravel())
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _packed(batch, points_of(batch["vector"]), min(_LEAF_BYTES, settings.block_bytes))
+
+    order = ["width", "cell", "node"]
     located = vectors.select(
-        "node", "rows", "unit", F.length("unit").alias("width"), project("unit").alias("point")
-    ).withColumn("cell", F.transform("point", lambda value: F.floor(value / settings.epsilon)))
-    in_order = OrderedGroups.of(located, ["width"], ["cell", "node"])
-    ranked = in_order.with_total_before("rank", F.lit(1))
-    block_vectors = F.ceil(settings.block_bytes / F.col("width"))
-    return ranked.rows.drop("cell").withColumn("block", F.floor(F.col("rank") / block_vectors))
+        "node", "rows", "vector", F.length("vector").alias("width"), cell_of("vector").alias("cell")
+    )
+    in_order = located.repartitionByRange(*order).sortWithinPartitions(*order).drop("cell")
+    return in_order.mapInArrow(pack, _LEAVES).withColumns(
+        {"leaf": F.monotonically_increasing_id(), "bytes": F.length("vectors")}
+    )
+
+
+def _packed(batch: pa.RecordBatch, points: np.ndarray, leaf_bytes: int) -> pa.RecordBatch:
+    """Runs of vectors of one width as leaves, each with the corners of its points' bounding box."""
+    offsets, data = binary_parts(batch["vector"])
+    firsts = np.flatnonzero(run_starts(np.diff(offsets), offsets[:-1] // leaf_bytes))
+    bounds = np.append(firsts, len(batch))
+    corner_bounds = np.arange(len(bounds)) * points.shape[1]
+    return pa.record_batch(
+        {
+            "width": batch["width"].take(firsts),
+            "nodes": list_array(bounds, batch["node"]),
+            "weights": list_array(bounds, batch["rows"]),
+            "vectors": binary_array(offsets[bounds], data).cast(pa.binary()),
+            "low": list_array(corner_bounds, np.minimum.reduceat(points, firsts).ravel()),
+            "high": list_array(corner_bounds, np.maximum.reduceat(points, firsts).ravel()),
+        }
+    )
+
+
+def _in_blocks(leaves: DataFrame, settings: GridJoin) -> DataFrame:
+    """Each leaf's corners and its `block` among those of its `width`. No vector is read."""
+    tasks = shuffle_partitions(leaves.sparkSession)
+    even_share = leaves.agg(total(F.col("bytes"))).first()[0] // math.isqrt(2 * tasks) + 1
+    block_bytes = min(max(even_share, _LEAST_BLOCK_BYTES), settings.block_bytes)
+    outlines = leaves.select("width", "leaf", "bytes", "low", "high")
+    summed = OrderedGroups.of(outlines, ["width"], ["leaf"])
+    summed = summed.with_total_before("before", F.col("bytes")).rows
+    return summed.withColumn("block", F.floor(F.col("before") / block_bytes))
 
 
-def _principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
-    """The directions in which the vectors vary most, as orthonormal columns."""
-    usual_bytes = vectors.agg(F.mode(F.length("unit"), True)).first()[0]
+def _principal_axes(vectors: DataFrame, dtype: np.dtype, count: int) -> np.ndarray:
+    """The directions in which the unit vectors vary most, as orthonormal columns."""
+    usual_bytes = vectors.agg(F.mode(F.length("vector"), True)).first()[0]
     if usual_bytes is None:
         return np.ones((1, 1))
-    size = min(usual_bytes // 8, _ANALYSED_COMPONENTS)
+    size = min(usual_bytes // dtype.itemsize, _ANALYSED_COMPONENTS)
     sums = (
-        vectors.select("unit")
-        .mapInArrow(partial(_moments, size=size), "place bigint, value double")
+        vectors.select("vector")
+        .mapInArrow(partial(_moments, dtype=dtype, size=size), "place bigint, value double")
         .groupBy("place")
         .agg(F.sum("value").alias("value"))
     )
@@ -208,19 +303,27 @@ def _principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
     return np.linalg.eigh(scatter)[1][:, ::-1][:, :count].copy()
 
 
-def _moments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _moments(
+    batches: Iterator[pa.RecordBatch], dtype: np.dtype, size: int
+) -> Iterator[pa.RecordBatch]:
     moments = np.zeros((size + 1, size + 1))
     for batch in batches:
-        with_one = np.insert(_first_components(batch["unit"], size), 0, 1, axis=1)
+        with_one = np.insert(_unit_rows(batch["vector"], dtype, size), 0, 1, axis=1)
         moments += with_one.T @ with_one
     yield pa.record_batch({"place": np.arange(moments.size), "value": moments.ravel()})
 
 
-def _first_components(units: pa.Array, size: int) -> np.ndarray:
-    """The vectors as rows of a matrix, cut or filled up with zeros to its width."""
-    offsets, data = binary_parts(units)
-    lengths = np.minimum(np.diff(offsets) // 8, size)
-    matrix = np.zeros((len(units), size))
-    values = data.view(float)[ranges(offsets[:-1] // 8, lengths)]
-    matrix[owners_of(lengths), ranges(0, lengths)] = values
+def _unit_rows(vectors: pa.Array, dtype: np.dtype, size: int) -> np.ndarray:
+    """The vectors scaled to length 1 as rows of doubles, then cut or filled with zeros to size."""
+    matrix = np.zeros((len(vectors), size))
+    for rows in text_portions(vectors):
+        offsets, data = binary_parts(vectors[rows])
+        offsets, values = offsets // dtype.itemsize, data.view(dtype).astype(float)
+        owners = owners_of(np.diff(offsets))
+        largest = np.maximum.reduceat(np.abs(values), offsets[:-1])
+        # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
+        values = np.ldexp(values, -np.frexp(largest)[1][owners])
+        values /= np.sqrt(run_sums(values**2, offsets, float))[owners]
+        kept = np.minimum(np.diff(offsets), size)
+        matrix[rows][owners_of(kept), ranges(0, kept)] = values[ranges(offsets[:-1], kept)]
     return matrix

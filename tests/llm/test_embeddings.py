@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from churnlake.llm.embeddings import embedding_groups
-from churnlake.llm.grid_join import GridJoin, Interval, block_pairs, near_leaves
+from churnlake.llm.grid_join import GridJoin, Interval, block_pairs, near_leaves, screens_of
 from churnlake.sources.small_tables import small_table
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.support import rows_of
@@ -30,6 +30,30 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, width, settings):
     ]
 
 
+def test_single_precision_vectors_at_the_threshold_are_judged_in_double_precision(spark):
+    dice = np.random.default_rng(1)
+    planes = np.linalg.qr(dice.normal(size=(300, 40, 2)))[0]
+    vectors = np.concatenate([planes @ [1, 0], planes @ [0.95, np.sqrt(1 - 0.95**2)]])
+    vectors = vectors.astype(np.float32).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links = np.sum(units @ units.T >= 0.95, axis=1) - 1
+    assert 0.2 < n_links.mean() < 0.8
+
+    rows = [*enumerate(vectors.tolist()), (600, [1.0, None]), (601, [-0.0]), (602, None)]
+    table = small_table(spark, rows, "vec_id bigint, embedding array<float>")
+    found = embedding_groups(table, GridJoin(screen_axes=40, block_bytes=20_000, leaf_vectors=16))
+    assert rows_of(found, "vec_id", "n_links") == list(enumerate([*n_links, 0, 0, 0]))
+
+
+def test_the_screen_never_understates_a_cosine_and_rules_out_unrelated_vectors():
+    vectors = np.random.default_rng(2).normal(size=(500, 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    screens = screens_of(units[:, : GridJoin().screen_axes])
+    bounds = screens @ screens.T
+    assert np.all(bounds >= units @ units.T - 1e-6)
+    assert np.sum(bounds >= 0.95) == len(units)
+
+
 def test_distant_intervals_are_skipped(spark):
     points, settings = np.arange(64.0)[:, None] / 4, GridJoin(leaf_vectors=2)
     neighbours = [(n, n + step) for n in range(32) for step in (0, 1) if n + step < 32]
