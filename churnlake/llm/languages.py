@@ -68,7 +68,8 @@ class LanguageModel:
         """Learn from the rows that have a language and a letter.
 
         Document frequencies are counted over all of them. The centroids come from a sample of at
-        most `max_texts_per_language` different texts, drawn by their hash.
+        most `max_texts_per_language` different texts, drawn by their hash. Languages that would
+        need more than `MAX_CENTROIDS` centroids in all are refused.
         """
         labelled = docs.select(
             F.col(language_column).cast("string").alias("language"),
@@ -86,8 +87,8 @@ class LanguageModel:
         drawn = labelled.withColumn("draw", uniform("text", seed=0)).where(F.col("draw") < share)
         sample = top_per_key(drawn.distinct(), ["language"], [drawn.draw], max_texts_per_language)
 
-        def cluster(texts: pa.Table) -> pa.Table:
-            return _language_centroids(texts.sort_by("draw"), idf, centroids_per_language)
+        def cluster(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _language_centroids(texts, idf, centroids_per_language)
 
         schema = "language string, number int, centroid array<float>, usual array<double>"
         found = sample.groupBy("language").applyInArrow(cluster, schema).toArrow()
@@ -201,17 +202,23 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.record_batch({"bucket": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
 
-def _language_centroids(sample: pa.Table, idf: np.ndarray, most: int) -> pa.Table:
-    texts = sample["text"].combine_chunks()
-    vectors = [vector for rows in text_portions(texts) for vector in _vectors(texts[rows], idf)]
-    vectors = [vector for vector in vectors if len(vector[0])]
+def _language_centroids(
+    sample: Iterator[pa.RecordBatch], idf: np.ndarray, most: int
+) -> pa.RecordBatch:
+    """Only the texts' vectors are held, whose size is bounded however long the texts are."""
+    by_draw = {}
+    for batch in sample:
+        language, texts = batch["language"][0].as_py(), batch["text"]
+        for rows in text_portions(texts):
+            by_draw.update(zip(batch["draw"][rows].to_pylist(), _vectors(texts[rows], idf)))
+    vectors = [by_draw[draw] for draw in sorted(by_draw) if len(by_draw[draw][0])]
     centroids, usual = [], None
     if vectors:
         centroids = _spherical_k_means(vectors, min(most, 1 + len(vectors) // _TEXTS_PER_CENTROID))
         usual = _power_law([len(buckets) for buckets, _ in vectors], _cosines(vectors, centroids))
-    return pa.table(
+    return pa.record_batch(
         {
-            "language": sample["language"][: len(centroids)],
+            "language": pa.array([language] * len(centroids), pa.string()),
             "number": np.arange(len(centroids), dtype=np.int32),
             "centroid": pa.array(centroids, pa.list_(pa.float32())),
             "usual": pa.array([usual] * len(centroids), pa.list_(pa.float64())),

@@ -1,12 +1,13 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from churnlake.llm.languages import MAX_CENTROIDS, LanguageModel
 from churnlake.sources.small_tables import small_table
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 SCHEMA = "text string, lang string"
 # The made-up language "mixed" is written in two scripts.
@@ -31,6 +32,14 @@ def test_unseen_texts_get_their_language(spark, model):
     assert Counter(model.languages)["mixed"] > 1
 
 
+def test_a_sample_that_comes_in_many_batches_gives_the_same_centroids(spark):
+    docs = small_table(spark, [(prose(n, 20 + n), "north") for n in range(40)], SCHEMA)
+    at_once = LanguageModel.fit(docs)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        in_batches = LanguageModel.fit(docs.repartition(3))
+    assert at_once.centroids.any() and np.array_equal(at_once.centroids, in_batches.centroids)
+
+
 def test_unknown_languages_are_rejected(spark, model):
     # Made-up words in an unseen script, and in a known one.
     docs = documents(spark, ["αβγ δεζη θικλ μνξο πρστ", "kupi mubak jixo vupuk fimba zukop bajmu"])
