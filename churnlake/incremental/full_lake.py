@@ -5,6 +5,7 @@ from churnlake.incremental.merge import upsert_curated
 from churnlake.plans import layers
 from churnlake.plans.lake import Lake
 from churnlake.schemas import BY_CONTRACT
+from churnlake.session import write_side_by_side
 from churnlake.sources.dataset import Dataset
 from churnlake.sources.delimited import write_export_unchanged
 from churnlake.sources.formats import avro
@@ -15,12 +16,23 @@ def load_every_store(lake: Lake, data: Dataset) -> None:
     """Store the four layers, the update feed, the history, the export and the collection."""
     # Unlike lines of delivered files, the values of a table may hold line breaks: Avro keeps them.
     storage = avro(lake.spark)
-    lake.table("workload").replace(data.raw(), storage=storage)
-    lake.table("landing").replace(data.raw(), BY_CONTRACT, storage)
-    lake.table("landing", "updates").replace(data.updates(), storage=storage)
-    upsert_curated(layers.write_curated(lake, data.curated()), data.updates())
-    layers.load_functional(lake)
-    write_history(lake, data.curated_updates())
-    exported = export_records(data.table("export_lines")).drop(*PLACE)
-    write_export_unchanged(exported, lake.export_files().path)
-    lake.collection().restore(data.table("churn_documents"))
+
+    def curated_and_functional() -> None:
+        upsert_curated(layers.write_curated(lake, data.curated()), data.updates())
+        layers.load_functional(lake)
+
+    def export() -> None:
+        exported = export_records(data.table("export_lines")).drop(*PLACE)
+        write_export_unchanged(exported, lake.export_files().path)
+
+    # The loads of many steps come first, so that the others fill the gaps between those steps.
+    loads = [
+        curated_and_functional,
+        lambda: write_history(lake, data.curated_updates()),
+        lambda: lake.table("workload").replace(data.raw(), storage=storage),
+        lambda: lake.table("landing").replace(data.raw(), BY_CONTRACT, storage),
+        lambda: lake.table("landing", "updates").replace(data.updates(), storage=storage),
+        export,
+        lambda: lake.collection().restore(data.table("churn_documents")),
+    ]
+    write_side_by_side(lake.spark, loads)

@@ -7,8 +7,9 @@ and names them; it succeeds when it is run again after they have been removed.
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from churnlake.operators.lookup import Lookup
 from churnlake.operators.winners import latest_updates
 from churnlake.plans.lake import LAYER_TABLES, Lake
 from churnlake.schemas import GOLD_COLUMNS, UPDATE_ORDER, text_schema
+from churnlake.session import write_side_by_side
 from churnlake.sources.catalog import Table
 from churnlake.sources.delimited import read_export_text, write_export_unchanged
 from churnlake.sources.small_tables import small_table
@@ -56,15 +58,20 @@ def purge(lake: Lake, cutoff: datetime) -> DataFrame:
     pending = VersionedFolder(lake.spark, pending_at.path, "customerid string")
     newly_expired = expired_customers(lake.table("landing", "updates").read(), cutoff)
     pending.replace(pending.read().union(newly_expired).distinct())
-    expired = Lookup(pending.read().withColumn("has_expired", F.lit(True)), ["customerid"])
 
     stores = _stores(lake)
-    before = _census(stores, expired)
-    for name, store in stores.items():
-        if before[name].customers or store.is_unfinished():
-            log.info("erasing %d customers from %s", before[name].customers, name)
-            store.rewrite(expired.join(store.read(), "left_anti"))
-    after = _census(stores, expired)
+    ids = _stored_ids(stores)
+    marked = pending.read().withColumn("has_expired", F.lit(True))
+    expired = Lookup(marked, ["customerid"], skewed=ids)
+    before = _census(stores, ids, expired)
+
+    def erase_from(name: str) -> None:
+        log.info("erasing %d customers from %s", before[name].customers, name)
+        stores[name].rewrite(expired.join(stores[name].read(), "left_anti"))
+
+    affected = [name for name in stores if before[name].customers or stores[name].is_unfinished()]
+    write_side_by_side(lake.spark, [partial(erase_from, name) for name in affected])
+    after = _census(stores, _stored_ids(stores), expired)
     for name in stores:
         require_count(f"expired customers in {name}", 0, after[name].expired_rows)
         require_count(name, before[name].rows - before[name].expired_rows, after[name].rows)
@@ -112,10 +119,10 @@ class _Collection(_Store):
         self._lake = lake
 
     def read(self) -> DataFrame:
-        return with_fields(self._lake.collection().documents(), ID_FIELD)
+        return with_fields(self._lake.collection().documents_with_lines(), ID_FIELD)
 
     def rewrite(self, records: DataFrame) -> None:
-        self._lake.collection().restore(records)
+        self._lake.collection().keep_only(records)
 
     def superseded(self) -> list[str]:
         return superseded_versions(Location(self._lake.spark, self._lake.folder("documents")))
@@ -159,11 +166,16 @@ def _stores(lake: Lake) -> dict[str, _Store]:
     return {**stores, "documents": _Collection(lake)}
 
 
-def _census(stores: dict[str, _Store], expired: Lookup) -> dict[str, Row]:
-    """Per store its `rows`, its `expired_rows`, and the `customers` that those belong to."""
+def _stored_ids(stores: dict[str, _Store]) -> DataFrame:
+    """The `customerid` of every record, with the `name` of its store."""
     ids = [stores[name].read().select(F.lit(name).alias("name"), "customerid") for name in stores]
+    return reduce(DataFrame.union, ids)
+
+
+def _census(names: Iterable[str], ids: DataFrame, expired: Lookup) -> dict[str, Row]:
+    """Per store its `rows`, its `expired_rows`, and the `customers` that those belong to."""
     counted = (
-        expired.join(reduce(DataFrame.union, ids), "left")
+        expired.join(ids, "left")
         .groupBy("name")
         .agg(
             F.count("*").alias("rows"),
@@ -171,7 +183,7 @@ def _census(stores: dict[str, _Store], expired: Lookup) -> dict[str, Row]:
             F.count_distinct(F.when(F.col("has_expired"), F.col("customerid"))).alias("customers"),
         )
     )
-    empty = dict.fromkeys(stores, Row(rows=0, expired_rows=0, customers=0))
+    empty = dict.fromkeys(names, Row(rows=0, expired_rows=0, customers=0))
     return empty | {row.name: row for row in counted.collect()}
 
 

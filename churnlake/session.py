@@ -1,19 +1,32 @@
-"""Starting a session for the jobs, and settings that hold only while one job runs."""
+"""Starting a session, settings that hold only while one job runs, and running jobs together."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The JVM only interprets a method of over 8,000 bytes, as Spark generates for many computed
 # columns. Under this limit, Spark generates several small methods instead.
 WIDE_EXPRESSIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# At the usual 4 MB, the tiny files of rare contracts push the large ones into the same task.
+_EVEN_SCANS = {"spark.sql.files.openCostInBytes": "512k"}
+
+TABLE_WRITES = {
+    **WIDE_EXPRESSIONS,
+    **_EVEN_SCANS,
+    # A task keeps a file open per partition. Only with this many does it hold and sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
+_JOBS_AT_ONCE = 4
+
 _JOB_SETTINGS = {
     **WIDE_EXPRESSIONS,
+    **_EVEN_SCANS,
     "spark.ui.enabled": "false",
-    # At the usual 4 MB, the tiny files of rare contracts push the large ones into the same task.
-    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of each column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -40,3 +53,19 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def write_side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
+    """Run jobs that write different stores, so that each uses the cores that the others leave idle.
+
+    They start in the given order. A failure is raised once the jobs under way have ended.
+    """
+    # Settings belong to the whole session, so no job may take them back while another runs.
+    with default_settings(spark, TABLE_WRITES):
+        pool = ThreadPoolExecutor(_JOBS_AT_ONCE)
+        try:
+            started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+            for job in as_completed(started):
+                job.result()
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -98,7 +98,15 @@ class JsonFolderStore(DocumentStore):
         return self.documents().select(fields_computed_once(row))
 
     def documents(self) -> DataFrame:
-        return self._lines.read().select("doc_id", document_of(F.col("line")).alias("doc_json"))
+        return self.documents_with_lines().select("doc_id", "doc_json")
+
+    def documents_with_lines(self) -> DataFrame:
+        """Like `documents`, each with the `line` that it is stored as."""
+        return self._lines.read().withColumn("doc_json", document_of(F.col("line")))
+
+    def keep_only(self, documents: DataFrame) -> None:
+        """Keep just these of the `documents_with_lines`, whose lines are copied without parsing."""
+        self._lines.replace(documents.select("line"))
 
 
 class ConnectorStore(DocumentStore):

@@ -1,17 +1,32 @@
 """Erasing customers from every store of a lake."""
 
+import itertools
 import shutil
+import threading
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from churnlake.errors import LakeError
-from churnlake.incremental import retention
+from churnlake.incremental import queries, retention, sql
+from churnlake.operators import lookup
 from churnlake.plans.run import LakeRun
+from churnlake.session import write_side_by_side
+from churnlake.sources.catalog import Table
 from churnlake.sources.storage import OwnFolder
-from tests.support import customer, data_files, rows_of, source_file, stop, update, update_frame
+from tests.support import (
+    assert_matches_sql,
+    customer,
+    data_files,
+    rows_of,
+    source_file,
+    stop,
+    update,
+    update_frame,
+)
 
 CUTOFF = datetime(2025, 7, 1)
 UPDATES = [
@@ -50,3 +65,40 @@ def test_a_purge_that_stops_is_finished_by_a_later_run(spark, lake, tmp_path, mo
     expected = sorted((name, rows, rows, 0) for name, rows in {**kept, "updates": 3}.items())
     assert rows_of(retention.purge(lake, CUTOFF)) == expected
     assert files_that_mention(tmp_path / "base", "GONE-4711") == []
+
+
+def needing_company(step):
+    """The step, except that its first two calls fail unless they overlap."""
+    calls, meeting = itertools.count(), threading.Barrier(2, timeout=60)
+
+    def waiting(*args, **kwargs):
+        if next(calls) < meeting.parties:
+            meeting.wait()
+        return step(*args, **kwargs)
+
+    return waiting
+
+
+def test_a_large_purge_overlaps_its_writes_and_seeks_hot_keys_once(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "hot_keys", Mock(wraps=lookup.hot_keys))
+    monkeypatch.setattr(Table, "replace", needing_company(Table.replace))
+    monkeypatch.setattr(Table, "rewrite", needing_company(Table.rewrite))
+
+    report = queries.lake_retention_purge(spark, odd_dir)
+    assert_matches_sql(report, odd_dir, sql.LAKE_RETENTION_PURGE)
+    # Once for the merge into the curated table, and once for all stores.
+    assert lookup.hot_keys.call_count == 2
+
+
+def test_no_write_is_still_running_when_a_failure_is_raised(spark):
+    begun, ended = threading.Event(), threading.Event()
+
+    def slow() -> None:
+        begun.set()
+        spark.range(10).count()
+        ended.set()
+
+    with pytest.raises(InterruptedError):
+        write_side_by_side(spark, [lambda: stop(begun.wait(60)), slow])
+    assert ended.is_set()
