@@ -16,6 +16,7 @@ from churnlake.plans import exports, layers, publishing
 from churnlake.plans.lake import LAYER_TABLES, Lake
 from churnlake.plans.run import LakeRun
 from churnlake.schemas import BY_CONTRACT, GOLD_SCHEMA, LAYER_COLUMNS
+from churnlake.session import TABLE_WRITES, default_settings
 from churnlake.sources.dataset import DataFolder
 from churnlake.sources.delimited import read_export, read_source, write_source
 from churnlake.sources.document_store import JsonFolderStore
@@ -138,7 +139,8 @@ def partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = layers.declare_functional(Lake.scratch(spark))
     gold = storable(DataFolder(spark, data_dir).gold(), BY_CONTRACT)
-    gold.write.partitionBy(*BY_CONTRACT).parquet(table.location, mode="append")
+    with default_settings(spark, TABLE_WRITES):
+        gold.write.partitionBy(*BY_CONTRACT).parquet(table.location, mode="append")
     table.repair()
     return table.read().groupBy("contract").agg(*churn_counts())
 

@@ -1,5 +1,6 @@
 """Starting a session, settings that hold only while one job runs, and running jobs together."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
@@ -22,6 +23,9 @@ TABLE_WRITES = {
 }
 
 _JOBS_AT_ONCE = 4
+_SETTINGS_LOCK = threading.Lock()
+# Under this prefix, a session counts the running blocks that rely on each default setting.
+_HOLDERS = "churnlake.holders."
 
 _JOB_SETTINGS = {
     **WIDE_EXPRESSIONS,
@@ -44,15 +48,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session's owner has left open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    """Within the block, apply those of the settings that the session's owner has left open.
+
+    If blocks of several threads overlap, a setting stays until the last of them ends: a write that
+    was planned without a sort must also run with its files kept open.
+    """
+    held = []
     try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        with _SETTINGS_LOCK:
+            for key, value in settings.items():
+                if spark.conf.get(key, None) is None:
+                    spark.conf.set(key, value)
+                elif not _holders(spark, key):
+                    continue
+                spark.conf.set(_HOLDERS + key, _holders(spark, key) + 1)
+                held.append(key)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _SETTINGS_LOCK:
+            for key in held:
+                if others := _holders(spark, key) - 1:
+                    spark.conf.set(_HOLDERS + key, others)
+                else:
+                    spark.conf.unset(_HOLDERS + key)
+                    spark.conf.unset(key)
+
+
+def _holders(spark: SparkSession, key: str) -> int:
+    return int(spark.conf.get(_HOLDERS + key, "0"))
 
 
 def write_side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
@@ -60,7 +83,6 @@ def write_side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]]
 
     They start in the given order. A failure is raised once the jobs under way have ended.
     """
-    # Settings belong to the whole session, so no job may take them back while another runs.
     with default_settings(spark, TABLE_WRITES):
         pool = ThreadPoolExecutor(_JOBS_AT_ONCE)
         try:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from churnlake.errors import LakeError, require_count
-from churnlake.session import WIDE_EXPRESSIONS, default_settings
+from churnlake.session import TABLE_WRITES, default_settings
 from churnlake.sources import partitions
 from churnlake.sources.formats import PARQUET, Format
 from churnlake.sources.partitions import NULL_PARTITION, partition_folders, partition_value
@@ -44,7 +44,7 @@ class Load:
     def write(self, folder: Location) -> None:
         rows = partitions.storable(self.rows, self.partition_by)
         writer = rows.write.format(self.storage.source).partitionBy(*self.partition_by)
-        with default_settings(rows.sparkSession, WIDE_EXPRESSIONS):
+        with default_settings(rows.sparkSession, TABLE_WRITES):
             writer.save(folder.path, mode="append", **self.storage.options)
 
 
@@ -254,14 +254,16 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the others' files untouched."""
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.full_name} WITH ('partitionOverwriteMode' = 'dynamic') "
-            "SELECT * FROM {rows}",
-            rows=self._storable(rows),
-        )
+        with default_settings(self.spark, TABLE_WRITES):
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.full_name} WITH ('partitionOverwriteMode' = 'dynamic') "
+                "SELECT * FROM {rows}",
+                rows=self._storable(rows),
+            )
 
     def append(self, rows: DataFrame) -> None:
-        self._storable(rows).write.insertInto(self.full_name)
+        with default_settings(self.spark, TABLE_WRITES):
+            self._storable(rows).write.insertInto(self.full_name)
 
     def add_columns(self, schema: StructType) -> None:
         """Add the columns that the table lacks; they read as null from the existing files."""

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -131,6 +132,22 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def memory_of_writing_stages(spark, job) -> list[int]:
+    """Run the job; for each stage that writes rows, the bytes it held to sort, join or group."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for info in jobs for number in info.stageIds}
+    stages = map(engine.statusStore().lastStageAttempt, numbers)
+    return [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()]
+
+
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     earlier = {key: spark.conf.get(key, None) for key in settings}

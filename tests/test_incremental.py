@@ -20,6 +20,7 @@ from tests.support import (
     customer,
     data_files,
     gold_frame,
+    memory_of_writing_stages,
     raw_frame,
     rows_of,
     sql_frame,
@@ -164,6 +165,25 @@ def test_compaction_sizes_each_partitions_files_and_keeps_the_rows(scattered):
     assert_rows(scattered.read(), rows)
 
 
+def test_compaction_writes_its_files_without_holding_their_rows(spark, scattered):
+    assert memory_of_writing_stages(spark, lambda: compaction.compact(scattered)) == [0]
+
+
+@pytest.mark.parametrize("write", [Table.append, Table.overwrite_partitions])
+def test_a_load_into_few_partitions_does_not_hold_its_rows(spark, lake, scattered, write):
+    rows, table = scattered.read(), lake.table("functional", "copy")
+    table.declare(rows.schema, ["contract"])
+    assert memory_of_writing_stages(spark, lambda: write(table, rows)) == [0]
+    assert_rows(table.read(), rows.collect())
+
+
+def test_a_task_may_write_more_partitions_than_it_keeps_files_open(spark, lake):
+    rows = gold_frame(spark, [{"contract": f"Plan {number % 20}"} for number in range(60)])
+    table = declare_functional(lake)
+    table.append(rows.coalesce(1))
+    assert_rows(table.read(), rows.collect())
+
+
 def test_compaction_that_stops_loses_and_doubles_nothing(scattered, monkeypatch):
     rows = scattered.read().collect()
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):

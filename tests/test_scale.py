@@ -2,6 +2,7 @@
 
 import random
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import Window
@@ -12,6 +13,7 @@ from churnlake.cli.reports import QUERIES
 from churnlake.operators import lookup
 from churnlake.operators.ordered import OrderedGroups
 from churnlake.operators.winners import top_per_key
+from churnlake.session import TABLE_WRITES, default_settings
 from churnlake.sources.dataset import DataFolder
 from churnlake.sources.small_tables import small_table
 from tests.support import assert_matches_sql, assert_rows, executed_plan, session_settings
@@ -104,6 +106,17 @@ def test_results_are_the_same_on_the_paths_for_large_data(spark, as_if_large, od
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
 
 
+def test_write_settings_stay_until_the_last_overlapping_write_ends(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as later_write:
+        with default_settings(spark, TABLE_WRITES):
+            later_write.enter_context(default_settings(spark, TABLE_WRITES))
+        assert spark.conf.get(key) == TABLE_WRITES[key]
+    assert spark.conf.get(key, None) is None
+    with session_settings(spark, {key: "3"}), default_settings(spark, TABLE_WRITES):
+        assert spark.conf.get(key) == "3"
+
+
 def test_the_steps_between_layers_need_no_shuffle_and_no_python(spark, odd_dir):
     plan = executed_plan(DataFolder(spark, odd_dir).gold())
     assert not re.search("Exchange|Python|Arrow", plan)
